@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def exact(number: float) -> Column:
+    """A number as the decimal that it is written as, so that multiplying money by it stays exact."""
+    return F.lit(Decimal(str(number)))
+
+
 def present(*names: str) -> Column:
     """True where none of the columns is null. Unlike ``dropna``, this is pushed down into Parquet scans."""
     return reduce(operator.and_, (F.col(name).isNotNull() for name in names))

@@ -23,7 +23,7 @@ _NEGLIGIBLE = 1e-12
 def partner_features(tables: Warehouse) -> DataFrame:
     """The standardised ``FEATURES`` of each partner whose five measures are all positive."""
     rows = tables.traffic.unionByName(tables.conversions, allowMissingColumns=True)
-    sums = per_partner(rows, tables.campaigns, MEASURES).where(F.least(*MEASURES) > 0)
+    sums = per_partner(rows, tables.campaigns, MEASURES).where(F.least(*map(F.signum, MEASURES)) > 0)
     ratios = (
         F.col("clicks"),
         quotient("clicks", "impressions"),

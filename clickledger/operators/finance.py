@@ -5,12 +5,10 @@ Here every stored row counts once, and all amounts stay exact.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickledger.functions.columns import present, total, totals_of
+from clickledger.functions.columns import exact, present, total, totals_of
 from clickledger.functions.ratios import quotient, ratio_or_null
 from clickledger.functions.wallclock import month_of
 from clickledger.operators.changes import latest_changes, rows_after
@@ -110,7 +108,7 @@ def revenue_concentration(conversions: DataFrame, campaigns: DataFrame, core_sha
         "revenue",
         quotient(revenue, whole).alias("share"),
         quotient(cumulative, whole).alias("cumulative_share"),
-        (cumulative - revenue < whole * F.lit(Decimal(str(core_share)))).alias("is_core"),
+        (whole * exact(core_share) - (cumulative - revenue) > 0).alias("is_core"),
     )
 
 

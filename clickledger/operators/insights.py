@@ -5,12 +5,12 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.functions.columns import exact
 from clickledger.functions.ratios import ratio_or_null
 from clickledger.operators.kpis import PARTNER, net_revenue
 from clickledger.operators.ordering import top_k
@@ -27,7 +27,7 @@ PARTNERS_TO_REVIEW = 3
 def compare_roi(threshold: float) -> Column:
     """-1, 0 or 1 as ``roi`` is below, at or above a threshold, judged on the exact amounts behind it."""
     commission = F.col("commission_paid")
-    margin = net_revenue() - commission * F.lit(Decimal(str(threshold)))
+    margin = net_revenue() - commission * exact(threshold)
     without_commission = F.signum(F.col("roi") - threshold)
     return F.when(commission == 0, without_commission).otherwise(F.signum(margin) * F.signum(commission))
 

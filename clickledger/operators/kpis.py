@@ -72,4 +72,8 @@ def daily_trend(fact: DataFrame, long: bool = False) -> DataFrame:
     """Revenue and commission per date that has rows; as ``(date, metric, amount)`` if ``long``."""
     metrics = ["revenue", "commission_paid"]
     days = rollup(fact, ["date"], metrics)
-    return days.unpivot("date", metrics, "metric", "amount") if long else days
+    if not long:
+        return days
+    # Left to itself, Spark would find a common type by rounding commission to cents.
+    alike = days.withColumns({name: F.col(name).cast("decimal(38,6)") for name in metrics})
+    return alike.unpivot("date", metrics, "metric", "amount")

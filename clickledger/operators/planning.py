@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickledger.functions.columns import as_column, present, total
+from clickledger.functions.columns import as_column, exact, present, total
 from clickledger.functions.ratios import ratio_or_null
 from clickledger.operators.fact import CAMPAIGN_DAY
 from clickledger.operators.rollups import per_campaign
@@ -33,7 +31,7 @@ def campaign_calendar(campaigns: DataFrame, last_day: Column | str = "end_date")
 def weekend_adjust(days: DataFrame, factor: float = WEEKEND_FACTOR) -> DataFrame:
     """Add ``impressions``: ``base_impressions``, scaled on Saturday and Sunday and truncated."""
     base = F.col("base_impressions")
-    return days.withColumn("impressions", F.when(F.weekday("date") >= 5, base * _exact(factor)).otherwise(base).cast("long"))
+    return days.withColumn("impressions", F.when(F.weekday("date") >= 5, base * exact(factor)).otherwise(base).cast("long"))
 
 
 def project_clicks(days: DataFrame, ctr: Column | str = "ctr") -> DataFrame:
@@ -46,7 +44,7 @@ def project_clicks(days: DataFrame, ctr: Column | str = "ctr") -> DataFrame:
 def variant_uplift(days: DataFrame, cvr: Column | str = "cvr", uplift: float = VARIANT_B_UPLIFT) -> DataFrame:
     """Add ``expected_orders``, never negative, with landing page B's conversion rate raised by ``uplift``."""
     rate = as_column(cvr)
-    raised = F.when(F.col("landing_page_variant") == "B", rate * _exact(uplift)).otherwise(rate)
+    raised = F.when(F.col("landing_page_variant") == "B", rate * exact(uplift)).otherwise(rate)
     return days.withColumn("expected_orders", F.greatest(F.col("clicks") * raised, F.lit(0)))
 
 
@@ -59,7 +57,7 @@ def project_revenue(
 ) -> DataFrame:
     """Add ``revenue`` and ``commission_paid``. Commission is taken before either is rounded to cents."""
     # Spark drops decimal places once a product needs over 38 digits, so each factor is narrowed first.
-    order_value = F.greatest(as_column(aov), _exact(min_aov)).cast("decimal(12,2)")
+    order_value = F.greatest(as_column(aov), exact(min_aov)).cast("decimal(12,2)")
     revenue = (as_column(orders).cast("decimal(25,8)") * order_value).cast("decimal(32,10)")
     commission = revenue * as_column(rate).cast("decimal(5,4)")
     return days.withColumns({"revenue": F.round(revenue, 2), "commission_paid": F.round(commission, 2)})
@@ -121,10 +119,6 @@ def campaign_delivery_gaps(campaigns: DataFrame, traffic: DataFrame) -> DataFram
     return gaps.withColumn("days", F.datediff("gap_end", "gap_start") + 1).where(F.col("days") > 0)
 
 
-def _exact(number: float) -> Column:
-    return F.lit(Decimal(str(number)))
-
-
 def _project_first_week(planned: DataFrame) -> DataFrame:
     """Project each campaign's first seven days, with how often each recurs. Later weeks only repeat them."""
     first_week = campaign_calendar(planned, F.least("end_date", F.date_add("start_date", DAYS_PER_WEEK - 1)))

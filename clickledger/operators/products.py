@@ -66,7 +66,8 @@ def frequent_products(log: DataFrame, min_share: float = 0.002) -> DataFrame:
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
         .agg(sketch.alias("sketch"), F.count("*").alias("clicks"))
     )
-    merged = groups.agg(
+    # Spark cannot combine zero sketches. Grouping by a constant gives no row for an empty log instead.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("clicks").alias("total_clicks"),
     )

@@ -44,16 +44,14 @@ def apply_change_feed(updates: DataFrame, root: str, interval: str | None = None
     return [to_store(updates, root, "change_feed", writes, interval)]
 
 
-def raise_quality_alerts(
-    traffic: DataFrame, conversions: DataFrame, campaigns: DataFrame, root: str, interval: str | None = None
-) -> list[StreamingQuery]:
+def raise_quality_alerts(streams: Warehouse, root: str, interval: str | None = None) -> list[StreamingQuery]:
     """Append :func:`row_alerts` to the Parquet folder ``quality_alerts``, in the batch in which a row arrives."""
-    return [to_files(row_alerts(traffic, conversions, campaigns), root, "quality_alerts", interval)]
+    return [to_files(row_alerts(streams), root, "quality_alerts", interval)]
 
 
-def row_alerts(traffic: DataFrame, conversions: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """One alert per row and check that it fails. The rows may be streams or tables."""
-    known = campaigns.select("campaign_id", F.lit(True).alias("is_known"))
+def row_alerts(tables: Warehouse) -> DataFrame:
+    """One alert per traffic or conversions row and check that it fails. Those two tables may be streams."""
+    known = tables.campaigns.select("campaign_id", F.lit(True).alias("is_known"))
 
     def alerts(rows: DataFrame, table: str, own_check: str, is_impossible: Column) -> DataFrame:
         id_column, *required = [name for name in SCHEMAS[table].names if name not in OPTIONAL_COLUMNS.get(table, ())]
@@ -73,8 +71,8 @@ def row_alerts(traffic: DataFrame, conversions: DataFrame, campaigns: DataFrame)
             .select(F.lit(table).alias("table_name"), F.col(id_column).alias("row_id"), "alert.*", *CAMPAIGN_DAY)
         )
 
-    traffic_alerts = alerts(traffic, "traffic", "clicks_over_impressions", has_clicks_over_impressions())
-    return traffic_alerts.unionByName(alerts(conversions, "conversions", "negative_amounts", has_negative_amounts()))
+    traffic = alerts(tables.traffic, "traffic", "clicks_over_impressions", has_clicks_over_impressions())
+    return traffic.unionByName(alerts(tables.conversions, "conversions", "negative_amounts", has_negative_amounts()))
 
 
 def maintain_fact(

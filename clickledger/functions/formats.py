@@ -11,13 +11,14 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickledger.functions.columns import as_column
+from clickledger.functions.columns import as_column, exact
 
 
 def fixed(value: Column | str, places: int = 2, thousands: bool = False) -> Column:
     """Like ``1234.50`` or ``1,234.50``. Infinities print as ``inf`` and ``-inf``."""
     number = as_column(value).cast("double")
-    digits = F.format_number(number, places)
+    is_large = F.abs(number).between(2.0**40, 2.0**90)
+    digits = F.when(is_large, F.format_number(_every_digit(number), places)).otherwise(F.format_number(number, places))
     if not thousands:
         digits = F.replace(digits, F.lit(","))
     return F.when(number == math.inf, "inf").when(number == -math.inf, "-inf").otherwise(digits)
@@ -36,3 +37,10 @@ def percent(value: Column | str, places: int = 2) -> Column:
 def text(*parts: Column | str) -> Column:
     """Join literal strings and columns into one string."""
     return F.concat(*(F.lit(part) if isinstance(part, str) else part.cast("string") for part in parts))
+
+
+def _every_digit(number: Column) -> Column:
+    """A large double as a decimal. Converting it in one piece would keep only its first 17 digits."""
+    low = number % float(2**32)
+    high = ((number - low) / float(2**32)).cast("long")
+    return (high * exact(2**32)).cast("decimal(28,0)") + low.cast("decimal(19,9)")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.columns import present
 from clickledger.operators.lookups import lookup
-from clickledger.workspace import materialize
+from clickledger.workspace import materialize, stage
 
 # A session that more cookies than this have used is a tracking fault, not a person.
 MAX_USERS_PER_SESSION = 10
@@ -45,10 +45,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and its neighbours has the smallest hash. The graph shrinks by a constant factor per step whatever its shape, so
     a chain of any length takes logarithmically many steps, and no node's neighbours are ever gathered in one place.
     """
-    edges, merges = materialize(edges.toDF("a", "b")), []
+    # A checkpoint would keep Spark's size estimate, which these joins cube in every step until planning stalls.
+    edges, merges = stage(edges.toDF("a", "b"), "edges"), []
     while not merges or not edges.isEmpty():
         merges.append(materialize(_choose_leaders(edges, step=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+        edges = stage(_contract(edges, merges[-1]), "edges")
 
     # Each step has fewer nodes than the one before, so composing from the last keeps the joins small.
     labels = merges.pop()

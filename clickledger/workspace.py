@@ -44,7 +44,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``df`` once into Parquet: better than a checkpoint when later steps each need a few columns."""
+    """Compute ``df`` once into Parquet. Unlike a checkpoint, that is read by column and has a known size."""
     path = new_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,13 @@ def write_data_dir(folder: Path, **tables: Rows) -> str:
     return str(folder)
 
 
+def frame(data_dir: str, name: str) -> pd.DataFrame:
+    """A table in pandas, with amounts as floats and dates as timestamps."""
+    data = pq.read_table(f"{data_dir}/{name}.parquet")
+    amounts = {field.name: float for field in data.schema if pa.types.is_decimal(field.type)}
+    return data.to_pandas(date_as_object=False).astype(amounts)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

@@ -15,8 +15,8 @@ def selected_queries(request) -> dict:
 
 
 @pytest.fixture(scope="module")
-def sample_results(request, spark, data_root):
-    return run_together(spark, selected_queries(request), f"{data_root}/sf0.01")
+def sample_results(request, spark, sample_dir):
+    return run_together(spark, selected_queries(request), sample_dir)
 
 
 @pytest.fixture(scope="module")
@@ -31,8 +31,8 @@ def empty_results(request, spark, empty_dir):
 
 
 @pytest.mark.parametrize("name", QUERIES_WITH_SQL)
-def test_matches_sql_on_sample_data(sample_results, data_root, name):
-    assert_matches_sql(sample_results[name].result(), f"{data_root}/sf0.01", sql_of(QUERIES[name]))
+def test_matches_sql_on_sample_data(sample_results, sample_dir, name):
+    assert_matches_sql(sample_results[name].result(), sample_dir, sql_of(QUERIES[name]))
 
 
 @pytest.mark.parametrize("name", QUERIES_WITH_SQL)

@@ -16,7 +16,7 @@ from clickledger.operators.integrity import health_summary
 from clickledger.plans.catalog import QUERIES
 from clickledger.schemas import SCHEMAS, Warehouse
 from clickledger.session import build_session
-from clickledger.sources.store import TableStore
+from clickledger.sources.store import Layout, TableStore
 from clickledger.sources.warehouse import read_warehouse
 from clickledger.streaming import clicks, feeds, warehouse
 
@@ -41,7 +41,9 @@ PATHS = {
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the warehouse from click CSV files."""
-    loading.refresh_warehouse(spark, args.csv_folder, args.warehouse, args.min_accepted_share, args.timestamp_format)
+    loading.refresh_warehouse(
+        spark, args.csv_folder, args.warehouse, args.min_accepted_share, args.timestamp_format, Layout(args.period)
+    )
 
 
 def validate(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -52,7 +54,7 @@ def validate(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def publish(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replace the warehouse with four existing tables."""
-    return loading.publish_warehouse(read_warehouse(spark, args.data_dir), args.warehouse)
+    return loading.publish_warehouse(read_warehouse(spark, args.data_dir), args.warehouse, Layout(args.period))
 
 
 def load_clicks(spark: SparkSession, args: Arguments) -> None:
@@ -168,7 +170,8 @@ def stream_quality_alerts(spark: SparkSession, args: Arguments) -> None:
 
 def stream_fact(spark: SparkSession, args: Arguments) -> None:
     """Keep the fact current from traffic and conversions."""
-    feeds.await_all(warehouse.maintain_fact(_watch_warehouse(spark, args), args.output, args.interval))
+    streams = _watch_warehouse(spark, args)
+    feeds.await_all(warehouse.maintain_fact(streams, args.output, args.interval, Layout(args.period)))
 
 
 def query(spark: SparkSession, args: Arguments) -> DataFrame | None:
@@ -215,7 +218,8 @@ def _add_loading_commands(command: Callable[..., argparse.ArgumentParser]) -> No
     )
     for reader in (rebuild, command(validate, "csv_folder", "output")):
         reader.add_argument("--timestamp-format", help="a Spark datetime pattern (default: ISO 8601)")
-    command(publish, "data_dir", "warehouse")
+    for writer in (rebuild, command(publish, "data_dir", "warehouse")):
+        _add_period(writer)
     for loader in (command(load_clicks, "click_log", "warehouse"), command(append_conversions, "updates", "warehouse")):
         loader.add_argument("--batch-id", help="a batch with this id is loaded only once (default: the input path)")
     command(upsert_conversions, "updates", "warehouse")
@@ -252,18 +256,25 @@ def _add_training_commands(command: Callable[..., argparse.ArgumentParser]) -> N
 
 
 def _add_streaming_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
+    fact = command(stream_fact, "traffic_landing", "conversions_landing", "warehouse", "output")
+    _add_period(fact)
     for stream in (
+        fact,
         *(command(run, "landing", "output") for run in (stream_csv, stream_traffic, stream_dedup, stream_visits)),
         command(stream_partner_kpis, "landing", "warehouse", "output"),
         command(stream_changes, "landing", "warehouse"),
         command(stream_budget_alerts, "landing", "plans", "output"),
         command(stream_quality_alerts, "traffic_landing", "conversions_landing", "warehouse", "output"),
-        command(stream_fact, "traffic_landing", "conversions_landing", "warehouse", "output"),
     ):
         stream.add_argument("--interval", help='keep running, with a batch every "5 minutes" or so (default: catch up)')
         stream.add_argument("--files-per-batch", type=int, help="take at most this many new files at a time")
 
 
+def _add_period(parser: argparse.ArgumentParser) -> None:
+    description = "how dated tables are partitioned; take day once a day fills a few files (default: %(default)s)"
+    parser.add_argument("--period", choices=("day", "month"), default="month", help=description)
+
+
 def _parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 

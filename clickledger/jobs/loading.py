@@ -13,7 +13,7 @@ from clickledger.operators.ingest import build_warehouse
 from clickledger.operators.integrity import column_profile, row_counts
 from clickledger.schemas import Warehouse
 from clickledger.sources import click_csv
-from clickledger.sources.store import Replace, TableStore
+from clickledger.sources.store import BY_MONTH, Layout, Replace, TableStore
 from clickledger.sources.warehouse import read_warehouse, replacements, write_warehouse
 
 log = logging.getLogger(__name__)
@@ -40,6 +40,7 @@ def refresh_warehouse(
     warehouse_root: str,
     min_accepted_share: float = MIN_ACCEPTED_SHARE,
     timestamp_format: str | None = None,
+    layout: Layout = BY_MONTH,
     seed: int = DEFAULT_SEED,
 ) -> dict[str, int]:
     """Rebuild all four tables from click CSV files, and return the number of rows written to each.
@@ -56,15 +57,15 @@ def refresh_warehouse(
 
     # A click's id may be missing, so all of its values together tell it apart.
     tables = build_warehouse(click_csv.accepted_clicks(checked), click_csv.CLICK_COLUMNS, seed=seed)
-    store.commit(*replacements(tables), *_validation_writes(checked))
+    store.commit(*replacements(tables, layout), *_validation_writes(checked))
     written = dict(row_counts({name: store.read(name) for name in Warehouse._fields}).collect())
     log.info("Loaded %d of %d lines into %s: %s", accepted, lines, warehouse_root, written)
     return written
 
 
-def publish_warehouse(tables: Warehouse, warehouse_root: str) -> DataFrame:
+def publish_warehouse(tables: Warehouse, warehouse_root: str, layout: Layout = BY_MONTH) -> DataFrame:
     """Replace a warehouse with the given tables, and profile what can then be read back from it."""
-    write_warehouse(tables, warehouse_root)
+    write_warehouse(tables, warehouse_root, layout)
     return column_profile(read_warehouse(tables.partners.sparkSession, warehouse_root)._asdict())
 
 

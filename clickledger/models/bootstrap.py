@@ -61,8 +61,11 @@ def roi_intervals(
         return totals.assign(vertical=vertical, replicate=np.arange(replicates))
 
     tail = (1 - confidence) / 2
+    # Blocks are small but slow. A stated number of tasks keeps Spark from packing them together by their size.
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bounds = (
-        blocks.groupBy("vertical", "block_seed")
+        blocks.repartition(tasks, "block_seed")
+        .groupBy("vertical", "block_seed")
         .applyInPandas(resample, "vertical string, replicate long, net double, commission_paid double")
         .groupBy("vertical", "replicate")
         .agg(*totals_of("net", "commission_paid"))

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from clickledger.functions.ratios import ratio_or_infinity
 from clickledger.operators import insights, kpis, report
 from clickledger.operators.fact import MEASURES
-from clickledger.operators.quality import fact_with_faults, warehouse_quality_report
+from clickledger.operators.quality import fact_with_faults, report_faults
 from clickledger.schemas import Warehouse
-from clickledger.workspace import materialize, stage
+from clickledger.workspace import in_parallel, materialize, stage
 
 
 def dashboard_datasets(tables: Warehouse) -> dict[str, DataFrame]:
     """Every dataset by name. The join is computed once and shared by all of them."""
     fact = stage(fact_with_faults(tables), "dashboard-fact")
-    partners = materialize(kpis.partner_performance(fact))
+    partners, findings = in_parallel(
+        fact.sparkSession, [lambda: materialize(kpis.partner_performance(fact)), lambda: report_faults(fact)]
+    )
     return {
         "summary": report.executive_summary(fact),
         "daily_trend": kpis.daily_trend(fact, long=True),
@@ -27,7 +29,7 @@ def dashboard_datasets(tables: Warehouse) -> dict[str, DataFrame]:
         "partner_drilldown": report.partner_drilldown(partners),
         "variants": kpis.variant_performance(fact),
         "campaigns": kpis.campaign_performance(fact),
-        "quality_findings": warehouse_quality_report(tables, fact),
+        "quality_findings": findings,
         "underperformers": insights.underperformers(partners),
         "high_potential": insights.high_potential(partners),
         "roi_segment_counts": insights.roi_segment_counts(partners),

@@ -61,6 +61,7 @@ def condensed_fact(
     attribution: Attribution = "repeat",
     traffic_sums: Mapping[str, Column] | None = None,
     sales_sums: Mapping[str, Column] | None = None,
+    sales_keys: Sequence[str] = (),
 ) -> DataFrame:
     """The fact summed per campaign-day, with the number of ``fact_rows`` that each row stands for.
 
@@ -69,16 +70,18 @@ def condensed_fact(
     million rows on both sides costs two million rows and not a trillion pairs.
 
     ``traffic_sums`` and ``sales_sums`` name further expressions on either table to sum over the fact's rows.
+    ``sales_keys`` are columns of conversions by which to split a campaign-day further.
     """
     traffic_sums = {name: F.col(name) for name in TRAFFIC_MEASURES} | dict(traffic_sums or {})
     sales_sums = {name: F.col(name) for name in SALES_MEASURES} | dict(sales_sums or {})
-    traffic = _per_campaign_day(tables.traffic, "traffic_rows", traffic_sums)
-    sales = _per_campaign_day(tables.conversions, "sales_rows", sales_sums)
+    traffic = _count_and_sum(tables.traffic, CAMPAIGN_DAY, "traffic_rows", traffic_sums)
+    sales = _count_and_sum(tables.conversions, [*CAMPAIGN_DAY, *sales_keys], "sales_rows", sales_sums)
     traffic_copies, sales_copies = F.lit(1), F.lit(1)
     if _repeats(attribution):
         traffic_copies, sales_copies = F.coalesce("sales_rows", F.lit(1)), F.col("traffic_rows")
     days = traffic.join(sales, [*CAMPAIGN_DAY], "left").select(
         *CAMPAIGN_DAY,
+        *sales_keys,
         (F.col("traffic_rows") * traffic_copies).alias("fact_rows"),
         *[F.coalesce(F.col(name) * traffic_copies, F.lit(0)).alias(name) for name in traffic_sums],
         *[F.coalesce(F.col(name) * sales_copies, F.lit(0)).alias(name) for name in sales_sums],
@@ -154,9 +157,9 @@ def _repeats(attribution: Attribution) -> bool:
     return attribution == "repeat"
 
 
-def _per_campaign_day(rows: DataFrame, count_name: str, sums: Mapping[str, Column]) -> DataFrame:
+def _count_and_sum(rows: DataFrame, keys: Sequence[str], count_name: str, sums: Mapping[str, Column]) -> DataFrame:
     summed = [F.sum(value).alias(name) for name, value in sums.items()]
-    return rows.groupBy(*CAMPAIGN_DAY).agg(F.count("*").alias(count_name), *summed)
+    return rows.groupBy(*keys).agg(F.count("*").alias(count_name), *summed)
 
 
 def _with_labels(rows: DataFrame, tables: Warehouse) -> DataFrame:

@@ -27,11 +27,12 @@ def count_traffic(clicks: DataFrame, *extra: Column) -> DataFrame:
 
 def sales_sums() -> list[Column]:
     """Orders, revenue and commission of clicks that went through ``with_sales``."""
-    return [
-        F.count_if("is_converted").alias("orders"),
-        total("revenue_amt").alias("revenue"),
-        total("commission_amt").alias("commission_paid"),
+    # Most clicks sell nothing, and FILTER spares those the decimal addition.
+    amounts = [
+        F.expr(f"coalesce(sum({amount}) FILTER (WHERE is_converted), 0)").alias(name)
+        for name, amount in (("revenue", "revenue_amt"), ("commission_paid", "commission_amt"))
     ]
+    return [F.count_if("is_converted").alias("orders"), *amounts]
 
 
 def daily_traffic(clicks: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -13,7 +13,7 @@ from clickledger.operators.fact import CAMPAIGN_DAY, MEASURES, condensed_fact
 from clickledger.operators.insights import top_by_roi
 from clickledger.operators.kpis import KPIS, PARTNER, overall_kpis, partner_performance
 from clickledger.operators.ordering import top_k
-from clickledger.operators.quality import CHECKS, ROW_FAULTS, fact_with_faults, warehouse_quality_report
+from clickledger.operators.quality import CHECKS, ROW_FAULTS, fact_with_faults, report_faults
 from clickledger.schemas import Warehouse
 from clickledger.workspace import materialize
 
@@ -79,9 +79,11 @@ def key_violations(tables: Warehouse) -> DataFrame:
 def health_summary(tables: Warehouse) -> DataFrame:
     """The fact's size, its quality findings, the overall KPIs and the three best returns, as one list."""
     sums = totals_of("fact_rows", *MEASURES, *ROW_FAULTS)
-    by_partner = materialize(fact_with_faults(tables).groupBy(*PARTNER).agg(*sums))
+    groups = fact_with_faults(tables).groupingSets([PARTNER, ["row_revenue"]], *PARTNER, "row_revenue")
+    rollups = materialize(groups.agg((F.grouping("row_revenue") == 0).alias("is_by_amount"), *sums))
+    by_partner, by_amount = rollups.where(~F.col("is_by_amount")), rollups.where("is_by_amount")
     size = by_partner.agg(total("fact_rows").alias("rows"))
-    findings = top_k(warehouse_quality_report(tables, by_partner), ["seq"], len(CHECKS))
+    findings = top_k(report_faults(by_amount), ["seq"], len(CHECKS))
     kpis = overall_kpis(by_partner).select(F.posexplode(F.array(*KPIS)).alias("index", "kpi"))
     best = top_by_roi(partner_performance(by_partner))
     sections = [

@@ -25,6 +25,7 @@ from clickledger.operators.fact import (
     reported_sales,
 )
 from clickledger.schemas import Warehouse
+from clickledger.workspace import materialize
 
 OUTLIER_Z = 3.0
 
@@ -102,28 +103,34 @@ def quality_report(fact: DataFrame) -> DataFrame:
 
 
 def fact_with_faults(tables: Warehouse) -> DataFrame:
-    """The condensed fact with a count for each of ``ROW_FAULTS``. The counts add up like its measures."""
+    """The condensed fact with all that the checks need, so that one pass serves both them and the KPIs.
+
+    It has a count for each of ``ROW_FAULTS``, which adds up like a measure, and it keeps fact rows with a different
+    ``row_revenue`` apart.
+    """
     days = condensed_fact(
-        tables,
+        tables._replace(conversions=tables.conversions.withColumn("row_revenue", F.col("revenue"))),
         traffic_sums={
             "clicks_over_impressions": has_clicks_over_impressions().cast("long"),
             "missing_values": null_cells(*TRAFFIC_COLUMNS),
         },
         sales_sums={"negative_amounts": has_negative_amounts().cast("long")},
+        sales_keys=["row_revenue"],
     )
     return days.withColumn("missing_values", F.col("missing_values") + F.col("fact_rows") * null_cells(*LABEL_COLUMNS))
 
 
-def warehouse_quality_report(tables: Warehouse, faults: DataFrame | None = None) -> DataFrame:
-    """The quality report of a warehouse's fact.
+def report_faults(faults: DataFrame) -> DataFrame:
+    """The quality report from :func:`fact_with_faults`, or from a rollup of it that keeps ``row_revenue``."""
+    by_amount = faults.groupBy(F.col("row_revenue").alias("revenue")).agg(*totals_of("fact_rows", *ROW_FAULTS))
+    by_amount = materialize(by_amount)
+    outliers = revenue_outliers(by_amount, copies=F.col("fact_rows")).agg(total("fact_rows"))
+    return _findings(by_amount.agg(*totals_of(*ROW_FAULTS)).withColumn("revenue_outliers", outliers.scalar()))
 
-    Pass a rollup of :func:`fact_with_faults` as ``faults`` if one is at hand already, to save a pass.
-    """
-    counts = (fact_with_faults(tables) if faults is None else faults).agg(*totals_of(*ROW_FAULTS))
-    # Both passes of the outlier check read this one shuffle, which has a row per distinct amount.
-    amounts = reported_sales(tables).groupBy("revenue").agg(F.sum("fact_rows").alias("fact_rows"))
-    outliers = revenue_outliers(amounts, copies=F.col("fact_rows")).agg(total("fact_rows"))
-    return _findings(counts.withColumn("revenue_outliers", outliers.scalar()))
+
+def warehouse_quality_report(tables: Warehouse) -> DataFrame:
+    """The quality report of a warehouse's fact."""
+    return report_faults(fact_with_faults(tables))
 
 
 def split_critical_rows(fact: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -17,6 +17,11 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat the same stages, so their generated code is compiled once and kept.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The plan is rendered again at every adaptive step, for a web page that is switched off.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -9,7 +9,7 @@ LINES_PER_PIECE = 1_000_000
 
 
 def restore_csv_files(archive: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Write each archived file to ``folder/export=<file name>/piece=<n>/``.
+    """Write each archived file to ``folder/export=<escaped file name>/piece=<n>/``.
 
     A long file is cut into pieces that each begin with its header, so that no task has to write all of it.
     A file whose header was lost gets an empty first line.
@@ -19,10 +19,10 @@ def restore_csv_files(archive: DataFrame, folder: str, lines_per_piece: int = LI
     first_lines = pieces.select("file_name", "piece").distinct().join(headers, "file_name", "left").fillna({"line": ""})
     lines = pieces.where(F.col("line_no") != 1).unionByName(first_lines, allowMissingColumns=True)
     (
-        lines.withColumnRenamed("file_name", "export")
+        lines.withColumn("export", _folder_name(F.col("file_name")))
         .repartition("export", "piece")
         .sortWithinPartitions("export", "piece", F.asc_nulls_first("line_no"))
-        .drop("line_no")
+        .drop("file_name", "line_no")
         .write.partitionBy("export", "piece")
         .text(folder, lineSep="\r\n")
     )
@@ -30,11 +30,13 @@ def restore_csv_files(archive: DataFrame, folder: str, lines_per_piece: int = LI
 
 def export_name(path: Column) -> Column:
     """The name that a file goes by: that of the export it is a restored piece of, or else its own."""
-    restored = F.regexp_extract(path, r"/export=([^/]+)/piece=[^/]+/[^/]+\z", 1)
-    own = F.substring_index(path, "/", -1)
-    # A folder name is escaped once as a partition value, and again as part of the URI.
-    return F.when(restored != "", _unescape(_unescape(restored))).otherwise(_unescape(own))
+    folder = F.regexp_extract(path, r"/export=([^/]*~)/piece=[^/]+/[^/]+\z", 1)
+    restored = F.replace(F.left(folder, F.length(folder) - 1), F.lit("~"), F.lit("%"))
+    own = F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(F.when(folder != "", restored).otherwise(own))
 
 
-def _unescape(name: Column) -> Column:
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+def _folder_name(file_name: Column) -> Column:
+    """URL encoding with ``~`` in place of ``%``, which no file system escapes again. A last ``~`` keeps it non-empty."""
+    encoded = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
+    return F.concat(F.replace(encoded, F.lit("%"), F.lit("~")), F.lit("~"))

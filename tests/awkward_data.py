@@ -128,8 +128,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "click_log": deliveries + deliveries[:20] + same_moment,
         "click_export": [
             *csv_file("plain.csv", HEADERS[0]),
-            *csv_file("_odd name+100%/a=b.csv", HEADERS[1]),
-            *csv_file("007", HEADERS[2]),
+            *csv_file("_odd name+100%/a=b~é*.csv", HEADERS[1]),
+            *csv_file("", HEADERS[2]),
             *csv_file("wrong_header.csv", HEADERS[3]),
             *csv_file("lost_header.csv", HEADERS[0], first_line=2),
         ],

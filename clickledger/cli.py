@@ -154,7 +154,8 @@ def stream_partner_kpis(spark: SparkSession, args: Arguments) -> None:
 
 def stream_changes(spark: SparkSession, args: Arguments) -> None:
     """Apply the merchant's change feed to the warehouse."""
-    feeds.await_all(warehouse.apply_change_feed(_watch(spark, args, "conversion_updates"), args.warehouse, args.interval))
+    updates = _watch(spark, args, "conversion_updates")
+    feeds.await_all(warehouse.apply_change_feed(updates, args.warehouse, args.interval))
 
 
 def stream_budget_alerts(spark: SparkSession, args: Arguments) -> None:

@@ -43,3 +43,8 @@ def month_of(day: Column | str) -> Column:
 def week_of(day: Column | str) -> Column:
     """The Monday on or before the day."""
     return F.trunc(day, "week")
+
+
+def is_weekend(day: Column | str) -> Column:
+    """Whether the day is a Saturday or a Sunday."""
+    return F.weekday(day) >= 5

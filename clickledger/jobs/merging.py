@@ -66,7 +66,8 @@ def prepare_conversion_merge(store: TableStore, updates: DataFrame) -> Conversio
     winners = changes.latest_changes(updates)
     if "applied_changes" in store:
         named_ids = broadcast_if_small(updates.select("conversion_id").distinct())
-        winners = changes.newer_than(winners, store.read("applied_changes").join(named_ids, "conversion_id", "left_semi"))
+        applied = store.read("applied_changes").join(named_ids, "conversion_id", "left_semi")
+        winners = changes.newer_than(winners, applied)
     winners = materialize(winners)
     changed_ids = broadcast_if_small(winners.select("conversion_id"))
     before = materialize(store.read("conversions").join(changed_ids, "conversion_id", "left_semi"))
@@ -92,13 +93,16 @@ def upsert_conversions(store: TableStore, updates: DataFrame) -> dict[str, int]:
 def register_dimensions(store: TableStore, clicks: DataFrame, seed: int = DEFAULT_SEED) -> None:
     """Add the partners and campaigns that the clicks are the first to name. Stored rows and ids never change."""
     partners, campaigns = new_dimension_rows(clicks, store.read("partners"), store.read("campaigns"), seed)
-    store.commit(Append("partners", conform(partners, "partners")), Append("campaigns", conform(campaigns, "campaigns")))
+    store.commit(
+        Append("partners", conform(partners, "partners")),
+        Append("campaigns", conform(campaigns, "campaigns")),
+    )
 
 
 def merge_traffic(store: TableStore, clicks: DataFrame, batch_id: str) -> None:
     """Add a batch of clicks to the stored traffic. A ``batch_id`` that was loaded before is skipped.
 
-    The changed rows are listed in ``traffic_changes``, and the clicks that could not be counted in ``uncounted_clicks``.
+    ``traffic_changes`` lists the changed rows, and ``uncounted_clicks`` the clicks that were set aside and why.
     """
     marker = f"traffic merged from {batch_id}"
     if _is_done(store, marker):

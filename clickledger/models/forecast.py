@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.ratios import ratio_or_null
+from clickledger.functions.wallclock import is_weekend
 from clickledger.operators.fact import filter_dates
 from clickledger.operators.rollups import per_partner
 from clickledger.workspace import materialize
@@ -50,11 +51,11 @@ def forecast_partner_sales(
 
 def _weekend_pattern(history: DataFrame) -> Column:
     """A date's factor relative to the average day, from the weekend's share of orders. Kept between 1/2 and 2."""
-    is_weekend, orders = F.weekday("date") >= 5, F.greatest("orders", F.lit(0))
-    weekend_orders = F.sum(F.when(is_weekend, orders).otherwise(0))
+    orders = F.greatest("orders", F.lit(0))
+    weekend_orders = F.sum(F.when(is_weekend("date"), orders).otherwise(0))
     share = history.agg(ratio_or_null(weekend_orders, F.sum(orders)).otherwise(2 / 7)).first()[0]
     weekend, weekday = (min(max(factor, 0.5), 2.0) for factor in (share * 7 / 2, (1 - share) * 7 / 5))
-    return F.when(is_weekend, weekend).otherwise(weekday)
+    return F.when(is_weekend("date"), weekend).otherwise(weekday)
 
 
 def _level(values: Column) -> Column:

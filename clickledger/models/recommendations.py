@@ -77,7 +77,8 @@ def most_featured(scored: DataFrame, k: int = 10) -> DataFrame:
 
 def compare_hits(recommended: DataFrame, baseline: DataFrame, later_clicks: DataFrame) -> DataFrame:
     """One row: how many suggestions of the model and of the baseline the sources went on to feature."""
-    suggested = recommended.withColumn("by_model", F.lit(True)).unionByName(baseline.withColumn("by_model", F.lit(False)))
+    by_model = recommended.withColumn("by_model", F.lit(True))
+    suggested = by_model.unionByName(baseline.withColumn("by_model", F.lit(False)))
     hits = suggested.join(later_clicks.select(*PAIR).distinct(), [*PAIR], "left_semi")
     return hits.agg(F.count_if("by_model").alias("model_hits"), F.count_if(~F.col("by_model")).alias("baseline_hits"))
 

@@ -68,10 +68,14 @@ def device_channel_cube(tables: Warehouse) -> DataFrame:
         .join(verticals, "campaign_id")
     )
     shares = [total(F.col("clicks") * F.col(f"{name}_per_click")).alias(name) for name in SALES_MEASURES]
+    rows = lookup(clicked, days, CAMPAIGN_DAY, match_nulls=True)
     # The cube copies its input eight times, so it gets the finest cells and not the rows.
-    cells = lookup(clicked, days, CAMPAIGN_DAY, match_nulls=True).groupBy(*dimensions).agg(*totals_of("clicks"), *shares)
-    cube = cells.cube(*dimensions).agg(F.grouping_id().cast("int").alias("level"), *totals_of("clicks", *SALES_MEASURES))
-    return cube.select("level", *dimensions, "clicks", *SALES_MEASURES, quotient("revenue", "clicks").alias("epc"))
+    cells = rows.groupBy(*dimensions).agg(*totals_of("clicks"), *shares)
+    return (
+        cells.cube(*dimensions)
+        .agg(F.grouping_id().cast("int").alias("level"), *totals_of("clicks", *SALES_MEASURES))
+        .select("level", *dimensions, "clicks", *SALES_MEASURES, quotient("revenue", "clicks").alias("epc"))
+    )
 
 
 def variant_significance(tables: Warehouse, critical_t: float = CRITICAL_T) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.columns import present, totals_of, zero_filled
-from clickledger.operators.lookups import campaign_directory, lookup
+from clickledger.operators.lookups import campaign_directory, lookup, salted_left_join
 from clickledger.operators.ordering import first_per_group
 from clickledger.schemas import Warehouse
 
@@ -39,7 +39,7 @@ def join_conversions(traffic: DataFrame, conversions: DataFrame, attribution: At
     """Add orders, revenue and commission to traffic rows, 0 where there are none."""
     if _repeats(attribution):
         sales = conversions.select("conversion_id", *CAMPAIGN_DAY, *SALES_MEASURES)
-        return traffic.join(sales, [*CAMPAIGN_DAY], "left").withColumns(zero_filled(*SALES_MEASURES))
+        return salted_left_join(traffic, sales, CAMPAIGN_DAY, "conversion_id").withColumns(zero_filled(*SALES_MEASURES))
 
     first_rows = first_per_group(traffic, CAMPAIGN_DAY, ["device_type", "channel", "traffic_id"])
     carriers = first_rows.select(*CAMPAIGN_DAY, F.col("traffic_id").alias("carrier_id"))

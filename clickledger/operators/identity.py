@@ -54,8 +54,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Each step has fewer nodes than the one before, so composing from the last keeps the joins small.
     labels = merges.pop()
     for earlier in reversed(merges):
-        later = labels.toDF("leader", "final")
-        labels = lookup(earlier, later, ["leader"], "left").select("node", F.coalesce("final", "leader").alias("leader"))
+        followed = lookup(earlier, labels.toDF("leader", "final"), ["leader"], "left")
+        labels = followed.select("node", F.coalesce("final", "leader").alias("leader"))
     return labels.toDF("node", "component")
 
 

@@ -1,4 +1,4 @@
-"""Many-to-one joins, from tags and ids to the dimension rows that they stand for.
+"""Joins that withstand a hot key, and the lookups from tags and ids to the dimension rows that they stand for.
 
 Partners and campaigns grow with the programme, so nothing here forces a broadcast. Spark broadcasts a side that it
 finds small enough, and otherwise shuffles and splits the hot keys.
@@ -15,6 +15,11 @@ from clickledger.functions.columns import present
 
 CAMPAIGN_TAGS = ("utm_source", "utm_campaign")
 
+ROWS_PER_SALT = 500_000
+
+# This bounds the broadcast list of hot keys. Any other key has under 0.01% of the rows and joins unsalted.
+_MAX_HOT_KEYS = 10_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
@@ -32,6 +37,24 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def salted_left_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], right_id: str, rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """A many-to-many left join whose right side may crowd on a few keys. ``right_id`` is a column without nulls.
+
+    Adaptive execution can split only the left side of a left join. So the right rows of each hot key are dealt out
+    over as many salts as they need, and that key's left rows are offered to every salt.
+    """
+    sizes = right.where(present(*keys)).groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    hot_keys = F.broadcast(sizes.where(F.col("_salts") > 1).orderBy(F.desc("_salts"), *keys).limit(_MAX_HOT_KEYS))
+    salts = F.coalesce("_salts", F.lit(1))
+    offered = left.join(hot_keys, [*keys], "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    dealt = right.join(hot_keys, [*keys], "left").withColumn("_salt", F.pmod(F.xxhash64(right_id), salts))
+    joined = offered.join(dealt.drop("_salts"), [*keys, "_salt"], "left")
+    # A hot key has matches, so a salt that happened to get none must not look like an unmatched row.
+    return joined.where(F.isnull("_salts") | present(right_id)).drop("_salt", "_salts")
+
+
 def partner_keys(partners: DataFrame) -> DataFrame:
     """``(utm_source, partner_id)``. A name that was registered twice stands for its latest id."""
     return partners.groupBy(F.col("partner_name").alias("utm_source")).agg(F.max("partner_id").alias("partner_id"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.columns import as_column, exact, present, total
 from clickledger.functions.ratios import ratio_or_null
+from clickledger.functions.wallclock import is_weekend
 from clickledger.operators.fact import CAMPAIGN_DAY
 from clickledger.operators.rollups import per_campaign
 from clickledger.schemas import Warehouse
@@ -31,7 +32,7 @@ def campaign_calendar(campaigns: DataFrame, last_day: Column | str = "end_date")
 def weekend_adjust(days: DataFrame, factor: float = WEEKEND_FACTOR) -> DataFrame:
     """Add ``impressions``: ``base_impressions``, scaled on Saturday and Sunday and truncated."""
     base = F.col("base_impressions")
-    return days.withColumn("impressions", F.when(F.weekday("date") >= 5, base * exact(factor)).otherwise(base).cast("long"))
+    return days.withColumn("impressions", F.when(is_weekend("date"), base * exact(factor)).otherwise(base).cast("long"))
 
 
 def project_clicks(days: DataFrame, ctr: Column | str = "ctr") -> DataFrame:
@@ -73,7 +74,8 @@ def campaign_plan_projection(plans: DataFrame, campaigns: DataFrame) -> DataFram
     """Each planned campaign's impressions, clicks, orders, revenue and commission on every day that has clicks."""
     weekdays = _project_first_week(planned_campaigns(plans, campaigns))
     days = weekdays.withColumn("week", F.explode(F.sequence(F.lit(0), F.col("occurrences") - 1)))
-    return days.select("campaign_id", F.date_add("date", F.col("week") * DAYS_PER_WEEK).alias("date"), *PROJECTED_COLUMNS)
+    dated = days.withColumn("date", F.date_add("date", F.col("week") * DAYS_PER_WEEK))
+    return dated.select(*CAMPAIGN_DAY, *PROJECTED_COLUMNS)
 
 
 def plan_vs_actual(plans: DataFrame, tables: Warehouse) -> DataFrame:

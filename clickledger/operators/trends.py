@@ -43,17 +43,17 @@ def daily_anomalies(
     Days without a row are not zeros: they are just absent from the baseline.
     """
     baseline = Window.partitionBy("partner_id").orderBy(F.unix_date("date")).rangeBetween(-lookback_days, -1)
-    days = per_partner(conversions, campaigns, ["revenue"], ["date"]).withColumn("amount", F.col("revenue").cast("double"))
+    days, amount = per_partner(conversions, campaigns, ["revenue"], ["date"]), F.col("revenue").cast("double")
     compared = days.withColumns(
         {
             "baseline_days": F.count("*").over(baseline),
             "baseline_total": F.sum("revenue").over(baseline),
-            "deviation": F.stddev_samp("amount").over(baseline),
+            "deviation": F.stddev_samp(amount).over(baseline),
         }
     ).where(F.col("baseline_days") >= min_days)
     return (
         compared.withColumn("baseline_mean", quotient("baseline_total", "baseline_days"))
-        .withColumn("z_score", ratio_or_null(F.col("amount") - F.col("baseline_mean"), "deviation"))
+        .withColumn("z_score", ratio_or_null(amount - F.col("baseline_mean"), "deviation"))
         .where(exceeds(F.col("z_score"), z))
         .select("partner_id", "date", "revenue", "baseline_days", "baseline_mean", "z_score")
     )

@@ -78,7 +78,8 @@ WHERE clicks > 0 GROUP BY ALL
 
 TOP_CAMPAIGNS_PER_VERTICAL = f"""
 WITH weeks AS (
-    SELECT p.vertical, date_trunc('week', date)::DATE AS week, campaign_id, campaign_name, partner_name, {sql.SALES_SUMS}
+    SELECT p.vertical, date_trunc('week', date)::DATE AS week, campaign_id, campaign_name, partner_name,
+        {sql.SALES_SUMS}
     FROM conversions JOIN campaigns USING (campaign_id) JOIN partners p USING (partner_id)
     WHERE date IS NOT NULL AND p.vertical IS NOT NULL GROUP BY ALL
 )

@@ -102,10 +102,13 @@ CLICK_PROPENSITIES = f"SELECT click_id, product_price, cvr_prob FROM ({MODELLED_
 
 SAMPLED_SALES = f"SELECT click_id, cvr_prob, sold AS is_converted FROM ({MODELLED_CLICK_SALES})"
 
-CLICK_REVENUE = "SELECT click_id, is_converted, if(is_converted, product_price, 0)::DOUBLE AS revenue_amt FROM click_log"
+CLICK_REVENUE = """
+SELECT click_id, is_converted, if(is_converted, product_price, 0)::DOUBLE AS revenue_amt FROM click_log
+"""
 
 CLICK_COMMISSION = """
-SELECT click_id, if(is_converted, product_price, 0)::DOUBLE AS revenue_amt, l.commission_rate::DOUBLE AS commission_rate,
+SELECT click_id, if(is_converted, product_price, 0)::DOUBLE AS revenue_amt,
+    l.commission_rate::DOUBLE AS commission_rate,
     if(revenue_amt = 0, 0, product_price * l.commission_rate)::DOUBLE AS commission_amt
 FROM click_log l
 """

@@ -16,7 +16,7 @@ from clickledger.workspace import new_folder
 # The first held-out day of the click log and of traffic, and the last day that forecasts may know.
 CLICK_CUTOFF = dt.date(2025, 7, 28)
 TRAFFIC_CUTOFF = dt.date(2025, 6, 1)
-FORECAST_HISTORY_END = dt.date(2025, 6, 16)
+HISTORY_END = dt.date(2025, 6, 16)
 
 
 def propensity_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def product_recommendations(spark: SparkSession, data_dir: str, cutoff: dt.date
     return store.read("recommendations")
 
 
-def partner_sales_forecast(spark: SparkSession, data_dir: str, history_end: dt.date = FORECAST_HISTORY_END) -> DataFrame:
+def partner_sales_forecast(spark: SparkSession, data_dir: str, history_end: dt.date = HISTORY_END) -> DataFrame:
     """Each active partner's forecast and actual orders and revenue for the two weeks after the history."""
     tables = read_warehouse(spark, data_dir)
     return decimals_as_doubles(forecast.forecast_partner_sales(tables.conversions, tables.campaigns, history_end))

@@ -18,7 +18,8 @@ WITH {sql.CAMPAIGN_RATES}, pooled AS (
     SELECT *, sum(orders) OVER peers / sum(clicks) OVER peers AS m FROM campaign_rates
     WHERE orders BETWEEN 0 AND clicks WINDOW peers AS (PARTITION BY vertical)
 ), fitted AS (
-    SELECT *, (sum(clicks * (rate - m) ** 2) OVER peers - m * (1 - m) * count(*) OVER peers) / sum(clicks) OVER peers AS v,
+    SELECT *,
+        (sum(clicks * (rate - m) ** 2) OVER peers - m * (1 - m) * count(*) OVER peers) / sum(clicks) OVER peers AS v,
         greatest(m * (1 - m) / v - 1, 0) AS s
     FROM pooled WINDOW peers AS (PARTITION BY vertical)
 )

@@ -52,7 +52,7 @@ def stream_click_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_partner_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partner's clicks, sales and return over sliding 24-hour windows."""
     partners = read_table(spark, data_dir, "partners")
-    store = _replay_clicks(spark, data_dir, lambda stream, root: clicks.maintain_partner_windows(stream, partners, root))
+    store = _replay_clicks(spark, data_dir, lambda log, root: clicks.maintain_partner_windows(log, partners, root))
     windows = store.read("partner_windows").select("partner_id", "window_start", "clicks", *SALES_MEASURES, "roi")
     return decimals_as_doubles(windows)
 

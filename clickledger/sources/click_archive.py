@@ -37,6 +37,6 @@ def export_name(path: Column) -> Column:
 
 
 def _folder_name(file_name: Column) -> Column:
-    """URL encoding with ``~`` in place of ``%``, which no file system escapes again. A last ``~`` keeps it non-empty."""
+    """URL encoding with ``~`` for ``%``, so that nothing escapes it again. A last ``~`` keeps it non-empty."""
     encoded = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
     return F.concat(F.replace(encoded, F.lit("%"), F.lit("~")), F.lit("~"))

@@ -11,6 +11,7 @@ from clickledger.sources.store import Layout, Replace, TableStore, Write
 from clickledger.workspace import materialize
 
 BatchWrites = Callable[[TableStore, DataFrame], Sequence[Write]]
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def to_store(
@@ -40,9 +41,7 @@ def to_files(stream: DataFrame, root: str, name: str, interval: str | None) -> S
     return _start(writer, f"{root}/_checkpoints/{name}", interval)
 
 
-def merge_by_period(
-    store: TableStore, table: str, changes: DataFrame, layout: Layout, merge: Callable[[DataFrame, DataFrame], DataFrame]
-) -> Replace:
+def merge_by_period(store: TableStore, table: str, changes: DataFrame, layout: Layout, merge: Merge) -> Replace:
     """The write that puts ``merge(stored rows, changes)`` in place of only those periods that have changes."""
     if table not in store:
         return Replace(table, changes, layout)

@@ -41,8 +41,11 @@ CSV_FIELDS = {
     "timestamp": ["2025-08-04 10:00:00"] * 5
     + ["2025-08-05T23:59:59.1234567Z", '"2025-08-06 00:30:00+05:30"', "2025-03-09 02:30:00", "null"]
     + ["2025-02-30 00:00:00", "2025-08-04 24:00:00", "2025-08-04", "2025-08-04 10:00:00 "],
-    "product_price": ["19.99"] * 5 + ["-5", "+7.005", "9999999999.994", '"N/A"', "9999999999.995", "1e3", '"1,5"', ".5"],
-    "text": ["alpha"] * 12 + ["Alpha", " x ", '"a,b"', '"12"" wide"', "a\\", '""', "#N/A N/A", "\U0001f600"] * 2 + ['"x'],
+    "product_price": ["19.99"] * 5
+    + ["-5", "+7.005", "9999999999.994", '"N/A"', "9999999999.995", "1e3", '"1,5"', ".5"],
+    "text": ["alpha"] * 12
+    + ["Alpha", " x ", '"a,b"', '"12"" wide"', "a\\", '""', "#N/A N/A", "\U0001f600"] * 2
+    + ['"x'],
 }
 
 

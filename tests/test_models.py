@@ -130,8 +130,8 @@ def test_every_later_click_is_scored_without_looking_at_its_outcome(spark, awkwa
     log = read_table(spark, awkward_dir, "click_log").dropDuplicates(["click_id"]).checkpoint()
     is_later = F.to_date("timestamp") >= modelling.CLICK_CUTOFF
     flipped = log.withColumn("is_converted", F.col("is_converted") != is_later)
-    scores = [training.train_propensity(rows, str(tmp_path), modelling.CLICK_CUTOFF).read("scores") for rows in (log, flipped)]
-    first, second = (dict(rows_of(rows)) for rows in scores)
+    stores = [training.train_propensity(rows, str(tmp_path), modelling.CLICK_CUTOFF) for rows in (log, flipped)]
+    first, second = (dict(rows_of(store.read("scores"))) for store in stores)
     assert [(click_id,) for click_id in first] == rows_of(log.where(is_later), "click_id")
     assert all(0 < chance < 1 for chance in first.values())
     assert first == pytest.approx(second)
@@ -146,7 +146,8 @@ def test_impressions_are_estimated_for_later_and_incomplete_rows(spark, data_dir
 
 
 def test_the_impressions_model_beats_the_pooled_rate(spark, sample_dir, tmp_path):
-    store = training.train_impressions(read_table(spark, sample_dir, "traffic"), str(tmp_path), modelling.TRAFFIC_CUTOFF)
+    traffic = read_table(spark, sample_dir, "traffic")
+    store = training.train_impressions(traffic, str(tmp_path), modelling.TRAFFIC_CUTOFF)
     sound = frame(sample_dir, "traffic").query("impressions >= clicks > 0")
     earlier, later = sound[sound["date"] < TRAFFIC_CUTOFF], sound.merge(store.read("estimates").toPandas())
     baseline = later["clicks"] * earlier["impressions"].sum() / earlier["clicks"].sum()
@@ -210,7 +211,8 @@ def test_recommendations_are_new_complete_and_honestly_evaluated(spark, data_dir
     click_log = read_table(spark, data_dir, "click_log")
     store = training.train_recommendations(click_log, str(tmp_path), modelling.CLICK_CUTOFF)
     result = rows_of(store.read("recommendations"))
-    assert [row[:2] for row in result] == [(s, n + 1) for s, products in unseen.items() for n in range(len(products[:10]))]
+    ranks = [(source, rank) for source, products in unseen.items() for rank, _ in enumerate(products[:10], 1)]
+    assert [row[:2] for row in result] == ranks
     suggested = {(source, product) for source, _, product in result}
     assert len(suggested) == len(result) and all(product in unseen[source] for source, product in suggested)
     baseline_hits = len({(source, product) for source, products in unseen.items() for product in products[:10]} & later)

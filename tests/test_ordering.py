@@ -9,9 +9,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clickledger.operators.lookups import lookup
+from clickledger.operators.lookups import lookup, salted_left_join
 from clickledger.operators.ordering import assign_ids, running_totals, top_k_per_group, with_next
-from tests.support import physical_plan, rows_of, spark_settings
+from tests.support import assert_same_rows, physical_plan, rows_of, spark_settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -76,3 +76,11 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
         assert len(looked_up.collect()) == len(joined.collect())
     assert "skew=true" in physical_plan(looked_up)
     assert "skew=true" not in physical_plan(joined)
+
+
+@pytest.mark.parametrize("rows_per_salt", [1, 20])
+def test_a_salted_join_equals_the_plain_one_and_spreads_its_hot_key(spark, skewed, rows_per_salt):
+    left = spark.createDataFrame(pa.table({"key": [500, 500, 3, 4, None]}))
+    salted = salted_left_join(left, skewed, ["key"], "id", rows_per_salt)
+    assert_same_rows(salted, left.join(skewed, "key", "left"))
+    assert max(size for _, size in salted.groupBy(F.spark_partition_id()).count().collect()) < 500

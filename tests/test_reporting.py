@@ -103,8 +103,9 @@ def test_outliers_lie_strictly_beyond_three_sample_deviations(spark, revenues, o
 @pytest.mark.parametrize("attribution", ["repeat", "once"])
 def test_the_condensed_fact_has_the_sums_of_the_full_one(spark, awkward_dir, attribution):
     tables = read_warehouse(spark, awkward_dir)
+    condensed, full = condensed_fact(tables, attribution), performance_fact(tables, attribution)
     for summarise in (kpis.totals, kpis.partner_performance):
-        assert_same_rows(summarise(condensed_fact(tables, attribution)), summarise(performance_fact(tables, attribution)))
+        assert_same_rows(summarise(condensed), summarise(full))
 
 
 def test_a_warehouse_is_checked_like_its_full_fact(spark, awkward_dir):
@@ -131,7 +132,8 @@ def test_an_unknown_attribution_is_refused(spark):
 
 
 def test_filters_default_to_everything_and_an_empty_list_keeps_nothing(spark):
-    rows = spark.sql("from values (date'2025-01-01', 'Tech'), (date'2025-01-02', 'Home'), (null, null) t(date, vertical)")
+    values = "(date'2025-01-01', 'Tech'), (date'2025-01-02', 'Home'), (null, null)"
+    rows = spark.sql(f"select * from values {values} as t(date, vertical)")
     day = dt.date(2025, 1, 2)
     assert [filter_dates(rows, *ends).count() for ends in [(), (day,), (None, day), (day, day)]] == [3, 1, 2, 1]
     assert [filter_verticals(rows, names).count() for names in (None, [], ["Tech"], ["Tech", None])] == [3, 0, 1, 2]
@@ -139,7 +141,8 @@ def test_filters_default_to_everything_and_an_empty_list_keeps_nothing(spark):
 
 def test_repeated_ids_are_violations(spark):
     tables = warehouse(spark, partners=[(1, "a"), (1, "b")], traffic=[(7,), (7,), (7,)])
-    assert rows_of(key_violations(tables)) == [("partners", "duplicate_id", "1", 2), ("traffic", "duplicate_id", "7", 3)]
+    violations = rows_of(key_violations(tables))
+    assert violations == [("partners", "duplicate_id", "1", 2), ("traffic", "duplicate_id", "7", 3)]
 
 
 def test_the_whole_report(spark):

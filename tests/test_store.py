@@ -76,7 +76,8 @@ def test_replacing_periods_leaves_the_files_of_the_others(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.commit(Replace("traffic", table(spark, "traffic", TRAFFIC), BY_DAY))
     others = store.read("traffic", ["2025-01-31", "undated"]).inputFiles()
-    store.commit(Replace("traffic", table(spark, "traffic", [(9, 1, "2025-02-01")]), periods=["2025-02-01", "2025-02-15"]))
+    february = table(spark, "traffic", [(9, 1, "2025-02-01")])
+    store.commit(Replace("traffic", february, periods=["2025-02-01", "2025-02-15"]))
     assert rows_of(store.read("traffic"), "traffic_id") == [(1,), (4,), (9,)]
     assert set(others) < set(store.read("traffic").inputFiles())
 

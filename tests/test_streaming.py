@@ -38,9 +38,10 @@ class Landing:
 
 def delivery(click_id: int, minute: float, received: float | None = None, **values) -> dict:
     """A click some minutes after noon, received at once unless said otherwise."""
-    times = {"timestamp": minute, "received_at": minute if received is None else received}
+    minutes = {"timestamp": minute, "received_at": minute if received is None else received}
+    times = {name: NOON + dt.timedelta(minutes=count) for name, count in minutes.items()}
     tags = {"user_id": "u", "utm_source": "alpha", "utm_campaign": "c", "device_type": "Mobile", "utm_medium": "Email"}
-    return {"click_id": click_id, **{name: NOON + dt.timedelta(minutes=at) for name, at in times.items()}, **tags, **values}
+    return {"click_id": click_id, **times, **tags, **values}
 
 
 def crash_and_restart(start, committed: bool) -> None:
@@ -75,7 +76,8 @@ def test_a_batch_counts_once_wherever_the_job_failed(spark, log, root, committed
     log.add(delivery(3, 5, received=100_000))
     await_all(clicks.maintain_daily_traffic(log.stream, root))
     store = TableStore(spark, root)
-    assert [row[1:] for row in rows_of(store.read("daily_traffic"), "date", "clicks", "late_clicks")] == [(2, 1), (1, 0)]
+    days = rows_of(store.read("daily_traffic"), "date", "clicks", "late_clicks")
+    assert days == [(dt.date(2025, 7, 1), 2, 1), (dt.date(2025, 7, 2), 1, 0)]
     assert store.read("daily_traffic", ["2025-07-02"]).inputFiles() == second_day
 
 
@@ -98,7 +100,8 @@ def test_a_redelivery_is_dropped_however_late_it_comes(spark, log, root):
     await_all(clicks.keep_first_deliveries(log.stream, root))
     log.add(delivery(1, 0, received=10**6, is_converted=True), delivery(2, -(10**6), received=10**6))
     await_all(clicks.keep_first_deliveries(log.stream, root))
-    assert rows_of(TableStore(spark, root).read("first_deliveries"), "click_id", "is_converted") == [(1, False), (2, None)]
+    passed = TableStore(spark, root).read("first_deliveries")
+    assert rows_of(passed, "click_id", "is_converted") == [(1, False), (2, None)]
 
 
 def test_windows_survive_a_replayed_batch_and_take_the_latest_allowed_click(spark, log, root):
@@ -149,7 +152,8 @@ def test_the_fact_and_the_alerts_are_current_after_each_batch(spark, tmp_path, r
     streams = fixed._replace(traffic=traffic.stream, conversions=sales.stream)
 
     def pairs_and_alerts() -> tuple[list[tuple], int]:
-        await_all(warehouse_streams.maintain_fact(streams, root) + warehouse_streams.raise_quality_alerts(streams, root))
+        await_all(warehouse_streams.maintain_fact(streams, root))
+        await_all(warehouse_streams.raise_quality_alerts(streams, root))
         fact = warehouse_streams.read_fact(TableStore(spark, root))
         return rows_of(fact, "traffic_id", "conversion_id"), spark.read.parquet(f"{root}/quality_alerts").count()
 

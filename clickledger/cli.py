@@ -102,7 +102,7 @@ def quarantine(spark: SparkSession, args: Arguments) -> None:
 
 def backfill_partner_days(spark: SparkSession, args: Arguments) -> None:
     """Fill the daily partner table month by month, skipping finished months."""
-    backfill.backfill_partner_days(spark, args.warehouse, args.output, args.start, args.end, args.max_months)
+    backfill.backfill_partner_days(spark, args.warehouse, args.output, args.start, args.end, args.max_months, args.redo)
 
 
 def train_propensity(spark: SparkSession, args: Arguments) -> None:
@@ -233,6 +233,7 @@ def _add_reporting_commands(command: Callable[..., argparse.ArgumentParser]) ->
     datasets.add_argument("--verticals", nargs="*", help="the partner verticals to keep (default: all)")
     months = command(backfill_partner_days, "warehouse", "output")
     months.add_argument("--max-months", type=int, help="end the run after this many months")
+    months.add_argument("--redo", action="store_true", help="replace finished months too")
     for ranged in (datasets, months):
         ranged.add_argument("--start", type=dt.date.fromisoformat, help="the first date, as yyyy-mm-dd")
         ranged.add_argument("--end", type=dt.date.fromisoformat, help="the last date, as yyyy-mm-dd")

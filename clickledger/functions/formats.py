@@ -16,12 +16,15 @@ from clickledger.functions.columns import as_column, exact
 
 def fixed(value: Column | str, places: int = 2, thousands: bool = False) -> Column:
     """Like ``1234.50`` or ``1,234.50``. Infinities print as ``inf`` and ``-inf``."""
-    number = as_column(value).cast("double")
-    is_large = F.abs(number).between(2.0**40, 2.0**90)
-    digits = F.when(is_large, F.format_number(_every_digit(number), places)).otherwise(F.format_number(number, places))
-    if not thousands:
-        digits = F.replace(digits, F.lit(","))
-    return F.when(number == math.inf, "inf").when(number == -math.inf, "-inf").otherwise(digits)
+
+    def render(number: Column) -> Column:
+        large = F.when(F.abs(number).between(2.0**40, 2.0**90), F.format_number(_every_digit(number), places))
+        grouped = large.otherwise(F.format_number(number, places))
+        digits = grouped if thousands else F.replace(grouped, F.lit(","))
+        return F.when(number == math.inf, "inf").when(number == -math.inf, "-inf").otherwise(digits)
+
+    # Passing the value through a one-element array computes it once, instead of once for each use above.
+    return F.transform(F.array(as_column(value).cast("double")), render)[0]
 
 
 def money(value: Column | str, thousands: bool = False) -> Column:

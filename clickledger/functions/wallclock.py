@@ -17,16 +17,19 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def _microsecond() -> Column:
+    return F.expr("INTERVAL '0.000001' SECOND")
+
+
 def micros(time: Column | str) -> Column:
     """Microseconds on the wall clock since the start of 1970."""
-    # The interval between two zone-free times ignores daylight saving, and the cast to decimal keeps every digit.
-    seconds = (as_column(time) - _epoch()).cast("interval second").cast("decimal(18,6)")
-    return (seconds * SECOND).cast("long")
+    # The interval between two zone-free times ignores daylight saving, which a cast to a timestamp would not.
+    return F.call_function("div", as_column(time) - _epoch(), _microsecond())
 
 
 def from_micros(count: Column | str) -> Column:
     """The inverse of :func:`micros`."""
-    return _epoch() + F.expr("INTERVAL '0.000001' SECOND") * as_column(count)
+    return _epoch() + _microsecond() * as_column(count)
 
 
 def slot(count: Column | str, length: int) -> Column:

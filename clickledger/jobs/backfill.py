@@ -30,18 +30,20 @@ def backfill_partner_days(
     first_month: dt.date | None = None,
     last_month: dt.date | None = None,
     max_months: int | None = None,
+    redo: bool = False,
     months_at_once: int = 6,
 ) -> list[dt.date]:
     """Write ``partner_days`` for the unfinished months in a range, and return the months that this run did.
 
     A month's rows and the record that it is finished are committed together, so a restart skips finished months and
     never sees a half-written one. ``max_months`` ends the run early, to spread a long backfill over several nights.
+    ``redo`` replaces the range's finished months too, for when the warehouse has been corrected.
     """
     store = TableStore(spark, output_root)
     start, end = first_month and first_month.replace(day=1), last_month and _last_day(last_month)
     tables = read_warehouse(spark, warehouse_root, start, end)
     months = tables.traffic.where(present("date")).select(month_of("date")).distinct().collect()
-    pending = sorted(month for (month,) in months if _marker(month) not in store.progress)[:max_months]
+    pending = sorted(month for (month,) in months if redo or _marker(month) not in store.progress)[:max_months]
 
     def fill(month: dt.date) -> None:
         write = _partner_days(read_warehouse(spark, warehouse_root, month, _last_day(month)), [month])

@@ -57,7 +57,7 @@ def refresh_warehouse(
 
     # A click's id may be missing, so all of its values together tell it apart.
     tables = build_warehouse(click_csv.accepted_clicks(checked), click_csv.CLICK_COLUMNS, seed=seed)
-    store.commit(*replacements(tables, layout), *_validation_writes(checked))
+    store.commit(*replacements(tables, layout), *_validation_writes(checked), afresh=True)
     written = dict(row_counts({name: store.read(name) for name in Warehouse._fields}).collect())
     log.info("Loaded %d of %d lines into %s: %s", accepted, lines, warehouse_root, written)
     return written

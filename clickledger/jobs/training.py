@@ -6,7 +6,6 @@ import datetime as dt
 import logging
 import uuid
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +27,7 @@ def train_propensity(click_log: DataFrame, output_root: str, cutoff: dt.date) ->
     store, model_folder = TableStore(click_log.sparkSession, output_root), f"models/{uuid.uuid4().hex}"
     propensity.fit_propensity(training).save(f"{store.root}/{model_folder}")
 
-    model = PipelineModel.load(f"{store.root}/{model_folder}")
+    model = propensity.PropensityModel.load(store.spark, f"{store.root}/{model_folder}")
     scored = propensity.predict_propensity(model, clicks.where(F.col("date") >= cutoff))
     store.commit(
         Replace("scores", scored.select("click_id", "probability")),
@@ -38,9 +37,9 @@ def train_propensity(click_log: DataFrame, output_root: str, cutoff: dt.date) ->
     return _report(store, "Propensity model")
 
 
-def load_propensity_model(store: TableStore) -> PipelineModel:
+def load_propensity_model(store: TableStore) -> propensity.PropensityModel:
     """The model behind the current scores in the output of :func:`train_propensity`."""
-    return PipelineModel.load(f"{store.root}/{store.progress['propensity model']}")
+    return propensity.PropensityModel.load(store.spark, f"{store.root}/{store.progress['propensity model']}")
 
 
 def train_impressions(traffic: DataFrame, output_root: str, cutoff: dt.date) -> TableStore:

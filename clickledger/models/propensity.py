@@ -3,28 +3,58 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.functions.columns import present
+from clickledger.functions.columns import present, totals_of
 from clickledger.operators.clicks import current_clicks
 from clickledger.operators.enrichment import PRICE_OFFSET, PRICE_SCALE, price_rule
+from clickledger.operators.lookups import lookup
+from clickledger.workspace import materialize
 
 PRICE_BAND_LIMITS = (10, 25, 50, 100, 250)
 
-TAGS = ("product_category", "device_type", "utm_medium", "utm_source")
-INPUT_COLUMNS = ("product_price", *TAGS)
+TAGS = ("product_category", "device_type", "utm_medium")
+INPUT_COLUMNS = ("product_price", "utm_source", *TAGS)
 
 # The penalty on each coefficient: a normal prior with a deviation of about 0.45 on the log-odds.
 PRIOR_PRECISION = 5.0
+
+# A source's factor is shrunk as if it had made this many more sales, exactly as expected.
+PRIOR_ORDERS = 4.0
+
+# Prices count up to this ceiling, in steps of this size on a logarithmic scale.
 PRICE_CEILING = 2_000
+PRICE_STEP = 0.125
+
 MIN_PROBABILITY = 1e-6
 
+_FEATURES = ("log_price", "has_price", *TAGS)
+
+
+class PropensityModel(NamedTuple):
+    """A logistic regression on price and tags, and a factor on its odds for each source.
+
+    Sources grow with the programme, so their factors are a table that is joined and never collected.
+    """
+
+    regression: PipelineModel
+    source_factors: DataFrame
+
+    def save(self, folder: str) -> None:
+        self.regression.save(f"{folder}/regression")
+        self.source_factors.write.parquet(f"{folder}/source_factors")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> PropensityModel:
+        return cls(PipelineModel.load(f"{folder}/regression"), spark.read.parquet(f"{folder}/source_factors"))
+
 
 def price_rule_calibration(log: DataFrame, limits: Sequence[int] = PRICE_BAND_LIMITS) -> DataFrame:
     """Observed against expected orders per price band and device, with the price rule's Brier score."""
@@ -44,22 +74,32 @@ def price_rule_calibration(log: DataFrame, limits: Sequence[int] = PRICE_BAND_LI
     )
 
 
-def fit_propensity(labelled: DataFrame, hash_bits: int = 16, max_iterations: int = 40) -> PipelineModel:
-    """Logistic regression on price and hashed tags. Hashing fixes the model's size and copes with unseen tags."""
+def fit_propensity(labelled: DataFrame, hash_bits: int = 12, max_iterations: int = 30) -> PropensityModel:
+    """Fit the model to clicks with a known outcome. Tags are hashed, which copes with null and unseen ones."""
     # One sale and one miss are always added, so that there is a model even if the data has only one outcome.
     both_outcomes = labelled.sparkSession.range(2, numPartitions=1).select((F.col("id") == 1).alias("is_converted"))
-    examples = _with_features(labelled.unionByName(both_outcomes, allowMissingColumns=True))
-    hasher = FeatureHasher(inputCols=["log_price", "has_price", *TAGS], outputCol="features", numFeatures=2**hash_bits)
-    regression = LogisticRegression(
-        regParam=PRIOR_PRECISION / examples.count(), standardization=False, maxIter=max_iterations, tol=1e-5
-    )
-    return Pipeline(stages=[hasher, regression]).fit(examples.withColumn("label", F.col("is_converted").cast("double")))
+    clicks = _with_features(labelled.unionByName(both_outcomes, allowMissingColumns=True))
+    label = F.col("is_converted").cast("double").alias("label")
+    # Clicks that look alike are one weighted example, so the iterations do not grow with the log.
+    by_source = materialize(clicks.groupBy("source", *_FEATURES, label).agg(F.count("*").alias("clicks")))
+    examples = materialize(by_source.groupBy(*_FEATURES, "label").agg(*totals_of("clicks")))
+
+    hasher = FeatureHasher(inputCols=[*_FEATURES], outputCol="features", numFeatures=2**hash_bits)
+    penalty = PRIOR_PRECISION / examples.agg(F.sum("clicks")).first()[0]
+    learner = LogisticRegression(weightCol="clicks", regParam=penalty, standardization=False, maxIter=max_iterations)
+    regression = Pipeline(stages=[hasher, learner]).fit(examples)
+
+    orders = F.sum(F.col("clicks") * F.col("label"))
+    expected = F.sum(F.col("clicks") * vector_to_array("probability")[1])
+    factor = ((orders + PRIOR_ORDERS) / (expected + PRIOR_ORDERS)).alias("source_factor")
+    return PropensityModel(regression, regression.transform(by_source).groupBy("source").agg(factor))
 
 
-def predict_propensity(model: PipelineModel, clicks: DataFrame) -> DataFrame:
-    """Add ``probability``, strictly between 0 and 1. The tags come back in their normal form."""
-    chance = _clamp(vector_to_array("probability")[1])
-    return model.transform(_with_features(clicks)).select(*clicks.columns, chance.alias("probability"))
+def predict_propensity(model: PropensityModel, clicks: DataFrame) -> DataFrame:
+    """Add ``probability``, strictly between 0 and 1. The ``TAGS`` come back trimmed and in lower case."""
+    scored = model.regression.transform(lookup(_with_features(clicks), model.source_factors, ["source"], "left"))
+    odds = F.exp(vector_to_array("rawPrediction")[1]) * F.coalesce("source_factor", F.lit(1.0))
+    return scored.select(*clicks.columns, _clamp(1 - 1 / (1 + odds)).alias("probability"))
 
 
 def compare_log_loss(scored: DataFrame, training: DataFrame) -> DataFrame:
@@ -82,8 +122,9 @@ def _with_features(clicks: DataFrame) -> DataFrame:
     log_price = F.log((F.least(price, F.lit(PRICE_CEILING)) + PRICE_OFFSET) / PRICE_SCALE)
     return clicks.withColumns(
         {
-            "log_price": F.when(price > 0, log_price).otherwise(0.0),
+            "log_price": F.when(price > 0, F.rint(log_price / PRICE_STEP) * PRICE_STEP).otherwise(0.0),
             "has_price": F.coalesce(price > 0, F.lit(False)),
+            "source": F.lower(F.trim("utm_source")),
             **{tag: F.lower(F.trim(tag)) for tag in TAGS},
         }
     )

@@ -68,11 +68,11 @@ def estimate_impressions(
 
 
 def price_rule(price: Column | str = "product_price") -> Column:
-    """The chance of a sale at a price: cheaper products sell more often. Null for a null price."""
+    """The chance of a sale at a price: cheaper products sell more often. Null for a missing price."""
     lowest, highest = CVR_RANGE
     shifted = as_column(price).cast("double") + PRICE_OFFSET
     clamped = F.least(F.greatest(BASE_CVR * (PRICE_SCALE / shifted), F.lit(lowest)), F.lit(highest))
-    return F.when(shifted == 0, highest).when(shifted.isNotNull(), clamped)
+    return F.when(shifted == 0, highest).when(shifted.isNotNull() & ~F.isnan(shifted), clamped)
 
 
 def score_propensity(clicks: DataFrame) -> DataFrame:

@@ -125,12 +125,14 @@ class SchemaError(ValueError):
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
-    """Select, rename and cast the columns of ``table`` by name. Other columns are dropped."""
-    available = set(df.columns)
+    """Select, rename and cast the columns of ``table`` by name. Other columns are dropped and NaN becomes null."""
+    available = dict(df.dtypes)
     columns = []
     for field in SCHEMAS[table]:
         source = field.name if field.name in available else CLICK_FIELDS.get(field.name)
-        if source in available:
+        if available.get(source) in ("float", "double"):
+            value = F.when(~F.isnan(source), F.col(source))
+        elif source in available:
             value = F.col(source)
         elif field.name in OPTIONAL_COLUMNS.get(table, ()):
             value = F.lit(None)

@@ -6,9 +6,6 @@ splittable text, and each line is bound to its own file's header with built-in f
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,20 +121,24 @@ def status_counts(checked: DataFrame) -> DataFrame:
 def _parse(lines: DataFrame, timestamp_format: str | None) -> DataFrame:
     bound = lines.where(F.col("line") != "").join(broadcast_if_small(_headers(lines)), "path")
     split = _compute_once(bound, fields=_fields(F.col("line")))
-    texts = _compute_once(split, **{f"{name}_text": _field_text(name) for name in CLICK_COLUMNS})
-    values = {name: F.col(f"{name}_text") for name in CLICK_COLUMNS}
-    values["click_id"] = _if_matches(values["click_id"], _INTEGER).try_cast(INTEGER)
-    values["product_price"] = _if_matches(values["product_price"], _DECIMAL).try_cast(PRICE)
-    values["timestamp"] = _wall_clock(values["timestamp"], timestamp_format)
+    # A loop over the positions keeps the generated code small enough for the JVM to compile.
+    picked = _compute_once(split, texts=F.transform("positions", lambda position: _value(F.get("fields", position))))
+    texts = {name: F.col("texts")[index] for index, name in enumerate(CLICK_COLUMNS)}
+    typed = {
+        "click_id": _if_matches(texts["click_id"], _INTEGER).try_cast(INTEGER),
+        "product_price": _if_matches(texts["product_price"], _DECIMAL).try_cast(PRICE),
+        "timestamp": _wall_clock(texts["timestamp"], timestamp_format),
+    }
+    clicks = _compute_once(picked, **typed).withColumns({name: texts[name] for name in texts if name not in typed})
     status = (
         F.when(~F.col("header_is_sound"), "bad_header")
         .when(~F.array_size("fields").eqNullSafe(F.col("width")), "bad_shape")
-        .when(present("timestamp_text") & F.isnull("timestamp"), "bad_timestamp")
-        .when(present("product_price_text") & F.isnull("product_price"), "bad_price")
+        .when(texts["timestamp"].isNotNull() & F.isnull("timestamp"), "bad_timestamp")
+        .when(texts["product_price"].isNotNull() & F.isnull("product_price"), "bad_price")
         .when(~present(*REQUIRED_COLUMNS), "incomplete")
         .otherwise("ok")
     )
-    return _compute_once(texts, **values).select(
+    return clicks.select(
         "path",
         "file_name",
         "line",
@@ -153,14 +154,15 @@ def _headers(lines: DataFrame) -> DataFrame:
     numbered = lines.where("in_first_block").withColumn("position", F.monotonically_increasing_id())
     headers = numbered.groupBy("path").agg(F.min_by("line", "position").alias("header"))
     named = _compute_once(headers, names=F.transform(_fields(F.col("header")), _unquote))
-    is_sound = reduce(operator.and_, (F.array_contains("names", name) for name in REQUIRED_COLUMNS))
+    is_sound = F.array_size(F.array_except(F.lit([*REQUIRED_COLUMNS]), "names")) == 0
+    positions = F.transform(F.lit([*CLICK_COLUMNS]), lambda name: F.array_position("names", name).cast("int") - 1)
     return named.select(
         "path",
         "header",
         export_name(F.col("path")).alias("file_name"),
         F.coalesce(is_sound, F.lit(False)).alias("header_is_sound"),
         F.array_size("names").alias("width"),
-        *[(F.array_position("names", name) - 1).cast("int").alias(f"{name}_at") for name in CLICK_COLUMNS],
+        positions.alias("positions"),
     )
 
 
@@ -180,8 +182,8 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def _field_text(name: str) -> Column:
-    value = _unquote(F.get("fields", F.col(f"{name}_at")))
+def _value(field: Column) -> Column:
+    value = _unquote(field)
     return F.when(~value.isin(*MISSING_VALUE_MARKERS), value)
 
 

@@ -103,6 +103,10 @@ class TableStore:
         """What jobs recorded with their commits, such as loaded batches and finished months."""
         return self._manifest["progress"]
 
+    def version(self, table: str) -> int:
+        """The number of the commit that last wrote a table, or 0 if none has."""
+        return self._entry(table)["version"] if table in self else 0
+
     def layout(self, table: str) -> Layout | None:
         layout = self._entry(table)["layout"]
         return Layout(**layout) if layout else None
@@ -131,20 +135,25 @@ class TableStore:
         """The periods of ``table`` in which ``rows`` fall. The calendar bounds their number."""
         return [row[0] for row in rows.select(self.layout(table).period_column()).distinct().collect()]
 
-    def commit(self, *writes: Write, progress: Mapping[str, Any] | None = None) -> None:
-        """Run the writes and make them visible together with ``progress``, or not at all."""
+    def commit(self, *writes: Write, progress: Mapping[str, Any] | None = None, afresh: bool = False) -> None:
+        """Run the writes and make them visible together with ``progress``, or not at all.
+
+        ``afresh`` also empties all other tables and forgets earlier progress, since both describe the replaced data.
+        """
         entries = in_parallel(self.spark, [partial(self._write_files, write) for write in writes])
         with self._commit_lock:
-            tables = dict(self._manifest["tables"])
+            version, tables, recorded = self._version + 1, dict(self._manifest["tables"]), self.progress
+            if afresh:
+                tables, recorded = {name: {**entry, "folders": {}} for name, entry in tables.items()}, {}
             for write, entry in zip(writes, entries):
                 folders = _surviving_folders(tables.get(write.table), write)
                 for period, added in entry["folders"].items():
                     folders[period] = folders.get(period, []) + added
-                tables[write.table] = {**entry, "folders": folders}
-            manifest = {"tables": tables, "progress": {**self.progress, **(progress or {})}}
+                tables[write.table] = {**entry, "folders": folders, "version": version}
+            manifest = {"tables": tables, "progress": {**recorded, **(progress or {})}}
             # This fails if another writer has committed since the last refresh.
-            self._files.write_text(f"{self.root}/_manifests/{self._version + 1:010d}.json", json.dumps(manifest))
-            self._version, self._manifest = self._version + 1, manifest
+            self._files.write_text(f"{self.root}/_manifests/{version:010d}.json", json.dumps(manifest))
+            self._version, self._manifest = version, manifest
 
     def compact(self, table: str) -> None:
         """Rewrite the periods that appends have spread over several folders."""

@@ -50,7 +50,7 @@ def replacements(tables: Warehouse, layout: Layout = BY_MONTH) -> list[Replace]:
 
 def write_warehouse(tables: Warehouse, root: str, layout: Layout = BY_MONTH) -> None:
     """Replace all four tables at once. Readers see the previous warehouse until the new one is whole."""
-    TableStore(tables.partners.sparkSession, root).commit(*replacements(tables, layout))
+    TableStore(tables.partners.sparkSession, root).commit(*replacements(tables, layout), afresh=True)
 
 
 def append_table(df: DataFrame, root: str, name: str) -> None:

@@ -107,7 +107,7 @@ def maintain_partner_windows(
         return stored.join(changed, ["partner_id", "window_start"], "left_anti").unionByName(changed)
 
     def writes(store: TableStore, batch: DataFrame) -> list[Write]:
-        owned = with_kpis(lookup_partner_id(materialize(batch), partners), ratio_or_null, ["roi"])
+        owned = with_kpis(lookup_partner_id(batch, partners), ratio_or_null, ["roi"])
         changed = owned.where(present("partner_id")).withColumn("date", F.col("window_start").cast("date"))
         return [merge_by_period(store, "partner_windows", changed.drop("utm_source"), BY_DAY, overwrite)]
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickledger.sources.store import Layout, Replace, TableStore, Write
-from clickledger.workspace import materialize
+from clickledger.workspace import materialize, new_folder
 
 BatchWrites = Callable[[TableStore, DataFrame], Sequence[Write]]
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -24,12 +24,11 @@ def to_store(
     marker = f"last batch of {name}"
 
     def commit(batch: DataFrame, batch_number: int) -> None:
+        if output_mode == "update":
+            batch = _detach(batch, stream.sparkSession)
         store = TableStore(batch.sparkSession, root)
         if batch_number > store.progress.get(marker, -1):
             store.commit(*writes(store, batch), progress={marker: batch_number})
-        else:
-            # Spark only saves a batch's aggregation state once the batch has been read to its end.
-            batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit)
     return _start(writer, f"{root}/_checkpoints/{name}", interval)
@@ -50,6 +49,16 @@ def merge_by_period(store: TableStore, table: str, changes: DataFrame, layout: L
     return Replace(table, merge(store.read(table, periods), changes), periods=periods)
 
 
+def _detach(batch: DataFrame, spark: SparkSession) -> DataFrame:
+    """Compute a stateful batch exactly once, as its state requires even on a replay, and hand it to ``spark``.
+
+    The session of a stateful query has adaptive execution switched off, and the writes rely on it.
+    """
+    path = new_folder(spark, "batch")
+    batch.write.parquet(path)
+    return spark.read.schema(batch.schema).parquet(path)
+
+
 def _start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Run a batch every ``interval``, such as "5 minutes". Without one, catch up with the input and stop."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

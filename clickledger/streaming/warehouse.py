@@ -27,7 +27,8 @@ _TOTALS = ("conversion_rows", *SALES_MEASURES)
 def apply_change_feed(updates: DataFrame, root: str, interval: str | None = None) -> list[StreamingQuery]:
     """Merge each batch of changes into the ``conversions`` stored at ``root``, keeping ``campaign_totals`` in step.
 
-    The totals move by what a batch removed and added; the table is only summed in full the first time.
+    The totals move by what a batch removed and added. The table is only summed in full the first time, and after
+    another job has changed it.
     """
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
@@ -36,7 +37,8 @@ def apply_change_feed(updates: DataFrame, root: str, interval: str | None = None
 
     def writes(store: TableStore, batch: DataFrame) -> list[Write]:
         merge = prepare_conversion_merge(store, batch)
-        so_far = store.read("campaign_totals") if "campaign_totals" in store else signed(store.read("conversions"), 1)
+        in_step = store.version("campaign_totals") >= store.version("conversions")
+        so_far = store.read("campaign_totals") if in_step else signed(store.read("conversions"), 1)
         moves = so_far.unionByName(signed(merge.rows_before, -1)).unionByName(signed(merge.rows_after, 1))
         totals = moves.groupBy("campaign_id").agg(*totals_of(*_TOTALS)).where(F.col("conversion_rows") > 0)
         return [*merge.writes, Replace("campaign_totals", totals)]

@@ -117,6 +117,16 @@ def test_a_batch_of_clicks_is_added_to_traffic_only_once(spark, store):
     assert uncounted == [(3, "missing_device_type"), (4, "unknown_campaign")]
 
 
+def test_a_replaced_warehouse_takes_earlier_batches_again(spark, store):
+    for _ in range(2):
+        write_warehouse(warehouse(spark, **STORED), store.root)
+        store.refresh()
+        merging.merge_traffic(store, table(spark, "click_log", [click(1)]), "monday")
+        merging.upsert_conversions(store, table(spark, "conversion_updates", [change(1, "delete", 2)]))
+        assert rows_of(store.read("traffic"), "clicks") == [(1,), (4,)]
+        assert rows_of(store.read("conversions"), "conversion_id") == [(1,)]
+
+
 def test_new_dimension_rows_get_labels_and_are_registered_only_once(spark, store):
     clicks = table(spark, "click_log", [click(1), click(2, source="beta"), click(3, campaign="autumn")])
     merging.register_dimensions(store, clicks)
@@ -136,6 +146,7 @@ def test_a_backfill_skips_finished_months_and_redoes_a_half_written_one(spark, s
     assert len(snapshot(spark, output)[backfill.TABLE]) == 1
     assert backfill.backfill_partner_days(spark, store.root, output) == [february]
     assert backfill.backfill_partner_days(spark, store.root, output) == []
+    assert backfill.backfill_partner_days(spark, store.root, output, first_month=february, redo=True) == [february]
     assert [row[0].month for row in snapshot(spark, output)[backfill.TABLE]] == [1, 2]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -72,6 +73,11 @@ def test_appended_rows_are_matched_by_name(spark, published):
         conform(rows.drop("partner_id"), "partners")
 
 
+def test_nan_is_stored_as_null(spark):
+    rows = table(spark, "traffic", TRAFFIC[:1]).withColumns({"impressions": F.lit(math.nan), "clicks": F.lit(3.0)})
+    assert rows_of(conform(rows, "traffic"), "impressions", "clicks") == [(None, 3)]
+
+
 def test_replacing_periods_leaves_the_files_of_the_others(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.commit(Replace("traffic", table(spark, "traffic", TRAFFIC), BY_DAY))

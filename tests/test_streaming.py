@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clickledger.functions.columns import decimals_as_doubles
+from clickledger.jobs.merging import upsert_conversions
 from clickledger.plans import streams_sql
 from clickledger.plans.inputs import scratch_copy
 from clickledger.sources.store import TableStore
@@ -134,14 +135,16 @@ def test_a_late_click_joins_two_open_visits_which_close_a_day_later(spark, log,
     assert rows_of(set_aside, "click_id", "reason") == [(3, "missing_user"), (6, "out_of_order")]
 
 
-def test_changes_give_the_same_totals_in_any_order(spark, awkward_dir, tmp_path):
+def test_changes_give_the_same_totals_in_any_order_and_by_any_route(spark, awkward_dir, tmp_path):
     store, feed = scratch_copy(spark, awkward_dir, "conversions"), Landing(spark, tmp_path, "conversion_updates")
     changes = awkward_tables(seed=1)["conversion_updates"]
     random.Random(3).shuffle(changes)
-    for batch in (changes[:70], changes[40:]):
-        feed.add(*batch)
+    for streamed, merged_by_hand in ((changes[:50], changes[50:70]), (changes[70:100], []), (changes[40:], [])):
+        feed.add(*streamed)
         await_all(warehouse_streams.apply_change_feed(feed.stream, store.root))
-    store.refresh()
+        store.refresh()
+        if merged_by_hand:
+            upsert_conversions(store, table(spark, "conversion_updates", merged_by_hand))
     totals = decimals_as_doubles(store.read("campaign_totals"))
     assert_same_rows(totals, run_sql(awkward_dir, streams_sql.STREAM_CONVERSIONS_UPSERT))
 

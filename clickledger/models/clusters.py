@@ -47,7 +47,8 @@ def cluster_partners(features: DataFrame, k: int = 5, seed: int = DEFAULT_SEED)
     if features.isEmpty():
         return _with_distance(features.withColumn("cluster", F.lit(0)))
     points = features.withColumn("features", array_to_vector(F.array(*FEATURES)))
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster").fit(points)
+    # The default solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.01, solver="row", predictionCol="cluster").fit(points)
     members = materialize(model.transform(points).drop("features"))
 
     # K-means can end with fewer groups than asked for. Each unused one then takes the worst-placed partners.

@@ -27,6 +27,9 @@ from clickledger.workspace import broadcast_if_small, materialize
 # A delivery that arrives further than this from its click's time, in either direction, is set aside.
 MAX_DELAY_HOURS = 24
 
+# A watermark starts at 1970 and silently drops anything older, so event time runs exactly 2,000 years ahead.
+_EVENT_TIME_SHIFT = 730_485 * 24 * HOUR
+
 FIRST_DELIVERY_COLUMNS = (
     "click_id",
     "received_at",
@@ -96,11 +99,11 @@ def maintain_partner_windows(
     # Windows are cut on the wall clock, so it is read as if it were UTC. Sources become partners only afterwards,
     # when a hot source has shrunk to one row per window.
     windows = (
-        timely.withColumn("event_time", F.timestamp_micros(micros("timestamp")))
+        timely.withColumn("event_time", F.timestamp_micros(micros("timestamp") + _EVENT_TIME_SHIFT))
         .withWatermark("event_time", f"{2 * MAX_DELAY_HOURS} hours")
         .groupBy("utm_source", F.window("event_time", "24 hours", "6 hours"))
         .agg(F.count("*").alias("clicks"), *sales_sums())
-        .withColumn("window_start", from_micros(F.unix_micros("window.start")))
+        .withColumn("window_start", from_micros(F.unix_micros("window.start") - _EVENT_TIME_SHIFT))
     )
 
     def overwrite(stored: DataFrame, changed: DataFrame) -> DataFrame:

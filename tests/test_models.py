@@ -195,7 +195,7 @@ def test_clusters_are_tight_and_distances_are_to_their_means(spark, data_dir):
 
 @pytest.mark.parametrize("distinct", [1, 3, 5])
 def test_every_distinct_point_gets_a_cluster_while_there_are_enough(spark, distinct):
-    values = [0.0] * 500 + [1e-3 * 100**step for step in range(1, distinct)]
+    values = [-1.0] * 500 + [1e-3 * 100**step for step in range(1, distinct)]
     points = pa.table({"partner_id": range(len(values)), **dict.fromkeys(clusters.FEATURES, values)})
     assert clusters.cluster_partners(spark.createDataFrame(points)).select("cluster").distinct().count() == distinct
 

@@ -118,6 +118,12 @@ def test_windows_survive_a_replayed_batch_and_take_the_latest_allowed_click(spar
     assert rows_of(set_aside, "click_id", "reason") == [(3, "unknown_partner"), (5, "too_late")]
 
 
+def test_windows_before_1970_are_kept(spark, log, root):
+    log.add(delivery(1, -(10**8)))
+    await_all(clicks.maintain_partner_windows(log.stream, table(spark, "partners", [(1, "alpha")]), root))
+    assert TableStore(spark, root).read("partner_windows").count() == 4
+
+
 def test_a_late_click_joins_two_open_visits_which_close_a_day_later(spark, log, root):
     def after(*deliveries) -> TableStore:
         log.add(*deliveries)

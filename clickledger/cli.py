@@ -204,7 +204,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("clickledger").setLevel(logging.INFO)
-    result = args.run(SparkSession.getActiveSession() or build_session(master=args.master), args)
+    result = args.run(build_session(master=args.master), args)
     if result is not None:
         result.show(SHOWN_ROWS, truncate=60)
 

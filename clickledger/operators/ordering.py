@@ -71,7 +71,8 @@ def with_next(df: DataFrame, order_by: Order, name: str, value: Column, block: i
 def top_k(df: DataFrame, order_by: Order, k: int) -> DataFrame:
     """The first ``k`` rows with their ``rank``. Each task passes on only its own best ``k``."""
     order = sort_keys(order_by)
-    return df.orderBy(order).limit(k).select(F.row_number().over(Window.orderBy(order)).alias("rank"), "*")
+    best = df.orderBy(order).limit(k).coalesce(1).sortWithinPartitions(order)
+    return best.select((F.monotonically_increasing_id() + 1).cast("int").alias("rank"), "*")
 
 
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order_by: Order, k: int) -> DataFrame:

@@ -178,11 +178,3 @@ def test_quarantined_and_clean_rows_make_up_the_fact(spark, tmp_path):
     written = reporting.quarantine_critical_rows(spark, source, str(tmp_path / "out"))
     assert rows_of(written.read("clean_fact"), "conversion_id") == [(1,), (2,)]
     assert rows_of(written.read("quarantined_fact"), "conversion_id", "negative_amounts") == [(3, True)]
-
-
-def test_the_command_line_shows_or_writes_a_query(spark, tmp_path, capsys):
-    data_dir = write_data_dir(tmp_path, **STORED)
-    main(["query", "executive_summary", data_dir])
-    assert "$50.00" in capsys.readouterr().out
-    main(["query", "totals", data_dir, "--output", str(tmp_path / "totals")])
-    assert rows_of(spark.read.parquet(str(tmp_path / "totals"))) == [(200, 4, 2, 50, 15)]

@@ -16,6 +16,7 @@ from clickledger.operators.integrity import health_summary
 from clickledger.plans.catalog import QUERIES
 from clickledger.schemas import SCHEMAS, Warehouse
 from clickledger.session import build_session
+from clickledger.sources.click_csv import Dialect
 from clickledger.sources.store import Layout, TableStore
 from clickledger.sources.warehouse import read_warehouse
 from clickledger.streaming import clicks, feeds, warehouse
@@ -42,13 +43,13 @@ PATHS = {
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the warehouse from click CSV files."""
     loading.refresh_warehouse(
-        spark, args.csv_folder, args.warehouse, args.min_accepted_share, args.timestamp_format, Layout(args.period)
+        spark, args.csv_folder, args.warehouse, args.min_accepted_share, _dialect(args), Layout(args.period)
     )
 
 
 def validate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Check click CSV files and quarantine their damaged lines."""
-    counts = loading.validate_click_files(spark, args.csv_folder, args.output, args.timestamp_format)
+    counts = loading.validate_click_files(spark, args.csv_folder, args.output, _dialect(args))
     return counts.orderBy("file_name", "status")
 
 
@@ -87,7 +88,9 @@ def summary(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def dashboard(spark: SparkSession, args: Arguments) -> None:
     """Publish the dashboard's datasets."""
-    reporting.refresh_dashboard(spark, args.warehouse, args.output, args.start, args.end, args.verticals)
+    reporting.refresh_dashboard(
+        spark, args.warehouse, args.output, args.start, args.end, args.verticals, args.attribution
+    )
 
 
 def report(spark: SparkSession, args: Arguments) -> None:
@@ -219,6 +222,7 @@ def _add_loading_commands(command: Callable[..., argparse.ArgumentParser]) -> No
     )
     for reader in (rebuild, command(validate, "csv_folder", "output")):
         reader.add_argument("--timestamp-format", help="a Spark datetime pattern (default: ISO 8601)")
+        reader.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted fields")
     for writer in (rebuild, command(publish, "data_dir", "warehouse")):
         _add_period(writer)
     for loader in (command(load_clicks, "click_log", "warehouse"), command(append_conversions, "updates", "warehouse")):
@@ -239,7 +243,8 @@ def _add_reporting_commands(command: Callable[..., argparse.ArgumentParser]) ->
         ranged.add_argument("--end", type=dt.date.fromisoformat, help="the last date, as yyyy-mm-dd")
     markdown = command(report, "warehouse", "output")
     markdown.add_argument("--time", type=dt.datetime.fromisoformat, default=dt.datetime.now(), help="the time stamp")
-    markdown.add_argument("--attribution", choices=get_args(Attribution), default="repeat", help="how sales count")
+    for summed in (datasets, markdown):
+        summed.add_argument("--attribution", choices=get_args(Attribution), default="repeat", help="how sales count")
     command(quarantine, "warehouse", "output")
     named = command(query)
     named.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
@@ -277,6 +282,10 @@ def _add_period(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--period", choices=("day", "month"), default="month", help=description)
 
 
+def _dialect(args: Arguments) -> Dialect:
+    return Dialect(args.timestamp_format, args.multi_line)
+
+
 def _parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 

@@ -26,11 +26,11 @@ class InputRejected(ValueError):
 
 
 def validate_click_files(
-    spark: SparkSession, csv_folder: str, output_root: str, timestamp_format: str | None = None
+    spark: SparkSession, csv_folder: str, output_root: str, dialect: click_csv.Dialect = click_csv.STANDARD
 ) -> DataFrame:
     """Check click files without loading them. Writes ``rejected_lines``, and writes and returns ``line_counts``."""
     store = TableStore(spark, output_root)
-    store.commit(*_validation_writes(click_csv.check_lines(click_csv.read_lines(spark, csv_folder), timestamp_format)))
+    store.commit(*_validation_writes(click_csv.check_files(spark, csv_folder, dialect)))
     return store.read("line_counts")
 
 
@@ -39,7 +39,7 @@ def refresh_warehouse(
     csv_folder: str,
     warehouse_root: str,
     min_accepted_share: float = MIN_ACCEPTED_SHARE,
-    timestamp_format: str | None = None,
+    dialect: click_csv.Dialect = click_csv.STANDARD,
     layout: Layout = BY_MONTH,
     seed: int = DEFAULT_SEED,
 ) -> dict[str, int]:
@@ -49,7 +49,7 @@ def refresh_warehouse(
     of the lines are usable, or there are none, only the quarantine is written and the old tables stay.
     """
     store = TableStore(spark, warehouse_root)
-    checked = click_csv.check_lines(click_csv.read_lines(spark, csv_folder), timestamp_format)
+    checked = click_csv.check_files(spark, csv_folder, dialect)
     lines, accepted = checked.agg(F.count("*"), F.count_if("accepted")).first()
     if accepted < min_accepted_share * max(lines, 1):
         store.commit(*_validation_writes(checked))

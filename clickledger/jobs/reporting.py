@@ -25,11 +25,12 @@ def refresh_dashboard(
     start: dt.date | None = None,
     end: dt.date | None = None,
     verticals: Sequence[str | None] | None = None,
+    attribution: Attribution = "repeat",
 ) -> TableStore:
     """Replace all dashboard datasets together, for a date range and a list of verticals. The default is everything."""
     tables = filter_warehouse(read_warehouse(spark, warehouse_root, start, end), verticals=verticals)
     store = TableStore(spark, output_root)
-    store.commit(*[Replace(name, rows) for name, rows in dashboard_datasets(tables).items()])
+    store.commit(*[Replace(name, rows) for name, rows in dashboard_datasets(tables, attribution).items()])
     return store
 
 

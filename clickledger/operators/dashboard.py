@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.ratios import ratio_or_infinity
 from clickledger.operators import insights, kpis, report
-from clickledger.operators.fact import MEASURES
+from clickledger.operators.fact import MEASURES, Attribution, condensed_fact
 from clickledger.operators.quality import fact_with_faults, report_faults
 from clickledger.schemas import Warehouse
 from clickledger.workspace import in_parallel, materialize, stage
 
 
-def dashboard_datasets(tables: Warehouse) -> dict[str, DataFrame]:
-    """Every dataset by name. The join is computed once and shared by all of them."""
-    fact = stage(fact_with_faults(tables), "dashboard-fact")
+def dashboard_datasets(tables: Warehouse, attribution: Attribution = "repeat") -> dict[str, DataFrame]:
+    """Every dataset by name. They share one join, though quality is always checked on the fact that repeats sales."""
+    faults = stage(fact_with_faults(tables), "dashboard-fact")
+    fact = faults if attribution == "repeat" else stage(condensed_fact(tables, attribution), "dashboard-fact")
     partners, findings = in_parallel(
-        fact.sparkSession, [lambda: materialize(kpis.partner_performance(fact)), lambda: report_faults(fact)]
+        fact.sparkSession, [lambda: materialize(kpis.partner_performance(fact)), lambda: report_faults(faults)]
     )
     return {
         "summary": report.executive_summary(fact),

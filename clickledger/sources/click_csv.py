@@ -6,6 +6,8 @@ splittable text, and each line is bound to its own file's header with built-in f
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +57,9 @@ MISSING_VALUE_MARKERS = (
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
+# In files with multi-line records, click columns are looked for among this many leading fields.
+_MULTI_LINE_WIDTH = 96
+
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -63,18 +68,32 @@ _DECIMAL = r"\A[+-]?\d+(?:\.\d+)?\z"
 _INTEGER = r"\A[+-]?\d+\z"
 
 
-def read_clicks(spark: SparkSession, path: str, timestamp_format: str | None = None) -> DataFrame:
+class Dialect(NamedTuple):
+    """How a tracker's files depart from ISO 8601 times and one record per line.
+
+    ``timestamp_format`` is a Spark datetime pattern. ``multi_line`` allows line breaks in quoted fields, at a price:
+    each file is read by one task, and short, long or badly quoted records are mended instead of rejected.
+    """
+
+    timestamp_format: str | None = None
+    multi_line: bool = False
+
+
+STANDARD = Dialect()
+
+
+def read_clicks(spark: SparkSession, path: str, dialect: Dialect = STANDARD) -> DataFrame:
     """The typed, dated clicks in a CSV file or folder. Damaged lines are left out and repeats are kept.
 
-    Times are ISO 8601 unless a Spark datetime pattern is given. They are wall-clock times: an offset is ignored.
+    Times are wall-clock times: an offset is ignored.
     """
     # A header never parses as a click, so it falls out with the damaged lines.
-    return accepted_clicks(_parse(read_lines(spark, path), timestamp_format))
+    return accepted_clicks(_parse(_read_lines(spark, path, dialect), dialect.timestamp_format))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The raw lines of a file or folder, in the form that :func:`check_lines` takes."""
-    return located_lines(spark.read.options(**TEXT_OPTIONS).text(path))
+def check_files(spark: SparkSession, path: str, dialect: Dialect = STANDARD) -> DataFrame:
+    """:func:`check_lines` for a CSV file or folder."""
+    return check_lines(_read_lines(spark, path, dialect), dialect.timestamp_format)
 
 
 def located_lines(text: DataFrame) -> DataFrame:
@@ -118,6 +137,16 @@ def status_counts(checked: DataFrame) -> DataFrame:
     return checked.groupBy("file_name", "status").agg(F.count("*").alias("line_count"))
 
 
+def _read_lines(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
+    if not dialect.multi_line:
+        return located_lines(spark.read.options(**TEXT_OPTIONS).text(path))
+    # Spark's own reader finds where records end. Each is then put together again as one piece of text.
+    schema = ", ".join(f"field_{index} string" for index in range(_MULTI_LINE_WIDTH))
+    records = spark.read.csv(path, schema, escape='"', multiLine=True, recursiveFileLookup=True)
+    verbatim = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return located_lines(records.select("_metadata", F.to_csv(F.struct("*"), verbatim).alias("value")))
+
+
 def _parse(lines: DataFrame, timestamp_format: str | None) -> DataFrame:
     bound = lines.where(F.col("line") != "").join(broadcast_if_small(_headers(lines)), "path")
     split = _compute_once(bound, fields=_fields(F.col("line")))

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from clickledger.jobs.loading import validate_click_files
 from clickledger.sources.click_archive import restore_csv_files
-from clickledger.sources.click_csv import MISSING_VALUE_MARKERS, read_clicks
+from clickledger.sources.click_csv import MISSING_VALUE_MARKERS, Dialect, read_clicks
 from clickledger.sources.store import TableStore
 from clickledger.sources.warehouse import read_table
 from tests.support import assert_same_rows, rows_of, spark_settings
@@ -56,10 +56,18 @@ def test_times_stay_on_the_wall_clock_and_prices_round_half_up(spark, tmp_path):
 
 def test_another_timestamp_format_can_be_given(spark, tmp_path):
     folder = write(tmp_path / "a.csv", HEADER, line(1, "04/08/2025 10:15"), line(2, "31/02/2025 10:15"), line(3))
-    clicks = read_clicks(spark, folder, timestamp_format="dd/MM/yyyy HH:mm")
+    clicks = read_clicks(spark, folder, Dialect(timestamp_format="dd/MM/yyyy HH:mm"))
     assert rows_of(clicks, "click_id", "timestamp") == [(1, dt.datetime(2025, 8, 4, 10, 15))]
 
 
+def test_records_may_span_lines_on_request(spark, tmp_path):
+    sources = {'"two\nlines, ""quoted"""': 'two\nlines, "quoted"', " a\\ ": " a\\ ", "NA": None, "": None}
+    write(tmp_path / "a.csv", HEADER, *(line(number, source=text) for number, text in enumerate(sources)))
+    folder = write(tmp_path / "b.csv", f"note,{HEADER}", f'"x\r\ny",{line(9)}', line_break="\r\n")
+    clicks = read_clicks(spark, folder, Dialect(multi_line=True))
+    assert rows_of(clicks, "click_id", "utm_source") == [*enumerate(sources.values()), (9, "alpha")]
+
+
 def test_damaged_lines_are_quarantined_with_the_first_reason_that_applies(spark, tmp_path):
     damaged = {
         line(source='"open'): "bad_shape",

@@ -163,6 +163,13 @@ def test_the_dashboard_shows_everything_by_default_and_nothing_for_no_verticals(
     assert datasets["top_partners"] == []
 
 
+def test_the_dashboard_can_count_each_sale_once(spark, tmp_path):
+    second_device = (3, 7, "2025-01-10", "Tablet", "Email", 100, 4)
+    source = write_data_dir(tmp_path, **STORED | {"traffic": [*STORED["traffic"], second_device]})
+    datasets = reporting.refresh_dashboard(spark, source, str(tmp_path / "dashboard"), attribution="once")
+    assert rows_of(datasets.read("summary"), "revenue") == [("$50.00",)]
+
+
 def test_the_report_replaces_the_previous_one_and_needs_only_one_partner(spark, store, tmp_path):
     path = tmp_path / "report.md"
     path.write_text("last week's report")

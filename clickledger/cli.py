@@ -247,7 +247,9 @@ def _add_reporting_commands(command: Callable[..., argparse.ArgumentParser]) ->
         summed.add_argument("--attribution", choices=get_args(Attribution), default="repeat", help="how sales count")
     command(quarantine, "warehouse", "output")
     named = command(query)
-    named.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
+    named.formatter_class = argparse.RawDescriptionHelpFormatter
+    named.epilog = "queries:\n" + "\n".join(f"  {name}\n      {run.__doc__}" for name, run in QUERIES.items())
+    named.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of the queries below")
     named.add_argument("data_dir", help=PATHS["data_dir"])
     named.add_argument("--output", help="a new folder for the result, as Parquet")
 

@@ -32,6 +32,15 @@ def build_campaigns(
     return _as_campaigns(first_appearances(clicks, *CAMPAIGN_TAGS, order_by=order_by), partners, order_by, 0, seed)
 
 
+def build_dimensions(
+    clicks: DataFrame, order_by: str = "click_id", seed: int = DEFAULT_SEED
+) -> tuple[DataFrame, DataFrame]:
+    """The partners and the campaigns, from a single pass over the clicks."""
+    seen = materialize(first_appearances(clicks, *CAMPAIGN_TAGS, order_by=order_by))
+    partners = build_partners(seen, order_by, seed)
+    return partners, build_campaigns(seen, partners, order_by, seed)
+
+
 def new_dimension_rows(
     clicks: DataFrame, partners: DataFrame, campaigns: DataFrame, seed: int = DEFAULT_SEED
 ) -> tuple[DataFrame, DataFrame]:

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from clickledger.functions.columns import present, total, totals_of
 from clickledger.functions.draws import DEFAULT_SEED
 from clickledger.operators.clicks import with_click_date
-from clickledger.operators.dimensions import build_campaigns, build_partners, first_appearances
+from clickledger.operators.dimensions import build_dimensions
 from clickledger.operators.enrichment import TRAFFIC_GRAIN, estimate_impressions, with_sales
 from clickledger.operators.fact import SALES_MEASURES
 from clickledger.operators.lookups import CAMPAIGN_TAGS, campaign_keys, lookup_campaign_id
 from clickledger.operators.ordering import assign_ids
 from clickledger.schemas import Warehouse, conform
-from clickledger.workspace import in_parallel, materialize
+from clickledger.workspace import in_parallel
 
 
 def count_traffic(clicks: DataFrame, *extra: Column) -> DataFrame:
@@ -58,16 +58,13 @@ def build_warehouse(
 ) -> Warehouse:
     """All four tables from a click log. ``click_keys`` tell clicks apart for the modelled sales."""
     clicks = with_sales(with_click_date(clicks), click_keys, seed)
-
-    def dimensions() -> tuple[DataFrame, DataFrame]:
-        seen = materialize(first_appearances(clicks, *CAMPAIGN_TAGS, order_by=order_by))
-        sources = build_partners(seen, order_by, seed)
-        return conform(sources, "partners"), conform(build_campaigns(seen, sources, order_by, seed), "campaigns")
-
-    (partners, campaigns), traffic, conversions = in_parallel(
-        clicks.sparkSession,
-        [dimensions, lambda: daily_traffic(clicks, seed), lambda: daily_conversions(clicks, order_by)],
-    )
+    builds = [
+        lambda: build_dimensions(clicks, order_by, seed),
+        lambda: daily_traffic(clicks, seed),
+        lambda: daily_conversions(clicks, order_by),
+    ]
+    (partners, campaigns), traffic, conversions = in_parallel(clicks.sparkSession, builds)
+    partners, campaigns = conform(partners, "partners"), conform(campaigns, "campaigns")
     keys = campaign_keys(campaigns, partners)
     return Warehouse(
         partners,

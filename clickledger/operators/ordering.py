@@ -4,7 +4,7 @@ A window without partitions runs in a single task, and a window per user or vert
 operators sort the table into range partitions ("slices") by its full sort key instead, so a hot key spans many
 slices. Only one summary row per slice is collected.
 
-The sort key must tell all rows apart, except rows that are interchangeable.
+The sort key should tell all rows apart: rows that it cannot are in no fixed order, and share a slice.
 """
 
 from __future__ import annotations

@@ -31,7 +31,8 @@ def partners_from_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaigns_from_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign dimension that the click log implies."""
-    return dimensions.build_campaigns(click_log(spark, data_dir), partners_from_clicks(spark, data_dir))
+    _, campaigns = dimensions.build_dimensions(click_log(spark, data_dir))
+    return campaigns
 
 
 def click_campaign_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +72,10 @@ def click_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numbered_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery, numbered without gaps in the order of arrival."""
-    arrivals = click_log(spark, data_dir).select("received_at", "click_id")
-    return assign_ids(arrivals, "delivery_id", arrivals.columns)
+    # The position in the files tells exact copies apart, so that a flood of them spreads over many tasks.
+    position = F.monotonically_increasing_id().alias("position")
+    arrivals = click_log(spark, data_dir).select("received_at", "click_id", position)
+    return assign_ids(arrivals, "delivery_id", arrivals.columns).drop("position")
 
 
 def conformed_updates(spark: SparkSession, data_dir: str) -> DataFrame:

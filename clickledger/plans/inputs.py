@@ -14,18 +14,22 @@ from clickledger.workspace import new_folder
 
 
 def click_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery of every click."""
     return read_table(spark, data_dir, "click_log")
 
 
 def dated_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click log with each click's day."""
     return with_click_date(click_log(spark, data_dir))
 
 
 def fact_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact, summed per campaign-day."""
     return condensed_fact(read_warehouse(spark, data_dir))
 
 
 def partner_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partner's measures and KPIs, with money still exact."""
     return partner_performance(fact_sums(spark, data_dir))
 
 

@@ -10,9 +10,6 @@ from clickledger.session import build_session
 from tests.awkward_data import awkward_tables
 from tests.support import AS_IF_LARGE, spark_settings, write_data_dir
 
-# Thousands of tiny jobs never pay back the JVM's optimising compiler.
-JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,7 +18,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",

@@ -48,9 +48,8 @@ def test_a_negative_balance_is_carried_over_any_pause(spark):
     ]
 
 
-@pytest.mark.parametrize(("second", "is_core"), [("20.00", False), ("20.01", True)])
-def test_the_core_ends_exactly_at_its_share(spark, second, is_core):
-    first = "80.00" if second == "20.00" else "80.03"
+@pytest.mark.parametrize(("first", "second", "is_core"), [("80.00", "20.00", False), ("80.03", "20.01", True)])
+def test_the_core_ends_exactly_at_its_share(spark, first, second, is_core):
     tables = partners_with(spark, [(1, None, first, 0), (2, None, second, 0)])
     ranked = finance.revenue_concentration(tables.conversions, tables.campaigns)
     assert rows_of(ranked, "rank", "is_core") == [(1, True), (2, is_core)]

@@ -5,7 +5,6 @@ A high score is a reason to look, not proof.
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,20 +24,24 @@ NIGHT_ENDS_AT_HOUR = 6
 
 
 class Signal(NamedTuple):
-    """A share, ``count`` out of ``base``, that is suspicious when high or, if ``two_sided``, when low too."""
+    """A share, ``part`` out of ``base``, that is suspicious when high or, if ``two_sided``, when low too.
+
+    ``trials`` counts the independent observations behind it: one visitor's clicks share their hour and referrer.
+    """
 
     name: str
-    count: str
+    part: str
     base: str
+    trials: str
     two_sided: bool = False
 
 
 SIGNALS = (
-    Signal("burst_share", "burst_clicks", "clicks"),
-    Signal("night_share", "night_clicks", "clicks"),
-    Signal("repeat_share", "repeat_clicks", "identified_clicks"),
-    Signal("foreign_referrer_share", "foreign_clicks", "clicks"),
-    Signal("conversion_rate", "orders", "labelled_clicks", two_sided=True),
+    Signal("burst_share", "burst_clicks", "clicks", trials="clicks"),
+    Signal("night_share", "night_clicks", "clicks", trials="visitors"),
+    Signal("repeat_share", "repeat_clicks", "identified_clicks", trials="identified_clicks"),
+    Signal("foreign_referrer_share", "foreign_clicks", "clicks", trials="visitors"),
+    Signal("conversion_rate", "orders", "labelled_clicks", trials="labelled_clicks", two_sided=True),
 )
 
 
@@ -49,7 +52,7 @@ def fraud_scores(log: DataFrame, partners: DataFrame) -> DataFrame:
     source nor a huge one stands out by its size alone. ``partner_id`` is null for a source that nobody registered.
     """
     sources = materialize(source_evidence(log))
-    priors = sources.agg(*[rate_prior(signal.count, signal.base) for signal in SIGNALS]).first()
+    priors = sources.agg(*[rate_prior(signal.part, signal.base) for signal in SIGNALS]).first()
     scores = {signal.name: _suspicion(signal, *prior) for signal, prior in zip(SIGNALS, priors)}
     strongest = F.greatest(*[F.struct(score.alias("z"), F.lit(name).alias("name")) for name, score in scores.items()])
     scored = lookup_partner_id(sources, partners).select(
@@ -57,7 +60,7 @@ def fraud_scores(log: DataFrame, partners: DataFrame) -> DataFrame:
         "partner_id",
         "clicks",
         "commission_due",
-        *[ratio_or_null(signal.count, signal.base).alias(signal.name) for signal in SIGNALS],
+        *[ratio_or_null(signal.part, signal.base).alias(signal.name) for signal in SIGNALS],
         F.round(F.sqrt(sum(score**2 for score in scores.values())), 6).alias("score"),
         F.when(strongest["z"] > 0, strongest["name"]).alias("main_reason"),
     )
@@ -83,9 +86,12 @@ def source_evidence(log: DataFrame) -> DataFrame:
     bursts = flag_bursts(clicks).where("is_suspect").groupBy("utm_source").agg(F.sum("clicks").alias("burst_clicks"))
     hosts = clicks.where(present("host")).groupBy("utm_source", "host").count()
     home_site = hosts.groupBy("utm_source").agg(F.max("count").alias("home_clicks"))
-    evidence = reduce(lambda left, right: left.join(right, "utm_source", "left"), [volumes, bursts, home_site])
-    evidence = evidence.fillna(0, ["burst_clicks", "home_clicks"])
-    return evidence.withColumn("foreign_clicks", F.col("clicks") - F.col("home_clicks"))
+    evidence = volumes.join(bursts, "utm_source", "left").join(home_site, "utm_source", "left")
+    return (
+        evidence.fillna(0, ["burst_clicks", "home_clicks"])
+        .withColumn("foreign_clicks", F.col("clicks") - F.col("home_clicks"))
+        .withColumn("visitors", F.col("clicks") - F.col("repeat_clicks"))
+    )
 
 
 def _suspicion(signal: Signal, mean: float | None, variance: float | None) -> Column:
@@ -93,7 +99,7 @@ def _suspicion(signal: Signal, mean: float | None, variance: float | None) -> Co
     if not mean or mean == 1:
         return F.lit(0.0)
     # On the arcsine scale chance has the same variance at every rate, so one rare event doesn't look enormous.
-    distance = F.asin(F.sqrt(ratio_or_null(signal.count, signal.base))) - F.asin(F.sqrt(F.lit(mean)))
+    distance = F.asin(F.sqrt(ratio_or_null(signal.part, signal.base))) - F.asin(F.sqrt(F.lit(mean)))
     between_sources = max(variance, 0.0) / (4 * mean * (1 - mean))
-    score = distance / F.sqrt(ratio_or_null(F.lit(0.25), signal.base) + between_sources)
+    score = distance / F.sqrt(ratio_or_null(F.lit(0.25), signal.trials) + between_sources)
     return F.greatest(F.abs(score) if signal.two_sided else score, F.lit(0.0))

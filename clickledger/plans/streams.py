@@ -14,6 +14,7 @@ from clickledger.functions.wallclock import micros
 from clickledger.operators.fact import MEASURES, SALES_MEASURES
 from clickledger.plans.inputs import click_log, restored_click_files, scratch_copy
 from clickledger.schemas import Warehouse
+from clickledger.session import with_settings
 from clickledger.sources.click_csv import read_clicks
 from clickledger.sources.files import Files
 from clickledger.sources.store import TableStore
@@ -51,6 +52,8 @@ def stream_click_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_partner_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partner's clicks, sales and return over sliding 24-hour windows."""
+    # Spark never merges state partitions and saves each one in every batch, so a replay takes one per core.
+    spark = with_settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
     partners = read_table(spark, data_dir, "partners")
     store = _replay_clicks(spark, data_dir, lambda log, root: clicks.maintain_partner_windows(log, partners, root))
     windows = store.read("partner_windows").select("partner_id", "window_start", "clicks", *SALES_MEASURES, "roi")

@@ -33,3 +33,12 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A sibling of a session that differs only in the given SQL settings. The original stays as it is."""
+    # Unlike newSession, a clone keeps what was set after the start, such as credentials and the shared folder.
+    sibling = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        sibling.conf.set(key, value)
+    return sibling

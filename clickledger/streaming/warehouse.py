@@ -95,10 +95,14 @@ def maintain_fact(
         is_matched, periods = present("conversion_id"), None
         if "unmatched_fact" in store:
             periods = store.periods_touched("unmatched_fact", batch)
-            sold_days = sales.select(*CAMPAIGN_DAY).distinct()
+            # Only the stored rows of the batch's own campaign-days take part in the joins.
+            busy_days = broadcast_if_small(traffic.select(*CAMPAIGN_DAY).distinct())
+            sold_days = broadcast_if_small(sales.select(*CAMPAIGN_DAY).distinct())
+            earlier_sales = lookup(store.read("conversions", periods), busy_days, CAMPAIGN_DAY, "left_semi")
+            earlier_traffic = lookup(store.read("traffic", periods), sold_days, CAMPAIGN_DAY, "left_semi")
             rows = (
-                fact(traffic, store.read("conversions", periods).unionByName(sales))
-                .unionByName(fact(store.read("traffic", periods), sales).where(is_matched))
+                fact(traffic, earlier_sales.unionByName(sales))
+                .unionByName(fact(earlier_traffic, sales).where(is_matched))
                 .unionByName(lookup(store.read("unmatched_fact", periods), sold_days, CAMPAIGN_DAY, "left_anti"))
             )
         else:

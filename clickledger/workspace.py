@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +27,13 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            if not configured and context.master.partition("[")[0] != "local":
+        current = context.getCheckpointDir() or ""
+        if configured and posixpath.normpath(urlparse(configured).path or "/") not in current:
+            context.setCheckpointDir(configured)
+        elif not current:
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="clickledger-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="clickledger-"))
     return configured or context.getCheckpointDir()
 
 

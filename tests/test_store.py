@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickledger import workspace
 from clickledger.schemas import SCHEMAS, SchemaError, conform
+from clickledger.session import with_settings
 from clickledger.sources.store import BY_DAY, Append, Replace, TableStore
 from clickledger.sources.warehouse import append_table, read_warehouse, write_warehouse
 from tests.support import assert_same_rows, physical_plan, rows_of, table, warehouse
@@ -111,6 +112,14 @@ def test_intermediate_results_lie_in_the_configured_folder(spark):
     assert workspace.new_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_folder_that_is_configured_after_the_start_is_used_too(spark, tmp_path):
+    later = with_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    later.conf.set("spark.checkpoint.dir", str(tmp_path))
+    workspace.materialize(later.range(3))
+    assert list(tmp_path.glob("*/rdd-*"))
+    assert workspace.shared_folder(spark) in spark.sparkContext.getCheckpointDir()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

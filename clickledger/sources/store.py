@@ -122,7 +122,7 @@ class TableStore:
         ]
         schema = StructType.fromJson(entry["schema"])
         if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return self.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
     def periods_between(self, table: str, start: dt.date | None, end: dt.date | None) -> list[str]:

@@ -12,6 +12,8 @@ from clickledger.workspace import materialize, stage
 # A session that more cookies than this have used is a tracking fault, not a person.
 MAX_USERS_PER_SESSION = 10
 
+_STEPS_BY_NAME = 2
+
 
 def stitch_visitors(log: DataFrame, max_users_per_session: int = MAX_USERS_PER_SESSION) -> DataFrame:
     """Each cookie with its ``visitor_id``: the smallest cookie that shared sessions chain it to."""
@@ -44,6 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Randomised contraction (Bögeholz, Brand and Todor, 2020): in each step every node merges into whichever of itself
     and its neighbours has the smallest hash. The graph shrinks by a constant factor per step whatever its shape, so
     a chain of any length takes logarithmically many steps, and no node's neighbours are ever gathered in one place.
+    The first steps go by name instead, which finishes at once the usual stars around a group's smallest member.
     """
     # A checkpoint would keep Spark's size estimate, which these joins cube in every step until planning stalls.
     edges, merges = stage(edges.toDF("a", "b"), "edges"), []
@@ -60,6 +63,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
+    if step < _STEPS_BY_NAME:
+        offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least("a", "b").alias("offer"))
+        return offers.groupBy("node").agg(F.min("offer").alias("leader"))
     ends = [F.struct(F.xxhash64(end, F.lit(step)).alias("hash"), F.col(end).alias("name")) for end in ("a", "b")]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["name"].alias("leader"))

@@ -49,12 +49,17 @@ class Files:
         """Write a file that appears whole or not at all. An existing one is an error unless ``replace`` is set."""
         system, location = self._locate(path)
         draft = self._path(system.makeQualified(location).getParent(), f".draft-{uuid.uuid4().hex}")
-        stream = system.create(draft, False)
+        self.write_bytes(draft.toString(), content.encode())
+        self._rename(draft, location, replace)
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a new file in place, for a path that nobody knows yet."""
+        system, location = self._locate(path)
+        stream = system.create(location, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
-        self._rename(draft, location, replace)
 
     def move(self, source: str, target: str) -> None:
         """Move a file or folder to a path that does not exist yet."""

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import posixpath
 import tempfile
 import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -15,11 +19,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.sources.files import Files
+
 T = TypeVar("T")
 
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
-_setup_lock = threading.Lock()
+_setup_lock = threading.RLock()
+_shipped_to = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,6 +49,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make a library that was imported from a folder importable in tasks. A zip from ``--py-files`` already is."""
+    package = Path(__file__).resolve().parent
+    with _setup_lock:
+        if spark.sparkContext in _shipped_to or not package.is_dir():
+            return
+        content, target = io.BytesIO(), f"{new_folder(spark, package.name)}.zip"
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        Files(spark).write_bytes(target, content.getvalue())
+        spark.sparkContext.addPyFile(target)
+        _shipped_to.add(spark.sparkContext)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint."""
     shared_folder(df.sparkSession)

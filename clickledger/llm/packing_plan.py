@@ -7,6 +7,7 @@ Time and memory here depend on the capacity of a sequence, and not on the number
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 
@@ -14,6 +15,9 @@ import numpy as np
 
 Pattern = tuple[int, ...]
 
+# The search ends once a cover is proven to be this close to the optimum, or else with the best of so many passes.
+OPTIMALITY_GAP = 0.0002
+PASSES = 16
 # Demand is covered in this many instalments, and each one that a length receives lowers its price by this share.
 INSTALMENTS = 8
 PRICE_DECAY = 0.002
@@ -44,15 +48,39 @@ def plan_sequences(demand: np.ndarray) -> Counter[Pattern]:
 
 
 def solve_configurations(demand: np.ndarray) -> dict[Pattern, float]:
-    """A fractional cover of the demand, by multiplicative weights (Garg and Könemann, 1998).
+    """A fractional cover of the demand with close to the fewest sequences, by multiplicative weights.
 
-    Each length has a price, at first its number of tokens. Lengths that are behind with their instalments take turns,
-    longest first, and each takes some of the dearest pattern that holds it. Prices fall by a factor per instalment
-    covered, so short pieces that run ahead are saved for the gaps that need them. Prices never rise, so an old
-    knapsack table remains an upper bound, and it is computed anew only when no pattern comes close (Fleischer, 2000).
+    The weights are the program's dual: a price per length, at first its number of tokens, such that a sequence is
+    worth its capacity. Each pass covers the demand at the current prices. Then a length's price is multiplied by how
+    far its patterns fell short of that worth, so awkward lengths get dearer and are placed first the next time. Any
+    prices also prove a lower bound, their total over the dearest pattern (Farley, 1990), which ends the search.
     """
     capacity = len(demand) - 1
-    prices = np.where(demand > 0, np.arange(capacity + 1.0), -np.inf)
+    prices, present = np.where(demand > 0, np.arange(capacity + 1.0), -np.inf), np.flatnonzero(demand)
+    best, fewest, bound = {}, math.inf, demand[capacity // 2 + 1 :].sum()
+    for _ in range(PASSES if len(present) else 0):
+        amounts = _cover(demand, prices)
+        if sum(amounts.values()) < fewest:
+            best, fewest = amounts, sum(amounts.values())
+        bound = max(bound, prices[present] @ demand[present] / knapsack(prices)[-1])
+        if fewest <= bound * (1 + OPTIMALITY_GAP) + 1:
+            break
+        shortfalls = np.zeros(capacity + 1)
+        for pattern, amount in amounts.items():
+            np.add.at(shortfalls, list(pattern), amount * capacity / prices[list(pattern)].sum())
+        prices[present] *= shortfalls[present] / demand[present]
+    return best
+
+
+def _cover(demand: np.ndarray, opening_prices: np.ndarray) -> dict[Pattern, float]:
+    """One pass, in the manner of Garg and Könemann (1998).
+
+    Lengths that are behind with their instalments take turns, longest first, and each takes some of the dearest
+    pattern that holds it. A price falls by a factor per instalment covered, so short pieces that run ahead are saved
+    for the gaps that need them. As prices never rise, an old knapsack table remains an upper bound, and it is computed
+    anew only when no pattern comes close to it (Fleischer, 2000).
+    """
+    capacity, prices = len(demand) - 1, opening_prices.copy()
     wanted, covered = demand.tolist(), [0.0] * (capacity + 1)
     instalments = [-(-count // INSTALMENTS) for count in wanted]
     amounts: dict[Pattern, float] = defaultdict(float)
@@ -78,7 +106,7 @@ def solve_configurations(demand: np.ndarray) -> dict[Pattern, float]:
                 for length, times in copies.items():
                     covered[length] += amount * times
                     done = covered[length] >= wanted[length] - _EPSILON * instalments[length]
-                    prices[length] = -np.inf if done else length * (1 - PRICE_DECAY) ** received(length)
+                    prices[length] = -np.inf if done else opening_prices[length] * (1 - PRICE_DECAY) ** received(length)
     return amounts
 
 

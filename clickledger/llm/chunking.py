@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from clickledger.llm.documents import KEY, attach, document_key
-from clickledger.llm.tasks import each_text, ship_library, unused_name
-from clickledger.workspace import stage
+from clickledger.llm.tasks import each_text, unused_name
+from clickledger.workspace import ship_library, stage
 
 # Each byte shifts the 16-bit hash left by one, so the hash forgets a byte after 16 more.
 GEAR_WINDOW = 16

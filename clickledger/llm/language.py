@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.columns import present
-from clickledger.llm.tasks import each_text, ship_library, text_record, with_fields
+from clickledger.llm.tasks import each_text, text_record, with_fields
 from clickledger.operators.lookups import lookup
 from clickledger.operators.ordering import top_k_per_group
-from clickledger.workspace import MAX_BROADCAST_BYTES, broadcast_if_small, stage
+from clickledger.workspace import MAX_BROADCAST_BYTES, broadcast_if_small, ship_library, stage
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3

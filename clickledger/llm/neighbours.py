@@ -16,10 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.llm.tasks import ship_library
 from clickledger.operators.lookups import lookup
 from clickledger.operators.ordering import top_k_per_group
-from clickledger.workspace import broadcast_if_small, stage
+from clickledger.workspace import broadcast_if_small, ship_library, stage
 
 _INDEX = "dimensions int, shard int, position long, vec_id long, embedding array<double>, halves array<double>"
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])

@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-import io
-import threading
 import uuid
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,37 +14,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from clickledger.functions.columns import as_column
-from clickledger.workspace import new_folder
+from clickledger.workspace import ship_library
 
 TextFunction = Callable[[bytes | None], tuple]
 
 # Texts become Python objects about this many bytes at a time, whatever the size of Spark's batches.
 SLICE_BYTES = 1 << 20
 
-_shipped_to = weakref.WeakSet()
-_shipping_lock = threading.Lock()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make a library that was imported from a folder importable in tasks. A zip from ``--py-files`` already is."""
-    package = Path(__file__).resolve().parents[1]
-    with _shipping_lock:
-        if spark.sparkContext in _shipped_to or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in package.rglob("*.py"):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        target = f"{new_folder(spark, package.name)}.zip"
-        path = spark._jvm.org.apache.hadoop.fs.Path(target)
-        stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, False)
-        try:
-            stream.write(content.getvalue())
-        finally:
-            stream.close()
-        spark.sparkContext.addPyFile(target)
-        _shipped_to.add(spark.sparkContext)
-
 
 def unused_name() -> str:
     """A name for a working column that no input has."""

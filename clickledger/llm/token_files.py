@@ -19,6 +19,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
+from urllib.parse import quote, urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,9 @@ from tokenizers import Tokenizer
 
 from clickledger.llm.documents import KEY, document_key
 from clickledger.llm.sharding import prefix_sums
-from clickledger.llm.tasks import each_text, ship_library
+from clickledger.llm.tasks import each_text
 from clickledger.llm.tokens import ID_TYPE, library_encoder, pack_ids, per_worker, unpack_ids
+from clickledger.workspace import ship_library
 
 _STARTS = pa.list_(pa.struct([("doc_id", pa.int64()), ("offset", pa.int32()), ("n_tokens", pa.int64())]))
 _FILES = "part long, file string, n_sequences long, n_tokens long, ids_crc32 long"
@@ -208,5 +210,7 @@ def _unpadded_ids(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """PyArrow's file system and path for a URI as Spark writes it."""
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    """PyArrow's file system and path for a location as Spark writes it, which is without escapes."""
+    if not urlsplit(uri).scheme:
+        return fs.LocalFileSystem(), uri
+    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import operator
+from collections.abc import Iterable
 from decimal import Decimal
 from functools import reduce
 
@@ -20,6 +22,21 @@ def exact(number: float) -> Column:
     return F.lit(Decimal(str(number)))
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """One literal, which Spark folds into an array, instead of a call into the JVM for each text."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
+def at_least(value: Column | str, bound: Column | str) -> Column:
+    """Unlike ``greatest``, which skips nulls, this leaves an unknown value unknown."""
+    return F.when(F.isnotnull(value), F.greatest(value, bound))
+
+
+def at_most(value: Column | str, bound: Column | str) -> Column:
+    """Unlike ``least``, which skips nulls, this leaves an unknown value unknown."""
+    return F.when(F.isnotnull(value), F.least(value, bound))
+
+
 def present(*names: str) -> Column:
     """True where none of the columns is null. Unlike ``dropna``, this is pushed down into Parquet scans."""
     return reduce(operator.and_, (F.col(name).isNotNull() for name in names))

@@ -17,7 +17,7 @@ NULL_KEY = "<null>"
 
 def uniform(salt: str, keys: Sequence[str], seed: int = DEFAULT_SEED) -> Column:
     """A number in [0, 1). Different salts give independent draws for the same keys."""
-    parts = [F.coalesce(F.col(key).cast("string"), F.lit(NULL_KEY)) for key in keys]
+    parts = [F.coalesce(_escaped(F.col(key).cast("string")), F.lit(NULL_KEY)) for key in keys]
     digest = F.md5(F.concat_ws("|", F.lit(f"{salt}|{seed}"), *parts))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") / float(2**32)
 
@@ -25,3 +25,10 @@ def uniform(salt: str, keys: Sequence[str], seed: int = DEFAULT_SEED) -> Column:
 def choice(labels: Sequence[str], draw: Column) -> Column:
     """The label that a uniform draw picks, each being equally likely."""
     return F.get(F.lit(list(labels)), F.floor(draw * len(labels)).cast("int"))
+
+
+def _escaped(text: Column) -> Column:
+    """Keep a text from looking like two keys, or like a null."""
+    for special in ("\\", "|", NULL_KEY):
+        text = F.replace(text, F.lit(special), F.lit(f"\\{special}"))
+    return text

@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.functions.columns import as_column
+from clickledger.functions.columns import as_column, at_least
 from clickledger.functions.draws import DEFAULT_SEED, choice, uniform
 from clickledger.schemas import RATE
 
@@ -60,11 +60,11 @@ def estimate_impressions(
 ) -> DataFrame:
     """Set ``impressions`` to clicks over a click-through rate, truncated and at least clicks.
 
-    ``ctr`` is a column, or a range to draw one rate per ``keys`` from.
+    ``ctr`` is a column, or a range to draw one rate per ``keys`` from. A rate that is null or 0 gives null.
     """
     rate = ctr[0] + (ctr[1] - ctr[0]) * uniform("ctr", keys, seed) if isinstance(ctr, tuple) else as_column(ctr)
     shown = F.floor(F.try_divide(F.col("clicks"), rate)).cast("long")
-    return traffic.withColumn("impressions", F.greatest("clicks", shown))
+    return traffic.withColumn("impressions", at_least(shown, "clicks"))
 
 
 def price_rule(price: Column | str = "product_price") -> Column:
@@ -82,8 +82,7 @@ def score_propensity(clicks: DataFrame) -> DataFrame:
 
 def sample_conversions(clicks: DataFrame, keys: Sequence[str] = ("click_id",), seed: int = DEFAULT_SEED) -> DataFrame:
     """Set ``is_converted`` with probability ``cvr_prob``. A click without a probability never converts."""
-    sold = uniform("convert", keys, seed) < F.col("cvr_prob")
-    return clicks.withColumn("is_converted", F.coalesce(sold, F.lit(False)))
+    return clicks.withColumn("is_converted", _drawn_sale(F.col("cvr_prob"), keys, seed))
 
 
 def attribute_revenue(clicks: DataFrame) -> DataFrame:
@@ -102,9 +101,7 @@ def apply_commission(
     ``rate`` is a column, or a range to draw one rate per ``keys`` from, in whole basis points.
     """
     if isinstance(rate, tuple):
-        lowest, highest = (round(bound * 10_000) for bound in rate)
-        basis_points = lowest + F.floor((highest - lowest) * uniform("commission", keys, seed))
-        rate = (basis_points * F.lit(Decimal("0.0001"))).cast(RATE)
+        rate = _drawn_rate(rate, keys, seed)
     revenue = F.col("revenue_amt")
     return clicks.withColumn("commission_amt", F.when(revenue == 0, 0).otherwise(revenue * as_column(rate)))
 
@@ -115,3 +112,26 @@ def with_sales(clicks: DataFrame, keys: Sequence[str] = ("click_id",), seed: int
         clicks = sample_conversions(score_propensity(clicks), keys, seed)
     rate = "commission_rate" if "commission_rate" in clicks.columns else COMMISSION_RANGE
     return apply_commission(attribute_revenue(clicks), rate, keys, seed)
+
+
+def fill_outcomes(
+    clicks: DataFrame, has_outcome: str, has_rate: str, keys: Sequence[str], seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """For clicks from mixed sources: draw ``is_converted``, and a sale's ``commission_rate``, where a flag is false.
+
+    Where it is true the value was observed, and stays even if it is null.
+    """
+    outcome = F.when(F.col(has_outcome), F.col("is_converted")).otherwise(_drawn_sale(price_rule(), keys, seed))
+    drawn_rate = _drawn_rate(COMMISSION_RANGE, keys, seed)
+    rate = F.when(F.col(has_rate), F.col("commission_rate")).when(F.col("is_converted"), drawn_rate)
+    return clicks.withColumn("is_converted", outcome).withColumn("commission_rate", rate)
+
+
+def _drawn_sale(chance: Column, keys: Sequence[str], seed: int) -> Column:
+    return F.coalesce(uniform("convert", keys, seed) < chance, F.lit(False))
+
+
+def _drawn_rate(bounds: Range, keys: Sequence[str], seed: int) -> Column:
+    lowest, highest = (round(bound * 10_000) for bound in bounds)
+    basis_points = lowest + F.floor((highest - lowest) * uniform("commission", keys, seed))
+    return (basis_points * F.lit(Decimal("0.0001"))).cast(RATE)

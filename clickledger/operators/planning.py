@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickledger.functions.columns import as_column, exact, present, total
+from clickledger.functions.columns import as_column, at_least, at_most, exact, present, total
 from clickledger.functions.ratios import ratio_or_null
 from clickledger.functions.wallclock import is_weekend
 from clickledger.operators.fact import CAMPAIGN_DAY
@@ -36,17 +36,17 @@ def weekend_adjust(days: DataFrame, factor: float = WEEKEND_FACTOR) -> DataFrame
 
 
 def project_clicks(days: DataFrame, ctr: Column | str = "ctr") -> DataFrame:
-    """Add ``clicks``, truncated and at most the impressions, and drop the days without any."""
+    """Add ``clicks``, truncated and at most the impressions, and drop days with none. A null rate gives null."""
     impressions = F.col("impressions")
-    clicks = F.least(impressions, impressions * as_column(ctr)).cast("long")
-    return days.withColumn("clicks", clicks).where(F.col("clicks") != 0)
+    clicks = at_most(impressions * as_column(ctr), impressions).cast("long")
+    return days.withColumn("clicks", clicks).where(~F.col("clicks").eqNullSafe(0))
 
 
 def variant_uplift(days: DataFrame, cvr: Column | str = "cvr", uplift: float = VARIANT_B_UPLIFT) -> DataFrame:
-    """Add ``expected_orders``, never negative, with landing page B's conversion rate raised by ``uplift``."""
+    """Add ``expected_orders``, never negative, with page B's rate raised by ``uplift``. A null rate gives null."""
     rate = as_column(cvr)
     raised = F.when(F.col("landing_page_variant") == "B", rate * exact(uplift)).otherwise(rate)
-    return days.withColumn("expected_orders", F.greatest(F.col("clicks") * raised, F.lit(0)))
+    return days.withColumn("expected_orders", at_least(F.col("clicks") * raised, F.lit(0)))
 
 
 def project_revenue(
@@ -56,9 +56,9 @@ def project_revenue(
     rate: Column | str = "commission_rate",
     min_aov: float = MIN_ORDER_VALUE,
 ) -> DataFrame:
-    """Add ``revenue`` and ``commission_paid``. Commission is taken before either is rounded to cents."""
+    """Add ``revenue`` and ``commission_paid``, null if a factor is. Commission is taken before rounding to cents."""
     # Spark drops decimal places once a product needs over 38 digits, so each factor is narrowed first.
-    order_value = F.greatest(as_column(aov), exact(min_aov)).cast("decimal(12,2)")
+    order_value = at_least(aov, exact(min_aov)).cast("decimal(12,2)")
     revenue = (as_column(orders).cast("decimal(25,8)") * order_value).cast("decimal(32,10)")
     commission = revenue * as_column(rate).cast("decimal(5,4)")
     return days.withColumns({"revenue": F.round(revenue, 2), "commission_paid": F.round(commission, 2)})

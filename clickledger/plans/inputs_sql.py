@@ -21,7 +21,8 @@ def or_infinity(numerator: str, denominator: str) -> str:
 
 
 def draw(salt: str, *keys: str) -> str:
-    parts = ", ".join(f"coalesce({key}::VARCHAR, '<null>')" for key in keys)
+    escaped = r"replace(replace(replace({}::VARCHAR, '\', '\\'), '|', '\|'), '<null>', '\<null>')"
+    parts = ", ".join(f"coalesce({escaped.format(key)}, '<null>')" for key in keys)
     return f"(('0x' || left(md5(concat_ws('|', '{salt}', '42', {parts})), 8))::BIGINT / 4294967296e0)"
 
 
@@ -159,7 +160,7 @@ CSV_LINES = rf"""split_lines AS (
     FROM split_lines l LEFT JOIN split_lines h ON h.file_name = l.file_name AND h.line_no = 1
     WHERE l.line_no <> 1 AND l.line <> ''
 ), csv_lines AS (
-    SELECT file_name, {_CSV_TEXTS},
+    SELECT file_name, names, cells, {_CSV_TEXTS},
         if(regexp_full_match(id_text, '[+-]?\d+'), try_cast(id_text AS BIGINT), NULL) AS click_id,
         if(regexp_full_match(price_text, '[+-]?\d+(\.\d+)?'), try_cast(price_text AS DECIMAL(12, 2)), NULL)
             AS product_price,

@@ -77,3 +77,10 @@ def test_weighted_spread_keeps_a_small_spread_around_a_large_mean(spark):
     repeated = [value for value, weight in zip(values, weights) for _ in range(weight)]
     assert spread["mean"] == pytest.approx(statistics.mean(repeated), rel=1e-15)
     assert spread["deviation"] == pytest.approx(statistics.stdev(repeated), rel=1e-5)
+
+
+def test_keys_that_read_alike_when_joined_get_different_draws(spark):
+    pairs = [("a|b", "c"), ("a", "b|c"), ("a\\", "b|c"), ("a|b\\", "c")]
+    pairs += [(None, "c"), ("<null>", "c"), ("\\<null>", "c")]
+    keys = spark.createDataFrame(pa.table(list(zip(*pairs)), names=["one", "other"]))
+    assert keys.select(uniform("salt", ["one", "other"])).distinct().count() == len(pairs)

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from clickledger.operators import finance, planning, trends
+from clickledger.operators import enrichment, finance, planning, trends
 from tests.support import rows_of, table, warehouse
 
 
@@ -70,3 +70,19 @@ def test_a_missing_month_breaks_a_streak(spark):
     tables = partners_with(spark, [(1, day, 10, 10) for day in ("2024-12-31", "2025-01-01", "2025-03-01")])
     months = rows_of(trends.segment_migration(tables.conversions, tables.campaigns))
     assert [row[3:] for row in months] == [("low", None, 1), ("low", "low", 2), ("low", None, 1)]
+
+
+@pytest.mark.parametrize(
+    ("operator", "unknown", "result"),
+    [
+        (planning.project_clicks, "ctr", "clicks"),
+        (planning.variant_uplift, "cvr", "expected_orders"),
+        (planning.project_revenue, "aov", "revenue"),
+        (planning.project_revenue, "commission_rate", "commission_paid"),
+        (lambda days: enrichment.estimate_impressions(days, "ctr"), "ctr", "impressions"),
+    ],
+)
+def test_an_unknown_rate_gives_an_unknown_result(spark, operator, unknown, result):
+    rates = {"ctr": "0.1", "cvr": "0.1", "aov": 20, "commission_rate": "0.1"} | {unknown: None}
+    volumes = ("1000L as impressions", "100L as clicks", "10 as expected_orders", "'B' as landing_page_variant")
+    assert rows_of(operator(table(spark, "campaign_plans", [rates]).selectExpr("*", *volumes)), result) == [(None,)]

@@ -12,9 +12,10 @@ from clickledger.functions.draws import DEFAULT_SEED
 from clickledger.functions.ratios import quotient
 from clickledger.operators.kpis import net_revenue
 from clickledger.operators.lookups import lookup
+from clickledger.operators.ordering import assign_ids
 from clickledger.operators.rollups import per_campaign, within_verticals
 from clickledger.schemas import Warehouse
-from clickledger.workspace import materialize
+from clickledger.workspace import materialize, ship_library
 
 REPLICATES = 4_000
 CAMPAIGNS_PER_BLOCK = 20_000
@@ -29,34 +30,38 @@ def roi_intervals(
 ) -> DataFrame:
     """Each vertical's return with a percentile bootstrap interval over its campaigns that cost commission.
 
-    A large vertical is dealt into random blocks that are resampled separately and added up again. The blocks are
-    alike, so this matches resampling the whole vertical, and no task holds more than one block.
+    A vertical's campaigns are cut into blocks, and no task holds more than one. Each replicate first shares its draws
+    among the blocks by one multinomial draw, so at every size this is exactly a resampling of the whole vertical.
     """
     sums = per_campaign(tables.conversions, ["revenue", "commission_paid"]).where(F.col("commission_paid") > 0)
-    campaigns = materialize(
-        within_verticals(sums, tables).select("vertical", "campaign_id", net_revenue().alias("net"), "commission_paid")
-    )
+    owned = within_verticals(sums, tables).withColumn("net", net_revenue())
+    owned = owned.select("vertical", "campaign_id", "net", "commission_paid")
+    campaigns = assign_ids(materialize(owned), "place", ["vertical", "campaign_id"])
     roi = quotient("net", "commission_paid")
     verticals = campaigns.groupBy("vertical").agg(
         F.count("*").alias("campaigns"),
         quotient(F.sum("net"), F.sum("commission_paid")).alias("roi"),
         F.min(roi).alias("lowest"),
         F.max(roi).alias("highest"),
+        F.min("place").alias("first_place"),
     )
-    block = F.pmod(F.xxhash64("campaign_id", F.lit(seed)), F.ceil(F.col("campaigns") / block_size))
     blocks = lookup(campaigns, verticals, ["vertical"]).select(
         "vertical",
-        F.xxhash64("vertical", block, F.lit(seed)).alias("block_seed"),
+        F.xxhash64("vertical", F.lit(seed)).alias("vertical_seed"),
+        "campaigns",
+        F.floor((F.col("place") - F.col("first_place")) / block_size).alias("block"),
         "campaign_id",
         F.col("net").cast("double"),
         F.col("commission_paid").cast("double"),
     )
+    ship_library(blocks.sparkSession)
 
     def resample(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
-        vertical, block_seed = key
+        vertical, vertical_seed, n_campaigns, block = key[0], int(key[1]) % 2**64, int(key[2]), int(key[3])
         amounts = members.sort_values("campaign_id")[["net", "commission_paid"]].to_numpy()
-        size, generator = len(amounts), np.random.default_rng(int(block_seed) % 2**64)
-        draws = (np.bincount(generator.integers(size, size=size), minlength=size) for _ in range(replicates))
+        size, generator = len(amounts), np.random.default_rng([vertical_seed, block])
+        shares = block_draws(block, block_size, n_campaigns, replicates, vertical_seed)
+        draws = (np.bincount(generator.integers(size, size=share), minlength=size) for share in shares)
         totals = pd.DataFrame(np.array([times @ amounts for times in draws]), columns=["net", "commission_paid"])
         return totals.assign(vertical=vertical, replicate=np.arange(replicates))
 
@@ -64,8 +69,8 @@ def roi_intervals(
     # Blocks are small but slow. A stated number of tasks keeps Spark from packing them together by their size.
     tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bounds = (
-        blocks.repartition(tasks, "block_seed")
-        .groupBy("vertical", "block_seed")
+        blocks.repartition(tasks, "vertical", "block")
+        .groupBy("vertical", "vertical_seed", "campaigns", "block")
         .applyInPandas(resample, "vertical string, replicate long, net double, commission_paid double")
         .groupBy("vertical", "replicate")
         .agg(*totals_of("net", "commission_paid"))
@@ -75,3 +80,18 @@ def roi_intervals(
     # Rounding must not carry a bound outside what any resample could give.
     clamped = [F.least(F.greatest(name, "lowest"), "highest").alias(name) for name in ("roi_low", "roi_high")]
     return verticals.join(bounds, "vertical").select("vertical", "campaigns", "roi", *clamped)
+
+
+def block_draws(block: int, block_size: int, n_campaigns: int, replicates: int, seed: int) -> np.ndarray:
+    """How many of each replicate's ``n_campaigns`` draws fall into one block.
+
+    The blocks are halved again and again, and a binomial draw that is seeded by the range parts its draws between the
+    halves. So all tasks agree on one multinomial, while each follows only the path to its own block.
+    """
+    draws, first, stop = np.full(replicates, n_campaigns), 0, -(-n_campaigns // block_size)
+    while stop - first > 1:
+        middle = (first + stop) // 2
+        lower_share = (middle - first) * block_size / (min(stop * block_size, n_campaigns) - first * block_size)
+        lower = np.random.default_rng([seed, first, stop]).binomial(draws, lower_share)
+        draws, first, stop = (lower, first, middle) if block < middle else (draws - lower, middle, stop)
+    return draws

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.functions.columns import present
+from clickledger.functions.columns import present, total
+from clickledger.functions.ratios import quotient, ratio_or_zero
+from clickledger.models.markov_chain import STATES_PER_TILE, expected_visits
 from clickledger.operators.clicks import current_clicks
-from clickledger.operators.ordering import with_next
+from clickledger.operators.lookups import lookup
+from clickledger.operators.ordering import assign_ids, with_next
 from clickledger.workspace import materialize
 
-# The model is one square matrix with a row per channel. Beyond this size the tags are not channels but noise.
-MAX_CHANNELS = 5_000
+# The chain's first state. Nothing follows it, so a walk's expected visits to it are its chance of a sale.
+_SALE = 0
 
 
 def channel_steps(log: DataFrame) -> DataFrame:
@@ -31,35 +31,26 @@ def channel_steps(log: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("steps"))
 
 
-def channel_attribution(log: DataFrame) -> DataFrame:
-    """Per channel, how far the chance of a sale falls without it, and the share of all orders that this earns it."""
-    steps = materialize(channel_steps(log))
-    channel_count = steps.select("channel").distinct().count()
-    if channel_count > MAX_CHANNELS:
-        raise ValueError(f"utm_medium has {channel_count} values; map them to at most {MAX_CHANNELS} channels first.")
-    counts = steps.toArrow().to_pandas()
-    channels = pd.Index(sorted(counts["channel"].unique()))
-    orders = counts.loc[counts["is_sale"], "steps"].sum()
-    effects = _removal_effects(counts, channels) if orders else np.zeros(len(channels))
-    result = {
-        "channel": pa.array(channels, pa.string()),
-        "removal_effect": effects,
-        "attributed_orders": orders * effects / effects.sum() if orders else effects,
-    }
-    return log.sparkSession.createDataFrame(pa.table(result))
-
+def channel_attribution(log: DataFrame, states_per_tile: int = STATES_PER_TILE) -> DataFrame:
+    """Per channel, how far the chance of a sale falls without it, and the share of all orders that this earns it.
 
-def _removal_effects(counts: pd.DataFrame, channels: pd.Index) -> np.ndarray:
-    """A channel's removal loses exactly the sales that pass through it, so one matrix inverse serves all channels."""
-    size, steps = len(channels), counts["steps"].to_numpy(float)
-    origin, target = channels.get_indexer(counts["channel"]), channels.get_indexer(counts["next_channel"])
-    visits = np.bincount(origin, steps, size)
-    sales = np.bincount(origin, steps * counts["is_sale"].to_numpy(), size)
-    moves = np.zeros((size, size))
-    moves[origin[target >= 0], target[target >= 0]] = steps[target >= 0]
-    starts = visits - moves.sum(axis=0)
-
-    expected_visits = np.linalg.inv(np.eye(size) - moves / visits[:, None])
-    sale_chance = expected_visits @ (sales / visits)
-    journeys_reaching = starts @ expected_visits / expected_visits.diagonal()
-    return np.clip(journeys_reaching * sale_chance / (starts @ sale_chance), 0.0, 1.0)
+    Removing a channel loses exactly the sales of the journeys that reach it. The chain expects as many visits to each
+    state as were observed, so those journeys are a channel's clicks over the visits that one of them pays it, and
+    one solution of the chain serves all channels.
+    """
+    steps = materialize(channel_steps(log))
+    visits = steps.groupBy("channel").agg(F.sum("steps").alias("visits"))
+    channels = assign_ids(visits, "state", ["visits", "channel"], after=_SALE)
+    numbered = lookup(steps, channels, ["channel"]).withColumnRenamed("state", "origin")
+    next_states = channels.select(F.col("channel").alias("next_channel"), "state")
+    numbered = lookup(numbered, next_states, ["next_channel"], "left")
+    target = F.when(F.col("is_sale"), _SALE).otherwise(F.col("state")).alias("target")
+    moves = numbered.select("origin", target, quotient("steps", "visits").alias("chance")).where(present("target"))
+    n_channels, orders = steps.agg(F.count_distinct("channel"), total(F.when(F.col("is_sale"), F.col("steps")))).first()
+
+    solved = channels.join(expected_visits(moves, n_channels + 1, states_per_tile), "state")
+    lost_orders = F.col("visits") / F.col("own_visits") * F.col("visits_to_first")
+    effect = F.least(F.greatest(ratio_or_zero(lost_orders, F.lit(orders)), F.lit(0.0)), F.lit(1.0))
+    effects = materialize(solved.select("channel", effect.alias("removal_effect")))
+    share = ratio_or_zero("removal_effect", effects.agg(F.sum("removal_effect")).scalar())
+    return effects.withColumn("attributed_orders", share * orders)

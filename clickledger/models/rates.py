@@ -2,29 +2,31 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickledger.functions.columns import present, totals_of
-from clickledger.functions.ratios import quotient, ratio_or_null
+from clickledger.functions.columns import present, total, totals_of
+from clickledger.functions.ratios import quotient, ratio_or_null, ratio_or_zero
 from clickledger.operators.fact import CAMPAIGN_DAY, daily_sales
 from clickledger.operators.lookups import lookup
+from clickledger.operators.ordering import assign_ids
 from clickledger.operators.rollups import campaign_funnels, within_verticals
 from clickledger.schemas import Warehouse
-from clickledger.workspace import materialize
+from clickledger.workspace import materialize, stage
 
 CELL = ("device_type", "channel")
 
-# The model has one coefficient per cell, and each pass sends all of them to the tasks.
-MAX_CELLS = 1_000_000
-MAX_CYCLES = 500
 
-Step = Callable[[np.ndarray], tuple[np.ndarray, float]]
+class Pass(NamedTuple):
+    """Each cell's given ``rate`` and its ``improved`` one, with the given rates' log-likelihood."""
+
+    cells: DataFrame
+    likelihood: float
+    largest_growth: float | None
 
 
 def rate_prior(successes: str, trials: str) -> Column:
@@ -52,63 +54,50 @@ def campaign_rate_estimates(tables: Warehouse) -> DataFrame:
     )
 
 
-def device_channel_rates(traffic: DataFrame, conversions: DataFrame, tolerance: float = 1e-4) -> DataFrame:
+def device_channel_rates(traffic: DataFrame, conversions: DataFrame, tolerance: float = 5e-4) -> DataFrame:
     """Conversion rates per device and channel, although orders are only recorded per campaign-day.
 
     A day's orders are taken as Poisson around the sum of its cells' clicks times their rates. Expectation-maximisation
     finds the most likely rates: each pass shares every day's orders among its cells by the current rates. The fit
-    stops when no rate would grow by more than ``tolerance``.
+    stops when no rate would grow by more than ``tolerance``, which it must come to, as the likelihood never falls.
+    The rates stay in a table throughout, so there may be any number of cells.
     """
     clicked = traffic.where((F.col("clicks") > 0) & present(*CAMPAIGN_DAY))
-    cells = clicked.groupBy(*CELL).agg(*totals_of("clicks")).orderBy(*CELL).limit(MAX_CELLS + 1).toArrow()
-    if len(cells) > MAX_CELLS:
-        raise ValueError(f"Traffic has over {MAX_CELLS} combinations of device and channel; group them first.")
-    spark, clicks = traffic.sparkSession, cells["clicks"].to_numpy().astype(float)
-    numbers = spark.createDataFrame(cells.select(CELL).append_column("cell", pa.array(range(len(cells)), pa.int32())))
-
+    cells = assign_ids(clicked.groupBy(*CELL).agg(*totals_of("clicks")), "cell", CELL)
     # A day without orders affects the likelihood only through the cells' total clicks.
-    selling_days = materialize(
-        lookup(clicked, F.broadcast(numbers), CELL, match_nulls=True)
-        .groupBy(*CAMPAIGN_DAY, "cell")
-        .agg(*totals_of("clicks"))
-        .groupBy(*CAMPAIGN_DAY)
-        .agg(F.collect_list(F.struct("cell", "clicks")).alias("cells"))
-        .join(daily_sales(conversions).where(F.col("orders") > 0), [*CAMPAIGN_DAY])
-        .select("cells", "orders")
-    )
-    rates = _maximise(lambda current: _share_orders(selling_days, clicks, current), len(cells), tolerance)
-    fitted = cells.append_column("rate", pa.array(rates)).append_column("estimated_orders", pa.array(rates * clicks))
-    return spark.createDataFrame(fitted)
-
-
-def _share_orders(days: DataFrame, clicks: np.ndarray, rates: np.ndarray) -> tuple[np.ndarray, float]:
-    """One pass: the improved rates, and the log-likelihood of the given ones."""
-    rate_of = F.from_json(F.lit(json.dumps(rates.tolist())), "array<double>")
-    expected = F.aggregate("cells", F.lit(0.0), lambda so_far, cell: so_far + cell["clicks"] * rate_of[cell["cell"]])
-    share = F.col("orders") * F.col("clicks") * rate_of[F.col("cell")] / F.col("expected")
-    sums = (
-        days.withColumn("expected", expected)
-        .select("orders", "expected", F.inline("cells"))
-        .groupBy("cell")
-        .agg(F.sum(share).alias("orders"), F.sum(share * F.log("expected")).alias("fit"))
-        .collect()
+    days = clicked.groupBy(*CAMPAIGN_DAY, *CELL).agg(F.sum("clicks").alias("day_clicks"))
+    days = lookup(days, daily_sales(conversions).where(F.col("orders") > 0), CAMPAIGN_DAY)
+    days = lookup(days, cells, CELL, match_nulls=True).select(*CAMPAIGN_DAY, "cell", "clicks", "day_clicks", "orders")
+    rates = _maximise(partial(_share_orders, stage(days, "selling-days")), cells.select("cell", F.lit(1.0)), tolerance)
+    fitted = cells.join(rates, "cell", "left").fillna({"rate": 0.0})
+    return fitted.select(*CELL, "clicks", "rate", (F.col("clicks") * F.col("rate")).alias("estimated_orders"))
+
+
+def _share_orders(days: DataFrame, rates: DataFrame) -> Pass:
+    """Improve the rates in a two-column table of cells once."""
+    weighted = lookup(days, rates.toDF("cell", "rate"), ["cell"]).withColumn("weight", F.expr("day_clicks * rate"))
+    expected = weighted.withColumn("expected", F.sum("weight").over(Window.partitionBy(*CAMPAIGN_DAY)))
+    share = F.col("orders") * F.col("weight") / F.col("expected")
+    cells = expected.groupBy("cell", "clicks", "rate").agg(
+        (F.sum(share) / F.col("clicks")).alias("improved"),
+        (F.sum(share * F.log("expected")) - F.col("clicks") * F.col("rate")).alias("fit"),
     )
-    orders = np.zeros(len(rates))
-    orders[[row["cell"] for row in sums]] = [row["orders"] for row in sums]
-    return orders / clicks, sum(row["fit"] for row in sums) - rates @ clicks
+    cells = stage(cells, "cell-rates")
+    return Pass(cells, *cells.agg(total("fit"), F.max(F.try_divide("improved", "rate"))).first())
 
 
-def _maximise(step: Step, size: int, tolerance: float) -> np.ndarray:
+def _maximise(step: Callable[[DataFrame], Pass], start: DataFrame, tolerance: float) -> DataFrame:
     """Iterate ``step`` to its fixed point, extrapolating along two steps at a time (Varadhan and Roland, 2008)."""
-    rates, _ = step(np.ones(size))
-    for _ in range(MAX_CYCLES):
-        once, _ = step(rates)
-        if np.all(once <= rates * (1 + tolerance)):
-            return rates
-        twice, likelihood = step(once)
-        slope, bend = once - rates, twice - 2 * once + rates
-        stride = max(1.0, np.linalg.norm(slope) / np.linalg.norm(bend)) if bend.any() else 1.0
+    latest = step(start)
+    while True:
+        first = step(latest.cells.select("cell", "improved"))
+        if (first.largest_growth or 0.0) <= 1 + tolerance:
+            return first.cells.select("cell", "rate")
+        second = step(first.cells.select("cell", "improved"))
+        path = first.cells.join(second.cells.select("cell", F.col("improved").alias("twice")), "cell")
+        rate, once, twice = F.col("rate"), F.col("improved"), F.col("twice")
+        slope, bend = once - rate, twice - 2 * once + rate
+        stride = max(1.0, path.agg(F.sqrt(ratio_or_zero(F.sum(slope**2), F.sum(bend**2)))).first()[0])
         # A rate that reached zero could never recover, so a leap may only shrink it so far.
-        leap, leap_likelihood = step(np.maximum(rates + 2 * stride * slope + stride**2 * bend, twice / 10))
-        rates = leap if leap_likelihood >= likelihood else twice
-    raise RuntimeError(f"The rates did not settle within {MAX_CYCLES} cycles.")
+        leap = step(path.select("cell", F.greatest(rate + 2 * stride * slope + stride**2 * bend, twice / 10)))
+        latest = leap if leap.likelihood >= second.likelihood else second

@@ -55,6 +55,28 @@ def test_removal_effects_equal_those_of_walking_the_chain(spark, data_dir):
     assert sum(orders for *_, orders in result) == pytest.approx(clicks["is_converted"].eq(True).sum())
 
 
+def test_the_chain_gives_the_same_effects_in_tiles_of_any_size(spark, awkward_dir):
+    log = read_table(spark, awkward_dir, "click_log").withColumn("utm_medium", F.col("product_asin"))
+    assert_same_rows(markov.channel_attribution(log, states_per_tile=9), markov.channel_attribution(log))
+
+
+def test_thousands_of_channels_each_get_their_own_sale(spark):
+    clicks = [
+        {"click_id": n, "user_id": n // 2, "timestamp": "2025-07-01", "utm_medium": f"{n:04d}"}
+        | {"is_converted": n % 4 == 1}
+        for n in range(6000)
+    ]
+    credited = rows_of(markov.channel_attribution(table(spark, "click_log", clicks)))
+    assert [orders for *_, orders in credited] == pytest.approx([0.5, 0.5, 0, 0] * 1500)
+
+
+def test_the_blocks_of_a_vertical_share_one_multinomial():
+    draws = np.array([bootstrap.block_draws(block, 40, 170, 20_000, seed=1) for block in range(5)])
+    shares = np.array([40, 40, 40, 40, 10]) / 170
+    assert (draws.sum(axis=0) == 170).all() and draws.mean(axis=1) == pytest.approx(170 * shares, rel=0.01)
+    assert np.cov(draws) == pytest.approx(170 * (np.diag(shares) - np.outer(shares, shares)), abs=1.0)
+
+
 def test_no_channel_gets_credit_without_sales(spark):
     log = table(spark, "click_log", [{"click_id": 1, "user_id": "u", "timestamp": "2025-07-01", "utm_medium": "Email"}])
     assert rows_of(markov.channel_attribution(log)) == [("Email", 0, 0)]

@@ -38,7 +38,8 @@ WITH parts AS (
     WINDOW in_order AS (PARTITION BY doc_id ORDER BY place)
 ), repeats AS (
     SELECT doc_id, count(DISTINCT place + step) AS covered
-    FROM (FROM windows WHERE phrase IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1), range(3) r(step)
+    FROM (FROM windows WHERE phrase IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
+        range(3) AS steps(step)
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

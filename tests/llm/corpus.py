@@ -50,7 +50,8 @@ def odd_rows(first_id: int = 1000) -> list[tuple[int | None, str | None]]:
     """The odd texts, a very long one, a repeated row, an id with two texts, and null ids."""
     rows = list(enumerate([*ODD_TEXTS, prose(-1, 30_000)], first_id))
     twice, shared_id = (first_id - 1, prose(-2, 80)), first_id - 2
-    return [*rows, twice, twice, (shared_id, prose(-3, 70)), (shared_id, prose(-4, 60)), (None, prose(-5, 90)), (None, None)]
+    rows += [twice, twice, (shared_id, prose(-3, 70)), (shared_id, prose(-4, 60))]
+    return [*rows, (None, prose(-5, 90)), (None, None)]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:

@@ -53,7 +53,8 @@ def test_backtracking_equals_merging_for_random_vocabularies(suffix):
         encoder = Backtracker({name: number for number, name in enumerate(names)}, merges, suffix)
         for _ in range(40):
             word = "".join(rng.choices("aab", k=rng.randint(1, 30)))
-            assert [names[token] for token in encoder.encode(word)] == merge_plainly([*word[:-1], word[-1] + suffix], merges)
+            expected = merge_plainly([*word[:-1], word[-1] + suffix], merges)
+            assert [names[token] for token in encoder.encode(word)] == expected
 
 
 @pytest.mark.parametrize("name", TOKENIZERS)
@@ -115,7 +116,7 @@ def test_the_query_digests_the_library_s_ids_and_text_in_one_pass(spark, sample_
     for doc_id, text in sample_texts.items():
         ids = library_ids(text)
         decoded = library_tokenizer().decode(ids, skip_special_tokens=False).encode()
-        expected.append((doc_id, len(ids), hashlib.sha256(packed(ids)).hexdigest(), hashlib.sha256(decoded).hexdigest()))
+        expected.append((doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in (packed(ids), decoded))))
     result = queries.token_round_trip(spark, sample_dir)
     assert rows_of(result) == expected
     assert physical_plan(result).count("ArrowEvalPython") == 1 and "Exchange" not in physical_plan(result)

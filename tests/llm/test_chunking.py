@@ -57,7 +57,7 @@ def test_an_insertion_changes_only_the_chunks_around_it():
 
 def test_a_shared_passage_stays_only_where_it_first_occurs(spark, as_if_large):
     passage, line = prose(4, 55), prose(5, 12)
-    texts = [f"{prose(seed, 7 * seed % 90)} {passage if seed % 3 else line} {prose(-seed, 40)}" for seed in range(10, 100)]
+    texts = [f"{prose(n, 7 * n % 90)} {passage if n % 3 else line} {prose(-n, 40)}" for n in range(10, 100)]
     result = rows_of(deduplicate_passages(documents(spark, enumerate(texts), 5)), "doc_id", "text", "removed_bytes")
     assert [text for _, text, _ in result] == remove_plainly(texts)
     for (doc_id, text, removed), original in zip(result, texts):
@@ -70,7 +70,8 @@ def test_odd_rows_all_come_back_and_repeated_rows_do_not_erase_each_other(spark)
     docs = with_clashes(documents(spark, odd_rows() + copies, 2), "removed_bytes spans text_hash digest start")
     result = deduplicate_passages(docs).collect()
     expected = [(doc_id, text and remove_plainly([text])[0]) for doc_id, text in odd_rows()]
-    assert Counter((row["doc_id"], row["text"]) for row in result) == Counter([*expected, (None, ""), copies[1], (6, "")])
+    expected += [(None, ""), copies[1], (6, "")]
+    assert Counter((row["doc_id"], row["text"]) for row in result) == Counter(expected)
     assert all(row["spans"] == row["text_hash"] == "mine" for row in result)
 
 
@@ -78,7 +79,7 @@ def test_an_empty_table_gives_no_rows(spark):
     assert deduplicate_passages(documents(spark, [])).collect() == []
 
 
-def test_the_query_equals_one_pass_through_the_corpus_even_without_a_broadcast(spark, sample_dir, sample_texts, monkeypatch):
+def test_the_query_equals_a_plain_pass_even_without_a_broadcast(spark, sample_dir, sample_texts, monkeypatch):
     monkeypatch.setattr("clickledger.llm.documents.MAX_BROADCAST_FINDINGS_BYTES", 0)
     expected = list(zip(sample_texts, remove_plainly(list(sample_texts.values()))))
     assert rows_of(queries.texts_without_repeats(spark, sample_dir), "doc_id", "text") == expected

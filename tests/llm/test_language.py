@@ -65,7 +65,8 @@ def test_neither_copies_nor_partitioning_change_the_bounded_sample(spark):
 
 def test_without_labels_nothing_is_learned_and_no_text_with_letters_is_rejected(spark):
     blank = fit_languages(documents(spark, []))
-    assert rows_of(identify_languages(documents(spark, [(1, "word")]), blank), "lang_pred", "rejected") == [("und", False)]
+    result = identify_languages(documents(spark, [(1, "word")]), blank)
+    assert rows_of(result, "lang_pred", "rejected") == [("und", False)]
     assert identify_languages(documents(spark, []), blank).collect() == []
 
 

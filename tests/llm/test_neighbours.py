@@ -83,4 +83,5 @@ def test_the_query_recalls_the_true_neighbours_with_their_true_distances(spark,
     expected = {(query, other) for query, _, other, _ in brute_force(points, [n for n in points if n % 100 == 0], 10)}
     found = rows_of(queries.nearest_embeddings(spark, sample_dir))
     assert len(found) == len(expected) <= len({(query, other) for query, _, other, _ in found} & expected) / 0.9
-    assert all(score == pytest.approx(math.dist(points[query], points[other]), 1e-12) for query, _, other, score in found)
+    for query, _, other, score in found:
+        assert score == pytest.approx(math.dist(points[query], points[other]), 1e-12)

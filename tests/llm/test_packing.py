@@ -102,4 +102,5 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_query_comes_within_one_sequence_of_the_bound(spark, sample_dir, sample_texts):
     placed = queries.packed_pieces(spark, sample_dir).collect()
-    assert assert_packs(placed, sample_texts.items(), 4096) <= math.ceil(sum(row["length"] for row in placed) / 4096) + 1
+    bound = math.ceil(sum(row["length"] for row in placed) / 4096)
+    assert assert_packs(placed, sample_texts.items(), 4096) <= bound + 1

@@ -34,7 +34,7 @@ VALUES = {
     "25/12/2001": "date",
     "Jo.doe+7@mail.example.com": "email",
 }
-NOT_PERSONAL = "4111111111111112 DE88370400440532013000 666-45-6789 300.1.2.3 1.2.3.4.5 2023-02-30 version 2.0, 1999 a@b"
+NOT_PERSONAL = "4111111111111112 DE88370400440532013000 666-45-6789 300.1.2.3 1.2.3.4.5 2023-02-30 v 2.0, 1999 a@b"
 
 
 def replaced(text: str, key: bytes = KEY, reverse: bool = False) -> str:
@@ -90,13 +90,15 @@ def test_one_value_in_several_layouts_stays_linked():
 def test_invalid_values_stay_and_do_not_hide_their_neighbours():
     assert replaced(NOT_PERSONAL) == NOT_PERSONAL
     assert replaced("2024 4111 1111 1111 1111") == f"2024 {replaced('4111 1111 1111 1111')}"
-    assert replaced("BE68 5390 0754 7034 2024") == f"{replaced('BE68 5390 0754 7034')} 2024" != "BE68 5390 0754 7034 2024"
+    account = "BE68 5390 0754 7034"
+    assert replaced(f"{account} 2024") == f"{replaced(account)} 2024" != f"{account} 2024"
     neighbours = ["+1 (202) 555-0143", "192.0.2.17", "4111111111111111", "1984-02-29"]
     assert replaced(" ".join(neighbours)) == " ".join(map(replaced, neighbours))
 
 
 def test_odd_rows_pass_unchanged_and_values_stay_linked_across_documents(spark):
-    rows = [*odd_rows(), (1, "call 202-555-0143"), (2, f"{prose(0, 30_000)} 202-555-0143"), (3, "1" * 50_000 + "a.@" * 9000)]
+    rows = [*odd_rows(), (1, "call 202-555-0143"), (2, f"{prose(0, 30_000)} 202-555-0143")]
+    rows.append((3, "1" * 50_000 + "a.@" * 9000))
     docs = with_clashes(documents(spark, rows), "n_pseudonyms pseudonyms spans")
     result = pseudonymize(docs, KEY)
     expected = [
@@ -120,7 +122,8 @@ def test_the_query_leaves_no_personal_value_and_touches_nothing_else(spark, samp
     result = queries.pseudonymous_texts(with_settings(spark, {KEY_SETTING: KEY.decode()}), sample_dir)
     personal, found = re.compile(r"[\w.]+@[\w.]+\w|\(\d+\) \d+-\d+|\d+\.\d+\.\d+\.\d+|\b\d{16}\b"), 0
     for doc_id, text, count in rows_of(result, "doc_id", "text", "n_pseudonyms"):
-        values = [value for value in personal.findall(sample_texts[doc_id]) if not value.isdigit() or passes_luhn(value)]
+        values = personal.findall(sample_texts[doc_id])
+        values = [value for value in values if not value.isdigit() or passes_luhn(value)]
         assert count == len(values) and not any(value in text for value in values)
         assert replaced(text, reverse=True) == sample_texts[doc_id]
         found += count

@@ -21,7 +21,8 @@ LENGTH = 16
 
 
 def write(docs, folder, end_id: int = 1):
-    return write_token_files(docs, str(folder), tokenizer_file(queries.TOKENIZER), end_id, LENGTH, sequences_per_batch=5)
+    tokenizer = tokenizer_file(queries.TOKENIZER)
+    return write_token_files(docs, str(folder), tokenizer, end_id, LENGTH, sequences_per_batch=5)
 
 
 @pytest.fixture(scope="module")

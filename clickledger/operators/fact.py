@@ -19,13 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.columns import present, totals_of, zero_filled
-from clickledger.operators.lookups import campaign_directory, lookup, salted_left_join
+from clickledger.operators.lookups import campaign_directory, lookup, salted_join
 from clickledger.operators.ordering import first_per_group
 from clickledger.schemas import Warehouse
 
 Attribution = Literal["repeat", "once"]
 
 CAMPAIGN_DAY = ("campaign_id", "date")
+ROW_IDS = ("traffic_id", "conversion_id")
 TRAFFIC_MEASURES = ("impressions", "clicks")
 SALES_MEASURES = ("orders", "revenue", "commission_paid")
 MEASURES = (*TRAFFIC_MEASURES, *SALES_MEASURES)
@@ -39,7 +40,7 @@ def join_conversions(traffic: DataFrame, conversions: DataFrame, attribution: At
     """Add orders, revenue and commission to traffic rows, 0 where there are none."""
     if _repeats(attribution):
         sales = conversions.select("conversion_id", *CAMPAIGN_DAY, *SALES_MEASURES)
-        return salted_left_join(traffic, sales, CAMPAIGN_DAY, "conversion_id").withColumns(zero_filled(*SALES_MEASURES))
+        return salted_join(traffic, sales, CAMPAIGN_DAY, ROW_IDS, "left").withColumns(zero_filled(*SALES_MEASURES))
 
     first_rows = first_per_group(traffic, CAMPAIGN_DAY, ["device_type", "channel", "traffic_id"])
     carriers = first_rows.select(*CAMPAIGN_DAY, F.col("traffic_id").alias("carrier_id"))
@@ -50,9 +51,12 @@ def join_conversions(traffic: DataFrame, conversions: DataFrame, attribution: At
 
 
 def performance_fact(tables: Warehouse, attribution: Attribution = "repeat", with_ids: bool = False) -> DataFrame:
-    """The fact, row by row. Traffic of unknown campaigns or partners is dropped, and so are sales without traffic."""
+    """The fact, row by row. Traffic of unknown campaigns or partners is dropped, and so are sales without traffic.
+
+    The join first counts the rows of each campaign-day, so narrow the tables with :func:`filter_warehouse` beforehand.
+    """
     rows = _with_labels(join_conversions(tables.traffic, tables.conversions, attribution), tables)
-    ids = [name for name in ("traffic_id", "conversion_id") if with_ids and name in rows.columns]
+    ids = [name for name in ROW_IDS if with_ids and name in rows.columns]
     return rows.select(*ids, *FACT_COLUMNS)
 
 
@@ -89,6 +93,17 @@ def condensed_fact(
     return _with_labels(days, tables)
 
 
+def booked_days(tables: Warehouse) -> DataFrame:
+    """The five measures per campaign-day of known partners, with every stored row counted once, dated or not.
+
+    ``revenue_without_traffic`` is the revenue that never reaches the fact, because no traffic row pairs with it.
+    """
+    traffic = tables.traffic.select(*CAMPAIGN_DAY, *TRAFFIC_MEASURES, present("date").alias("can_pair"))
+    rows = traffic.unionByName(tables.conversions.select(*CAMPAIGN_DAY, *SALES_MEASURES), allowMissingColumns=True)
+    unpaired = F.when(F.count_if("can_pair") == 0, F.sum("revenue")).alias("revenue_without_traffic")
+    return _with_labels(rows.groupBy(*CAMPAIGN_DAY).agg(*totals_of(*MEASURES), unpaired), tables)
+
+
 def reported_sales(tables: Warehouse) -> DataFrame:
     """The conversions rows that reach the fact, each once, with the number of ``fact_rows`` that repeat it."""
     days = tables.traffic.groupBy(*CAMPAIGN_DAY).agg(F.count("*").alias("fact_rows"))

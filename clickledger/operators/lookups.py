@@ -6,19 +6,22 @@ finds small enough, and otherwise shuffles and splits the hot keys.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.functions.columns import present
+from clickledger.functions.columns import present, total
+from clickledger.workspace import broadcast_if_small, materialize
 
 CAMPAIGN_TAGS = ("utm_source", "utm_campaign")
 
-ROWS_PER_SALT = 500_000
+PAIRS_PER_TILE = 1_000_000
 
-# This bounds the broadcast list of hot keys. Any other key has under 0.01% of the rows and joins unsalted.
-_MAX_HOT_KEYS = 10_000
+_SALTS = ("_left_salt", "_right_salt")
+_TILE = ("_grid", *_SALTS)
 
 
 def lookup(
@@ -37,22 +40,37 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def salted_left_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], right_id: str, rows_per_salt: int = ROWS_PER_SALT
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    ids: tuple[str, str],
+    how: Literal["inner", "left"],
+    pairs_per_tile: int = PAIRS_PER_TILE,
 ) -> DataFrame:
-    """A many-to-many left join whose right side may crowd on a few keys. ``right_id`` is a column without nulls.
+    """A many-to-many join that spreads each key by the size of its output. ``ids`` tell each side's rows apart.
 
-    Adaptive execution can split only the left side of a left join. So the right rows of each hot key are dealt out
-    over as many salts as they need, and that key's left rows are offered to every salt.
+    Adaptive execution goes by a task's input, and a few megabytes on both sides can make billions of pairs. So both
+    sides are counted first, which is why they should be filtered before they come here. The pairs of a key with more
+    than ``pairs_per_tile`` are cut into a grid: each row takes one band of it, and is sent to every tile of that band.
     """
-    sizes = right.where(present(*keys)).groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    hot_keys = F.broadcast(sizes.where(F.col("_salts") > 1).orderBy(F.desc("_salts"), *keys).limit(_MAX_HOT_KEYS))
-    salts = F.coalesce("_salts", F.lit(1))
-    offered = left.join(hot_keys, [*keys], "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    dealt = right.join(hot_keys, [*keys], "left").withColumn("_salt", F.pmod(F.xxhash64(right_id), salts))
-    joined = offered.join(dealt.drop("_salts"), [*keys, "_salt"], "left")
-    # A hot key has matches, so a salt that happened to get none must not look like an unmatched row.
-    return joined.where(F.isnull("_salts") | present(right_id)).drop("_salt", "_salts")
+    keys = list(keys)
+    grids = materialize(_grids(left, right, keys, pairs_per_tile).withColumn("_grid", F.monotonically_increasing_id()))
+    n_tiles = grids.agg(total(F.col("_left_salts") * F.col("_right_salts"))).first()[0]
+    if not n_tiles:
+        return left.join(right, keys, how)
+    grids = broadcast_if_small(grids)
+    # A stated number of tasks keeps Spark from packing the tiles together again, or from leaving them where they lie.
+    tasks = min(n_tiles, 8 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def tiled(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        banded = lookup(rows, grids, keys).withColumn(own, F.pmod(F.xxhash64(row_id), F.col(f"{own}s")))
+        copies = banded.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+        return copies.drop(f"{own}s", f"{other}s").repartition(tasks, *_TILE)
+
+    hot = tiled(left, ids[0], *_SALTS).join(tiled(right, ids[1], *reversed(_SALTS)).drop(*keys), [*_TILE]).drop(*_TILE)
+    cold = lookup(left, grids, keys, "left_anti").join(lookup(right, grids, keys, "left_anti"), keys, how)
+    return cold.unionByName(hot)
 
 
 def partner_keys(partners: DataFrame) -> DataFrame:
@@ -82,3 +100,15 @@ def lookup_partner_id(df: DataFrame, partners: DataFrame, match_nulls: bool = Tr
 def lookup_campaign_id(df: DataFrame, keys: DataFrame, how: str = "left") -> DataFrame:
     """Add the ``campaign_id`` of each row's tags from :func:`campaign_keys`. Null tags match nothing."""
     return lookup(df, keys, CAMPAIGN_TAGS, how)
+
+
+def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_tile: int) -> DataFrame:
+    """The keys with too many pairs for one tile, and into how many bands to cut each side. Squares copy least."""
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    n_left, n_right = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
+
+    def salts(own: Column, other: Column) -> Column:
+        return F.when(other > 0, F.ceil(own / F.greatest(F.lit(math.sqrt(pairs_per_tile)), pairs_per_tile / other)))
+
+    bands = salts(n_left, n_right).alias("_left_salts"), salts(n_right, n_left).alias("_right_salts")
+    return sides.where(present(*keys)).groupBy(*keys).agg(*bands).where("_left_salts * _right_salts > 1")

@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clickledger.operators.lookups import lookup, salted_left_join
+from clickledger.operators.fact import SALES_MEASURES, join_conversions
+from clickledger.operators.lookups import lookup, salted_join
 from clickledger.operators.ordering import assign_ids, running_totals, top_k_per_group, with_next
 from tests.support import assert_same_rows, physical_plan, rows_of, spark_settings
 
@@ -78,9 +79,22 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
     assert "skew=true" not in physical_plan(joined)
 
 
-@pytest.mark.parametrize("rows_per_salt", [1, 20])
-def test_a_salted_join_equals_the_plain_one_and_spreads_its_hot_key(spark, skewed, rows_per_salt):
-    left = spark.createDataFrame(pa.table({"key": [500, 500, 3, 4, None]}))
-    salted = salted_left_join(left, skewed, ["key"], "id", rows_per_salt)
-    assert_same_rows(salted, left.join(skewed, "key", "left"))
+@pytest.mark.parametrize(("pairs_per_tile", "how"), [(1, "left"), (40, "inner"), (40, "left")])
+def test_a_salted_join_equals_the_plain_one_and_spreads_its_hot_key(spark, skewed, pairs_per_tile, how):
+    left = spark.createDataFrame(pa.table({"key": [500, 500, 3, 4, None], "left_id": range(5)}))
+    salted = salted_join(left, skewed, ["key"], ("left_id", "id"), how, pairs_per_tile)
+    assert_same_rows(salted, left.join(skewed, "key", how))
     assert max(size for _, size in salted.groupBy(F.spark_partition_id()).count().collect()) < 500
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_the_fact_join_spreads_a_day_that_is_busy_on_both_sides(spark, broadcast_limit):
+    day = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("campaign_id"), F.current_date().alias("date")
+    rows, amounts = spark.range(30_000, numPartitions=1), [F.lit(1).alias(name) for name in SALES_MEASURES]
+    traffic = rows.select(F.col("id").alias("traffic_id"), *day)
+    conversions = rows.select(F.col("id").alias("conversion_id"), *day, *amounts)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    with spark_settings(spark, settings | {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        tasks = join_conversions(traffic, conversions).groupBy(F.spark_partition_id()).count().collect()
+    sizes = [size for _, size in tasks]
+    assert sum(sizes) == 100_020_000 and max(sizes) < sum(sizes) / 10

@@ -2,59 +2,82 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.functions.columns import present, totals_of
 from clickledger.functions.ratios import ratio_or_infinity
 from clickledger.operators import insights, kpis, report
 from clickledger.operators.fact import MEASURES, Attribution, condensed_fact
-from clickledger.operators.quality import fact_with_faults, report_faults
+from clickledger.operators.quality import ROW_FAULTS, fact_with_faults, report_faults
 from clickledger.schemas import Warehouse
-from clickledger.workspace import in_parallel, materialize, stage
+from clickledger.workspace import stage
+
+# The keys that each panel groups by.
+PANELS = {
+    "total": (),
+    "day": ("date",),
+    "partner": kpis.PARTNER,
+    "campaign": kpis.CAMPAIGN,
+    "variant": ("landing_page_variant",),
+}
 
 
 def dashboard_datasets(tables: Warehouse, attribution: Attribution = "repeat") -> dict[str, DataFrame]:
-    """Every dataset by name. They share one join, though quality is always checked on the fact that repeats sales."""
-    faults = stage(fact_with_faults(tables), "dashboard-fact")
-    fact = faults if attribution == "repeat" else stage(condensed_fact(tables, attribution), "dashboard-fact")
-    partners, findings = in_parallel(
-        fact.sparkSession, [lambda: materialize(kpis.partner_performance(fact)), lambda: report_faults(faults)]
-    )
+    """Every dataset by name, from one join and one aggregation. Quality is checked on the fact that repeats sales."""
+    by_amount = {"amount": ("row_revenue",)}
+    if attribution == "repeat":
+        sums = _rollups(fact_with_faults(tables), PANELS | by_amount, ["fact_rows", *ROW_FAULTS, *MEASURES])
+        findings = report_faults(sums["amount"])
+    else:
+        sums = _rollups(condensed_fact(tables, attribution), PANELS, MEASURES)
+        findings = report_faults(fact_with_faults(tables))
+    partners = kpis.with_kpis(_named_groups(sums, "partner"), ratio_or_infinity)
     return {
-        "summary": report.executive_summary(fact),
-        "daily_trend": kpis.daily_trend(fact, long=True),
+        "summary": report.executive_summary(sums["total"]),
+        "daily_trend": kpis.daily_trend(sums["day"], long=True),
         "top_partners": insights.top_by_revenue(partners),
         "efficiency_matrix": insights.efficiency_matrix(partners),
         "partner_drilldown": report.partner_drilldown(partners),
-        "variants": kpis.variant_performance(fact),
-        "campaigns": kpis.campaign_performance(fact),
+        "variants": kpis.variant_performance(sums["variant"]),
+        "campaigns": kpis.campaign_performance(sums["campaign"]),
         "quality_findings": findings,
         "underperformers": insights.underperformers(partners),
         "high_potential": insights.high_potential(partners),
         "roi_segment_counts": insights.roi_segment_counts(partners),
-        "panels": panels(fact, partners),
+        "panels": _panels(sums, partners),
     }
 
 
-def panels(fact: DataFrame, partners: DataFrame) -> DataFrame:
+def _rollups(fact: DataFrame, groupings: Mapping[str, Sequence[str]], measures: Sequence[str]) -> dict[str, DataFrame]:
+    """The fact summed by each set of keys, all in one stored aggregation."""
+    keys = list(dict.fromkeys(key for grouping in groupings.values() for key in grouping))
+    grouped = fact.groupingSets([list(grouping) for grouping in groupings.values()], *keys)
+    sums = stage(grouped.agg(F.grouping_id().alias("grouping"), *totals_of(*measures)), "dashboard-sums")
+
+    def grouping_id(grouping: Sequence[str]) -> int:
+        return sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in grouping)
+
+    return {name: sums.where(F.col("grouping") == grouping_id(grouping)) for name, grouping in groupings.items()}
+
+
+def _named_groups(sums: Mapping[str, DataFrame], panel: str) -> DataFrame:
+    return sums[panel].where(present(*PANELS[panel])).select(*PANELS[panel], *MEASURES)
+
+
+def _panels(sums: Mapping[str, DataFrame], partners: DataFrame) -> DataFrame:
     """The measures and return of every group on the dashboard in one long table, for tools that take one source."""
     ranks = insights.top_by_revenue(partners).select(*kpis.PARTNER, F.col("rank").alias("top_rank"))
-
-    def grouped(panel: str, *keys: str) -> DataFrame:
-        return _panel(kpis.with_kpis(kpis.rollup(fact, keys), ratio_or_infinity, ["roi"]), panel, *keys)
-
-    return reduce(
-        DataFrame.unionByName,
-        [
-            _panel(kpis.overall_kpis(fact), "total"),
-            grouped("day", "date"),
-            _panel(partners.join(F.broadcast(ranks), [*kpis.PARTNER], "left"), "partner", *kpis.PARTNER),
-            grouped("campaign", *kpis.CAMPAIGN),
-            grouped("variant", "landing_page_variant"),
-        ],
-    )
+    groups = {
+        "total": kpis.overall_kpis(sums["total"]),
+        "partner": partners.join(F.broadcast(ranks), [*kpis.PARTNER], "left"),
+    }
+    for panel in ("day", "campaign", "variant"):
+        groups[panel] = kpis.with_kpis(_named_groups(sums, panel), ratio_or_infinity, ["roi"])
+    return reduce(DataFrame.unionByName, [_panel(groups[panel], panel, *keys) for panel, keys in PANELS.items()])
 
 
 def _panel(groups: DataFrame, panel: str, name: str | None = None, detail: str | None = None) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.columns import present, totals_of
 from clickledger.functions.ratios import Division, ratio_or_infinity, ratio_or_zero, raw_ratio
-from clickledger.operators.fact import MEASURES
+from clickledger.operators.fact import MEASURES, booked_days
+from clickledger.schemas import Warehouse
 
 KPIS = ("ctr", "conversion_rate", "epc", "aov", "roi")
 PARTNER = ("partner_name", "vertical")
@@ -57,6 +58,11 @@ def partner_performance(fact: DataFrame) -> DataFrame:
     return with_kpis(rollup(fact, PARTNER), ratio_or_infinity)
 
 
+def booked_partner_performance(tables: Warehouse) -> DataFrame:
+    """As :func:`partner_performance`, but of the books: no sale is repeated, and none is lost for lack of traffic."""
+    return with_kpis(rollup(booked_days(tables), PARTNER, [*MEASURES, "revenue_without_traffic"]), ratio_or_infinity)
+
+
 def campaign_performance(fact: DataFrame) -> DataFrame:
     """The five measures and four KPIs per campaign name and variant. Namesakes merge, even across partners."""
     return with_kpis(rollup(fact, CAMPAIGN), ratio_or_infinity, ["ctr", "conversion_rate", "epc", "roi"])

@@ -1,4 +1,4 @@
-"""Queries behind the dashboard and the stakeholder report. All but ``performance_fact_once`` repeat sales."""
+"""Queries behind the dashboard and the stakeholder report. All but those named ``*_once`` repeat sales."""
 
 from __future__ import annotations
 
@@ -50,7 +50,7 @@ def performance_fact_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_in_review_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact's rows in the quarter under review."""
-    return fact.filter_dates(performance_fact(spark, data_dir), REVIEW_START, REVIEW_END)
+    return decimals_as_doubles(fact.performance_fact(read_warehouse(spark, data_dir, REVIEW_START, REVIEW_END)))
 
 
 def fact_in_review_verticals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +73,11 @@ def partner_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(partner_sums(spark, data_dir))
 
 
+def partner_performance_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partner's measures and funnel KPIs for finance, with every click and every sale counted exactly once."""
+    return decimals_as_doubles(kpis.booked_partner_performance(read_warehouse(spark, data_dir)))
+
+
 def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and funnel KPIs per campaign name and landing page."""
     return decimals_as_doubles(kpis.campaign_performance(fact_sums(spark, data_dir)))

@@ -163,3 +163,22 @@ SELECT partner_name, vertical, impressions, clicks, orders, format('${{:,.2f}}',
     printf('$%.2f', aov) AS aov, printf('%.2f', roi) AS roi
 FROM perf
 """
+
+PARTNER_PERFORMANCE_ONCE = f"""
+WITH booked AS (
+    SELECT campaign_id, impressions, clicks FROM traffic
+    UNION ALL BY NAME
+    SELECT campaign_id, orders, revenue, commission_paid,
+        NOT EXISTS (FROM traffic t WHERE t.campaign_id = v.campaign_id AND t.date = v.date) AS is_unpaired
+    FROM conversions v
+), sums AS (
+    SELECT partner_name, p.vertical, {sql.SUMS},
+        coalesce(sum(revenue) FILTER (is_unpaired), 0)::DOUBLE AS revenue_without_traffic
+    FROM booked JOIN campaigns USING (campaign_id) JOIN partners p USING (partner_id)
+    WHERE partner_name IS NOT NULL AND p.vertical IS NOT NULL GROUP BY ALL
+)
+SELECT * {sql.MONEY_AS_DOUBLES}, {sql.or_infinity("clicks", "impressions")} AS ctr,
+    {sql.or_infinity("orders", "clicks")} AS conversion_rate, {sql.or_infinity("revenue", "clicks")} AS epc,
+    {sql.or_infinity("revenue", "orders")} AS aov, {sql.ROI} AS roi
+FROM sums
+"""

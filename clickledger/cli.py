@@ -10,15 +10,16 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.jobs import backfill, loading, merging, reporting, training
+from clickledger.jobs import backfill, loading, maintenance, merging, reporting, training
 from clickledger.operators.fact import Attribution
 from clickledger.operators.integrity import health_summary
 from clickledger.plans.catalog import QUERIES
 from clickledger.schemas import SCHEMAS, Warehouse
 from clickledger.session import build_session
 from clickledger.sources.click_csv import Dialect
-from clickledger.sources.store import Layout, TableStore
-from clickledger.sources.warehouse import read_warehouse
+from clickledger.sources.layouts import Periods
+from clickledger.sources.store import TableStore
+from clickledger.sources.warehouse import append_table, read_warehouse
 from clickledger.streaming import clicks, feeds, warehouse
 
 Arguments = argparse.Namespace
@@ -32,6 +33,7 @@ PATHS = {
     "warehouse": "the warehouse folder",
     "click_log": "Parquet files with the columns of click_log",
     "updates": "Parquet files with the columns of conversion_updates",
+    "batch": "Parquet files with the columns of the table, in any order",
     "plans": "Parquet files with the columns of campaign_plans",
     "landing": "the folder in which new files arrive",
     "traffic_landing": "the folder in which new traffic files arrive",
@@ -43,7 +45,7 @@ PATHS = {
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the warehouse from click CSV files."""
     loading.refresh_warehouse(
-        spark, args.csv_folder, args.warehouse, args.min_accepted_share, _dialect(args), Layout(args.period)
+        spark, args.csv_folder, args.warehouse, args.min_accepted_share, _dialect(args), Periods(args.period)
     )
 
 
@@ -55,14 +57,38 @@ def validate(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def publish(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replace the warehouse with four existing tables."""
-    return loading.publish_warehouse(read_warehouse(spark, args.data_dir), args.warehouse, Layout(args.period))
+    return loading.publish_warehouse(read_warehouse(spark, args.data_dir), args.warehouse, Periods(args.period))
 
 
 def load_clicks(spark: SparkSession, args: Arguments) -> None:
-    """Register a batch of clicks' new partners and campaigns, and add the clicks to traffic."""
-    store, log = TableStore(spark, args.warehouse), _parquet(spark, args.click_log, "click_log")
-    merging.register_dimensions(store, log)
-    merging.merge_traffic(store, log, batch_id=args.batch_id or args.click_log)
+    """Add a batch of clicks to all four tables at once: new partners and campaigns, traffic and observed sales."""
+    log = _parquet(spark, args.click_log, "click_log")
+    merging.load_clicks(TableStore(spark, args.warehouse), log, batch_id=args.batch_id or args.click_log)
+
+
+def consolidate(spark: SparkSession, args: Arguments) -> None:
+    """Write click CSV files as one table with every column of every header."""
+    loading.consolidate_click_files(spark, args.csv_folder, args.output, _dialect(args))
+
+
+def csv_conversions(spark: SparkSession, args: Arguments) -> None:
+    """Build daily conversions from click CSV files, modelling sales only in files that have none."""
+    loading.build_daily_conversions(spark, args.csv_folder, args.output, _dialect(args))
+
+
+def append(spark: SparkSession, args: Arguments) -> None:
+    """Append rows that already have their ids to one warehouse table."""
+    append_table(spark.read.parquet(args.batch), args.warehouse, args.table)
+
+
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Gather the small files that appends have left."""
+    maintenance.compact_tables(spark, args.warehouse)
+
+
+def repair(spark: SparkSession, args: Arguments) -> None:
+    """Write a copy of the warehouse without double registrations, double loads and orphans."""
+    maintenance.repair_warehouse(spark, args.warehouse, args.output, Periods(args.period))
 
 
 def append_conversions(spark: SparkSession, args: Arguments) -> None:
@@ -130,8 +156,8 @@ def train_clusters(spark: SparkSession, args: Arguments) -> None:
 
 def stream_csv(spark: SparkSession, args: Arguments) -> None:
     """Load click CSV files as they land."""
-    lines = feeds.watch_click_files(spark, args.landing, args.files_per_batch)
-    feeds.await_all(clicks.ingest_click_files(lines, args.output, args.interval))
+    files = feeds.watch_click_files(spark, args.landing, args.files_per_batch)
+    feeds.await_all(clicks.ingest_click_files(files, args.output, args.interval))
 
 
 def stream_traffic(spark: SparkSession, args: Arguments) -> None:
@@ -175,7 +201,7 @@ def stream_quality_alerts(spark: SparkSession, args: Arguments) -> None:
 def stream_fact(spark: SparkSession, args: Arguments) -> None:
     """Keep the fact current from traffic and conversions."""
     streams = _watch_warehouse(spark, args)
-    feeds.await_all(warehouse.maintain_fact(streams, args.output, args.interval, Layout(args.period)))
+    feeds.await_all(warehouse.maintain_fact(streams, args.output, args.interval, Periods(args.period)))
 
 
 def query(spark: SparkSession, args: Arguments) -> DataFrame | None:
@@ -220,15 +246,18 @@ def _add_loading_commands(command: Callable[..., argparse.ArgumentParser]) -> No
         default=loading.MIN_ACCEPTED_SHARE,
         help="keep the old tables if a smaller share of the lines is usable (default: %(default)s)",
     )
-    for reader in (rebuild, command(validate, "csv_folder", "output")):
+    readers = [command(run, "csv_folder", "output") for run in (validate, consolidate, csv_conversions)]
+    for reader in (rebuild, *readers):
         reader.add_argument("--timestamp-format", help="a Spark datetime pattern (default: ISO 8601)")
         reader.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted fields")
-    for writer in (rebuild, command(publish, "data_dir", "warehouse")):
+    for writer in (rebuild, command(publish, "data_dir", "warehouse"), command(repair, "warehouse", "output")):
         _add_period(writer)
     for loader in (command(load_clicks, "click_log", "warehouse"), command(append_conversions, "updates", "warehouse")):
         loader.add_argument("--batch-id", help="a batch with this id is loaded only once (default: the input path)")
     command(upsert_conversions, "updates", "warehouse")
     command(dedup_clicks, "click_log", "output")
+    command(append, "batch", "warehouse").add_argument("table", choices=Warehouse._fields, help="the table to grow")
+    command(compact, "warehouse")
 
 
 def _add_reporting_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
@@ -280,8 +309,8 @@ def _add_streaming_commands(command: Callable[..., argparse.ArgumentParser]) ->
 
 
 def _add_period(parser: argparse.ArgumentParser) -> None:
-    description = "how dated tables are partitioned; take day once a day fills a few files (default: %(default)s)"
-    parser.add_argument("--period", choices=("day", "month"), default="month", help=description)
+    description = "how dated tables are partitioned; month suits tables with few rows a day (default: %(default)s)"
+    parser.add_argument("--period", choices=("day", "month"), default="day", help=description)
 
 
 def _dialect(args: Arguments) -> Dialect:

@@ -14,7 +14,8 @@ from clickledger.functions.wallclock import month_of
 from clickledger.operators.fact import MEASURES, condensed_fact, filter_warehouse
 from clickledger.operators.kpis import PARTNER, rollup
 from clickledger.schemas import Warehouse
-from clickledger.sources.store import BY_MONTH, Replace, TableStore
+from clickledger.sources.layouts import BY_MONTH
+from clickledger.sources.store import Replace, TableStore
 from clickledger.sources.warehouse import read_warehouse
 from clickledger.workspace import in_parallel
 
@@ -58,7 +59,7 @@ def backfill_partner_days(
 
 def _partner_days(tables: Warehouse, months: list[dt.date]) -> Replace:
     rows = rollup(condensed_fact(tables), ["date", *PARTNER], ["fact_rows", *MEASURES])
-    return Replace(TABLE, rows, BY_MONTH, [BY_MONTH.period_of(month) for month in months])
+    return Replace(TABLE, rows, BY_MONTH, [BY_MONTH.part_of(month) for month in months])
 
 
 def _marker(month: dt.date) -> str:

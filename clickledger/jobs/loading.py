@@ -7,14 +7,19 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.functions.columns import text_array, total, totals_of
 from clickledger.functions.draws import DEFAULT_SEED
 from clickledger.operators.clicks import deduplicate_clicks
-from clickledger.operators.ingest import build_warehouse
+from clickledger.operators.enrichment import fill_outcomes
+from clickledger.operators.ingest import build_warehouse, observed_and_modelled_sales
 from clickledger.operators.integrity import column_profile, row_counts
 from clickledger.schemas import Warehouse
 from clickledger.sources import click_csv
-from clickledger.sources.store import BY_MONTH, Layout, Replace, TableStore
-from clickledger.sources.warehouse import read_warehouse, replacements, write_warehouse
+from clickledger.sources.click_csv import CLICK_COLUMNS, STANDARD, ClickFiles, Dialect
+from clickledger.sources.layouts import BY_DAY, Periods
+from clickledger.sources.store import Replace, TableStore
+from clickledger.sources.warehouse import read_warehouse, write_warehouse
+from clickledger.workspace import materialize, stage
 
 log = logging.getLogger(__name__)
 
@@ -26,11 +31,12 @@ class InputRejected(ValueError):
 
 
 def validate_click_files(
-    spark: SparkSession, csv_folder: str, output_root: str, dialect: click_csv.Dialect = click_csv.STANDARD
+    spark: SparkSession, csv_folder: str, output_root: str, dialect: Dialect = STANDARD
 ) -> DataFrame:
     """Check click files without loading them. Writes ``rejected_lines``, and writes and returns ``line_counts``."""
+    lines = stage(ClickFiles(spark, csv_folder, dialect).lines().drop(*click_csv.DECLARED_COLUMNS), "checked-lines")
     store = TableStore(spark, output_root)
-    store.commit(*_validation_writes(click_csv.check_files(spark, csv_folder, dialect)))
+    store.commit(_quarantine(lines), Replace("line_counts", click_csv.status_counts(lines)))
     return store.read("line_counts")
 
 
@@ -39,31 +45,81 @@ def refresh_warehouse(
     csv_folder: str,
     warehouse_root: str,
     min_accepted_share: float = MIN_ACCEPTED_SHARE,
-    dialect: click_csv.Dialect = click_csv.STANDARD,
-    layout: Layout = BY_MONTH,
+    dialect: Dialect = STANDARD,
+    layout: Periods = BY_DAY,
     seed: int = DEFAULT_SEED,
 ) -> dict[str, int]:
     """Rebuild all four tables from click CSV files, and return the number of rows written to each.
 
-    Impressions, sales and commission are modelled, because the files hold none. If less than ``min_accepted_share``
-    of the lines are usable, or there are none, only the quarantine is written and the old tables stay.
+    Impressions are modelled. So are sales and commission rates, except in files that have a column for them. If less
+    than ``min_accepted_share`` of the lines are usable, or there are none, an existing warehouse stays and only the
+    quarantine is written. A first load has nothing to spoil, and goes ahead with a warning.
     """
     store = TableStore(spark, warehouse_root)
-    checked = click_csv.check_files(spark, csv_folder, dialect)
-    lines, accepted = checked.agg(F.count("*"), F.count_if("accepted")).first()
-    if accepted < min_accepted_share * max(lines, 1):
-        store.commit(*_validation_writes(checked))
-        raise InputRejected(f"Only {accepted} of {lines} lines in {csv_folder} are usable; see rejected_lines.")
+    lines = stage(ClickFiles(spark, csv_folder, dialect).lines(), "checked-lines")
+    counts = materialize(click_csv.status_counts(lines))
+    validation = _quarantine(lines), Replace("line_counts", counts)
+    usable = F.when(F.col("status").isin(*click_csv.ACCEPTED_STATUSES), F.col("line_count"))
+    n_lines, n_accepted = counts.agg(total("line_count"), total(usable)).first()
+    if n_accepted < min_accepted_share * max(n_lines, 1):
+        problem = f"Only {n_accepted} of {n_lines} lines in {csv_folder} are usable; see rejected_lines."
+        if any(name in store for name in Warehouse._fields):
+            store.commit(*validation)
+            raise InputRejected(problem)
+        log.warning(problem)
 
     # A click's id may be missing, so all of its values together tell it apart.
-    tables = build_warehouse(click_csv.accepted_clicks(checked), click_csv.CLICK_COLUMNS, seed=seed)
-    store.commit(*replacements(tables, layout), *_validation_writes(checked), afresh=True)
+    clicks = fill_outcomes(click_csv.accepted_clicks(lines), "has_outcome", "has_rate", CLICK_COLUMNS, seed)
+    store = write_warehouse(build_warehouse(clicks, seed=seed), warehouse_root, layout, *validation)
     written = dict(row_counts({name: store.read(name) for name in Warehouse._fields}).collect())
-    log.info("Loaded %d of %d lines into %s: %s", accepted, lines, warehouse_root, written)
+    log.info("Loaded %d of %d lines into %s: %s", n_accepted, n_lines, warehouse_root, written)
     return written
 
 
-def publish_warehouse(tables: Warehouse, warehouse_root: str, layout: Layout = BY_MONTH) -> DataFrame:
+def consolidate_click_files(
+    spark: SparkSession, csv_folder: str, output_root: str, dialect: Dialect = STANDARD
+) -> TableStore:
+    """Write one table ``clicks`` with every column of every file that has a usable line, and ``rejected_lines``.
+
+    ``file_columns`` lists each file's header names, as ``column_name``, with the ``table_column`` that holds each.
+    """
+    files = ClickFiles(spark, csv_folder, dialect)
+    lines = stage(files.lines(with_others=True), "checked-lines")
+    used = files.headers.join(lines.where("accepted").select("path").distinct(), "path", "left_semi")
+    supplied = materialize(used.select("file_name", F.explode("names").alias("column_name")).distinct())
+    named = {name for (name,) in supplied.select("column_name").distinct().collect()}
+    columns = {name: name for name in click_csv.DECLARED_COLUMNS} | click_csv.column_names(files.other_names)
+    columns = {name: column for name, column in columns.items() if name in named}
+
+    clicks = click_csv.spread_other_columns(click_csv.accepted_clicks(lines), files.other_names)
+    table_column = F.map_from_arrays(text_array(columns), text_array(columns.values()))[F.col("column_name")]
+    store = TableStore(spark, output_root)
+    store.commit(
+        Replace("clicks", clicks.select("file_name", "date", *columns.values()), BY_DAY),
+        Replace("file_columns", supplied.withColumn("table_column", table_column)),
+        _quarantine(lines),
+    )
+    return store
+
+
+def build_daily_conversions(
+    spark: SparkSession, csv_folder: str, output_root: str, dialect: Dialect = STANDARD, seed: int = DEFAULT_SEED
+) -> dict[str, int]:
+    """Write ``daily_conversions`` from click files, and return how many clicks in it were observed and modelled.
+
+    A file is observed if it has both an outcome and a commission rate. Its values are kept as they are, nulls too.
+    """
+    lines = stage(ClickFiles(spark, csv_folder, dialect).lines(), "checked-lines")
+    clicks = click_csv.accepted_clicks(lines).withColumn("is_observed", F.col("has_outcome") & F.col("has_rate"))
+    days = observed_and_modelled_sales(fill_outcomes(clicks, "is_observed", "is_observed", CLICK_COLUMNS, seed))
+    store = TableStore(spark, output_root)
+    store.commit(Replace("daily_conversions", days, BY_DAY), _quarantine(lines))
+    report = store.read("daily_conversions").agg(*totals_of("observed_clicks", "modelled_clicks")).first().asDict()
+    log.info("Built the daily conversions in %s: %s", output_root, report)
+    return report
+
+
+def publish_warehouse(tables: Warehouse, warehouse_root: str, layout: Periods = BY_DAY) -> DataFrame:
     """Replace a warehouse with the given tables, and profile what can then be read back from it."""
     write_warehouse(tables, warehouse_root, layout)
     return column_profile(read_warehouse(tables.partners.sparkSession, warehouse_root)._asdict())
@@ -76,8 +132,5 @@ def clean_click_log(click_log: DataFrame, output_root: str) -> DataFrame:
     return store.read("clicks")
 
 
-def _validation_writes(checked: DataFrame) -> list[Replace]:
-    return [
-        Replace("rejected_lines", click_csv.rejected_lines(checked)),
-        Replace("line_counts", click_csv.status_counts(checked)),
-    ]
+def _quarantine(lines: DataFrame) -> Replace:
+    return Replace("rejected_lines", click_csv.rejected_lines(lines))

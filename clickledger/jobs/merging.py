@@ -6,6 +6,9 @@ Only the periods that a batch touches are rewritten. Each job also appends to an
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,15 +19,21 @@ from clickledger.functions.draws import DEFAULT_SEED
 from clickledger.operators import changes
 from clickledger.operators.clicks import with_click_date
 from clickledger.operators.dimensions import new_dimension_rows
-from clickledger.operators.lookups import campaign_keys
+from clickledger.operators.enrichment import with_sales
+from clickledger.operators.ingest import click_cells
+from clickledger.operators.lookups import campaign_keys, lookup_campaign_id
 from clickledger.operators.ordering import largest_id
 from clickledger.schemas import conform
+from clickledger.sources.layouts import Buckets
 from clickledger.sources.store import Append, Replace, TableStore, Write
-from clickledger.workspace import broadcast_if_small, materialize
+from clickledger.workspace import broadcast_if_small, in_parallel, materialize, stage
 
 log = logging.getLogger(__name__)
 
+Report = dict[str, dict[str, int]]
+
 EFFECTS = ("inserted", "updated", "deleted", "ignored")
+CHANGE_BUCKETS = Buckets("conversion_id", span=1 << 20)
 
 
 class ConversionMerge(NamedTuple):
@@ -66,17 +75,24 @@ def prepare_conversion_merge(store: TableStore, updates: DataFrame) -> Conversio
     winners = changes.latest_changes(updates)
     if "applied_changes" in store:
         named_ids = broadcast_if_small(updates.select("conversion_id").distinct())
-        applied = store.read("applied_changes").join(named_ids, "conversion_id", "left_semi")
-        winners = changes.newer_than(winners, applied)
+        nearby = store.read("applied_changes", store.parts_touched("applied_changes", named_ids))
+        winners = changes.newer_than(winners, nearby.join(named_ids, "conversion_id", "left_semi"))
     winners = materialize(winners)
     changed_ids = broadcast_if_small(winners.select("conversion_id"))
-    before = materialize(store.read("conversions").join(changed_ids, "conversion_id", "left_semi"))
     after = changes.rows_after(winners)
 
-    periods = store.periods_touched("conversions", before.unionByName(after))
-    untouched = store.read("conversions", periods).join(changed_ids, "conversion_id", "left_anti")
+    # A change does not say where its row lies now. Ids and dates alone tell, and their range skips most files.
+    id_range = winners.agg(F.min("conversion_id"), F.max("conversion_id")).first()
+    places = store.read("conversions").select("conversion_id", "date").where(F.col("conversion_id").between(*id_range))
+    dates = places.join(changed_ids, "conversion_id", "left_semi").select("date").union(after.select("date"))
+    parts = store.parts_touched("conversions", dates)
+    stored = store.read("conversions", parts)
+    before = materialize(stored.join(changed_ids, "conversion_id", "left_semi"))
     effects = changes.change_effects(winners, before)
-    writes = [Replace("conversions", untouched.unionByName(after), periods=periods), Append("applied_changes", effects)]
+    writes = [
+        Replace("conversions", stored.join(changed_ids, "conversion_id", "left_anti").unionByName(after), parts=parts),
+        Append("applied_changes", effects, CHANGE_BUCKETS),
+    ]
     return ConversionMerge(before, after, effects, writes)
 
 
@@ -84,41 +100,83 @@ def upsert_conversions(store: TableStore, updates: DataFrame) -> dict[str, int]:
     """Merge corrections, late sales and deletions into the stored conversions, and count each effect."""
     merge = prepare_conversion_merge(store, updates)
     store.commit(*merge.writes)
-    counts = merge.effects.agg(*[F.count_if(F.col("effect") == effect).alias(effect) for effect in EFFECTS])
-    report = counts.first().asDict()
+    report = _count_each(merge.effects, "effect", EFFECTS)
     log.info("Merged changes into the conversions of %s: %s", store.root, report)
     return report
 
 
 def register_dimensions(store: TableStore, clicks: DataFrame, seed: int = DEFAULT_SEED) -> None:
     """Add the partners and campaigns that the clicks are the first to name. Stored rows and ids never change."""
-    partners, campaigns = new_dimension_rows(clicks, store.read("partners"), store.read("campaigns"), seed)
-    store.commit(
-        Append("partners", conform(partners, "partners")),
-        Append("campaigns", conform(campaigns, "campaigns")),
-    )
+    store.commit(*_new_dimensions(store, clicks, seed))
+
 
+def merge_traffic(store: TableStore, clicks: DataFrame, batch_id: str) -> Report:
+    """Add a batch of clicks to the stored traffic of known campaigns. See :func:`load_clicks`."""
+    return _add_clicks(store, clicks, batch_id, [changes.TRAFFIC])
 
-def merge_traffic(store: TableStore, clicks: DataFrame, batch_id: str) -> None:
-    """Add a batch of clicks to the stored traffic. A ``batch_id`` that was loaded before is skipped.
 
-    ``traffic_changes`` lists the changed rows, and ``uncounted_clicks`` the clicks that were set aside and why.
+def merge_conversions(store: TableStore, clicks: DataFrame, batch_id: str) -> Report:
+    """Add the observed sales in a batch of clicks to the conversions of known campaigns. See :func:`load_clicks`."""
+    return _add_clicks(store, clicks, batch_id, [changes.CONVERSIONS])
+
+
+def load_clicks(store: TableStore, clicks: DataFrame, batch_id: str, seed: int = DEFAULT_SEED) -> Report:
+    """Register a batch's new partners and campaigns, and add its clicks and observed sales, all in one commit.
+
+    Returns the rows inserted and updated per table. ``traffic_changes`` and ``conversions_changes`` list them, and
+    ``uncounted_clicks`` lists the clicks that were set aside and why. A table takes each ``batch_id`` only once.
     """
-    marker = f"traffic merged from {batch_id}"
-    if _is_done(store, marker):
-        return
-    clicks = with_click_date(clicks)
-    keys = broadcast_if_small(campaign_keys(store.read("campaigns"), store.read("partners")))
-    increments = materialize(changes.traffic_increments(clicks, keys))
-    periods = store.periods_touched("traffic", increments)
-    stored = store.read("traffic", periods)
-    placed = changes.place_increments(increments, stored, largest_id(store.read("traffic"), "traffic_id"))
-    store.commit(
-        Replace("traffic", changes.apply_increments(stored, placed), periods=periods),
-        Append("traffic_changes", placed.select(F.lit(batch_id).alias("batch_id"), "traffic_id", "action", "clicks")),
-        Append("uncounted_clicks", changes.uncountable_clicks(clicks, keys).withColumn("batch_id", F.lit(batch_id))),
-        progress={marker: True},
-    )
+    return _add_clicks(store, clicks, batch_id, [changes.TRAFFIC, changes.CONVERSIONS], register=True, seed=seed)
+
+
+def _add_clicks(
+    store: TableStore,
+    clicks: DataFrame,
+    batch_id: str,
+    ledgers: Sequence[changes.Ledger],
+    register: bool = False,
+    seed: int = DEFAULT_SEED,
+) -> Report:
+    markers = {ledger: f"{ledger.table} merged from {batch_id}" for ledger in ledgers}
+    pending = [ledger for ledger in ledgers if not _is_done(store, markers[ledger])]
+    if not pending:
+        return {}
+    clicks, batch = with_click_date(clicks), F.lit(batch_id).alias("batch_id")
+    cells = stage(click_cells(with_sales(clicks, seed=seed), F.min("click_id").alias("click_id")), "click-cells")
+    dimensions = {name: store.read(name) for name in ("partners", "campaigns")}
+    registered = _new_dimensions(store, cells, seed) if register else []
+    dimensions |= {write.table: dimensions[write.table].unionByName(write.rows) for write in registered}
+    keys = broadcast_if_small(campaign_keys(**dimensions))
+    report = {write.table: {"inserted": write.rows.count(), "updated": 0} for write in registered}
+
+    def merge(ledger: changes.Ledger) -> list[Write]:
+        increments = materialize(changes.increments_for(lookup_campaign_id(cells, keys, "inner"), ledger))
+        parts = store.parts_touched(ledger.table, increments)
+        stored, last_id = store.read(ledger.table, parts), store.largest_id(ledger.table)
+        if last_id is None:
+            last_id = largest_id(store.read(ledger.table), ledger.id_column)
+        placed = changes.place_increments(increments, stored, ledger, last_id)
+        counts = report[ledger.table] = _count_each(placed, "action", ("inserted", "updated"))
+        merged = changes.apply_increments(stored, placed, ledger)
+        return [
+            Replace(ledger.table, merged, parts=parts, largest_id=last_id + counts["inserted"]),
+            Append(f"{ledger.table}_changes", placed.select(batch, ledger.id_column, "action", *ledger.measures)),
+        ]
+
+    merges = in_parallel(store.spark, [partial(merge, ledger) for ledger in pending])
+    set_aside = Append("uncounted_clicks", changes.uncountable_clicks(clicks, keys, pending).select("*", batch))
+    store.commit(*registered, *chain(*merges), set_aside, progress={markers[ledger]: True for ledger in pending})
+    log.info("Loaded %s into %s: %s", batch_id, store.root, report)
+    return report
+
+
+def _new_dimensions(store: TableStore, clicks: DataFrame, seed: int) -> list[Append]:
+    partners, campaigns = new_dimension_rows(clicks, store.read("partners"), store.read("campaigns"), seed)
+    return [Append("partners", conform(partners, "partners")), Append("campaigns", conform(campaigns, "campaigns"))]
+
+
+def _count_each(rows: DataFrame, column: str, values: Sequence[str]) -> dict[str, int]:
+    return rows.agg(*[F.count_if(F.col(column) == value).alias(value) for value in values]).first().asDict()
 
 
 def _is_done(store: TableStore, marker: str) -> bool:

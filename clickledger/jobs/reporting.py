@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.operators.dashboard import dashboard_datasets
 from clickledger.operators.fact import Attribution, condensed_fact, filter_warehouse, performance_fact
-from clickledger.operators.quality import split_critical_rows
+from clickledger.operators.quality import judge_critical_rows
 from clickledger.operators.reach import daily_visitor_sketches, rolling_reach
 from clickledger.operators.report import report_items, report_lines
 from clickledger.sources.files import Files
+from clickledger.sources.layouts import Labels
 from clickledger.sources.store import Append, Replace, TableStore
 from clickledger.sources.warehouse import read_warehouse
 from clickledger.workspace import materialize
@@ -49,10 +50,10 @@ def write_stakeholder_report(
 
 
 def quarantine_critical_rows(spark: SparkSession, warehouse_root: str, output_root: str) -> TableStore:
-    """Split the fact into the tables ``clean_fact`` and ``quarantined_fact``."""
-    clean, failing = split_critical_rows(performance_fact(read_warehouse(spark, warehouse_root), with_ids=True))
+    """Build the fact once, and write it as the parts ``clean`` and ``quarantined`` of the table ``checked_fact``."""
+    judged = judge_critical_rows(performance_fact(read_warehouse(spark, warehouse_root), with_ids=True))
     store = TableStore(spark, output_root)
-    store.commit(Replace("clean_fact", clean), Replace("quarantined_fact", failing))
+    store.commit(Replace("checked_fact", judged, Labels("verdict")))
     return store
 
 

@@ -2,18 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.functions.columns import present
-from clickledger.operators.ingest import count_traffic
+from clickledger.functions.columns import present, totals_of
+from clickledger.operators.fact import SALES_MEASURES
 from clickledger.operators.lookups import CAMPAIGN_TAGS, lookup, lookup_campaign_id
 from clickledger.operators.ordering import assign_ids, first_per_group
 from clickledger.schemas import conform
 from clickledger.workspace import materialize
 
 CHANGE_VERSION = ("reported_at", "update_id")
-TRAFFIC_KEY = ("date", "campaign_id", "device_type", "channel")
+
+
+class Ledger(NamedTuple):
+    """A daily table that clicks add to, and the columns that a click ``needs`` in order to count there."""
+
+    table: str
+    id_column: str
+    key: tuple[str, ...]
+    measures: tuple[str, ...]
+    needs: tuple[str, ...]
+
+
+CONVERSIONS = Ledger(
+    table="conversions",
+    id_column="conversion_id",
+    key=("date", "campaign_id"),
+    measures=SALES_MEASURES,
+    needs=("timestamp", *CAMPAIGN_TAGS),
+)
+TRAFFIC = Ledger(
+    table="traffic",
+    id_column="traffic_id",
+    key=(*CONVERSIONS.key, "device_type", "channel"),
+    measures=("clicks",),
+    needs=(*CONVERSIONS.needs, "device_type", "utm_medium"),
+)
 
 
 def latest_changes(updates: DataFrame) -> DataFrame:
@@ -53,32 +81,37 @@ def screen_inserts(inserts: DataFrame, stored_ids: DataFrame) -> DataFrame:
     return lookup(inserts, claims, ["conversion_id"]).withColumn("refusal", refusal).drop("first_claim", "is_stored")
 
 
-def traffic_increments(clicks: DataFrame, campaign_keys: DataFrame) -> DataFrame:
-    """Dated clicks, counted per traffic key of a known campaign."""
-    return lookup_campaign_id(count_traffic(clicks), campaign_keys, "inner").select(*TRAFFIC_KEY, "clicks")
+def increments_for(cells: DataFrame, ledger: Ledger) -> DataFrame:
+    """What click cells with their ``campaign_id`` add to each complete key of a table, zeros included."""
+    return cells.where(present(*ledger.key)).groupBy(*ledger.key).agg(*totals_of(*ledger.measures))
+
+
+def uncountable_clicks(clicks: DataFrame, campaign_keys: DataFrame, ledgers: Sequence[Ledger]) -> DataFrame:
+    """The clicks that add nothing to one of the tables, once for each ``table_name`` and with the ``reason``."""
 
+    def verdict(ledger: Ledger) -> Column:
+        missing = [F.when(F.isnull(name), f"missing_{name}") for name in ledger.needs]
+        reason = F.coalesce(*missing, F.when(F.isnull("campaign_id"), "unknown_campaign"))
+        return F.struct(F.lit(ledger.table).alias("table_name"), reason.alias("reason"))
 
-def uncountable_clicks(clicks: DataFrame, campaign_keys: DataFrame) -> DataFrame:
-    """The clicks that :func:`traffic_increments` leaves out, each with its ``reason``."""
-    reasons = [
-        F.when(F.isnull(name), f"missing_{name}") for name in ("timestamp", *CAMPAIGN_TAGS, "device_type", "utm_medium")
-    ]
-    reason = F.coalesce(*reasons, F.when(F.isnull("campaign_id"), "unknown_campaign"))
-    return lookup_campaign_id(clicks, campaign_keys).withColumn("reason", reason).where(present("reason"))
+    judged = lookup_campaign_id(clicks, campaign_keys).select("*", F.inline(F.array(*map(verdict, ledgers))))
+    return judged.where(present("reason"))
 
 
-def place_increments(increments: DataFrame, traffic: DataFrame, last_id: int) -> DataFrame:
-    """Give each increment a ``traffic_id`` and an ``action``: its key's first stored row, or a new row."""
-    first_rows = traffic.groupBy(*TRAFFIC_KEY).agg(F.min("traffic_id").alias("traffic_id"))
-    placed = materialize(increments.join(first_rows, [*TRAFFIC_KEY], "left"))
-    updated = placed.where(present("traffic_id")).withColumn("action", F.lit("updated"))
-    inserted = assign_ids(placed.where(F.isnull("traffic_id")).drop("traffic_id"), "traffic_id", TRAFFIC_KEY, last_id)
+def place_increments(increments: DataFrame, stored: DataFrame, ledger: Ledger, last_id: int) -> DataFrame:
+    """Give each increment an id and an ``action``: its key's first stored row, or a new row."""
+    name = ledger.id_column
+    first_rows = stored.groupBy(*ledger.key).agg(F.min(name).alias(name))
+    placed = materialize(increments.join(first_rows, [*ledger.key], "left"))
+    updated = placed.where(present(name)).withColumn("action", F.lit("updated"))
+    inserted = assign_ids(placed.where(F.isnull(name)).drop(name), name, ledger.key, last_id)
     return updated.unionByName(inserted.withColumn("action", F.lit("inserted")))
 
 
-def apply_increments(traffic: DataFrame, placed: DataFrame) -> DataFrame:
-    """Traffic with the placed increments added. Impressions stay as they are, and are unknown for new rows."""
-    added = placed.where(F.col("action") == "updated").select("traffic_id", F.col("clicks").alias("added"))
-    clicks = F.coalesce(F.col("clicks") + F.col("added"), "clicks", "added")
-    kept = traffic.join(added, "traffic_id", "left").withColumn("clicks", clicks).drop("added")
+def apply_increments(stored: DataFrame, placed: DataFrame, ledger: Ledger) -> DataFrame:
+    """The rows with the placed increments added. Their other columns stay as they are, and are null in new rows."""
+    updates = placed.where(F.col("action") == "updated")
+    added, more = updates.select(ledger.id_column, F.struct(*ledger.measures).alias("added")), F.col("added")
+    sums = {name: F.coalesce(F.col(name) + more[name], name, more[name]) for name in ledger.measures}
+    kept = stored.join(added, ledger.id_column, "left").withColumns(sums).drop("added")
     return kept.unionByName(placed.where(F.col("action") == "inserted").drop("action"), allowMissingColumns=True)

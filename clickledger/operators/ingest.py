@@ -16,7 +16,7 @@ from clickledger.operators.fact import SALES_MEASURES
 from clickledger.operators.lookups import CAMPAIGN_TAGS, campaign_keys, lookup_campaign_id
 from clickledger.operators.ordering import assign_ids
 from clickledger.schemas import Warehouse, conform
-from clickledger.workspace import in_parallel
+from clickledger.workspace import in_parallel, stage
 
 
 def count_traffic(clicks: DataFrame, *extra: Column) -> DataFrame:
@@ -35,33 +35,46 @@ def sales_sums() -> list[Column]:
     return [F.count_if("is_converted").alias("orders"), *amounts]
 
 
+def click_cells(clicks: DataFrame, *extra: Column) -> DataFrame:
+    """Clicks and sales per day, source, campaign, device and channel, where null is a value like any other."""
+    cells = clicks.withColumnRenamed("utm_medium", "channel").groupBy(*TRAFFIC_GRAIN)
+    return cells.agg(F.count("*").alias("clicks"), *sales_sums(), *extra)
+
+
 def daily_traffic(clicks: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Daily traffic rows with modelled impressions, numbered in the order of their keys."""
-    return estimate_impressions(assign_ids(count_traffic(clicks), "traffic_id", TRAFFIC_GRAIN), seed=seed)
+    return _numbered_traffic(count_traffic(clicks), seed)
 
 
 def daily_conversions(clicks: DataFrame, order_by: str = "click_id") -> DataFrame:
     """Sales per day and campaign, days without orders included, numbered by date and campaign seniority."""
-    days = (
-        clicks.where(present(*CAMPAIGN_TAGS))
-        .groupBy("date", *CAMPAIGN_TAGS)
-        .agg(*sales_sums(), F.min(order_by).alias("first_seen"))
+    return _numbered_conversions(clicks, sales_sums(), order_by)
+
+
+def observed_and_modelled_sales(clicks: DataFrame) -> DataFrame:
+    """Sales per day and campaign, beside the part of them that comes from clicks marked ``is_observed``."""
+    day, observed = ("date", *CAMPAIGN_TAGS), F.col("is_observed")
+    kinds = with_sales(clicks.where(present(*day))).groupBy(*day, observed).agg(F.count("*").alias("n"), *sales_sums())
+    return kinds.groupBy(*day).agg(
+        total(F.when(observed, F.col("n"))).alias("observed_clicks"),
+        total(F.when(~observed, F.col("n"))).alias("modelled_clicks"),
+        total(F.when(observed, F.col("orders"))).alias("observed_orders"),
+        total(F.when(observed, F.col("revenue"))).alias("observed_revenue"),
+        total(F.when(observed, F.col("commission_paid"))).alias("observed_commission"),
+        *totals_of(*SALES_MEASURES),
     )
-    # Undated clicks count toward a campaign's first appearance. The window holds one row per day.
-    seniority = F.min("first_seen").over(Window.partitionBy(*CAMPAIGN_TAGS))
-    dated = days.withColumn("first_seen", seniority).where(present("date"))
-    return assign_ids(dated, "conversion_id", ["date", "first_seen", *CAMPAIGN_TAGS]).drop("first_seen")
 
 
 def build_warehouse(
     clicks: DataFrame, click_keys: Sequence[str] = ("click_id",), order_by: str = "click_id", seed: int = DEFAULT_SEED
 ) -> Warehouse:
-    """All four tables from a click log. ``click_keys`` tell clicks apart for the modelled sales."""
+    """All four tables from one pass over a click log. ``click_keys`` tell clicks apart for the modelled sales."""
     clicks = with_sales(with_click_date(clicks), click_keys, seed)
+    cells = stage(click_cells(clicks, F.min(order_by).alias("first_click")), "click-cells")
     builds = [
-        lambda: build_dimensions(clicks, order_by, seed),
-        lambda: daily_traffic(clicks, seed),
-        lambda: daily_conversions(clicks, order_by),
+        lambda: build_dimensions(cells, "first_click", seed),
+        lambda: _numbered_traffic(cells.where(present(*TRAFFIC_GRAIN)).select(*TRAFFIC_GRAIN, "clicks"), seed),
+        lambda: _numbered_conversions(cells, totals_of(*SALES_MEASURES), "first_click"),
     ]
     (partners, campaigns), traffic, conversions = in_parallel(clicks.sparkSession, builds)
     partners, campaigns = conform(partners, "partners"), conform(campaigns, "campaigns")
@@ -79,12 +92,8 @@ def source_totals(clicks: DataFrame) -> DataFrame:
 
     As in the fact, a campaign-day's sales count once for each of its traffic rows. ``revenue_once`` counts them once.
     """
-    cells = (
-        clicks.where(present("date", *CAMPAIGN_TAGS))
-        .groupBy("date", *CAMPAIGN_TAGS, "device_type", "utm_medium")
-        .agg(F.count("*").alias("clicks"), *sales_sums())
-    )
-    is_traffic = present("device_type", "utm_medium")
+    cells = click_cells(clicks.where(present("date", *CAMPAIGN_TAGS)))
+    is_traffic = present("device_type", "channel")
     days = cells.groupBy("date", *CAMPAIGN_TAGS).agg(
         F.count_if(is_traffic).alias("traffic_rows"),
         total(F.when(is_traffic, F.col("clicks"))).alias("clicks"),
@@ -99,3 +108,16 @@ def source_totals(clicks: DataFrame) -> DataFrame:
             total("revenue").alias("revenue_once"),
         )
     )
+
+
+def _numbered_traffic(counts: DataFrame, seed: int) -> DataFrame:
+    return estimate_impressions(assign_ids(counts, "traffic_id", TRAFFIC_GRAIN), seed=seed)
+
+
+def _numbered_conversions(rows: DataFrame, sums: Sequence[Column], order_by: str) -> DataFrame:
+    tagged = rows.where(present(*CAMPAIGN_TAGS))
+    days = tagged.groupBy("date", *CAMPAIGN_TAGS).agg(*sums, F.min(order_by).alias("first_seen"))
+    # Undated clicks count toward a campaign's first appearance. The window holds one row per day.
+    seniority = F.min("first_seen").over(Window.partitionBy(*CAMPAIGN_TAGS))
+    dated = days.withColumn("first_seen", seniority).where(present("date"))
+    return assign_ids(dated, "conversion_id", ["date", "first_seen", *CAMPAIGN_TAGS]).drop("first_seen")

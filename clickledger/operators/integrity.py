@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.functions.columns import present, total, totals_of
+from clickledger.functions.columns import present, text_array, total, totals_of
 from clickledger.operators.fact import CAMPAIGN_DAY, MEASURES, condensed_fact
 from clickledger.operators.insights import top_by_roi
 from clickledger.operators.kpis import KPIS, PARTNER, overall_kpis, partner_performance
@@ -54,6 +54,35 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [_profile(name, rows) for name, rows in tables.items()])
 
 
+def growth_by_date(before: Warehouse, after: Warehouse) -> DataFrame:
+    """Per table and date, the rows before and after a load, and the measures after it. Dimensions count as undated."""
+    earlier = [_dated_measures(name, rows, ()) for name, rows in before._asdict().items()]
+    later = [_dated_measures(name, rows, MEASURES) for name, rows in after._asdict().items()]
+    later = [rows.withColumn("is_after", F.lit(True)) for rows in later]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), earlier + later)
+    counts = F.count_if(F.isnull("is_after")).alias("rows_before"), F.count("is_after").alias("rows_after")
+    return rows.groupBy("table_name", "date").agg(*counts, *totals_of(*MEASURES))
+
+
+def file_column_profile(clicks: DataFrame, file_columns: DataFrame) -> DataFrame:
+    """What each file of a consolidated click table supplies in each text column, and whether its header names it."""
+    types = dict(clicks.dtypes)
+    named = file_columns.select("column_name", "table_column").distinct().collect()
+    texts = {name: column for name, column in named if types[column] == "string"}
+    cells = F.map_from_arrays(text_array(texts), F.array(*texts.values()).cast("array<string>"))
+    values = clicks.select("file_name", F.explode(cells).alias("column_name", "value"))
+    counted = values.groupBy("file_name", "column_name", "value").count()
+    profile = counted.groupBy("file_name", "column_name").agg(
+        F.sum("count").alias("row_count"),
+        total(F.when(present("value"), F.col("count"))).alias("filled_count"),
+        F.count("value").alias("distinct_count"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+    marked = profile.join(file_columns, ["file_name", "column_name"], "left")
+    return marked.select(*profile.columns[:2], present("table_column").alias("in_header"), *profile.columns[2:])
+
+
 def key_violations(tables: Warehouse) -> DataFrame:
     """The values that break a unique or foreign key, with their numbers of rows. Nulls never offend."""
     by_name = tables._asdict()
@@ -106,6 +135,11 @@ def _section(rows: DataFrame, section: str, position: Column, label: Column, val
     )
 
 
+def _dated_measures(table: str, rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    available = [name for name in ("date", *measures) if name in rows.columns]
+    return rows.select(F.lit(table).alias("table_name"), *available)
+
+
 def _profile(table: str, rows: DataFrame) -> DataFrame:
     per_column = [
         F.struct(

@@ -19,13 +19,15 @@ from clickledger.operators.fact import (
     CAMPAIGN_DAY,
     FACT_COLUMNS,
     LABEL_COLUMNS,
+    ROW_IDS,
     SALES_MEASURES,
     TRAFFIC_COLUMNS,
     condensed_fact,
     reported_sales,
 )
+from clickledger.operators.lookups import salted_join
 from clickledger.schemas import Warehouse
-from clickledger.workspace import materialize
+from clickledger.workspace import materialize, stage
 
 OUTLIER_Z = 3.0
 
@@ -86,10 +88,10 @@ def revenue_outliers(fact: DataFrame, z: float = OUTLIER_Z, copies: Column | Non
 
 def warehouse_revenue_outliers(tables: Warehouse, z: float = OUTLIER_Z) -> DataFrame:
     """The fact's revenue outliers. Only the outlying sales are paired with their traffic rows."""
-    outliers = revenue_outliers(reported_sales(tables), z, F.col("fact_rows"))
-    return outliers.join(tables.traffic.select("traffic_id", *CAMPAIGN_DAY), [*CAMPAIGN_DAY]).select(
-        "traffic_id", "conversion_id", "date", "campaign_id", "partner_name", "revenue", "z_score"
-    )
+    described = ("conversion_id", "date", "campaign_id", "partner_name", "revenue", "z_score")
+    outliers = stage(revenue_outliers(reported_sales(tables), z, F.col("fact_rows")).select(*described), "outliers")
+    traffic = tables.traffic.select("traffic_id", *CAMPAIGN_DAY)
+    return salted_join(traffic, outliers, CAMPAIGN_DAY, ROW_IDS, "inner").select("traffic_id", *described)
 
 
 def quality_report(fact: DataFrame) -> DataFrame:
@@ -133,11 +135,11 @@ def warehouse_quality_report(tables: Warehouse) -> DataFrame:
     return report_faults(fact_with_faults(tables))
 
 
-def split_critical_rows(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The clean rows, and the rows that fail a critical check with a flag for each of the two."""
+def judge_critical_rows(fact: DataFrame) -> DataFrame:
+    """Add a flag for each of the two critical checks, and the ``verdict``: ``clean`` or ``quarantined``."""
     reasons = {"clicks_over_impressions": has_clicks_over_impressions(), "negative_amounts": has_negative_amounts()}
-    fails = has_clicks_over_impressions() | has_negative_amounts()
-    return fact.where(~fails), fact.where(fails).withColumns(reasons)
+    verdict = F.when(has_clicks_over_impressions() | has_negative_amounts(), "quarantined").otherwise("clean")
+    return fact.withColumns(reasons | {"verdict": verdict})
 
 
 def missing_value_profile(tables: Warehouse) -> DataFrame:

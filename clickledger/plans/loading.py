@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.functions.columns import decimals_as_doubles, present, totals_of, zero_filled
-from clickledger.jobs import backfill, loading, merging
+from clickledger.jobs import backfill, loading, maintenance, merging
 from clickledger.operators.fact import MEASURES, SALES_MEASURES, TRAFFIC_MEASURES
+from clickledger.operators.integrity import file_column_profile
 from clickledger.operators.lookups import campaign_directory
 from clickledger.plans.inputs import restored_click_files, scratch_copy
-from clickledger.sources.click_csv import read_clicks
+from clickledger.schemas import Warehouse
+from clickledger.sources.click_csv import CLICK_COLUMNS, read_clicks
 from clickledger.sources.store import TableStore
 from clickledger.sources.warehouse import read_table, read_warehouse
 from clickledger.workspace import new_folder
@@ -19,28 +21,43 @@ from clickledger.workspace import new_folder
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a warehouse from the raw click files, and sum up what it then holds for each campaign."""
     root = new_folder(spark, "warehouse")
-    # The folder is new, so there are no old tables that a poor input could spoil.
-    loading.refresh_warehouse(spark, restored_click_files(spark, data_dir), root, min_accepted_share=0.0)
+    loading.refresh_warehouse(spark, restored_click_files(spark, data_dir), root)
     tables = read_warehouse(spark, root)
+    labels = ("campaign_id", "partner_id", "partner_name", "campaign_name", "vertical", "landing_page_variant")
+    return _with_stored_sums(campaign_directory(tables.campaigns, tables.partners).select(*labels), tables)
 
-    def per_campaign(rows: DataFrame, count_name: str, measures: tuple[str, ...]) -> DataFrame:
-        return rows.groupBy("campaign_id").agg(F.count("*").alias(count_name), *totals_of(*measures))
 
-    sums = ("traffic_rows", "conversion_rows", *MEASURES)
-    campaigns = (
-        campaign_directory(tables.campaigns, tables.partners)
-        .join(per_campaign(tables.traffic, "traffic_rows", TRAFFIC_MEASURES), "campaign_id", "left")
-        .join(per_campaign(tables.conversions, "conversion_rows", SALES_MEASURES), "campaign_id", "left")
-        .select("campaign_id", "partner_id", "partner_name", "campaign_name", "vertical", "landing_page_variant", *sums)
-    )
-    return decimals_as_doubles(campaigns.withColumns(zero_filled(*sums)))
+def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the click log into all four tables as one change, and sum up what they then hold for each campaign."""
+    store = scratch_copy(spark, data_dir, *Warehouse._fields)
+    last_old_id = store.read("campaigns").agg(F.max("campaign_id")).scalar()
+    merging.load_clicks(store, read_table(spark, data_dir, "click_log"), batch_id="click_log")
+    tables = read_warehouse(spark, store.root)
+    is_new = F.coalesce(F.col("campaign_id") > last_old_id, F.lit(True)).alias("is_new")
+    named = tables.campaigns.join(tables.partners, "partner_id", "left")
+    labelled = named.select("campaign_id", "partner_id", "partner_name", "campaign_name", is_new)
+    return _with_stored_sums(labelled, tables).drop("impressions")
+
+
+def warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a copy of the warehouse that keeps its keys, and say what became of every row."""
+    store = maintenance.repair_warehouse(spark, data_dir, new_folder(spark, "warehouse"))
+    key = F.lit("conversions").alias("table_name"), F.col("conversion_id").alias("id")
+    sales = store.read("conversions").select(*key, *SALES_MEASURES)
+    return decimals_as_doubles(store.read("id_map").join(sales, ["table_name", "id"], "left"))
 
 
 def click_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, dated clicks in the raw click files, whatever each file's column order."""
     clicks = read_clicks(spark, restored_click_files(spark, data_dir))
     leading = ["file_name", "click_id", "user_id", "session_id", "timestamp", "date"]
-    return decimals_as_doubles(clicks.select(*leading, *[name for name in clicks.columns if name not in leading]))
+    return decimals_as_doubles(clicks.select(*leading, *[name for name in CLICK_COLUMNS if name not in leading]))
+
+
+def click_csv_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw click files as one table with all their columns, and profile each file's text columns."""
+    store = loading.consolidate_click_files(spark, restored_click_files(spark, data_dir), new_folder(spark, "clicks"))
+    return file_column_profile(store.read("clicks"), store.read("file_columns"))
 
 
 def click_csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +97,14 @@ def traffic_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic after the click log is added to it, each row marked as kept, updated or inserted."""
     store = scratch_copy(spark, data_dir, "partners", "campaigns", "traffic")
     merging.merge_traffic(store, read_table(spark, data_dir, "click_log"), batch_id="click_log")
-    actions = store.read("traffic_changes").select("traffic_id", "action")
-    return store.read("traffic").join(actions, "traffic_id", "left").fillna({"action": "kept"})
+    return _with_actions(store, "traffic", "traffic_id")
+
+
+def conversions_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions after the click log's observed sales are added, each row marked as kept, updated or inserted."""
+    store = scratch_copy(spark, data_dir, "partners", "campaigns", "conversions")
+    merging.merge_conversions(store, read_table(spark, data_dir, "click_log"), batch_id="click_log")
+    return decimals_as_doubles(_with_actions(store, "conversions", "conversion_id"))
 
 
 def dimensions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +133,18 @@ def partner_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill.backfill_partner_days(spark, data_dir, root, max_months=1)
     backfill.backfill_partner_days(spark, data_dir, root)
     return decimals_as_doubles(TableStore(spark, root).read(backfill.TABLE))
+
+
+def _with_stored_sums(campaigns: DataFrame, tables: Warehouse) -> DataFrame:
+    def per_campaign(rows: DataFrame, count_name: str, measures: tuple[str, ...]) -> DataFrame:
+        return rows.groupBy("campaign_id").agg(F.count("*").alias(count_name), *totals_of(*measures))
+
+    summed = campaigns.join(per_campaign(tables.traffic, "traffic_rows", TRAFFIC_MEASURES), "campaign_id", "left")
+    summed = summed.join(per_campaign(tables.conversions, "conversion_rows", SALES_MEASURES), "campaign_id", "left")
+    sums = ("traffic_rows", "conversion_rows", *MEASURES)
+    return decimals_as_doubles(summed.select(*campaigns.columns, *sums).withColumns(zero_filled(*sums)))
+
+
+def _with_actions(store: TableStore, table: str, id_column: str) -> DataFrame:
+    actions = store.read(f"{table}_changes").select(id_column, "action")
+    return store.read(table).join(actions, id_column, "left").fillna({"action": "kept"})

@@ -2,7 +2,7 @@
 
 from clickledger.plans import inputs_sql as sql
 from clickledger.schemas import SCHEMAS, Warehouse
-from clickledger.sources.click_csv import CLICK_COLUMNS
+from clickledger.sources.click_csv import CLICK_COLUMNS, TYPED_COLUMNS
 
 WAREHOUSE_FULL_REFRESH = f"""
 WITH {sql.CSV_LINES}, sources AS (
@@ -121,3 +121,107 @@ SELECT * {sql.MONEY_AS_DOUBLES} FROM (
     WHERE date IS NOT NULL AND partner_name IS NOT NULL AND vertical IS NOT NULL GROUP BY ALL
 )
 """
+
+CLICK_CSV_CONSOLIDATION = f"""
+WITH {sql.CSV_LINES}, accepted AS (
+    FROM csv_lines WHERE status IN ('ok', 'incomplete')
+), texts AS (
+    SELECT file_name, column_name, list_contains(names, column_name) AS in_header,
+        cells[list_position(names, column_name)] AS text
+    FROM accepted, (SELECT DISTINCT unnest(names) AS column_name FROM accepted)
+    WHERE column_name NOT IN {TYPED_COLUMNS}
+)
+SELECT file_name, column_name, in_header, count(*) AS row_count, count(text) AS filled_count,
+    count(DISTINCT text) AS distinct_count, min(text) AS min_value, max(text) AS max_value
+FROM texts GROUP BY ALL
+"""
+
+CONVERSIONS_INCREMENTAL_MERGE = f"""
+WITH {sql.CAMPAIGN_KEYS}, sold AS (
+    SELECT timestamp::DATE AS date, campaign_id, {sql.CLICK_SALES}
+    FROM click_log JOIN campaign_keys USING (utm_source, utm_campaign) WHERE timestamp IS NOT NULL GROUP BY ALL
+), placed AS (
+    SELECT s.*, min(conversion_id) AS conversion_id FROM sold s LEFT JOIN conversions USING (date, campaign_id)
+    GROUP BY ALL
+)
+SELECT conversion_id, v.campaign_id, v.date, coalesce(v.orders + p.orders, p.orders, v.orders) AS orders,
+    coalesce(v.revenue + p.revenue, p.revenue, v.revenue)::DOUBLE AS revenue,
+    coalesce(v.commission_paid + p.commission_paid, p.commission_paid, v.commission_paid)::DOUBLE AS commission_paid,
+    new_customer_flag, if(p.date IS NULL, 'kept', 'updated') AS action
+FROM conversions v LEFT JOIN placed p USING (conversion_id)
+UNION ALL
+SELECT (SELECT coalesce(max(conversion_id), 0) FROM conversions) + row_number() OVER (ORDER BY date, campaign_id),
+    campaign_id, date, orders, revenue::DOUBLE, commission_paid::DOUBLE, NULL, 'inserted'
+FROM placed WHERE conversion_id IS NULL
+"""
+
+WAREHOUSE_INCREMENTAL_LOAD = f"""
+WITH members AS ({DIMENSIONS_UPSERT}), named AS (
+    SELECT c.id AS campaign_id, c.partner_id, p.name AS partner_name, c.name AS campaign_name, c.is_new
+    FROM members c LEFT JOIN members p ON p.table_name = 'partners' AND p.id = c.partner_id
+    WHERE c.table_name = 'campaigns'
+), placed AS (
+    SELECT l.*, timestamp::DATE AS date, utm_medium AS channel, campaign_id
+    FROM click_log l
+    JOIN (SELECT partner_name, campaign_name, max(campaign_id) AS campaign_id FROM named GROUP BY ALL)
+        ON partner_name = utm_source AND campaign_name = utm_campaign
+    WHERE timestamp IS NOT NULL
+), visits AS (
+    SELECT campaign_id, date, device_type, channel, count(*) AS clicks FROM placed
+    WHERE device_type IS NOT NULL AND channel IS NOT NULL GROUP BY ALL
+), sold AS (
+    SELECT campaign_id, date, {sql.CLICK_SALES} FROM placed GROUP BY ALL
+), parts AS (
+    SELECT campaign_id, 1 AS traffic_row, clicks FROM traffic
+    UNION ALL BY NAME SELECT campaign_id, clicks FROM visits
+    UNION ALL BY NAME
+    SELECT campaign_id, 1 AS traffic_row FROM visits ANTI JOIN traffic USING (campaign_id, date, device_type, channel)
+    UNION ALL BY NAME SELECT campaign_id, 1 AS conversion_row, orders, revenue, commission_paid FROM conversions
+    UNION ALL BY NAME SELECT campaign_id, orders, revenue, commission_paid FROM sold
+    UNION ALL BY NAME SELECT campaign_id, 1 AS conversion_row FROM sold ANTI JOIN conversions USING (campaign_id, date)
+)
+SELECT * {sql.MONEY_AS_DOUBLES} FROM (
+    SELECT named.*, count(traffic_row) AS traffic_rows, count(conversion_row) AS conversion_rows,
+        coalesce(sum(clicks), 0)::BIGINT AS clicks, {sql.SALES_SUMS}
+    FROM named LEFT JOIN parts USING (campaign_id) GROUP BY ALL
+)
+"""
+
+WAREHOUSE_REPAIR = """
+WITH p AS (
+    SELECT partner_id AS id,
+        if(partner_name IS NULL, partner_id, max(partner_id) OVER (PARTITION BY partner_name)) AS target_id
+    FROM partners
+), c AS (
+    SELECT campaign_id AS id, CASE WHEN p.id IS NULL THEN NULL WHEN campaign_name IS NULL THEN campaign_id
+        ELSE max(campaign_id) OVER (PARTITION BY p.target_id, campaign_name) END AS target_id
+    FROM campaigns LEFT JOIN p ON p.id = partner_id
+), t AS (
+    SELECT traffic_id AS id,
+        max(traffic_id) OVER (PARTITION BY campaign_id, date, device_type, channel, impressions, clicks) AS last_copy,
+        if(c.target_id IS NULL, NULL, last_copy) AS target_id
+    FROM traffic LEFT JOIN c ON c.id = campaign_id
+), copies AS (
+    SELECT conversions.*, c.target_id AS new_campaign, max(conversion_id) OVER (
+        PARTITION BY campaign_id, date, orders, revenue, commission_paid, new_customer_flag
+    ) AS last_copy
+    FROM conversions LEFT JOIN c ON c.id = campaign_id
+), v AS (
+    SELECT conversion_id AS id, last_copy, orders, revenue, commission_paid,
+        CASE WHEN new_campaign IS NULL THEN NULL WHEN date IS NULL THEN last_copy
+            ELSE max(conversion_id) OVER (PARTITION BY new_campaign, date) END AS target_id
+    FROM copies
+), sums AS (
+    SELECT 'conversions' AS table_name, target_id AS id, sum(orders)::BIGINT AS orders, sum(revenue)::DOUBLE AS revenue,
+        sum(commission_paid)::DOUBLE AS commission_paid
+    FROM v WHERE v.id = last_copy GROUP BY target_id
+)
+SELECT table_name, id, CASE WHEN target_id IS NULL THEN 'orphan' WHEN id < last_copy THEN 'duplicate'
+    WHEN id < target_id THEN 'merged' ELSE 'kept' END AS action, target_id, orders, revenue, commission_paid
+FROM (
+    SELECT 'partners' AS table_name, * FROM p
+    UNION ALL BY NAME SELECT 'campaigns' AS table_name, * FROM c
+    UNION ALL BY NAME SELECT 'traffic' AS table_name, * FROM t
+    UNION ALL BY NAME SELECT 'conversions' AS table_name, id, last_copy, target_id FROM v
+) LEFT JOIN sums USING (table_name, id)
+"""

@@ -34,7 +34,9 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clicks_over_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows with more clicks than impressions."""
-    return decimals_as_doubles(quality.clicks_over_impressions(performance_fact(read_warehouse(spark, data_dir))))
+    tables = read_warehouse(spark, data_dir)
+    impossible = tables._replace(traffic=quality.clicks_over_impressions(tables.traffic))
+    return decimals_as_doubles(performance_fact(impossible))
 
 
 def negative_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ def revenue_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def critical_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact's clean and impossible rows apart, and return the latter with their reasons."""
     store = quarantine_critical_rows(spark, data_dir, new_folder(spark, "quarantine"))
-    return decimals_as_doubles(store.read("quarantined_fact")).select(
+    return decimals_as_doubles(store.read("checked_fact", ["quarantined"])).select(
         "traffic_id",
         "conversion_id",
         "date",

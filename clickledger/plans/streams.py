@@ -31,7 +31,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     await_all(clicks.ingest_click_files(watch_click_files(spark, landing, files_per_batch), root))
     store = TableStore(spark, root)
     # Without a single file there is no batch, and so no table.
-    loaded = store.read("clicks") if "clicks" in store else read_clicks(spark, landing).limit(0)
+    loaded = store.read("clicks") if "clicks" in store else read_clicks(spark, landing)
     days = loaded.groupBy("file_name", "date").agg(
         F.count("*").alias("clicks"),
         F.count_distinct("utm_source").alias("sources"),

@@ -6,16 +6,21 @@ splittable text, and each line is bound to its own file's header with built-in f
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from functools import cached_property
+from itertools import count, islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.functions.columns import present
+from clickledger.functions.columns import present, text_array
 from clickledger.operators.clicks import with_click_date
-from clickledger.schemas import INTEGER, PRICE, WALL_CLOCK
+from clickledger.schemas import FLAG, INTEGER, PRICE, RATE, WALL_CLOCK
+from clickledger.session import with_settings
 from clickledger.sources.click_archive import export_name
-from clickledger.workspace import broadcast_if_small, stage
+from clickledger.workspace import broadcast_if_small
 
 CLICK_COLUMNS = (
     "click_id",
@@ -29,6 +34,9 @@ CLICK_COLUMNS = (
     "utm_medium",
     "utm_campaign",
 )
+OUTCOME_COLUMNS = ("is_converted", "commission_rate")
+DECLARED_COLUMNS = (*CLICK_COLUMNS, *OUTCOME_COLUMNS)
+TYPED_COLUMNS = ("click_id", "timestamp", "product_price", *OUTCOME_COLUMNS)
 REQUIRED_COLUMNS = ("timestamp", "product_price", "device_type", "utm_source", "utm_medium", "utm_campaign")
 ACCEPTED_STATUSES = ("ok", "incomplete")
 
@@ -55,10 +63,9 @@ MISSING_VALUE_MARKERS = (
     "-1.#QNAN",
 )
 
-TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-
-# In files with multi-line records, click columns are looked for among this many leading fields.
-_MULTI_LINE_WIDTH = 96
+_CHECK_COLUMNS = ("path", "line", "equals_header", "status", "accepted")
+_OWN_COLUMNS = ("file_name", "date", "has_outcome", "has_rate", "other_columns", "part", "write", "_metadata")
+_ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -72,7 +79,7 @@ class Dialect(NamedTuple):
     """How a tracker's files depart from ISO 8601 times and one record per line.
 
     ``timestamp_format`` is a Spark datetime pattern. ``multi_line`` allows line breaks in quoted fields, at a price:
-    each file is read by one task, and short, long or badly quoted records are mended instead of rejected.
+    each file is read by one task, and a quote that is never closed takes the lines after it into quarantine.
     """
 
     timestamp_format: str | None = None
@@ -82,119 +89,164 @@ class Dialect(NamedTuple):
 STANDARD = Dialect()
 
 
+class ClickFiles:
+    """Click CSV files or folders. Opening them reads only their first lines, into ``headers``."""
+
+    def __init__(self, spark: SparkSession, paths: str | list[str], dialect: Dialect = STANDARD) -> None:
+        self._records = _records(spark, paths, dialect)
+        self._dialect = dialect
+        self.headers = broadcast_if_small(_describe_headers(_first_records(spark, paths, dialect)))
+
+    @cached_property
+    def other_names(self) -> list[str]:
+        """The undeclared columns that sound headers name, in order of code points."""
+        names = self.headers.where("header_is_sound").select(F.explode("names")).distinct()
+        return sorted(name for (name,) in names.collect() if name not in DECLARED_COLUMNS)
+
+    def lines(self, with_others: bool = False) -> DataFrame:
+        """Every non-empty line, parsed, with the first ``status`` that applies.
+
+        ``bad_header``, ``bad_shape``, ``bad_timestamp`` and ``bad_price`` reject a line, and its raw text is kept.
+        ``incomplete`` (a required value is missing) and ``ok`` accept it. ``has_outcome`` and ``has_rate`` say whether
+        the file has ``is_converted`` and ``commission_rate``, which tells an unknown value from an absent column.
+        ``with_others`` adds the map ``other_columns``, whose keys are :attr:`other_names`.
+        """
+        others = self.other_names if with_others else []
+        positions = {"positions": _positions(DECLARED_COLUMNS), "other_positions": _positions(others)}
+        bound = self._records.where(F.col("line") != "").join(self.headers.withColumns(positions), "path")
+        split = _compute_once(bound, fields=_fields(F.col("line")))
+        picked = _compute_once(split, texts=_values_at("positions"))
+        texts = {name: F.col("texts")[index] for index, name in enumerate(DECLARED_COLUMNS)}
+        typed = {
+            "click_id": _if_matches(texts["click_id"], _INTEGER).try_cast(INTEGER),
+            "product_price": _if_matches(texts["product_price"], _DECIMAL).try_cast(PRICE),
+            "timestamp": _wall_clock(texts["timestamp"], self._dialect.timestamp_format),
+            "is_converted": texts["is_converted"].try_cast(FLAG),
+            "commission_rate": texts["commission_rate"].try_cast(RATE),
+        }
+        clicks = _compute_once(picked, **typed).withColumns({name: texts[name] for name in texts if name not in typed})
+        status = (
+            F.when(~F.col("header_is_sound"), "bad_header")
+            .when(~F.array_size("fields").eqNullSafe(F.col("width")), "bad_shape")
+            .when(texts["timestamp"].isNotNull() & F.isnull("timestamp"), "bad_timestamp")
+            .when(texts["product_price"].isNotNull() & F.isnull("product_price"), "bad_price")
+            .when(~present(*REQUIRED_COLUMNS), "incomplete")
+            .otherwise("ok")
+        )
+        accepted = status.isin(*ACCEPTED_STATUSES)
+        other_columns = F.map_from_arrays(text_array(others), _values_at("other_positions")).alias("other_columns")
+        return clicks.select(
+            "path",
+            "file_name",
+            F.when(~accepted, F.col("line")).alias("line"),
+            (F.col("line") == F.col("header")).alias("equals_header"),
+            status.alias("status"),
+            accepted.alias("accepted"),
+            *DECLARED_COLUMNS,
+            "has_outcome",
+            "has_rate",
+            *([other_columns] if with_others else []),
+        )
+
+
 def read_clicks(spark: SparkSession, path: str, dialect: Dialect = STANDARD) -> DataFrame:
     """The typed, dated clicks in a CSV file or folder. Damaged lines are left out and repeats are kept.
 
-    Times are wall-clock times: an offset is ignored.
+    Times are wall-clock times: an offset is ignored. Undeclared columns pass through as text.
     """
-    # A header never parses as a click, so it falls out with the damaged lines.
-    return accepted_clicks(_parse(_read_lines(spark, path, dialect), dialect.timestamp_format))
+    files = ClickFiles(spark, path, dialect)
+    return spread_other_columns(accepted_clicks(files.lines(with_others=True)), files.other_names)
 
 
-def check_files(spark: SparkSession, path: str, dialect: Dialect = STANDARD) -> DataFrame:
-    """:func:`check_lines` for a CSV file or folder."""
-    return check_lines(_read_lines(spark, path, dialect), dialect.timestamp_format)
+def accepted_clicks(lines: DataFrame) -> DataFrame:
+    """The clicks among parsed lines. A header never parses as a click, so it falls out with the damaged lines."""
+    return with_click_date(lines.where("accepted").drop(*_CHECK_COLUMNS))
 
 
-def located_lines(text: DataFrame) -> DataFrame:
-    """Tag the rows of a batch or streaming text source with the file and block that they came from."""
-    line = F.col("value")
-    return text.select(
-        F.col("_metadata.file_path").alias("path"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
-    )
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines to quarantine, with their file, raw text and status."""
+    return below_headers(lines.where(~F.col("accepted"))).select("file_name", "line", "status")
 
 
-def check_lines(lines: DataFrame, timestamp_format: str | None = None) -> DataFrame:
-    """Parse every non-empty line below a header, once, and give it the first ``status`` that applies.
+def status_counts(lines: DataFrame) -> DataFrame:
+    """How many lines of each file have each status."""
+    return below_headers(lines).groupBy("file_name", "status").agg(F.count("*").alias("line_count"))
 
-    ``bad_header``, ``bad_shape``, ``bad_timestamp`` and ``bad_price`` reject a line, and its raw text is kept.
-    ``incomplete`` (a required value is missing) and ``ok`` accept it.
-    """
-    raw_text = F.when(~F.col("status").isin(*ACCEPTED_STATUSES), F.col("line"))
-    parsed = stage(_parse(lines, timestamp_format).withColumn("line", raw_text), "checked-lines")
-    like_header = parsed.where("equals_header")
-    repeated_headers = like_header.exceptAll(like_header.distinct())
-    # Saying that these are rejected lets Spark drop the whole branch when only accepted lines are read.
-    repeated_headers = repeated_headers.withColumn("accepted", F.lit(False))
-    others = parsed.where(~F.col("equals_header"))
-    return others.unionByName(repeated_headers).drop("path", "equals_header")
 
+def below_headers(lines: DataFrame) -> DataFrame:
+    """The verdicts on all lines but each file's header. A header that comes again further down is a line."""
+    verdicts = lines.select("file_name", *_CHECK_COLUMNS)
+    like_header = verdicts.where("equals_header")
+    return verdicts.where(~F.col("equals_header")).union(like_header.exceptAll(like_header.distinct()))
 
-def accepted_clicks(checked: DataFrame) -> DataFrame:
-    """The clicks among checked lines."""
-    return with_click_date(checked.where("accepted").select("file_name", *CLICK_COLUMNS))
 
+def spread_other_columns(clicks: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn the map ``other_columns``, whose keys are ``names``, into columns named by :func:`column_names`."""
+    values = F.map_values("other_columns")
+    spread = [values[index].alias(column) for index, column in enumerate(column_names(names).values())]
+    return clicks.select("*", *spread).drop("other_columns")
 
-def rejected_lines(checked: DataFrame) -> DataFrame:
-    """The lines to quarantine, with their file, raw text and status."""
-    return checked.where(~F.col("accepted")).select("file_name", "line", "status")
 
+def column_names(names: Sequence[str]) -> dict[str, str]:
+    """The column for each undeclared header name. Odd characters become ``_``, and a name that is taken gets a number.
 
-def status_counts(checked: DataFrame) -> DataFrame:
-    """How many lines of each file have each status."""
-    return checked.groupBy("file_name", "status").agg(F.count("*").alias("line_count"))
-
-
-def _read_lines(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
-    if not dialect.multi_line:
-        return located_lines(spark.read.options(**TEXT_OPTIONS).text(path))
-    # Spark's own reader finds where records end. Each is then put together again as one piece of text.
-    schema = ", ".join(f"field_{index} string" for index in range(_MULTI_LINE_WIDTH))
-    records = spark.read.csv(path, schema, escape='"', multiLine=True, recursiveFileLookup=True)
-    verbatim = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    return located_lines(records.select("_metadata", F.to_csv(F.struct("*"), verbatim).alias("value")))
-
-
-def _parse(lines: DataFrame, timestamp_format: str | None) -> DataFrame:
-    bound = lines.where(F.col("line") != "").join(broadcast_if_small(_headers(lines)), "path")
-    split = _compute_once(bound, fields=_fields(F.col("line")))
-    # A loop over the positions keeps the generated code small enough for the JVM to compile.
-    picked = _compute_once(split, texts=F.transform("positions", lambda position: _value(F.get("fields", position))))
-    texts = {name: F.col("texts")[index] for index, name in enumerate(CLICK_COLUMNS)}
-    typed = {
-        "click_id": _if_matches(texts["click_id"], _INTEGER).try_cast(INTEGER),
-        "product_price": _if_matches(texts["product_price"], _DECIMAL).try_cast(PRICE),
-        "timestamp": _wall_clock(texts["timestamp"], timestamp_format),
-    }
-    clicks = _compute_once(picked, **typed).withColumns({name: texts[name] for name in texts if name not in typed})
-    status = (
-        F.when(~F.col("header_is_sound"), "bad_header")
-        .when(~F.array_size("fields").eqNullSafe(F.col("width")), "bad_shape")
-        .when(texts["timestamp"].isNotNull() & F.isnull("timestamp"), "bad_timestamp")
-        .when(texts["product_price"].isNotNull() & F.isnull("product_price"), "bad_price")
-        .when(~present(*REQUIRED_COLUMNS), "incomplete")
-        .otherwise("ok")
-    )
-    return clicks.select(
-        "path",
-        "file_name",
-        "line",
-        (F.col("line") == F.col("header")).alias("equals_header"),
-        status.alias("status"),
-        status.isin(*ACCEPTED_STATUSES).alias("accepted"),
-        *CLICK_COLUMNS,
-    )
-
-
-def _headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its first line, and the position of each click column in it."""
-    numbered = lines.where("in_first_block").withColumn("position", F.monotonically_increasing_id())
-    headers = numbered.groupBy("path").agg(F.min_by("line", "position").alias("header"))
+    Spark ignores case in column names, so of two that differ only in case, the second is taken.
+    """
+    taken, columns = {*DECLARED_COLUMNS, *_OWN_COLUMNS}, {}
+    for name in names:
+        plain = re.sub(r"[^A-Za-z0-9_]", "_", name) or "unnamed"
+        numbered = (f"{plain}_{number}" if number > 1 else plain for number in count(1))
+        columns[name] = next(column for column in numbered if column.lower() not in taken)
+        taken.add(columns[name].lower())
+    return columns
+
+
+def _records(spark: SparkSession, paths: str | list[str], dialect: Dialect) -> DataFrame:
+    """Each record's raw text as ``line``, with the ``path`` of its file."""
+    reader = spark.read.option("recursiveFileLookup", True)
+    if dialect.multi_line:
+        # Spark's own reader finds where records end. Told to expect one field, it hands over wider ones verbatim.
+        options = {"escape": '"', "multiLine": True, "columnNameOfCorruptRecord": "raw", "maxColumns": 1 << 20}
+        text = reader.csv(paths, "only string, raw string", **options)
+        line = F.coalesce("raw", F.to_csv(F.struct("only"), {"escape": '"', "quoteAll": "true"}))
+    else:
+        text, line = reader.text(paths, lineSep="\n"), F.col("value")
+    unbroken = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return text.select(F.col("_metadata.file_path").alias("path"), unbroken.alias("line"))
+
+
+def _first_records(spark: SparkSession, paths: str | list[str], dialect: Dialect) -> DataFrame:
+    """A task opens each file and stops after one record, which no DataFrame operation can express."""
+    per_file = _records(with_settings(spark, _ONE_TASK_PER_FILE), paths, dialect)
+    firsts = per_file.select("*", F.input_file_block_start()).rdd.mapPartitions(lambda rows: islice(rows, 1))
+    return spark.createDataFrame(firsts, "path string, header string, start long").where("start = 0")
+
+
+def _describe_headers(headers: DataFrame) -> DataFrame:
     named = _compute_once(headers, names=F.transform(_fields(F.col("header")), _unquote))
-    is_sound = F.array_size(F.array_except(F.lit([*REQUIRED_COLUMNS]), "names")) == 0
-    positions = F.transform(F.lit([*CLICK_COLUMNS]), lambda name: F.array_position("names", name).cast("int") - 1)
+    is_sound = F.array_size(F.array_except(text_array(REQUIRED_COLUMNS), "names")) == 0
     return named.select(
         "path",
         "header",
+        "names",
         export_name(F.col("path")).alias("file_name"),
         F.coalesce(is_sound, F.lit(False)).alias("header_is_sound"),
         F.array_size("names").alias("width"),
-        positions.alias("positions"),
+        F.array_contains("names", "is_converted").alias("has_outcome"),
+        F.array_contains("names", "commission_rate").alias("has_rate"),
     )
 
 
+def _positions(wanted: Sequence[str]) -> Column:
+    """Where each wanted name first stands in a header, from 0, or -1 if it is absent."""
+    return F.transform(text_array(wanted), lambda name: F.array_position("names", name).cast("int") - 1)
+
+
+def _values_at(positions: str) -> Column:
+    """A loop over the positions keeps the generated code small enough for the JVM to compile."""
+    return F.transform(positions, lambda position: _value(F.get("fields", position)))
+
+
 def _compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns through a one-row generator, which keeps Spark from copying them into every later filter."""
     return df.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))

@@ -4,10 +4,11 @@ Spark's overwrite deletes a table before it writes the new one, and it cannot ch
 write goes to a new folder, and a job ends by adding one small manifest that names the current folders::
 
     root/_manifests/0000000007.json
-    root/traffic/<write id>/period=2025-06-01/part-*.parquet
+    root/traffic/write=<tier>-<id>/date=2025-06-01/part-*.parquet
 
 A job that stops early leaves only folders that no manifest names. Nothing is ever deleted, so a DataFrame that was
 read before a commit stays valid; :meth:`TableStore.unused_folders` tells a retention job what it may remove.
+Declared tables that lie in a folder as plain ``<table>.parquet`` are part of the store from the start.
 A store has one writing application at a time.
 """
 
@@ -17,38 +18,21 @@ import datetime as dt
 import json
 import threading
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
-from typing import Any, Literal
+from functools import partial, reduce
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickledger.schemas import SCHEMAS
 from clickledger.sources.files import Files
+from clickledger.sources.layouts import UNDATED, Labels, Layout, Periods, folder_column, layout_from
 from clickledger.workspace import in_parallel
 
-UNDATED = "undated"
-
-
-@dataclass(frozen=True)
-class Layout:
-    """Partitioning by the day or month of a date column. A period is named by its first day."""
-
-    period: Literal["day", "month"]
-    column: str = "date"
-
-    def period_of(self, day: dt.date) -> str:
-        return (day if self.period == "day" else day.replace(day=1)).isoformat()
-
-    def period_column(self) -> Column:
-        first_day = F.col(self.column) if self.period == "day" else F.trunc(self.column, "month")
-        return F.coalesce(first_day.cast("string"), F.lit(UNDATED))
-
-
-BY_DAY = Layout("day")
-BY_MONTH = Layout("month")
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -62,12 +46,16 @@ class Append:
 
 @dataclass(frozen=True)
 class Replace:
-    """Put rows in place of a whole table or, if ``periods`` are given, of just those periods."""
+    """Put rows in place of a whole table or, if ``parts`` are given, of just those parts.
+
+    ``largest_id`` is remembered until the table is written again, which spares the next job a search for it.
+    """
 
     table: str
     rows: DataFrame
     layout: Layout | None = None
-    periods: Collection[str] | None = None
+    parts: Collection[str] | None = None
+    largest_id: int | None = None
 
 
 Write = Append | Replace
@@ -81,15 +69,20 @@ class TableStore:
         self.root = root.rstrip("/")
         self._files = Files(spark)
         self._commit_lock = threading.Lock()
-        self._version, self._manifest = 0, {"tables": {}, "progress": {}}
+        self._version = 0
         self.refresh()
 
     def refresh(self) -> None:
         """Catch up with other writers' commits. Until then, all reads see one version of all tables."""
-        latest = self._files.last_name(f"{self.root}/_manifests", "*.json")
-        if latest:
-            self._version = int(latest.removesuffix(".json"))
-            self._manifest = json.loads(self._files.read_text(f"{self.root}/_manifests/{latest}"))
+        if not self._files.exists(self._manifest_path(self._version)):
+            latest = self._files.last_name(f"{self.root}/_manifests", "*.json")
+            self._version = int(latest.removesuffix(".json")) if latest else 0
+        while self._files.exists(self._manifest_path(self._version + 1)):
+            self._version += 1
+        if self._version:
+            self._manifest = json.loads(self._files.read_text(self._manifest_path(self._version)))
+        else:
+            self._manifest = {"tables": self._plain_tables(), "progress": {}}
 
     def __contains__(self, table: str) -> bool:
         return table in self._manifest["tables"]
@@ -104,70 +97,83 @@ class TableStore:
         return self._manifest["progress"]
 
     def version(self, table: str) -> int:
-        """The number of the commit that last wrote a table, or 0 if none has."""
+        """The number of the commit that last changed a table's rows, or 0 if none has."""
         return self._entry(table)["version"] if table in self else 0
 
-    def layout(self, table: str) -> Layout | None:
-        layout = self._entry(table)["layout"]
-        return Layout(**layout) if layout else None
-
-    def read(self, table: str, periods: Collection[str] | None = None) -> DataFrame:
-        """A table with the types that it was written with, or only the given periods of it."""
-        entry = self._entry(table)
-        paths = [
-            f"{self.root}/{folder}"
-            for period, folders in entry["folders"].items()
-            if periods is None or period in periods
-            for folder in folders
-        ]
-        schema = StructType.fromJson(entry["schema"])
-        if not paths:
-            return self.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+    def largest_id(self, table: str) -> int | None:
+        """The table's largest id, if its last write recorded it."""
+        return self._entry(table).get("largest_id")
 
-    def periods_between(self, table: str, start: dt.date | None, end: dt.date | None) -> list[str]:
-        """The stored periods that overlap a date range. A missing end leaves the range open on that side."""
+    def layout(self, table: str) -> Layout | None:
+        return layout_from(self._entry(table)["layout"])
+
+    def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
+        """A table with the types that it was written with, or only the given parts of it."""
+        stored = self._entry(table)["folders"]
+        chosen = [part for part in stored if parts is None or part in parts]
+        return self._read_folders(table, [folder for part in chosen for folder in stored[part]])
+
+    def parts_between(self, table: str, start: dt.date | None, end: dt.date | None) -> list[str]:
+        """The stored parts that may hold a date range. A missing end leaves the range open on that side."""
+        layout, stored = self.layout(table), self._entry(table)["folders"]
+        if not isinstance(layout, Periods) or not (start or end):
+            return list(stored)
+        first, last = layout.part_of(start or dt.date.min), layout.part_of(end or dt.date.max)
+        return [part for part in stored if first <= part <= last]
+
+    def parts_touched(self, table: str, rows: DataFrame) -> list[str]:
+        """The parts of ``table`` in which ``rows`` fall. The calendar or the number of buckets bounds them."""
         layout = self.layout(table)
-        first, last = layout.period_of(start or dt.date.min), layout.period_of(end or dt.date.max)
-        return [period for period in self._entry(table)["folders"] if first <= period <= last]
-
-    def periods_touched(self, table: str, rows: DataFrame) -> list[str]:
-        """The periods of ``table`` in which ``rows`` fall. The calendar bounds their number."""
-        return [row[0] for row in rows.select(self.layout(table).period_column()).distinct().collect()]
+        if layout is None:
+            return [UNDATED]
+        return [row[0] or UNDATED for row in rows.select(layout.part().cast("string")).distinct().collect()]
 
-    def commit(self, *writes: Write, progress: Mapping[str, Any] | None = None, afresh: bool = False) -> None:
+    def commit(self, *writes: Write, progress: Mapping[str, Any] | None = None, clear: Sequence[str] = ()) -> None:
         """Run the writes and make them visible together with ``progress``, or not at all.
 
-        ``afresh`` also empties all other tables and forgets earlier progress, since both describe the replaced data.
+        The tables in ``clear`` are emptied first, and progress whose name begins with one of theirs is forgotten.
         """
         entries = in_parallel(self.spark, [partial(self._write_files, write) for write in writes])
         with self._commit_lock:
-            version, tables, recorded = self._version + 1, dict(self._manifest["tables"]), self.progress
-            if afresh:
-                tables, recorded = {name: {**entry, "folders": {}} for name, entry in tables.items()}, {}
+            tables = dict(self._manifest["tables"])
+            tables |= {name: tables[name] | {"folders": {}, "largest_id": None} for name in clear if name in tables}
             for write, entry in zip(writes, entries):
-                folders = _surviving_folders(tables.get(write.table), write)
-                for period, added in entry["folders"].items():
-                    folders[period] = folders.get(period, []) + added
-                tables[write.table] = {**entry, "folders": folders, "version": version}
-            manifest = {"tables": tables, "progress": {**recorded, **(progress or {})}}
-            # This fails if another writer has committed since the last refresh.
-            self._files.write_text(f"{self.root}/_manifests/{version:010d}.json", json.dumps(manifest))
-            self._version, self._manifest = version, manifest
-
-    def compact(self, table: str) -> None:
-        """Rewrite the periods that appends have spread over several folders."""
-        scattered = [period for period, folders in self._entry(table)["folders"].items() if len(folders) > 1]
-        if scattered:
-            self.commit(Replace(table, self.read(table, scattered), periods=scattered))
+                folders = _merged(_surviving_folders(tables.get(write.table), write), entry["folders"])
+                tables[write.table] = entry | {"folders": folders, "version": self._version + 1}
+            recorded = {name: value for name, value in self.progress.items() if name.split(" ")[0] not in clear}
+            self._publish(tables, recorded | dict(progress or {}))
+
+    def compact(self, table: str, fan_in: int | None = None) -> None:
+        """Gather each part's folders into one, changing no row.
+
+        With ``fan_in``, a part's folders are gathered only once so many are of one tier, into a folder of the next.
+        Done after every append, that rewrites a row a logarithmic number of times.
+        """
+        tier = 0
+        while True:
+            chosen = []
+            for folders in self._entry(table)["folders"].values():
+                alike = [folder for folder in folders if not fan_in or folder.startswith(f"{table}/write={tier}-")]
+                chosen += alike if len(alike) >= (fan_in or 2) else []
+            if not chosen:
+                return
+            tier += 1
+            rows = self._read_folders(table, chosen)
+            rows = rows if self.layout(table) else rows.hint("rebalance")
+            gathered = self._write_files(Append(table, rows), tier if fan_in else "all")
+            with self._commit_lock:
+                entry, gone = self._entry(table), set(chosen)
+                rest = {part: [name for name in names if name not in gone] for part, names in entry["folders"].items()}
+                compacted = entry | {"folders": _merged(rest, gathered["folders"])}
+                self._publish(self._manifest["tables"] | {table: compacted}, self.progress)
 
     def unused_folders(self) -> list[str]:
         """The write folders that hold no current data, including those that a running job is still filling."""
         unused = []
         for table, entry in self._manifest["tables"].items():
-            used = {folder.split("/")[1] for folders in entry["folders"].values() for folder in folders}
-            written = self._files.names(f"{self.root}/{table}")
-            unused += [f"{self.root}/{table}/{name}" for name in written if name not in used]
+            used = {"/".join(folder.split("/")[:2]) for folders in entry["folders"].values() for folder in folders}
+            written = [f"{table}/{name}" for name in self._files.names(f"{self.root}/{table}")]
+            unused += [f"{self.root}/{folder}" for folder in written if folder not in used]
         return unused
 
     def _entry(self, table: str) -> dict[str, Any]:
@@ -175,34 +181,75 @@ class TableStore:
             raise LookupError(f"{self.root} has no table {table}")
         return self._manifest["tables"][table]
 
-    def _write_files(self, write: Write) -> dict[str, Any]:
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/_manifests/{version:010d}.json"
+
+    def _publish(self, tables: Mapping[str, Any], progress: Mapping[str, Any]) -> None:
+        """Add the next manifest. This fails if another writer has committed since the last refresh."""
+        manifest = {"tables": tables, "progress": progress}
+        self._files.write_text(self._manifest_path(self._version + 1), json.dumps(manifest))
+        self._version, self._manifest = self._version + 1, manifest
+
+    def _plain_tables(self) -> dict[str, Any]:
+        def entry(name: str) -> dict[str, Any]:
+            folders = {UNDATED: [f"{name}.parquet"]}
+            return {"schema": SCHEMAS[name].jsonValue(), "layout": None, "folders": folders, "version": 0}
+
+        return {name: entry(name) for name in SCHEMAS if self._files.exists(f"{self.root}/{name}.parquet")}
+
+    def _read_folders(self, table: str, folders: Sequence[str]) -> DataFrame:
+        schema, plain = StructType.fromJson(self._entry(table)["schema"]), f"{table}.parquet"
+        sources = [self.spark.read.schema(schema).parquet(f"{self.root}/{plain}")] if plain in folders else []
+        written = [f"{self.root}/{folder}" for folder in folders if folder != plain]
+        if written:
+            sources.append(self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*written))
+        if not sources:
+            return self.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+        return reduce(DataFrame.union, [rows.select(schema.names) for rows in sources])
+
+    def _write_files(self, write: Write, tier: int | str = 0) -> dict[str, Any]:
         """Write the rows to a new folder and describe them for the manifest."""
         rows, layout = write.rows, write.layout
         if write.table in self and not _replaces_table(write):
             stored = StructType.fromJson(self._entry(write.table)["schema"])
             rows = rows.select([F.col(field.name).cast(field.dataType) for field in stored])
             layout = self.layout(write.table)
-        folder = f"{write.table}/{uuid.uuid4().hex}"
+        folder = f"{write.table}/write={tier}-{uuid.uuid4().hex}"
         path = f"{self.root}/{folder}"
         if layout is None:
             rows.write.parquet(path)
             folders = {UNDATED: [folder]}
         else:
-            # Rebalancing splits a busy day over many tasks and packs quiet days into one. A file then holds few
-            # days, in order, so Parquet's statistics skip whatever the period folders don't.
-            clustered = rows.withColumn("period", layout.period_column()).hint("rebalance", layout.column)
-            clustered.sortWithinPartitions("period", layout.column).write.partitionBy("period").parquet(path)
-            names = [name for name in self._files.names(path) if name.startswith("period=")]
-            folders = {name.removeprefix("period="): [f"{folder}/{name}"] for name in names}
-        return {"schema": rows.schema.jsonValue(), "layout": layout and asdict(layout), "folders": folders}
+            key = folder_column(layout)
+            _clustered(rows.withColumn(key, layout.part()), layout).write.partitionBy(key).parquet(path)
+            values = [name.removeprefix(f"{key}=") for name in self._files.names(path) if name.startswith(f"{key}=")]
+            folders = {value.replace(_NULL_FOLDER, UNDATED): [f"{folder}/{key}={value}"] for value in values}
+        entry = {"schema": rows.schema.jsonValue(), "layout": layout and asdict(layout), "folders": folders}
+        return entry | {"largest_id": write.largest_id if isinstance(write, Replace) else None}
+
+
+def _clustered(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Rebalancing splits a busy part over many tasks and packs quiet ones together.
+
+    A file then holds a narrow range of dates or ids, in order, so Parquet's statistics skip what the folders don't.
+    """
+    if isinstance(layout, Labels):
+        return rows
+    key = folder_column(layout)
+    balanced = rows.hint("rebalance", layout.column if isinstance(layout, Periods) else key)
+    return balanced.sortWithinPartitions(key, layout.column)
 
 
 def _replaces_table(write: Write) -> bool:
-    return isinstance(write, Replace) and write.periods is None
+    return isinstance(write, Replace) and write.parts is None
 
 
 def _surviving_folders(stored: Mapping[str, Any] | None, write: Write) -> dict[str, list[str]]:
     if stored is None or _replaces_table(write):
         return {}
-    replaced = write.periods if isinstance(write, Replace) else ()
-    return {period: folders for period, folders in stored["folders"].items() if period not in replaced}
+    replaced = write.parts if isinstance(write, Replace) else ()
+    return {part: folders for part, folders in stored["folders"].items() if part not in replaced}
+
+
+def _merged(earlier: Mapping[str, list[str]], added: Mapping[str, list[str]]) -> dict[str, list[str]]:
+    return {part: earlier.get(part, []) + added.get(part, []) for part in {**earlier, **added}}

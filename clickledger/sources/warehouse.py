@@ -8,10 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.operators.fact import filter_warehouse
 from clickledger.schemas import SCHEMAS, Warehouse, check_schema, conform
-from clickledger.sources.store import BY_MONTH, Append, Layout, Replace, TableStore
+from clickledger.sources.layouts import BY_DAY, Periods
+from clickledger.sources.store import Append, Replace, TableStore, Write
 
 DATED_TABLES = ("traffic", "conversions")
 
+# What the merging jobs keep beside the four tables. It describes their rows, and so goes when they are replaced.
+BOOKKEEPING_TABLES = (
+    "appended_conversions",
+    "applied_changes",
+    "campaign_totals",
+    "conversions_changes",
+    "refused_conversions",
+    "traffic_changes",
+    "uncounted_clicks",
+)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema."""
@@ -26,34 +38,31 @@ def read_warehouse(
     With a date range, the traffic and conversions files of other periods are not even listed.
     """
     store = TableStore(spark, root)
+    tables = Warehouse(*(store.read(name, store.parts_between(name, start, end)) for name in Warehouse._fields))
+    return filter_warehouse(tables, start, end)
 
-    def read(name: str) -> DataFrame:
-        if not store.tables:
-            return read_table(spark, root, name)
-        if name in DATED_TABLES and (start or end):
-            return store.read(name, store.periods_between(name, start, end))
-        return store.read(name)
-
-    return filter_warehouse(Warehouse(*map(read, Warehouse._fields)), start, end)
 
-
-def replacement(name: str, rows: DataFrame, layout: Layout = BY_MONTH) -> Replace:
+def replacement(name: str, rows: DataFrame, layout: Periods = BY_DAY) -> Replace:
     """The write that replaces one warehouse table. Raises if the rows don't have its declared schema."""
     check_schema(rows, name)
     return Replace(name, conform(rows, name), layout if name in DATED_TABLES else None)
 
 
-def replacements(tables: Warehouse, layout: Layout = BY_MONTH) -> list[Replace]:
-    """The writes that replace all four tables."""
-    return [replacement(name, rows, layout) for name, rows in tables._asdict().items()]
-
+def write_warehouse(tables: Warehouse, root: str, layout: Periods = BY_DAY, *also: Write) -> TableStore:
+    """Replace all four tables at once. Readers see the previous warehouse until the new one is whole.
 
-def write_warehouse(tables: Warehouse, root: str, layout: Layout = BY_MONTH) -> None:
-    """Replace all four tables at once. Readers see the previous warehouse until the new one is whole."""
-    TableStore(tables.partners.sparkSession, root).commit(*replacements(tables, layout), afresh=True)
+    Further writes in ``also`` join the commit. Unrelated tables in the folder, such as a stream's, stay as they are.
+    """
+    writes = [replacement(name, rows, layout) for name, rows in tables._asdict().items()]
+    store = TableStore(tables.partners.sparkSession, root)
+    store.commit(*writes, *also, clear=(*Warehouse._fields, *BOOKKEEPING_TABLES))
+    return store
 
 
 def append_table(df: DataFrame, root: str, name: str) -> None:
-    """Add rows that already have their ids to one warehouse table, matching columns by name."""
-    layout = BY_MONTH if name in DATED_TABLES else None
+    """Add rows that already have their ids to one warehouse table, matching columns by name.
+
+    No stored file is read or rewritten, and the batch appears whole or not at all.
+    """
+    layout = BY_DAY if name in DATED_TABLES else None
     TableStore(df.sparkSession, root).commit(Append(name, conform(df, name), layout))

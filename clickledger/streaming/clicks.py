@@ -6,6 +6,8 @@ batch into their stored table instead.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,20 +17,21 @@ from clickledger.functions.ratios import ratio_or_null
 from clickledger.functions.wallclock import HOUR, from_micros, micros
 from clickledger.operators.clicks import first_deliveries, with_click_date
 from clickledger.operators.enrichment import TRAFFIC_GRAIN, with_sales
+from clickledger.operators.fact import SALES_MEASURES
 from clickledger.operators.ingest import count_traffic, sales_sums
 from clickledger.operators.kpis import with_kpis
 from clickledger.operators.lookups import lookup_partner_id
 from clickledger.operators.visitors import VISIT_GAP, assign_visits, summarize_visits
 from clickledger.sources import click_csv
-from clickledger.sources.store import BY_DAY, Append, Replace, TableStore, Write
-from clickledger.streaming.sinks import merge_by_period, to_files, to_store
+from clickledger.sources.layouts import BY_DAY, Buckets
+from clickledger.sources.store import Append, Replace, TableStore, Write
+from clickledger.streaming.sinks import merge_by_part, to_files, to_store
 from clickledger.workspace import broadcast_if_small, materialize
 
 # A delivery that arrives further than this from its click's time, in either direction, is set aside.
 MAX_DELAY_HOURS = 24
 
-# A watermark starts at 1970 and silently drops anything older, so event time runs exactly 2,000 years ahead.
-_EVENT_TIME_SHIFT = 730_485 * 24 * HOUR
+CLICK_BUCKETS = Buckets("click_id", span=1 << 22, count=4096)
 
 FIRST_DELIVERY_COLUMNS = (
     "click_id",
@@ -42,17 +45,24 @@ FIRST_DELIVERY_COLUMNS = (
 )
 
 
-def ingest_click_files(lines: DataFrame, root: str, interval: str | None = None) -> list[StreamingQuery]:
-    """Append each arriving CSV file's clicks to ``clicks`` and its damaged lines to ``rejected_lines``."""
+def ingest_click_files(files: DataFrame, root: str, interval: str | None = None) -> list[StreamingQuery]:
+    """Append each arriving CSV file's clicks to ``clicks`` and its damaged lines to ``rejected_lines``.
+
+    Later files may bring columns that nobody has seen yet, so undeclared ones go into the map ``other_columns``.
+    """
+
+    def parse(batch: DataFrame) -> DataFrame:
+        # The stream has already listed these files. Spark would take their special characters for wildcards.
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in batch.collect()]
+        return click_csv.ClickFiles(files.sparkSession, paths).lines(with_others=True)
 
-    def writes(_: TableStore, batch: DataFrame) -> list[Write]:
-        checked = click_csv.check_lines(batch)
+    def writes(_: TableStore, lines: DataFrame) -> list[Write]:
         return [
-            Append("clicks", click_csv.accepted_clicks(checked), BY_DAY),
-            Append("rejected_lines", click_csv.rejected_lines(checked)),
+            Append("clicks", click_csv.accepted_clicks(lines), BY_DAY),
+            Append("rejected_lines", click_csv.rejected_lines(lines)),
         ]
 
-    return [to_store(lines, root, "click_files", writes, interval)]
+    return [to_store(files, root, "click_files", writes, interval, prepare=parse)]
 
 
 def maintain_daily_traffic(deliveries: DataFrame, root: str, interval: str | None = None) -> list[StreamingQuery]:
@@ -65,7 +75,7 @@ def maintain_daily_traffic(deliveries: DataFrame, root: str, interval: str | Non
     def writes(store: TableStore, batch: DataFrame) -> list[Write]:
         is_late = F.col("received_at").cast("date") > F.col("date")
         extras = F.count_if(is_late).alias("late_clicks"), F.max("received_at").alias("last_received_at")
-        return [merge_by_period(store, "daily_traffic", count_traffic(batch, *extras), BY_DAY, add_up)]
+        return [merge_by_part(store, "daily_traffic", count_traffic(batch, *extras), BY_DAY, add_up)]
 
     clicks = with_click_date(deliveries).withColumnRenamed("utm_medium", "channel")
     return [to_store(clicks.select(*TRAFFIC_GRAIN, "received_at"), root, "daily_traffic", writes, interval)]
@@ -78,11 +88,10 @@ def keep_first_deliveries(deliveries: DataFrame, root: str, interval: str | None
         fresh = first_deliveries(batch)
         if "first_deliveries" in store:
             ids = broadcast_if_small(batch.select("click_id").distinct())
-            # Ids rise with time, so Parquet's statistics skip most of the history for this range.
-            nearby = store.read("first_deliveries").where(F.col("click_id").between(*_id_range(ids)))
+            nearby = store.read("first_deliveries", store.parts_touched("first_deliveries", ids))
             known = nearby.select("click_id").join(ids, "click_id", "left_semi")
             fresh = fresh.join(known, "click_id", "left_anti")
-        return [Append("first_deliveries", fresh)]
+        return [Append("first_deliveries", fresh, CLICK_BUCKETS)]
 
     return [to_store(deliveries.select(*FIRST_DELIVERY_COLUMNS), root, "first_deliveries", writes, interval)]
 
@@ -92,32 +101,34 @@ def maintain_partner_windows(
 ) -> list[StreamingQuery]:
     """Keep ``partner_windows``: each partner's clicks, sales and return over 24 hours, starting every six.
 
-    Deliveries must come in the order of ``received_at``. One can then be at most twice the allowed delay behind the
-    newest click, which is the watermark. Rows that can't be counted go to the Parquet folder ``set_aside``.
+    Each batch's sums are added to the stored ones, so files may land in any order. Every row is either counted or
+    goes, with its reason, to the Parquet folder ``set_aside``.
     """
-    timely = with_sales(deliveries.where(_timing_fault().isNull() & present("utm_source")))
-    # Windows are cut on the wall clock, so it is read as if it were UTC. Sources become partners only afterwards,
-    # when a hot source has shrunk to one row per window.
-    windows = (
-        timely.withColumn("event_time", F.timestamp_micros(micros("timestamp") + _EVENT_TIME_SHIFT))
-        .withWatermark("event_time", f"{2 * MAX_DELAY_HOURS} hours")
-        .groupBy("utm_source", F.window("event_time", "24 hours", "6 hours"))
-        .agg(F.count("*").alias("clicks"), *sales_sums())
-        .withColumn("window_start", from_micros(F.unix_micros("window.start") - _EVENT_TIME_SHIFT))
-    )
-
-    def overwrite(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, ["partner_id", "window_start"], "left_anti").unionByName(changed)
+    key = ("partner_id", "window_start", "date")
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return with_kpis(rows.groupBy(*key).agg(*totals_of("clicks", *SALES_MEASURES)), ratio_or_null, ["roi"])
+
+    def add_up(stored: DataFrame, sums: DataFrame) -> DataFrame:
+        return summed(stored.unionByName(sums))
 
     def writes(store: TableStore, batch: DataFrame) -> list[Write]:
-        owned = with_kpis(lookup_partner_id(batch, partners), ratio_or_null, ["roi"])
-        changed = owned.where(present("partner_id")).withColumn("date", F.col("window_start").cast("date"))
-        return [merge_by_period(store, "partner_windows", changed.drop("utm_source"), BY_DAY, overwrite)]
+        # Windows are cut on the wall clock, so it is read as if it were UTC. Sources become partners only afterwards,
+        # when a hot source has shrunk to one row per window.
+        timely = with_sales(batch.where(_timing_fault().isNull() & present("utm_source")))
+        windows = (
+            timely.groupBy("utm_source", F.window(F.timestamp_micros(micros("timestamp")), "24 hours", "6 hours"))
+            .agg(F.count("*").alias("clicks"), *sales_sums())
+            .withColumn("window_start", from_micros(F.unix_micros("window.start")))
+            .withColumn("date", F.col("window_start").cast("date"))
+        )
+        sums = summed(lookup_partner_id(windows, partners).where(present("partner_id")))
+        return [merge_by_part(store, "partner_windows", sums, BY_DAY, add_up)]
 
     reason = F.coalesce(_timing_fault(), F.when(F.isnull("partner_id"), "unknown_partner"))
     set_aside = lookup_partner_id(deliveries, partners, match_nulls=False).withColumn("reason", reason)
     return [
-        to_store(windows.drop("window"), root, "partner_windows", writes, interval, output_mode="update"),
+        to_store(deliveries, root, "partner_windows", writes, interval),
         to_files(set_aside.where(present("reason")), root, "set_aside", interval),
     ]
 
@@ -161,7 +172,3 @@ def _earliest_allowed(clicks: DataFrame) -> Column:
     """The earliest click time, in microseconds, that a delivery after these can have. Null if there are none."""
     newest = clicks.agg(micros(F.max("received_at"))).first()[0]
     return F.lit(newest).cast("long") - MAX_DELAY_HOURS * HOUR
-
-
-def _id_range(ids: DataFrame) -> tuple[int | None, int | None]:
-    return tuple(ids.agg(F.min("click_id"), F.max("click_id")).first())

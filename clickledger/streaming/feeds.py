@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickledger.schemas import SCHEMAS
-from clickledger.sources.click_csv import TEXT_OPTIONS, located_lines
 from clickledger.sources.files import Files
 from clickledger.workspace import in_parallel, new_folder
 
@@ -33,8 +32,10 @@ def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: i
 
 
 def watch_click_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the CSV files that land in a folder. A file always arrives within one batch."""
-    return located_lines(spark.readStream.options(**TEXT_OPTIONS, **_batch_limit(files_per_batch)).text(folder))
+    """The ``path`` of each file that lands in a folder. No file is opened yet."""
+    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
+    reader = reader.schema("path string, modificationTime timestamp, length long, content binary")
+    return reader.options(**_batch_limit(files_per_batch)).load(folder).select("path")
 
 
 def replay(

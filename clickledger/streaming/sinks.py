@@ -4,34 +4,50 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickledger.sources.store import Layout, Replace, TableStore, Write
-from clickledger.workspace import materialize, new_folder
+from clickledger.sources.layouts import Layout
+from clickledger.sources.store import Append, Replace, TableStore, Write
+from clickledger.workspace import materialize
 
 BatchWrites = Callable[[TableStore, DataFrame], Sequence[Write]]
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Appended folders are gathered whenever a part has this many of one tier.
+COMPACTION_FAN_IN = 8
+
 
 def to_store(
-    stream: DataFrame, root: str, name: str, writes: BatchWrites, interval: str | None, output_mode: str = "append"
+    stream: DataFrame,
+    root: str,
+    name: str,
+    writes: BatchWrites,
+    interval: str | None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Commit the ``writes`` of each batch together with its number, so that a replayed batch changes nothing.
 
     The checkpoint lives beside the tables, because the batch numbers of one are meaningless without the other.
+    ``prepare`` is costly work that the writes share. Its result is cached while the batch lasts, and not stored.
     """
-    marker = f"last batch of {name}"
+    marker, store = f"last batch of {name}", TableStore(stream.sparkSession, root)
 
     def commit(batch: DataFrame, batch_number: int) -> None:
-        if output_mode == "update":
-            batch = _detach(batch, stream.sparkSession)
-        store = TableStore(batch.sparkSession, root)
-        if batch_number > store.progress.get(marker, -1):
-            store.commit(*writes(store, batch), progress={marker: batch_number})
-
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit)
-    return _start(writer, f"{root}/_checkpoints/{name}", interval)
+        store.refresh()
+        if batch_number <= store.progress.get(marker, -1):
+            return
+        batch = prepare(batch).persist() if prepare else batch
+        try:
+            changes = writes(store, batch)
+            store.commit(*changes, progress={marker: batch_number})
+        finally:
+            batch.unpersist()
+        for change in changes:
+            if isinstance(change, Append):
+                store.compact(change.table, COMPACTION_FAN_IN)
+
+    return _start(stream.writeStream.foreachBatch(commit), f"{root}/_checkpoints/{name}", interval)
 
 
 def to_files(stream: DataFrame, root: str, name: str, interval: str | None) -> StreamingQuery:
@@ -40,23 +56,13 @@ def to_files(stream: DataFrame, root: str, name: str, interval: str | None) -> S
     return _start(writer, f"{root}/_checkpoints/{name}", interval)
 
 
-def merge_by_period(store: TableStore, table: str, changes: DataFrame, layout: Layout, merge: Merge) -> Replace:
-    """The write that puts ``merge(stored rows, changes)`` in place of only those periods that have changes."""
+def merge_by_part(store: TableStore, table: str, changes: DataFrame, layout: Layout, merge: Merge) -> Replace:
+    """The write that puts ``merge(stored rows, changes)`` in place of only those parts that have changes."""
     if table not in store:
         return Replace(table, changes, layout)
     changes = materialize(changes)
-    periods = store.periods_touched(table, changes)
-    return Replace(table, merge(store.read(table, periods), changes), periods=periods)
-
-
-def _detach(batch: DataFrame, spark: SparkSession) -> DataFrame:
-    """Compute a stateful batch exactly once, as its state requires even on a replay, and hand it to ``spark``.
-
-    The session of a stateful query has adaptive execution switched off, and the writes rely on it.
-    """
-    path = new_folder(spark, "batch")
-    batch.write.parquet(path)
-    return spark.read.schema(batch.schema).parquet(path)
+    parts = store.parts_touched(table, changes)
+    return Replace(table, merge(store.read(table, parts), changes), parts=parts)
 
 
 def _start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:

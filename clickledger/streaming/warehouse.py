@@ -15,11 +15,13 @@ from clickledger.operators.lookups import lookup
 from clickledger.operators.quality import has_clicks_over_impressions, has_negative_amounts
 from clickledger.operators.rollups import per_campaign
 from clickledger.schemas import OPTIONAL_COLUMNS, SCHEMAS, Warehouse
-from clickledger.sources.store import BY_MONTH, Append, Layout, Replace, TableStore, Write
-from clickledger.streaming.sinks import to_files, to_store
+from clickledger.sources.layouts import BY_DAY, Buckets, Periods
+from clickledger.sources.store import Append, Replace, TableStore, Write
+from clickledger.streaming.sinks import merge_by_part, to_files, to_store
 from clickledger.workspace import broadcast_if_small, materialize
 
 ALERT_PERCENTS = (80, 100)
+CAMPAIGN_BUCKETS = Buckets("campaign_id", span=4096)
 
 _TOTALS = ("conversion_rows", *SALES_MEASURES)
 
@@ -35,13 +37,18 @@ def apply_change_feed(updates: DataFrame, root: str, interval: str | None = None
         amounts = [(F.col(name) if sign > 0 else -F.col(name)).alias(name) for name in SALES_MEASURES]
         return rows.select("campaign_id", F.lit(sign).alias("conversion_rows"), *amounts)
 
+    def add_up(so_far: DataFrame, moves: DataFrame) -> DataFrame:
+        totals = so_far.unionByName(moves).groupBy("campaign_id").agg(*totals_of(*_TOTALS))
+        return totals.where(F.col("conversion_rows") > 0)
+
     def writes(store: TableStore, batch: DataFrame) -> list[Write]:
         merge = prepare_conversion_merge(store, batch)
-        in_step = store.version("campaign_totals") >= store.version("conversions")
-        so_far = store.read("campaign_totals") if in_step else signed(store.read("conversions"), 1)
-        moves = so_far.unionByName(signed(merge.rows_before, -1)).unionByName(signed(merge.rows_after, 1))
-        totals = moves.groupBy("campaign_id").agg(*totals_of(*_TOTALS)).where(F.col("conversion_rows") > 0)
-        return [*merge.writes, Replace("campaign_totals", totals)]
+        moves = signed(merge.rows_before, -1).unionByName(signed(merge.rows_after, 1))
+        if "campaign_totals" in store and store.version("campaign_totals") >= store.version("conversions"):
+            totals = merge_by_part(store, "campaign_totals", moves, CAMPAIGN_BUCKETS, add_up)
+        else:
+            totals = Replace("campaign_totals", add_up(signed(store.read("conversions"), 1), moves), CAMPAIGN_BUCKETS)
+        return [*merge.writes, totals]
 
     return [to_store(updates, root, "change_feed", writes, interval)]
 
@@ -78,7 +85,7 @@ def row_alerts(tables: Warehouse) -> DataFrame:
 
 
 def maintain_fact(
-    streams: Warehouse, root: str, interval: str | None = None, layout: Layout = BY_MONTH
+    streams: Warehouse, root: str, interval: str | None = None, layout: Periods = BY_DAY
 ) -> list[StreamingQuery]:
     """Keep the fact current from streams of traffic and conversions and fixed dimensions; :func:`read_fact` gives it.
 
@@ -94,7 +101,7 @@ def maintain_fact(
         sales = batch.where(present("conversion_id")).select(*SCHEMAS["conversions"].names)
         is_matched, periods = present("conversion_id"), None
         if "unmatched_fact" in store:
-            periods = store.periods_touched("unmatched_fact", batch)
+            periods = store.parts_touched("unmatched_fact", batch)
             # Only the stored rows of the batch's own campaign-days take part in the joins.
             busy_days = broadcast_if_small(traffic.select(*CAMPAIGN_DAY).distinct())
             sold_days = broadcast_if_small(sales.select(*CAMPAIGN_DAY).distinct())
@@ -133,14 +140,17 @@ def maintain_budget_alerts(
     def writes(store: TableStore, batch: DataFrame) -> list[Write]:
         days = per_campaign(batch, ["commission_paid"], ["date"])
         spend = materialize(days.join(budgets, "campaign_id", "left_semi"))
+        alerts, parts = budget_alerts(spend, budgets), None
         if "budget_alerts" in store:
             touched = broadcast_if_small(spend.select("campaign_id").distinct())
-            history = store.read("daily_spend").join(touched, "campaign_id", "left_semi").unionByName(spend)
-            standing = store.read("budget_alerts").join(touched, "campaign_id", "left_anti")
+            parts = store.parts_touched("budget_alerts", touched)
+            history = store.read("daily_spend", parts).join(touched, "campaign_id", "left_semi").unionByName(spend)
+            standing = store.read("budget_alerts", parts).join(touched, "campaign_id", "left_anti")
             alerts = standing.unionByName(budget_alerts(history, budgets))
-        else:
-            alerts = budget_alerts(spend, budgets)
-        return [Append("daily_spend", spend), Replace("budget_alerts", alerts)]
+        return [
+            Append("daily_spend", spend, CAMPAIGN_BUCKETS),
+            Replace("budget_alerts", alerts, CAMPAIGN_BUCKETS, parts),
+        ]
 
     return [to_store(conversions.select(*CAMPAIGN_DAY, "commission_paid"), root, "budget_alerts", writes, interval)]
 

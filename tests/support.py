@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 import duckdb
 import pandas as pd
@@ -116,6 +117,13 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
             spark.conf.set(key, value)
 
 
+def make_unreadable(df: DataFrame) -> None:
+    """Damage the files of a test's own table on purpose, so that any job that opens them fails."""
+    assert df.inputFiles()
+    for uri in df.inputFiles():
+        Path(unquote(urlsplit(uri).path)).write_bytes(b"not Parquet")
+
+
 def physical_plan(df: DataFrame) -> str:
     """The physical plan: the final one, if the DataFrame has been collected."""
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

@@ -15,13 +15,18 @@ from clickledger.sources.store import TableStore
 # Each command line with a table that it must fill. {out} is a new folder, and {own} a warehouse to change.
 COMMANDS = {
     "validate {csv} {out}": "line_counts",
-    "refresh {csv} {out} --period day --min-accepted-share 0.1": "traffic",
-    "load-clicks {click_log} {own}": "traffic_changes",
+    "refresh {csv} {out} --period month --min-accepted-share 0.1": "traffic",
+    "load-clicks {click_log} {own}": "conversions_changes",
+    "consolidate {csv} {out}": "file_columns",
+    "csv-conversions {csv} {out}": "daily_conversions",
+    "append {traffic} {out} traffic": "traffic",
+    "compact {own}": "traffic",
+    "repair {data} {out}": "id_map",
     "append-conversions {conversion_updates} {own} --batch-id monday": "appended_conversions",
     "upsert-conversions {conversion_updates} {own}": "applied_changes",
     "dedup-clicks {click_log} {out}": "clicks",
     "dashboard {data} {out} --start 2025-04-01 --verticals Tech": "top_partners",
-    "quarantine {data} {out}": "quarantined_fact",
+    "quarantine {data} {out}": "checked_fact",
     "backfill-partner-days {data} {out} --start 2025-06-01 --max-months 1": "partner_days",
     "train-propensity {click_log} {out} --cutoff 2025-07-28": "scores",
     "train-recommendations {click_log} {out} --cutoff 2025-07-28": "recommendations",

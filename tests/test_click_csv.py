@@ -6,9 +6,9 @@ import datetime as dt
 import gzip
 from decimal import Decimal
 
-from clickledger.jobs.loading import validate_click_files
+from clickledger.jobs.loading import consolidate_click_files, validate_click_files
 from clickledger.sources.click_archive import restore_csv_files
-from clickledger.sources.click_csv import MISSING_VALUE_MARKERS, Dialect, read_clicks
+from clickledger.sources.click_csv import MISSING_VALUE_MARKERS, ClickFiles, Dialect, read_clicks
 from clickledger.sources.store import TableStore
 from clickledger.sources.warehouse import read_table
 from tests.support import assert_same_rows, rows_of, spark_settings
@@ -68,6 +68,42 @@ def test_records_may_span_lines_on_request(spark, tmp_path):
     assert rows_of(clicks, "click_id", "utm_source") == [*enumerate(sources.values()), (9, "alpha")]
 
 
+def test_wide_and_damaged_records_read_alike_in_both_dialects(spark, tmp_path):
+    def wide(text: str, filler: str) -> str:
+        return ",".join([*(f"{filler}{number}" for number in range(193)), text])
+
+    damaged = [wide(line(source="al,pha"), "v"), wide(line(), "v").removesuffix(",spring"), "short"]
+    sound = [wide(line(number, source='"a,""b"""'), "v") for number in range(3000)]
+    (tmp_path / "in").mkdir()
+    folder = write(tmp_path / "in" / "a.csv", wide(HEADER, "extra"), *damaged, *sound, line_break="\r\n")
+    clicks = read_clicks(spark, folder, Dialect(multi_line=True))
+    assert_same_rows(clicks, read_clicks(spark, folder))
+    assert rows_of(clicks, "click_id", "utm_source", "extra192") == [(n, 'a,"b"', "v192") for n in range(3000)]
+    counts = validate_click_files(spark, folder, str(tmp_path / "out"), Dialect(multi_line=True))
+    assert rows_of(counts) == [("a.csv", "bad_shape", 3), ("a.csv", "ok", 3000)]
+
+
+def test_undeclared_columns_pass_through_whatever_their_names(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    names = "product_category,a.b,Note,note,note,file_name,"
+    write(tmp_path / "in" / "a.csv", f"{HEADER},{names}", f"{line()},audio,1,2,3,4,5,NA")
+    write(tmp_path / "in" / "b.csv", HEADER, line(2))
+    folder = write(tmp_path / "in" / "unusable.csv", f"{HEADER},unseen", "short")
+    columns = ("product_category", "a_b", "Note", "note_2", "file_name_2", "unnamed")
+    expected = [(None,) * 6, ("audio", "1", "2", "3", "5", None)]
+    assert rows_of(read_clicks(spark, folder), *columns) == expected
+    store = consolidate_click_files(spark, folder, str(tmp_path / "out"))
+    assert rows_of(store.read("clicks"), *columns) == expected and "unseen" not in store.read("clicks").columns
+    assert ("a.csv", "file_name", "file_name_2") in rows_of(store.read("file_columns"))
+
+
+def test_headers_are_found_without_reading_on(spark, tmp_path):
+    packed = gzip.compress("\n".join([HEADER, *(line(number) for number in range(600_000))]).encode(), 1)
+    # The file's end is cut off on purpose, so that reading all of it would fail.
+    (tmp_path / "a.csv.gz").write_bytes(packed[:-100])
+    assert rows_of(ClickFiles(spark, str(tmp_path)).headers, "header") == [(HEADER,)]
+
+
 def test_damaged_lines_are_quarantined_with_the_first_reason_that_applies(spark, tmp_path):
     damaged = {
         line(source='"open'): "bad_shape",

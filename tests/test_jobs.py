@@ -8,13 +8,16 @@ from unittest.mock import patch
 import pytest
 
 from clickledger.cli import main
-from clickledger.jobs import backfill, loading, merging, reporting
+from clickledger.jobs import backfill, loading, maintenance, merging, reporting
 from clickledger.operators.enrichment import VARIANTS, VERTICALS
+from clickledger.operators.fact import SALES_MEASURES, performance_fact
+from clickledger.operators.ingest import build_warehouse
+from clickledger.operators.lookups import campaign_directory
 from clickledger.schemas import Warehouse
 from clickledger.sources.files import Files
 from clickledger.sources.store import TableStore
-from clickledger.sources.warehouse import write_warehouse
-from tests.support import rows_of, table, warehouse, write_data_dir
+from clickledger.sources.warehouse import append_table, read_table, read_warehouse, write_warehouse
+from tests.support import assert_same_rows, make_unreadable, rows_of, table, warehouse, write_data_dir
 
 # The last line is damaged on purpose.
 CLICK_FILE = """click_id,timestamp,product_price,device_type,utm_source,utm_medium,utm_campaign
@@ -82,6 +85,35 @@ def test_unusable_files_do_not_replace_the_warehouse(spark, store, click_file):
     assert after["line_counts"] == [("clicks.csv", "bad_header", 4)]
 
 
+def test_a_rejected_refresh_leaves_a_plain_folder_readable(spark, tmp_path, click_file):
+    root = write_data_dir(tmp_path, **STORED)
+    before = [rows_of(rows) for rows in read_warehouse(spark, root)]
+    click_file.write_text(CLICK_FILE.replace("utm_source", "source"))
+    with pytest.raises(loading.InputRejected):
+        loading.refresh_warehouse(spark, str(click_file), root)
+    assert [rows_of(rows) for rows in read_warehouse(spark, root)] == before
+
+
+def test_observed_sales_are_kept_and_only_files_without_any_are_modelled(spark, tmp_path):
+    def write(source: str, columns: str = "", values: str = "") -> None:
+        lines = (f"{number},2025-08-04 10:00:00,100,Mobile,{source},Email,spring{values}" for number in range(100))
+        (tmp_path / "in" / f"{source}.csv").write_text("\n".join([CLICK_FILE.splitlines()[0] + columns, *lines]))
+
+    (tmp_path / "in").mkdir()
+    write("sold", ",is_converted,commission_rate", ",true,0.1")
+    write("unknown", ",is_converted,commission_rate", ",,0.1")
+    for number in range(5):
+        write(f"plain{number}")
+    loading.refresh_warehouse(spark, str(tmp_path / "in"), str(tmp_path / "warehouse"))
+    report = loading.build_daily_conversions(spark, str(tmp_path / "in"), str(tmp_path / "days"))
+    assert report == {"observed_clicks": 200, "modelled_clicks": 500}
+    days = rows_of(TableStore(spark, str(tmp_path / "days")).read("daily_conversions"), "utm_source", *SALES_MEASURES)
+    assert days[-2:] == [("sold", 100, 10_000, 1_000), ("unknown", 0, 0, 0)]
+    assert 2 < sum(row[1] for row in days[:5]) < 30
+    stored = performance_fact(read_warehouse(spark, str(tmp_path / "warehouse")))
+    assert rows_of(stored, "partner_name", *SALES_MEASURES) == days
+
+
 def test_an_append_guards_the_key_through_stops_and_repeats(spark, store):
     batch = [change(1, "insert", 2), change(2, "insert", 3, 50), change(2, "insert", 3, 50), change(3, "insert", 3, 60)]
     updates = table(spark, "conversion_updates", [*batch, change(4, "update", 4)])
@@ -95,15 +127,85 @@ def test_an_append_guards_the_key_through_stops_and_repeats(spark, store):
     assert rows_of(store.read("conversions"), "conversion_id", "revenue") == [(1, 30), (2, 20), (3, 50)]
 
 
-def test_an_upsert_rewrites_only_its_months_and_ignores_stale_changes(spark, store):
-    january = store.read("conversions", ["2025-01-01"]).inputFiles()
+def test_an_upsert_rewrites_only_its_days_and_ignores_stale_changes(spark, store):
+    append_table(table(spark, "conversions", [(4, 7, "2025-02-12", 1, 10, 1)]), store.root, "conversions")
+    store.refresh()
+    other_days = store.read("conversions", ["2025-01-10", "2025-02-12"]).inputFiles()
     newer = [change(5, "delete", 2, day=2), change(6, "update", 3, 70, day=2), change(7, "delete", 9)]
     report = merging.upsert_conversions(store, table(spark, "conversion_updates", newer))
     assert report == {"inserted": 1, "updated": 0, "deleted": 1, "ignored": 1}
     stale = [change(8, "update", 2, 1), change(9, "update", 3, 1)]
     assert not any(merging.upsert_conversions(store, table(spark, "conversion_updates", newer + stale)).values())
-    assert rows_of(store.read("conversions"), "conversion_id", "revenue") == [(1, 30), (3, 70)]
-    assert store.read("conversions", ["2025-01-01"]).inputFiles() == january
+    assert rows_of(store.read("conversions"), "conversion_id", "revenue") == [(1, 30), (3, 70), (4, 10)]
+    assert len(other_days) == 2 and set(other_days) < set(store.read("conversions").inputFiles())
+
+
+def test_an_upsert_reads_only_its_own_bucket_of_the_change_log(spark, store):
+    far_id = 5 * merging.CHANGE_BUCKETS.span
+    deletions = [change(1, "delete", 2), change(2, "delete", far_id)]
+    merging.upsert_conversions(store, table(spark, "conversion_updates", deletions))
+    make_unreadable(store.read("applied_changes", ["0"]))
+    stale = table(spark, "conversion_updates", [change(0, "update", far_id)])
+    assert not any(merging.upsert_conversions(store, stale).values())
+
+
+def test_two_half_loads_give_the_sales_of_one_full_build_and_a_rerun_adds_nothing(spark, awkward_dir, tmp_path):
+    def sales(tables: Warehouse):
+        named = tables.conversions.join(campaign_directory(tables.campaigns, tables.partners), "campaign_id")
+        return named.select("partner_name", "campaign_name", "date", "orders", "revenue", "commission_paid")
+
+    log, store = read_table(spark, awkward_dir, "click_log"), write_warehouse(warehouse(spark), str(tmp_path))
+    first = merging.load_clicks(store, log.where("click_id < 200"), "first")
+    with patch.object(merging, "largest_id", side_effect=AssertionError):
+        second = merging.load_clicks(store, log.where("click_id >= 200"), "second")
+    assert merging.load_clicks(store, log, "first") == {}
+    assert_same_rows(sales(read_warehouse(spark, store.root)), sales(build_warehouse(log)))
+    assert first["conversions"]["updated"] == 0 < second["conversions"]["updated"]
+    assert all(first[name]["inserted"] + second[name]["inserted"] == store.read(name).count() for name in first)
+
+
+def test_a_stopped_load_changes_no_table_and_the_next_one_changes_all(spark, store):
+    sale = {"is_converted": True, "product_price": 40, "commission_rate": "0.25"}
+    clicks = table(spark, "click_log", [click(1, source="beta"), click(2, source="beta", device=None) | sale])
+    before = snapshot(spark, store.root)
+    with stopping_before_the_commit(), pytest.raises(OSError):
+        merging.load_clicks(store, clicks, "monday")
+    assert snapshot(spark, store.root) == before
+    assert merging.load_clicks(store, clicks, "monday") == dict.fromkeys(STORED, {"inserted": 1, "updated": 0})
+    assert rows_of(store.read("conversions"))[-1] == (3, 8, dt.date(2025, 2, 10), 1, 40, 10, None)
+    uncounted = rows_of(store.read("uncounted_clicks"), "click_id", "table_name", "reason")
+    assert uncounted == [(2, "traffic", "missing_device_type")]
+
+
+def test_a_repair_accounts_for_every_row(spark, tmp_path):
+    day = "2025-01-10"
+    source = write_data_dir(
+        tmp_path,
+        partners=[(1, "alpha"), (2, "alpha"), (3, None), (4, None)],
+        campaigns=[(1, 1, "spring"), (2, 2, "spring"), (3, 9, "spring")],
+        traffic=[(1, 1, day), (2, 1, day), (3, 2, day), (4, 3, day)],
+        conversions=[(1, 1, day, 1, 10), (2, 1, day, 1, 10), (3, 2, day, None, 5), (4, 1, None, 7), (5, None, day)],
+    )
+    repaired = maintenance.repair_warehouse(spark, source, str(tmp_path / "repaired"))
+    fates = {name: [] for name in Warehouse._fields}
+    for name, _, action, target_id in rows_of(repaired.read("id_map")):
+        fates[name].append((action, target_id))
+    assert fates == {
+        "partners": [("merged", 2), ("kept", 2), ("kept", 3), ("kept", 4)],
+        "campaigns": [("merged", 2), ("kept", 2), ("orphan", None)],
+        "traffic": [("duplicate", 2), ("kept", 2), ("kept", 3), ("orphan", None)],
+        "conversions": [("duplicate", 3), ("merged", 3), ("kept", 3), ("kept", 4), ("orphan", None)],
+    }
+    sales = rows_of(repaired.read("conversions"), "conversion_id", "campaign_id", *SALES_MEASURES)
+    assert sales == [(3, 2, 1, 15, None), (4, 2, 7, None, None)]
+    assert rows_of(repaired.read("quarantined_traffic"), "campaign_id", "reason") == [(1, "duplicate"), (3, "orphan")]
+
+
+def test_a_repair_that_cannot_keep_the_keys_publishes_nothing(spark, tmp_path):
+    source = write_data_dir(tmp_path, partners=[(1, "alpha"), (1, "beta")])
+    with pytest.raises(maintenance.RepairFailed, match="duplicate_id"):
+        maintenance.repair_warehouse(spark, source, str(tmp_path / "repaired"))
+    assert not (tmp_path / "repaired").exists()
 
 
 def test_a_batch_of_clicks_is_added_to_traffic_only_once(spark, store):
@@ -183,5 +285,5 @@ def test_quarantined_and_clean_rows_make_up_the_fact(spark, tmp_path):
     refund = (3, 7, "2025-02-10", 0, -5, 0)
     source = write_data_dir(tmp_path, **STORED | {"conversions": [*STORED["conversions"], refund]})
     written = reporting.quarantine_critical_rows(spark, source, str(tmp_path / "out"))
-    assert rows_of(written.read("clean_fact"), "conversion_id") == [(1,), (2,)]
-    assert rows_of(written.read("quarantined_fact"), "conversion_id", "negative_amounts") == [(3, True)]
+    assert rows_of(written.read("checked_fact", ["clean"]), "conversion_id") == [(1,), (2,)]
+    assert rows_of(written.read("checked_fact", ["quarantined"]), "conversion_id", "negative_amounts") == [(3, True)]

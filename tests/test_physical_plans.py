@@ -7,9 +7,12 @@ import re
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from clickledger.operators import fact, kpis
 from clickledger.operators.clicks import current_clicks
+from clickledger.operators.ingest import build_warehouse
 from clickledger.plans.catalog import QUERIES
 from clickledger.sources.warehouse import read_table, read_warehouse
 from tests.support import physical_plan
@@ -34,12 +37,20 @@ def scans(df, table: str) -> list[str]:
     return [line for line in physical_plan(df).splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
 
 
+def steps_of(build) -> list:
+    """The DataFrame that ``build`` returns, and all that it checkpoints or writes on the way."""
+    with (
+        patch.object(DataFrame, "checkpoint", autospec=True, side_effect=DataFrame.checkpoint) as checkpoint,
+        patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write,
+    ):
+        result = build()
+    checkpointed = [call.args[0] for call in checkpoint.call_args_list]
+    return [result, *checkpointed, *(call.args[0]._df for call in write.call_args_list)]
+
+
 @pytest.mark.parametrize("name", TEMPTING)
 def test_no_step_crosses_tables_or_orders_everything_in_one_task(spark, awkward_dir, name):
-    frame_class = type(spark.range(1))
-    with patch.object(frame_class, "checkpoint", autospec=True, side_effect=frame_class.checkpoint) as checkpoint:
-        result = QUERIES[name](spark, awkward_dir)
-    for step in [result, *(call.args[0] for call in checkpoint.call_args_list)]:
+    for step in steps_of(lambda: QUERIES[name](spark, awkward_dir)):
         plan = physical_plan(step)
         assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
         assert not re.search(r"windowspecdefinition\(\S+ (ASC|DESC)|windowspecdefinition\(specifiedwindowframe", plan)
@@ -52,6 +63,23 @@ def test_a_date_filter_on_the_fact_reaches_both_scans(spark, awkward_dir):
         assert "GreaterThanOrEqual(date,2025-04-01)" in scan
 
 
+def test_every_scan_behind_the_filtered_fact_carries_the_date_bounds(spark, awkward_dir):
+    steps = steps_of(lambda: QUERIES["fact_in_review_period"](spark, awkward_dir))
+    found = [scan for step in steps for table in ("traffic", "conversions") for scan in scans(step, table)]
+    assert len(found) == 4
+    assert all("GreaterThanOrEqual(date,2025-04-01), LessThanOrEqual(date,2025-06-30)" in scan for scan in found)
+
+
+def test_a_warehouse_is_built_from_one_scan_of_the_clicks(spark, awkward_dir):
+    steps = steps_of(lambda: build_warehouse(read_table(spark, awkward_dir, "click_log")).traffic)
+    assert sum(len(scans(step, "click_log")) for step in steps) == 1
+
+
+def test_the_dashboard_is_built_from_one_scan_of_traffic(spark, awkward_dir):
+    steps = steps_of(lambda: QUERIES["dashboard_refresh"](spark, awkward_dir))
+    assert sum(len(scans(step, "traffic")) for step in steps) == 1
+
+
 def test_the_daily_trend_reads_only_the_keys_of_traffic_and_forces_no_broadcast(spark, awkward_dir):
     trend = kpis.daily_trend(fact.condensed_fact(read_warehouse(spark, awkward_dir)))
     assert scans(trend, "traffic")[0].endswith("struct<campaign_id:bigint,date:date>")

@@ -73,7 +73,8 @@ def test_findings_come_in_order_with_their_messages(fact):
         (1, "CRITICAL", "Found 1 rows where Clicks > Impressions."),
         (2, "CRITICAL", "Found 1 rows with negative Revenue or Commission."),
     ]
-    clean, failing = quality.split_critical_rows(fact)
+    judged = quality.judge_critical_rows(fact)
+    clean, failing = judged.where("verdict = 'clean'"), judged.where("verdict = 'quarantined'")
     assert rows_of(quality.quality_report(clean)) == [(0, "PASSED", "all", 0, "All data quality checks passed.")]
     assert clean.count() + failing.count() == len(EDGE_CASES)
 

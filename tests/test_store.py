@@ -5,17 +5,20 @@ from __future__ import annotations
 import datetime as dt
 import math
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from clickledger import workspace
+from clickledger.operators import fact
 from clickledger.schemas import SCHEMAS, SchemaError, conform
 from clickledger.session import with_settings
-from clickledger.sources.store import BY_DAY, Append, Replace, TableStore
+from clickledger.sources.files import Files
+from clickledger.sources.layouts import BY_DAY, BY_MONTH
+from clickledger.sources.store import Append, Replace, TableStore
 from clickledger.sources.warehouse import append_table, read_warehouse, write_warehouse
-from tests.support import assert_same_rows, physical_plan, rows_of, table, warehouse
+from tests.support import assert_same_rows, physical_plan, rows_of, table, warehouse, write_data_dir
 
 TRAFFIC = [(1, 1, "2025-01-31"), (2, 1, "2025-02-01"), (3, 1, "2025-02-15"), (4, 1, None)]
 
@@ -38,7 +41,35 @@ def test_a_warehouse_reads_back_exactly_as_written(spark, awkward_dir, tmp_path)
 def test_a_date_range_opens_only_its_own_periods(spark, published):
     traffic = read_warehouse(spark, published, dt.date(2025, 2, 2), dt.date(2025, 2, 28)).traffic
     assert rows_of(traffic, "traffic_id") == [(3,)]
-    assert all("period=2025-02-01" in path for path in traffic.inputFiles())
+    assert all("date=2025-02-15" in path for path in traffic.inputFiles())
+    write_warehouse(warehouse(spark, traffic=TRAFFIC), published, BY_MONTH)
+    traffic = read_warehouse(spark, published, dt.date(2025, 2, 2), dt.date(2025, 2, 28)).traffic
+    assert rows_of(traffic, "traffic_id") == [(3,)]
+    assert all("part=2025-02-01" in path for path in traffic.inputFiles())
+
+
+def test_a_later_date_filter_opens_no_other_day(spark, published):
+    tables = read_warehouse(spark, published)
+    for other_day in Path(published).glob("traffic/*/date=2025-01-31/*.parquet"):
+        other_day.write_bytes(b"damaged on purpose, so that opening it would fail")
+    assert rows_of(fact.filter_dates(tables.traffic, dt.date(2025, 2, 1)), "traffic_id") == [(2,), (3,)]
+
+
+def test_an_append_to_a_plain_folder_keeps_all_its_tables(spark, tmp_path):
+    root = write_data_dir(tmp_path, partners=[(1, "old")], traffic=TRAFFIC)
+    append_table(table(spark, "traffic", [(5, 1, "2025-02-20")]), root, "traffic")
+    assert rows_of(read_warehouse(spark, root).partners, "partner_name") == [("old",)]
+    assert rows_of(read_warehouse(spark, root, dt.date(2025, 2, 2)).traffic, "traffic_id") == [(3,), (5,)]
+    TableStore(spark, root).compact("traffic")
+    assert read_warehouse(spark, root).traffic.count() == 5
+
+
+def test_an_append_to_a_dated_table_rewrites_nothing_and_shows_in_a_date_range(spark, published):
+    stored = read_warehouse(spark, published).traffic.inputFiles()
+    append_table(table(spark, "traffic", [(5, 1, "2025-02-15"), (6, 1, None)]), published, "traffic")
+    assert set(stored) < set(read_warehouse(spark, published).traffic.inputFiles())
+    assert rows_of(read_warehouse(spark, published, dt.date(2025, 2, 2)).traffic, "traffic_id") == [(3,), (5,)]
+    assert rows_of(read_warehouse(spark, published).traffic.where("date is null"), "traffic_id") == [(4,), (6,)]
 
 
 def test_a_failed_publish_leaves_the_previous_warehouse_whole(spark, published):
@@ -84,7 +115,7 @@ def test_replacing_periods_leaves_the_files_of_the_others(spark, tmp_path):
     store.commit(Replace("traffic", table(spark, "traffic", TRAFFIC), BY_DAY))
     others = store.read("traffic", ["2025-01-31", "undated"]).inputFiles()
     february = table(spark, "traffic", [(9, 1, "2025-02-01")])
-    store.commit(Replace("traffic", february, periods=["2025-02-01", "2025-02-15"]))
+    store.commit(Replace("traffic", february, parts=["2025-02-01", "2025-02-15"]))
     assert rows_of(store.read("traffic"), "traffic_id") == [(1,), (4,), (9,)]
     assert set(others) < set(store.read("traffic").inputFiles())
 
@@ -108,6 +139,23 @@ def test_compaction_keeps_the_rows_and_lists_the_old_folders_without_removing_th
     assert [Path(folder).is_dir() for folder in store.unused_folders()] == [True, True]
 
 
+def test_compaction_by_tiers_leaves_gathered_folders_alone_until_enough_are_alike(spark, tmp_path):
+    store, folders = TableStore(spark, str(tmp_path)), []
+    for number in range(5):
+        store.commit(Append("numbers", spark.range(number, number + 1, numPartitions=1)))
+        store.compact("numbers", fan_in=2)
+        folders.append(len(store.read("numbers").inputFiles()))
+    assert folders == [1, 1, 2, 1, 2] and rows_of(store.read("numbers")) == [(number,) for number in range(5)]
+
+
+def test_catching_up_lists_no_manifests(spark, published):
+    reader = TableStore(spark, published)
+    TableStore(spark, published).commit(progress={"step": 1})
+    with patch.object(Files, "last_name", side_effect=AssertionError):
+        reader.refresh()
+    assert reader.progress == {"step": 1}
+
+
 def test_intermediate_results_lie_in_the_configured_folder(spark):
     assert workspace.new_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 

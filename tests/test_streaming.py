@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -15,11 +16,14 @@ from clickledger.jobs.merging import upsert_conversions
 from clickledger.plans import streams_sql
 from clickledger.plans.inputs import scratch_copy
 from clickledger.sources.store import TableStore
+from clickledger.sources.warehouse import write_warehouse
 from clickledger.streaming import clicks
 from clickledger.streaming import warehouse as warehouse_streams
 from clickledger.streaming.feeds import await_all, watch_click_files, watch_table
+from clickledger.streaming.sinks import COMPACTION_FAN_IN
+from clickledger.workspace import shared_folder
 from tests.awkward_data import awkward_tables
-from tests.support import arrow_table, assert_same_rows, rows_of, run_sql, table, warehouse
+from tests.support import arrow_table, assert_same_rows, make_unreadable, rows_of, run_sql, table, warehouse
 
 NOON = dt.datetime(2025, 7, 1, 12)
 HEADER = "timestamp,product_price,device_type,utm_source,utm_medium,utm_campaign\n"
@@ -105,6 +109,36 @@ def test_a_redelivery_is_dropped_however_late_it_comes(spark, log, root):
     assert rows_of(passed, "click_id", "is_converted") == [(1, False), (2, None)]
 
 
+def test_an_old_redelivery_opens_only_its_own_bucket(spark, log, root):
+    span = clicks.CLICK_BUCKETS.span
+    log.add(*(delivery(bucket * span, 0) for bucket in range(4)))
+    await_all(clicks.keep_first_deliveries(log.stream, root))
+    make_unreadable(TableStore(spark, root).read("first_deliveries", ["1", "2", "3"]))
+    log.add(delivery(0, 0, received=10), delivery(4 * span, 10))
+    await_all(clicks.keep_first_deliveries(log.stream, root))
+    assert rows_of(TableStore(spark, root).read("first_deliveries", ["0", "4"]), "click_id") == [(0,), (4 * span,)]
+
+
+def test_many_batches_of_files_are_compacted_stored_once_and_outlive_a_publish(spark, tmp_path, root):
+    landing, scratch = tmp_path / "landing", Path(shared_folder(spark))
+    landing.mkdir()
+    staged = set(scratch.glob("*/*.parquet"))
+    for number in range(COMPACTION_FAN_IN):
+        (landing / f"[{number}] *.csv").write_text(f"note{number},{HEADER}x,2025-08-04 10:00:00,1,Mobile,alpha,Email,c")
+    await_all(clicks.ingest_click_files(watch_click_files(spark, str(landing), files_per_batch=1), root))
+    assert set(scratch.glob("*/*.parquet")) == staged
+    loaded = write_warehouse(warehouse(spark), root).read("clicks")
+    assert rows_of(loaded, "other_columns") == [([(f"note{number}", "x")],) for number in range(COMPACTION_FAN_IN)]
+    assert len(loaded.inputFiles()) == 1
+
+
+def test_an_old_file_that_lands_last_still_counts_in_its_windows(spark, log, root):
+    for minute in (10_000, 20_000, 0):
+        log.add(delivery(minute, minute))
+        await_all(clicks.maintain_partner_windows(log.stream, table(spark, "partners", [(1, "alpha")]), root))
+    assert rows_of(TableStore(spark, root).read("partner_windows"), "clicks") == [(1,)] * 12
+
+
 def test_windows_survive_a_replayed_batch_and_take_the_latest_allowed_click(spark, log, root):
     partners = table(spark, "partners", [(1, "alpha"), (2, "alpha"), (3, None)])
     log.add(delivery(1, 0), delivery(2, 2880, received=1440), delivery(3, 0, utm_source=None))
@@ -182,3 +216,15 @@ def test_only_a_refund_dated_before_an_alert_withdraws_it(spark, tmp_path, root)
     sales.add((4, 1, "2025-01-09", 0, 0, -1), (5, 2, "2025-01-11", 0, 0, -50))
     await_all(warehouse_streams.maintain_budget_alerts(sales.stream, plans, root))
     assert rows_of(TableStore(spark, root).read("budget_alerts"), "campaign_id", "percent") == [(2, 80), (3, 80)]
+
+
+def test_a_batch_of_sales_opens_only_the_spend_and_alerts_of_its_own_campaigns(spark, tmp_path, root):
+    sales, far = Landing(spark, tmp_path, "conversions"), warehouse_streams.CAMPAIGN_BUCKETS.span
+    plans = table(spark, "campaign_plans", [{"campaign_id": number, "budget": 100} for number in (1, far)])
+    sales.add((1, 1, "2025-01-10", 1, 0, 80), (2, far, "2025-01-10", 1, 0, 80))
+    await_all(warehouse_streams.maintain_budget_alerts(sales.stream, plans, root))
+    for name in ("daily_spend", "budget_alerts"):
+        make_unreadable(TableStore(spark, root).read(name, ["1"]))
+    sales.add((3, 1, "2025-01-11", 1, 0, 20))
+    await_all(warehouse_streams.maintain_budget_alerts(sales.stream, plans, root))
+    assert rows_of(TableStore(spark, root).read("budget_alerts", ["0"]), "percent") == [(80,), (100,)]

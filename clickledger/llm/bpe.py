@@ -18,15 +18,13 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from clickledger.llm.tasks import TextFunction, text_record, with_fields
-from clickledger.llm.tokens import CACHED_WORDS, Memo, is_wordwise, pack_ids, per_worker, text_encoder, unpack_ids
+from clickledger.llm.tokens import BYTE_SYMBOLS, Memo, per_worker, text_encoder, unpack_ids
 
+# A worker remembers this many verdicts on token pairs, and the ids of this many pieces from the word splitter.
 CACHED_PAIRS = 170_000
+CACHED_PIECES = 170_000
 
-# Byte-level vocabularies write printable bytes as themselves, and the others as the characters from U+0100 on.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
-    chr(0x100 + place): byte for place, byte in enumerate(sorted(set(range(0x100)) - set(_PRINTABLE)))
-}
+_BYTE_OF = {symbol: byte for byte, symbol in enumerate(BYTE_SYMBOLS)}
 # A word's last symbol with its end-of-word suffix is matched as one character, this far up in Unicode.
 _WORD_END_SHIFT = 0x200
 _IDS_PER_STEP = 1 << 18
@@ -184,8 +182,8 @@ class Codec:
         self.added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(map(re.escape, self.added), key=len, reverse=True)
         self.added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self.word_ids = self._word_ids if is_wordwise(settings) else Memo(self._word_ids, CACHED_WORDS).__getitem__
-        self.encode = text_encoder(settings, self._text_ids)
+        self.word_ids = Memo(self.backtracker.encode, CACHED_PIECES)
+        self.encode = text_encoder(settings, self._text_ids, self.backtracker.encode)
 
         self.spaced = settings.get("decoder") is None
         names = model["vocab"] | self.added
@@ -196,18 +194,16 @@ class Codec:
         joined = self.table.join(ids)
         return (joined[1:] if self.spaced else joined).decode(errors="replace")
 
-    def _text_ids(self, text: str) -> bytes:
-        parts = []
+    def _text_ids(self, text: str) -> list[int]:
+        ids = []
         for stretch in self.added_pattern.split(text):
             if stretch in self.added:
-                parts.append(pack_ids([self.added[stretch]]))
+                ids.append(self.added[stretch])
             elif stretch:
                 normal = self.normalizer.normalize_str(stretch) if self.normalizer is not None else stretch
-                parts.extend(self.word_ids(word) for word, _ in self.splitter.pre_tokenize_str(normal))
-        return b"".join(parts)
-
-    def _word_ids(self, word: str) -> bytes:
-        return pack_ids(self.backtracker.encode(word))
+                for word, _ in self.splitter.pre_tokenize_str(normal):
+                    ids += self.word_ids[word]
+        return ids
 
     def _decoded_bytes(self, name: str) -> bytes:
         if self.spaced:

@@ -9,6 +9,7 @@ import hashlib
 import json
 import os
 import re
+import string
 import struct
 from collections.abc import Callable, Hashable, Sequence
 from pathlib import Path
@@ -20,9 +21,14 @@ from tokenizers import Tokenizer
 
 T = TypeVar("T")
 Encoder = Callable[[bytes], bytes]
+IdFunction = Callable[[str], Sequence[int]]
 
 ID_TYPE = np.dtype("<u4")
 
+# Byte-level vocabularies write printable bytes as themselves, and the others as the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x00, 0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_SYMBOLS = "".join(chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
+
 # A worker remembers this many words, and this many spellings of them with capitals or punctuation: about 200 MB.
 CACHED_WORDS = 1_000_000
 CACHED_SPELLINGS = 340_000
@@ -43,8 +49,9 @@ _WORDWISE_PRE_TOKENIZERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# Latin-1 letters and then ASCII punctuation, which all versions of Unicode normalise and lower-case alike.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@]*)")
+# A plain word is Latin-1 letters and then ASCII punctuation, which all versions of Unicode prepare alike.
+_LATIN_LETTERS = re.compile(rb"(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++").fullmatch
+_PUNCTUATION = string.punctuation.encode()
 
 _loaded: dict[tuple[Callable, str], object] = {}
 
@@ -93,19 +100,30 @@ def library_encoder(content: str) -> Encoder:
     tokenizer = Tokenizer.from_str(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return text_encoder(json.loads(content), lambda text: pack_ids(tokenizer.encode(text, None, False, False).ids))
+    tokenize = tokenizer.model.tokenize
+    return text_encoder(
+        json.loads(content),
+        lambda text: tokenizer.encode(text, add_special_tokens=False).ids,
+        lambda symbols: [token.id for token in tokenize(symbols)],
+    )
 
 
-def text_encoder(settings: dict, encode: Callable[[str], bytes]) -> Encoder:
-    """``encode`` for UTF-8 texts. Where a word's ids cannot depend on its neighbours, each word is encoded once."""
+def text_encoder(settings: dict, text_ids: IdFunction, word_ids: IdFunction) -> Encoder:
+    """``text_ids`` for UTF-8 texts. Where a word's ids cannot depend on its neighbours, each word is encoded once.
+
+    ``word_ids`` takes one prepared word, in byte symbols. Plain words go straight to it.
+    """
     if not is_wordwise(settings):
-        return lambda text: encode(text.decode(errors="replace"))
-    words = Memo(lambda word: encode(word.decode()), CACHED_WORDS)
+        return lambda text: pack_ids(text_ids(text.decode(errors="replace")))
+    words = Memo(lambda word: pack_ids(word_ids(word.decode("latin-1").translate(BYTE_SYMBOLS))), CACHED_WORDS)
 
     def encode_spelling(spelling: bytes) -> bytes:
-        text = spelling.decode(errors="replace")
-        plain = _PLAIN_WORD.fullmatch(text)
-        return words[plain[1].lower().encode()] + words[plain[2].encode()] if plain else words[text.encode()]
+        letters = spelling.rstrip(_PUNCTUATION)
+        if letters.isalpha():
+            return words[letters.lower()] + words[spelling[len(letters) :]]
+        if _LATIN_LETTERS(letters):
+            return words[letters.decode().lower().encode()] + words[spelling[len(letters) :]]
+        return pack_ids(text_ids(spelling.decode(errors="replace")))
 
     ids_of = Memo(encode_spelling, CACHED_SPELLINGS).__getitem__
     return lambda text: b"".join(map(ids_of, text.split()))

@@ -1,12 +1,14 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its result is written as
-Parquet to the shared folder and read again, so a lost executor never repeats an earlier stage. All stages but the last
+Parquet and read again, so neither a lost executor nor a restart repeats an earlier stage. All stages but the last
 return the columns of ``documents``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,9 @@ from clickledger.llm.pseudonyms import pseudonymize, session_key
 from clickledger.llm.queries import END_ID, SEQUENCE_LENGTH, TOKENIZER, read_documents
 from clickledger.llm.sketches import Sketcher
 from clickledger.llm.tokens import tokenizer_file
-from clickledger.workspace import stage
+from clickledger.session import build_session
+from clickledger.sources.store import Replace, TableStore
+from clickledger.workspace import new_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -70,9 +74,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Extra columns are left behind, and an empty table gives no rows."""
-    docs = read_documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output_root: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Extra columns are left behind, and an empty table gives no rows.
+
+    Each stage's result becomes a table of its name in ``output_root``, by default a new folder in the shared one. A
+    second run into the same folder skips the stages that the first one finished.
+    """
+    store, docs = TableStore(spark, output_root or new_folder(spark, "corpus")), read_documents(spark, sf_dir)
+    if store.progress.get("source", sf_dir) != sf_dir:
+        raise ValueError(f"{store.root} already holds a run over {store.progress['source']}.")
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        if name not in store:
+            store.commit(Replace(name, apply(spark, docs, sf_dir)), progress={"source": sf_dir})
+        docs = store.read(name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="a folder with documents.parquet")
+    parser.add_argument("output", help="where to keep each stage's table")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data_dir, arguments.output)

@@ -30,7 +30,7 @@ BASE_RULES: dict[str, Rule] = {
     "repeated_phrases": lambda m: 100 * m["n_repeat_words"] > 50 * m["n_words"],
 }
 RULES: dict[str, Rule] = BASE_RULES | {
-    "many_symbols": lambda m: 100 * m["n_symbols"] > 10 * m["word_chars"],
+    "many_symbols": lambda m: 100 * m["n_symbols"] > 25 * m["n_words"],
     "odd_word_length": lambda m: ~m["word_chars"].between(2 * m["n_words"], 15 * m["n_words"]),
     "repeated_lines": lambda m: (m["n_dup_lines"] > 0) & (100 * m["n_dup_lines"] > 50 * m["n_lines"]),
     "few_letters": lambda m: 100 * m["n_non_letters"] > 40 * m["word_chars"],

@@ -47,7 +47,7 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0
     coalesce(covered, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
     NOT (
         base_failed
-        OR 100 * n_symbols > 10 * word_chars
+        OR 100 * n_symbols > 25 * n_words
         OR word_chars NOT BETWEEN 2 * n_words AND 15 * n_words
         OR 100 * n_dup_lines > 50 * len(lines)
         OR 100 * length(regexp_replace(body, '[\pL\pM\x20\x09-\x0D]+', '', 'g')) > 40 * word_chars

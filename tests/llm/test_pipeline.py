@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from clickledger.workspace import stage
+from clickledger.sources.store import TableStore
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, run
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 from tests.llm.test_packing import assert_packs
@@ -33,10 +33,10 @@ def corpus(spark, rows):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     corpus(spark, CLEAN + PLANTED).write.parquet(str(tmp_path / "documents.parquet"))
-    docs, texts = spark.read.parquet(str(tmp_path / "documents.parquet")), {}
-    types = docs.dtypes
-    for name, apply in STAGES[:-1]:
-        docs = stage(apply(spark, docs, str(tmp_path)), name)
+    output, types, texts = str(tmp_path / "output"), corpus(spark, []).dtypes, {}
+    pieces = run(spark, str(tmp_path), output)
+    for name, _ in STAGES[:-1]:
+        docs = TableStore(spark, output).read(name)
         rows = rows_of(docs)
         texts[name] = {doc_id: text for doc_id, text, *_ in rows if doc_id >= 100}
         assert docs.dtypes == types and all(len(text) == n_chars and lang for _, text, lang, _, n_chars in rows)
@@ -45,7 +45,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert list(texts["near_dedup"]) == list(texts["pii"]) == [104, 105, 106]
     assert [doc_id for doc_id, text in texts["substring_dedup"].items() if PASSAGE[90:-70] in text] == [104]
     assert CARD in texts["substring_dedup"][106] and CARD not in texts["pii"][106]
-    assert_packs(run(spark, str(tmp_path)).collect(), rows_of(docs, "doc_id", "text"), 4096)
+    assert_packs(pieces.collect(), rows_of(docs, "doc_id", "text"), 4096)
+    assert set(run(spark, str(tmp_path), output).inputFiles()) == set(pieces.inputFiles())
+    with pytest.raises(ValueError, match="already holds"):
+        run(spark, f"{tmp_path}/.", output)
 
 
 @pytest.mark.parametrize(("name", "apply"), STAGES, ids=[name for name, _ in STAGES])

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import duckdb
 import pytest
 
 from clickledger.llm import queries
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import assert_same_rows, sql_of
+from tests.support import assert_matches_sql, sql_of
 
 
 @pytest.fixture(scope="module")
@@ -22,9 +21,4 @@ def odd_dir(spark, tmp_path_factory) -> str:
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_matches_its_sql(request, spark, query, folder):
     data_dir = request.getfixturevalue(folder)
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
-        expected = connection.sql(sql_of(query)).to_arrow_table()
-    actual = query(spark, data_dir).toArrow()
-    assert_same_rows(actual, expected)
-    assert actual.schema.types == expected.schema.types
+    assert_matches_sql(query(spark, data_dir).toArrow(), data_dir, sql_of(query))

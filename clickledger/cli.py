@@ -33,6 +33,7 @@ PATHS = {
     "warehouse": "the warehouse folder",
     "click_log": "Parquet files with the columns of click_log",
     "updates": "Parquet files with the columns of conversion_updates",
+    "audits": "Parquet files with the columns of source_audits",
     "batch": "Parquet files with the columns of the table, in any order",
     "plans": "Parquet files with the columns of campaign_plans",
     "landing": "the folder in which new files arrive",
@@ -149,6 +150,12 @@ def train_impressions(spark: SparkSession, args: Arguments) -> None:
     training.train_impressions(read_warehouse(spark, args.warehouse).traffic, args.output, args.cutoff)
 
 
+def train_screening(spark: SparkSession, args: Arguments) -> None:
+    """Learn from audits which sources on trial are click farms."""
+    log, audits = _parquet(spark, args.click_log, "trial_clicks"), _parquet(spark, args.audits, "source_audits")
+    training.train_screening(log, audits, args.output, args.cutoff)
+
+
 def train_clusters(spark: SparkSession, args: Arguments) -> None:
     """Put partners into peer groups."""
     training.train_partner_clusters(read_warehouse(spark, args.warehouse), args.output)
@@ -288,6 +295,7 @@ def _add_training_commands(command: Callable[..., argparse.ArgumentParser]) -> N
         command(train_propensity, "click_log", "output"),
         command(train_recommendations, "click_log", "output"),
         command(train_impressions, "warehouse", "output"),
+        command(train_screening, "click_log", "audits", "output"),
     ):
         trainer.add_argument("--cutoff", type=dt.date.fromisoformat, required=True, help="the first held-out day")
     command(train_clusters, "warehouse", "output")

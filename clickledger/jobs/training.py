@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.columns import present
-from clickledger.models import clusters, impressions, propensity, recommendations
+from clickledger.models import clusters, impressions, propensity, recommendations, screening
 from clickledger.operators.clicks import current_clicks, with_click_date
 from clickledger.schemas import Warehouse
 from clickledger.sources.store import Replace, TableStore
@@ -66,6 +66,20 @@ def train_recommendations(click_log: DataFrame, output_root: str, cutoff: dt.dat
     return _report(store, "Product recommendations")
 
 
+def train_screening(trial_clicks: DataFrame, audits: DataFrame, output_root: str, cutoff: dt.date) -> TableStore:
+    """Write ``scores`` for all sources on trial. Only those first judged from the cut-off on enter the evaluation."""
+    signs = stage(screening.source_signs(trial_clicks), "source-signs")
+    known = screening.latest_verdicts(audits.where(F.col("audit_date") < cutoff))
+    scored = screening.predict_fraud(screening.fit_screening(signs.join(known, "utm_source")), signs)
+    unseen = screening.latest_verdicts(audits).join(known, "utm_source", "left_anti")
+    store = TableStore(signs.sparkSession, output_root)
+    store.commit(
+        Replace("scores", scored.join(known.withColumnRenamed("is_fraud", "known_verdict"), "utm_source", "left")),
+        Replace("evaluation", screening.ranking_quality(scored.join(unseen, "utm_source"))),
+    )
+    return _report(store, "Source screening")
+
+
 def train_partner_clusters(tables: Warehouse, output_root: str, k: int = 5) -> TableStore:
     """Write each partner's peer group to ``members``, and each group's size and mean features to ``profiles``."""
     members = clusters.cluster_partners(clusters.partner_features(tables), k)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.columns import present, total
 from clickledger.functions.ratios import ratio_or_null
 from clickledger.models.rates import rate_prior
-from clickledger.operators.clicks import current_clicks
+from clickledger.operators.clicks import current_clicks, with_referrer_host
 from clickledger.operators.enrichment import with_sales
 from clickledger.operators.lookups import lookup_partner_id
 from clickledger.operators.ordering import assign_ids
@@ -70,9 +70,8 @@ def fraud_scores(log: DataFrame, partners: DataFrame) -> DataFrame:
 def source_evidence(log: DataFrame) -> DataFrame:
     """Per source, the counts behind each signal and the commission that its sales have earned."""
     columns = ("user_id", "timestamp", "utm_source", "referrer_url", "product_price", "is_converted", "commission_rate")
-    host = F.lower(F.regexp_extract("referrer_url", r"^\w+://([^/?#]+)", 1))
     current = with_sales(current_clicks(log, *columns).where(present("utm_source")))
-    clicks = stage(current.withColumn("host", F.nullif(host, F.lit(""))).drop("referrer_url"), "fraud-clicks")
+    clicks = stage(with_referrer_host(current), "fraud-clicks")
 
     volumes = clicks.groupBy("utm_source").agg(
         F.count("*").alias("clicks"),

@@ -22,6 +22,12 @@ def with_click_date(clicks: DataFrame) -> DataFrame:
     return clicks.withColumn("date", F.col("timestamp").cast("date"))
 
 
+def with_referrer_host(clicks: DataFrame) -> DataFrame:
+    """Put the lower-case ``host`` in place of ``referrer_url``. It is null if that is not a link."""
+    host = F.lower(F.regexp_extract("referrer_url", r"^\w+://([^/?#]+)", 1))
+    return clicks.withColumn("host", F.nullif(host, F.lit(""))).drop("referrer_url")
+
+
 def current_clicks(log: DataFrame, *columns: str) -> DataFrame:
     """``click_id`` and the given columns of each click's latest delivery.
 

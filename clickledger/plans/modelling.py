@@ -13,9 +13,10 @@ from clickledger.plans.inputs import click_log
 from clickledger.sources.warehouse import read_table, read_warehouse
 from clickledger.workspace import new_folder
 
-# The first held-out day of the click log and of traffic, and the last day that forecasts may know.
+# The first held-out day of the click log, of traffic and of the audits, and the last day that forecasts may know.
 CLICK_CUTOFF = dt.date(2025, 7, 28)
 TRAFFIC_CUTOFF = dt.date(2025, 6, 1)
+AUDIT_CUTOFF = dt.date(2025, 8, 21)
 HISTORY_END = dt.date(2025, 6, 16)
 
 
@@ -82,3 +83,9 @@ def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def partner_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sources, ranked by how unusual their timing, repeat visitors, referrers and conversion are."""
     return decimals_as_doubles(fraud.fraud_scores(click_log(spark, data_dir), read_table(spark, data_dir, "partners")))
+
+
+def trial_source_screening(spark: SparkSession, data_dir: str, cutoff: dt.date = AUDIT_CUTOFF) -> DataFrame:
+    """Each source on trial with its signs of fraud and its chance of being a click farm, learned from past audits."""
+    clicks, audits = read_table(spark, data_dir, "trial_clicks"), read_table(spark, data_dir, "source_audits")
+    return training.train_screening(clicks, audits, new_folder(spark, "screening"), cutoff).read("scores")

@@ -91,7 +91,9 @@ SCHEMAS = {
         received_at=WALL_CLOCK,
     ),
     "click_export": _table(file_name=TEXT, line_no=INTEGER, line=TEXT),
+    "source_audits": _table(audit_id=INTEGER, utm_source=TEXT, audit_date=DAY, is_fraud=FLAG),
 }
+SCHEMAS["trial_clicks"] = SCHEMAS["click_log"]
 
 # Columns that a click log cannot supply. They are null in a warehouse that was built from clicks.
 OPTIONAL_COLUMNS = {

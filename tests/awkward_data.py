@@ -129,6 +129,11 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             for number in range(1, 34)
         ],
         "click_log": deliveries + deliveries[:20] + same_moment,
+        "trial_clicks": deliveries,
+        "source_audits": [
+            (number, name, dt.date(2025, 8, 10 + number), [True, False, None][number % 3])
+            for number, name in enumerate([*NAMES, None, *NAMES[:4]])
+        ],
         "click_export": [
             *csv_file("plain.csv", HEADERS[0]),
             *csv_file("_odd name+100%/a=b~é*.csv", HEADERS[1]),

@@ -31,6 +31,7 @@ COMMANDS = {
     "train-propensity {click_log} {out} --cutoff 2025-07-28": "scores",
     "train-recommendations {click_log} {out} --cutoff 2025-07-28": "recommendations",
     "train-impressions {data} {out} --cutoff 2025-06-01": "estimates",
+    "train-screening {trial_clicks} {source_audits} {out} --cutoff 2025-08-21": "scores",
     "train-clusters {data} {out}": "profiles",
     "stream-csv {csv} {out}": "clicks",
     "stream-traffic {click_log} {out}": "daily_traffic",

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickledger.jobs import training
-from clickledger.models import bootstrap, clipping, clusters, forecast, fraud, markov, propensity
+from clickledger.models import bootstrap, clipping, clusters, forecast, fraud, markov, propensity, screening
 from clickledger.plans import inputs_sql, modelling
 from clickledger.sources.warehouse import read_table, read_warehouse
 from tests.support import assert_same_rows, frame, rows_of, run_sql, table
@@ -260,3 +260,26 @@ def test_every_source_gets_a_finite_fraud_score(spark, awkward_dir):
     scores = modelling.partner_fraud_scores(spark, awkward_dir).toPandas()
     assert set(scores["utm_source"]) == set(current_clicks(awkward_dir)["utm_source"].dropna())
     assert sorted(scores["rank"]) == list(range(1, len(scores) + 1)) and np.isfinite(scores["score"]).all()
+
+
+def test_the_signs_of_a_source_are_those_worked_out_by_hand(spark):
+    visits = [("a", 0, "https://My.example/x"), ("a", 12, "https://my.example"), ("b", 24, None), ("a", 25, "x://y")]
+    clicks = [
+        {"click_id": hour, "user_id": user, "timestamp": dt.datetime(2025, 7, 1) + dt.timedelta(hours=hour)}
+        | {"utm_source": "s", "referrer_url": referrer}
+        for user, hour, referrer in visits
+    ]
+    signs = screening.source_signs(table(spark, "trial_clicks", [*clicks, {"click_id": -1, "utm_source": "bare"}]))
+    assert rows_of(signs) == [("bare", 1, 0, 0, 0, 1, 0, 0, 0), ("s", 4, 1 / 3, 0.5, 0.75, 0.25, 2 / 3, 0, 0)]
+
+
+def test_screening_ranks_the_farms_of_later_audits_above_honest_sources(spark, sample_dir, tmp_path):
+    clicks, audits = (read_table(spark, sample_dir, name) for name in ("trial_clicks", "source_audits"))
+    store = training.train_screening(clicks, audits, str(tmp_path), modelling.AUDIT_CUTOFF)
+    scores = store.read("scores").toPandas()
+    verdicts = frame(sample_dir, "source_audits").dropna().sort_values(["audit_date", "audit_id"])
+    unseen = scores[scores["known_verdict"].isna()].merge(verdicts.drop_duplicates("utm_source", keep="last"))
+    farms, honest = (unseen.loc[unseen["is_fraud"] == verdict, "fraud_probability"].to_numpy() for verdict in (1, 0))
+    assert set(scores["utm_source"]) <= set(frame(sample_dir, "trial_clicks")["utm_source"]) and len(farms) > 3
+    assert store.read("evaluation").first()["auc"] == pytest.approx((farms[:, None] > honest).mean())
+    assert (farms[:, None] > honest).mean() > 0.85

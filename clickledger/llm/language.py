@@ -8,25 +8,30 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from clickledger.functions.columns import present
-from clickledger.llm.tasks import each_text, text_record, with_fields
+from clickledger.llm.tasks import each_text, text_record, unused_name, with_fields
 from clickledger.operators.lookups import lookup
-from clickledger.operators.ordering import top_k_per_group
-from clickledger.workspace import MAX_BROADCAST_BYTES, broadcast_if_small, ship_library, stage
+from clickledger.operators.ordering import assign_ids, top_k_per_group
+from clickledger.workspace import broadcast_if_small, ship_library, stage
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
 FEATURE_BITS = 15
 FEATURES = 1 << FEATURE_BITS
 
+# Room for 256 languages with four centroids each.
+BLOCK_BYTES = 128 * 1024 * 1024
+
 # Short texts lie far from every centroid, so texts are compared with those of their own size: one band per doubling.
 _SIZE_BANDS = FEATURE_BITS + 2
 _MIXER = np.uint32(0x9E3779B1)
@@ -34,50 +39,77 @@ _CHARACTERS_PER_STEP = 1 << 20
 _CLUSTERING_STEPS = 10
 _MARK, _LETTER = 1, 2
 _FLOATS = pa.list_(pa.float32())
-_CENTROIDS = [("lang", pa.string()), ("number", pa.int32()), ("centroid", _FLOATS), ("typical", _FLOATS)]
+_LANGUAGES = pa.schema([("lang", pa.string()), ("centroids", pa.list_(_FLOATS)), ("typical", _FLOATS)])
 
 SparseVector = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``centroids`` has one column per entry of ``languages``, which names a language once for each of its centroids.
+    """The features' ``idf``, and a table with the ``centroids`` of each ``lang``, which counts from 1 as ``number``.
 
-    ``typical`` has a row per centroid: the median cosine of its language's training texts in each size band.
+    A language's ``typical`` is the median cosine of its training texts in each size band.
     """
 
-    languages: tuple[str, ...]
     idf: np.ndarray
-    centroids: np.ndarray
+    languages: DataFrame
+
+    def blocks(self, max_bytes: int) -> Iterator[Centroids]:
+        """The languages in order, as few blocks as fit the size. There is at least one."""
+        count, widest = self.languages.agg(F.count("*"), F.max(F.size("centroids"))).first()
+        per_block = max(max_bytes // ((widest or 1) * self.idf.nbytes), 1)
+        for first in range(1, max(count, 1) + 1, per_block):
+            block = self.languages.where(F.col("number").between(first, first + per_block - 1))
+            rows = block.select("number", "lang", "typical", F.posexplode("centroids")).toArrow()
+            rows = rows.sort_by([("number", "ascending"), ("pos", "ascending")])
+            vectors, typical = (rows[name].combine_chunks().flatten().to_numpy() for name in ("col", "typical"))
+            columns = np.ascontiguousarray(vectors.reshape(-1, FEATURES).T)
+            yield Centroids(rows["lang"].to_pylist(), self.idf, columns, typical.reshape(-1, _SIZE_BANDS))
+
+
+@dataclass(frozen=True)
+class Centroids:
+    """A block of a model as tasks use it: per centroid, a language, a column of ``vectors`` and a ``typical`` row."""
+
+    languages: list[str]
+    idf: np.ndarray
+    vectors: np.ndarray
     typical: np.ndarray
 
-    def predict(self, text: bytes | None, min_closeness: float) -> tuple[str, float, bool]:
+    def nearest(self, text: bytes | None, min_closeness: float) -> tuple[str, float, bool]:
         """The nearest centroid's language, its cosine, and whether the text is too far from it to be accepted."""
         features, weights = tf_idf(ngram_counts(text or b""), self.idf)
         if not len(features) or not self.languages:
             return UNDETERMINED, 0.0, not len(features)
-        cosines = weights @ self.centroids.take(features, axis=0)
-        nearest = cosines.argmax()
-        too_far = cosines[nearest] < min_closeness * self.typical[nearest, len(features).bit_length()]
-        return self.languages[nearest], min(float(cosines[nearest]), 1.0), bool(too_far)
+        cosines = weights @ self.vectors.take(features, axis=0)
+        best = cosines.argmax()
+        too_far = cosines[best] < min_closeness * self.typical[best, len(features).bit_length()]
+        return self.languages[best], min(float(cosines[best]), 1.0), bool(too_far)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, min_closeness: float = 0.5) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, min_closeness: float = 0.5, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Add ``lang_pred``, its cosine ``score`` from 0 to 1, and ``rejected``, going by each whole ``text`` alone.
 
     A text is rejected if its cosine is under ``min_closeness`` times what is typical for its size and predicted
     language. One that is null or has no letter is ``und``, scores 0 and is rejected. A model without languages calls
     all other texts ``und`` too, but rejects none of them. Ties go to the language that sorts first. Rows are
     independent, so repeated rows get equal results and other columns may hold anything; those with the result's names
-    are replaced. An empty table gives no rows. Nothing is shuffled.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def predict(text: bytes | None) -> tuple:
-        return shared.value.predict(text, min_closeness)
+    are replaced. An empty table gives no rows.
 
-    schema = "lang_pred string, score double, rejected boolean"
-    return with_fields(docs, text_record(docs.sparkSession, "text", schema, lambda: predict))
+    Nothing is shuffled. At most ``block_bytes`` of centroids are broadcast at a time, with a pass over the texts each.
+    """
+    best = unused_name()
+    for number, block in enumerate(model.blocks(block_bytes)):
+        nearest = _nearest(docs.sparkSession, block, min_closeness)
+        if number == 0:
+            docs = docs.withColumn(best, nearest)
+        else:
+            rival = unused_name()
+            better = F.when(F.col(rival)["score"] > F.col(best)["score"], F.col(rival)).otherwise(F.col(best))
+            docs = stage(docs, "language-scores").withColumn(rival, nearest).withColumn(best, better).drop(rival)
+    return with_fields(docs, F.col(best)).drop(best)
 
 
 def fit_languages(labelled: DataFrame, centroids_per_language: int = 4, docs_per_language: int = 1000) -> LanguageModel:
@@ -90,26 +122,20 @@ def fit_languages(labelled: DataFrame, centroids_per_language: int = 4, docs_per
     ship_library(spark)
     usable = labelled.where(present("lang") & F.col("text").rlike(r"\p{L}")).select("lang", "text")
     sizes = usable.groupBy("lang").agg(F.approx_count_distinct("text").alias("n_texts"))
-    sizes = broadcast_if_small(sizes)
-    if sizes.count() * centroids_per_language * FEATURES * np.float32().nbytes > MAX_BROADCAST_BYTES:
-        raise ValueError("So many labels and centroids give a model that is too large to broadcast.")
-    sample = stage(_sample(usable, sizes, docs_per_language), "language-sample")
+    sample = stage(_sample(usable, broadcast_if_small(sizes), docs_per_language), "language-sample")
     idf = _inverse_document_frequencies(sample)
 
     def cluster(rows: pa.Table) -> pa.Table:
         texts = each_text(rows.sort_by("rank")["text"].combine_chunks())
         vectors = [tf_idf(counts, idf) for counts in map(ngram_counts, texts) if len(counts[0])]
+        if not vectors:
+            return _LANGUAGES.empty_table()
         centroids = spherical_k_means(vectors, centroids_per_language)
-        typical = _typical_cosines(vectors, centroids) if vectors else None
-        found = [(rows["lang"][0].as_py(), number, centroid, typical) for number, centroid in enumerate(centroids.T)]
-        return pa.Table.from_struct_array(pa.array(found, pa.struct(_CENTROIDS)))
+        found = [rows["lang"][0].as_py(), list(centroids.T), _typical_cosines(vectors, centroids)]
+        return pa.table([[value] for value in found], schema=_LANGUAGES)
 
-    schema = "lang string, number int, centroid array<float>, typical array<float>"
-    fitted = sample.groupBy("lang").applyInArrow(cluster, schema).toArrow()
-    fitted = fitted.sort_by([("lang", "ascending"), ("number", "ascending")])
-    centroids = fitted["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
-    typical = fitted["typical"].combine_chunks().flatten().to_numpy().reshape(-1, _SIZE_BANDS)
-    return LanguageModel(tuple(fitted["lang"].to_pylist()), idf, np.ascontiguousarray(centroids.T), typical)
+    fitted = stage(sample.groupBy("lang").applyInArrow(cluster, from_arrow_schema(_LANGUAGES)), "centroids")
+    return LanguageModel(idf, assign_ids(fitted, "number", ["lang"]))
 
 
 def ngram_counts(text: bytes) -> SparseVector:
@@ -142,8 +168,6 @@ def tf_idf(counts: SparseVector, idf: np.ndarray) -> SparseVector:
 
 def spherical_k_means(vectors: list[SparseVector], k: int) -> np.ndarray:
     """At most ``k`` unit centroids, as columns. The first clusters are equal shares of the vectors by size."""
-    if not vectors:
-        return np.empty((FEATURES, 0), np.float32)
     by_size = np.argsort([len(features) for features, _ in vectors], kind="stable")
     clusters = np.argsort(by_size) * k // len(vectors)
     for _ in range(_CLUSTERING_STEPS):
@@ -158,6 +182,11 @@ def spherical_k_means(vectors: list[SparseVector], k: int) -> np.ndarray:
     return centroids
 
 
+def _nearest(spark: SparkSession, block: Centroids, min_closeness: float) -> Column:
+    shared, schema = spark.sparkContext.broadcast(block), "lang_pred string, score double, rejected boolean"
+    return text_record(spark, "text", schema, lambda: partial(shared.value.nearest, min_closeness=min_closeness))
+
+
 def _cosines(vectors: list[SparseVector], centroids: np.ndarray) -> np.ndarray:
     return np.array([weights @ centroids.take(features, axis=0) for features, weights in vectors])
 

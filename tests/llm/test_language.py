@@ -34,7 +34,8 @@ def test_features_count_the_letter_ngrams_of_the_whole_text(monkeypatch):
 
 
 def test_unseen_texts_of_either_script_lie_close_to_a_centroid_of_their_language(spark, model):
-    assert Counter(model.languages)["twofold"] > 1 and set(model.languages) == set(LABELS.values())
+    counts = dict(model.languages.select("lang", F.size("centroids")).collect())
+    assert counts["twofold"] > 1 and set(counts) == set(LABELS.values())
     rows = [(0, prose(seed, 150, script), label) for script, label in LABELS.items() for seed in range(100, 120)]
     for row in identify_languages(documents(spark, rows), model).collect():
         assert row["lang_pred"] == row["lang"] and 0.8 < row["score"] <= 1 and not row["rejected"]
@@ -51,15 +52,21 @@ def test_odd_rows_get_a_learned_language_unless_they_have_no_letter(spark, model
     assert Counter((row["doc_id"], row["text"]) for row in result) == Counter(odd_rows())
     for row in result:
         if any(map(str.isalpha, row["text"] or "")):
-            assert row["lang_pred"] in model.languages and 0 <= row["score"] <= 1
+            assert row["lang_pred"] in LABELS.values() and 0 <= row["score"] <= 1
         else:
             assert (row["lang_pred"], row["score"], row["rejected"]) == ("und", 0, True)
 
 
+def test_a_model_too_large_for_one_broadcast_predicts_the_same_in_blocks(spark, model):
+    docs = documents(spark, TRAINING[::7] + odd_rows())
+    whole, split = (rows_of(identify_languages(docs, model, block_bytes=size)) for size in (10**9, 1))
+    assert split == [pytest.approx(row, abs=1e-5) for row in whole]
+
+
 def test_neither_copies_nor_partitioning_change_the_bounded_sample(spark):
     plain = fit_languages(documents(spark, TRAINING, 1), docs_per_language=20)
     flooded = fit_languages(documents(spark, TRAINING + TRAINING[:1] * 500, 5), docs_per_language=20)
-    assert np.array_equal(plain.centroids, flooded.centroids)
+    assert rows_of(plain.languages) == rows_of(flooded.languages)
     assert plain.idf.max() == pytest.approx(1 + np.log(41))
 
 

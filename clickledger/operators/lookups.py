@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.columns import present, total
-from clickledger.workspace import broadcast_if_small, materialize
+from clickledger.workspace import broadcast_if_small
 
 CAMPAIGN_TAGS = ("utm_source", "utm_campaign")
 
@@ -55,11 +55,11 @@ def salted_join(
     than ``pairs_per_tile`` are cut into a grid: each row takes one band of it, and is sent to every tile of that band.
     """
     keys = list(keys)
-    grids = materialize(_grids(left, right, keys, pairs_per_tile).withColumn("_grid", F.monotonically_increasing_id()))
+    grids = _grids(left, right, keys, pairs_per_tile)
     n_tiles = grids.agg(total(F.col("_left_salts") * F.col("_right_salts"))).first()[0]
     if not n_tiles:
         return left.join(right, keys, how)
-    grids = broadcast_if_small(grids)
+    grids = broadcast_if_small(grids.withColumn("_grid", F.monotonically_increasing_id()))
     # A stated number of tasks keeps Spark from packing the tiles together again, or from leaving them where they lie.
     tasks = min(n_tiles, 8 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
@@ -103,12 +103,15 @@ def lookup_campaign_id(df: DataFrame, keys: DataFrame, how: str = "left") -> Dat
 
 
 def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_tile: int) -> DataFrame:
-    """The keys with too many pairs for one tile, and into how many bands to cut each side. Squares copy least."""
+    """The keys with too many pairs for one tile, and into how many bands to cut each side. Squares copy least.
+
+    Keys that only the left side has are not among them: adaptive execution can split that side by itself.
+    """
     sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
-    n_left, n_right = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
+    n_left, n_right = F.greatest(F.count_if("_is_left"), F.lit(1)), F.nullif(F.count_if(~F.col("_is_left")), F.lit(0))
 
     def salts(own: Column, other: Column) -> Column:
-        return F.when(other > 0, F.ceil(own / F.greatest(F.lit(math.sqrt(pairs_per_tile)), pairs_per_tile / other)))
+        return F.ceil(own / F.greatest(F.lit(math.sqrt(pairs_per_tile)), pairs_per_tile / other))
 
     bands = salts(n_left, n_right).alias("_left_salts"), salts(n_right, n_left).alias("_right_salts")
     return sides.where(present(*keys)).groupBy(*keys).agg(*bands).where("_left_salts * _right_salts > 1")

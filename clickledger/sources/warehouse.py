@@ -13,12 +13,13 @@ from clickledger.sources.store import Append, Replace, TableStore, Write
 
 DATED_TABLES = ("traffic", "conversions")
 
-# What the merging jobs keep beside the four tables. It describes their rows, and so goes when they are replaced.
+# What merges and backfills keep beside the four tables. It describes their rows, and so goes when they are replaced.
 BOOKKEEPING_TABLES = (
     "appended_conversions",
     "applied_changes",
     "campaign_totals",
     "conversions_changes",
+    "partner_days",
     "refused_conversions",
     "traffic_changes",
     "uncounted_clicks",

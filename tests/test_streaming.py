@@ -90,6 +90,8 @@ def test_each_click_file_is_loaded_once(spark, tmp_path, root):
     landing = tmp_path / "landing"
     landing.mkdir()
     lines = watch_click_files(spark, str(landing))
+    (landing / "empty.csv").touch()
+    await_all(clicks.ingest_click_files(lines, root))
     # The second line of the first file is damaged on purpose.
     (landing / "a.csv").write_text(HEADER + "2025-08-04 10:00:00,1,Mobile,alpha,Email,c\nbroken\n")
     await_all(clicks.ingest_click_files(lines, root))

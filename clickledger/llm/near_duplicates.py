@@ -29,6 +29,8 @@ from clickledger.workspace import stage
 # A block holds about this many shingles. Each set counts for some more, which bounds the number of tiny ones too.
 SHINGLES_PER_BLOCK = 1_000_000
 _SET_OVERHEAD = 250
+# Large blocks only save copies. Where little is copied, blocks this much smaller share the work more evenly.
+_SMALL_BLOCK = 1 / 8
 
 
 def group_near_duplicates(
@@ -92,18 +94,22 @@ def _candidates(bands: DataFrame) -> DataFrame:
 
 def _components(docs: DataFrame, members: DataFrame, sketcher: Sketcher) -> DataFrame:
     """``(node, component)`` for every node that has a link."""
-    loads = members.groupBy("cell").agg(_blocks_for(F.col("node") != F.col("cell")).alias("n_blocks"))
+    # The whole corpus is joined only here. Both searches start from these texts.
+    candidates = attach(docs.select("doc_id", "text"), members.select("node", *KEY).distinct(), "member", "inner")
+    texts = stage(candidates.select("member.node", "text").dropDuplicates(["node"]), "candidate-texts")
+    is_pivot = F.col("node") == F.col("cell")
+    loads = members.groupBy("cell").agg(F.ceil(_weight_of(~is_pivot) / _SMALL_BLOCK).alias("n_blocks"))
     members = stage(lookup(members, loads, ["cell"]), "cells")
-    blocks = F.when(F.col("node") == F.col("cell"), _numbers(F.col("n_blocks")))
+    blocks = F.when(is_pivot, _numbers(F.col("n_blocks")))
     blocks = blocks.otherwise(F.array(_own_block(F.col("n_blocks"))))
     within_blocks = members.withColumns({"label": F.col("node"), "tiles": F.transform(blocks, lambda b: _tile(b, b))})
-    components = stage(connected_components(_links(docs, within_blocks, sketcher)), "block-components")
+    components = stage(connected_components(_links(texts, within_blocks, sketcher)), "block-components")
 
     split = members.where(F.col("n_blocks") > 1)
     if split.isEmpty():
         return components
     across_blocks = _tiles_across_blocks(stage(_labelled(split, components), "split-cells"))
-    merges = stage(connected_components(_links(docs, across_blocks, sketcher)), "merged-components")
+    merges = stage(connected_components(_links(texts, across_blocks, sketcher)), "merged-components")
     merged = lookup(components, merges.toDF("component", "merged"), ["component"], "left")
     followed = merged.select("node", F.coalesce("merged", "component").alias("component"))
     return followed.union(merges.join(components, "node", "left_anti"))
@@ -120,7 +126,10 @@ def _tiles_across_blocks(members: DataFrame) -> DataFrame:
     weights = members.groupBy("cell", "label").agg(F.sum("weight").alias("weight"))
     cores = weights.groupBy("cell").agg(F.max_by("label", "weight").alias("core"))
     members, outside = stage(lookup(members, cores, ["cell"]), "cores"), F.col("label") != F.col("core")
-    counts = members.groupBy("cell").agg(_blocks_for(outside).alias("n_outer"), _blocks_for(~outside).alias("n_core"))
+    core_block = F.greatest(F.least(_weight_of(outside), F.lit(1.0)), F.lit(_SMALL_BLOCK))
+    counts = members.groupBy("cell").agg(
+        F.ceil(_weight_of(outside)).alias("n_outer"), F.ceil(_weight_of(~outside) / core_block).alias("n_core")
+    )
     n_outer, n_core = F.col("n_outer"), F.col("n_core")
     own = F.when(outside, _own_block(n_outer)).otherwise(n_outer + _own_block(n_core))
     partners = _numbers(F.when(outside, n_outer + n_core).otherwise(n_outer))
@@ -128,7 +137,7 @@ def _tiles_across_blocks(members: DataFrame) -> DataFrame:
     return unsettled.withColumn("tiles", F.transform(partners, lambda partner: _tile(own, partner)))
 
 
-def _links(docs: DataFrame, members: DataFrame, sketcher: Sketcher) -> DataFrame:
+def _links(texts: DataFrame, members: DataFrame, sketcher: Sketcher) -> DataFrame:
     """Confirmed links between the labels of members that meet in one of their ``tiles``.
 
     Only now are full sets made, from the candidates' texts. Storing them for all documents would outweigh the corpus.
@@ -147,17 +156,17 @@ def _links(docs: DataFrame, members: DataFrame, sketcher: Sketcher) -> DataFrame
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
 
     # A node has at most one cell per band.
-    wanted = members.groupBy(*KEY, "label").agg(F.collect_list(F.struct("cell", "tiles")).alias("cells"))
-    texts = attach(docs.select("doc_id", "text"), wanted, "wanted", "inner").select("wanted.*", "text")
-    record = text_record(docs.sparkSession, "text", "shingles binary, sketch binary", lambda: describe)
-    described = with_fields(texts.dropDuplicates(list(KEY)), record)
+    wanted = members.groupBy("node", "label").agg(F.collect_list(F.struct("cell", "tiles")).alias("cells"))
+    record = text_record(texts.sparkSession, "text", "shingles binary, sketch binary", lambda: describe)
+    described = with_fields(texts.join(wanted, "node"), record)
     in_cells = described.select("label", "shingles", "sketch", F.inline("cells"))
     in_tiles = in_cells.select("label", "shingles", "sketch", "cell", F.inline("tiles"))
     return in_tiles.groupBy("cell", "left", "right").applyInArrow(link, "a long, b long")
 
 
-def _blocks_for(chosen: Column) -> Column:
-    return F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0.0)))
+def _weight_of(chosen: Column) -> Column:
+    """The chosen members' total, in full blocks."""
+    return F.sum(F.when(chosen, F.col("weight")).otherwise(0.0))
 
 
 def _own_block(n_blocks: Column) -> Column:

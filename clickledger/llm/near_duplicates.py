@@ -3,19 +3,21 @@
 No step lists the pairs of a bucket, and no bucket is cut short:
 
 1. Documents with equal shingle sets become one *node*.
-2. Nodes with an equal band form a bucket. Buckets with the same first node, their *pivot*, are searched together, so
-   a set is not shipped once per band.
-3. Those nodes are dealt into blocks of bounded size, each with the pivot. A task finds the links within a block, but
-   passes on only enough of them to connect it. That settles ordinary buckets, and joins up huge groups of copies.
-4. Where buckets took several blocks, the nodes outside their largest component are compared with all the others, two
-   blocks at a time. Only this step is quadratic, and only in nodes that resemble a huge group without joining it.
+2. Nodes with an equal band form a bucket. Buckets with the same first node, their *pivot*, are searched together as
+   one *cell*, so a set is not shipped once per band.
+3. A cell is dealt into blocks of bounded size, each with the pivot. A task finds the links within a block, but passes
+   on only enough of them to connect it. That settles ordinary cells, and joins up huge groups of copies.
+4. Cells that took several blocks and are still not connected get step 3 again, with exact buckets of rare shingles in
+   place of the bands. That parts texts which merely share a template, however many they are.
+5. In what remains, the nodes outside a cell's largest component are compared with all the others, two blocks at a time.
+   Only this step is quadratic, and only in nodes that miss the threshold so narrowly that no bound rules a link out.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -94,25 +96,69 @@ def _candidates(bands: DataFrame) -> DataFrame:
 
 def _components(docs: DataFrame, members: DataFrame, sketcher: Sketcher) -> DataFrame:
     """``(node, component)`` for every node that has a link."""
-    # The whole corpus is joined only here. Both searches start from these texts.
+    # The whole corpus is joined only here. All searches start from these texts.
     candidates = attach(docs.select("doc_id", "text"), members.select("node", *KEY).distinct(), "member", "inner")
     texts = stage(candidates.select("member.node", "text").dropDuplicates(["node"]), "candidate-texts")
-    is_pivot = F.col("node") == F.col("cell")
-    loads = members.groupBy("cell").agg(F.ceil(_weight_of(~is_pivot) / _SMALL_BLOCK).alias("n_blocks"))
-    members = stage(lookup(members, loads, ["cell"]), "cells")
-    blocks = F.when(is_pivot, _numbers(F.col("n_blocks")))
-    blocks = blocks.otherwise(F.array(_own_block(F.col("n_blocks"))))
-    within_blocks = members.withColumns({"label": F.col("node"), "tiles": F.transform(blocks, lambda b: _tile(b, b))})
-    components = stage(connected_components(_links(texts, within_blocks, sketcher)), "block-components")
-
-    split = members.where(F.col("n_blocks") > 1)
-    if split.isEmpty():
-        return components
-    across_blocks = _tiles_across_blocks(stage(_labelled(split, components), "split-cells"))
-    merges = stage(connected_components(_links(texts, across_blocks, sketcher)), "merged-components")
+
+    def connect(tiled: DataFrame) -> DataFrame:
+        return stage(connected_components(_links(texts, tiled, sketcher)), "linked")
+
+    tiled = _tiles_within_blocks(members.withColumn("label", F.col("node")))
+    components = connect(tiled)
+    for tile in (lambda rest: _tiles_within_blocks(_by_rare_shingles(texts, rest, sketcher)), _tiles_across_blocks):
+        unsettled = _unsettled(tiled, components)
+        if unsettled.isEmpty():
+            break
+        tiled = tile(unsettled)
+        components = _merged(components, connect(tiled))
+    return components
+
+
+def _merged(components: DataFrame, merges: DataFrame) -> DataFrame:
+    """The components after ``merges``, whose nodes are earlier components or nodes that had none."""
     merged = lookup(components, merges.toDF("component", "merged"), ["component"], "left")
     followed = merged.select("node", F.coalesce("merged", "component").alias("component"))
-    return followed.union(merges.join(components, "node", "left_anti"))
+    return stage(followed.union(merges.join(components, "node", "left_anti")), "merged")
+
+
+def _unsettled(tiled: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of cells that took several blocks and hold several components, with their current labels."""
+    members = _labelled(tiled.where(F.col("n_blocks") > 1).select("cell", "node", "weight"), components)
+    mixed = members.groupBy("cell").agg(_has_several_labels()).where("is_mixed")
+    return stage(lookup(members, mixed, ["cell"], "left_semi"), "unsettled")
+
+
+def _by_rare_shingles(texts: DataFrame, members: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """New cells for the members, by prefix and positional filtering (Xiao, Wang, Lin and Yu, 2008).
+
+    Two sets meet in the bucket of the rarest shingle that they share. They can overlap only in shingles at least as
+    common, whose number is that shingle's ``reach`` in a set. A set stays out of buckets where this is too short.
+    """
+
+    def list_shingles(text: bytes) -> tuple:
+        return (sketcher.shingles(text).view(np.int64),)
+
+    record = text_record(texts.sparkSession, "text", "shingles array<long>", lambda: list_shingles)
+    sets = stage(with_fields(texts.join(members.drop("cell").distinct(), "node"), record).drop("text"), "shingle-sets")
+    entries = sets.withColumn("size", F.size("shingles").cast("long"))
+    entries = entries.select("node", "label", "size", F.explode("shingles").alias("shingle"))
+    shared = lookup(entries, entries.groupBy("shingle").count().where(F.col("count") > 1), ["shingle"])
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    reach, size, percent = F.col("reach"), F.col("size"), sketcher.min_percent
+    ranked = shared.withColumn("reach", F.row_number().over(commonest_first).cast("long"))
+    prefixes = stage(ranked.where(100 * reach >= percent * size), "rare-shingles")
+
+    sized = lookup(prefixes, prefixes.groupBy("shingle").agg(F.min(size).alias("smallest")), ["shingle"])
+    viable = sized.where((100 + percent) * reach >= percent * (size + F.col("smallest")))
+    # The set with the fewest rarer shingles is the likeliest to be linked with all the others.
+    pivot = F.min_by("node", F.struct(size - reach, size, "node")).alias("cell")
+    buckets = viable.groupBy("shingle").agg(pivot, _has_several_labels()).where("is_mixed")
+    cells = lookup(viable, buckets, ["shingle"]).select("cell", "node").distinct()
+    return stage(cells.join(sets.drop("shingles"), "node"), "candidates")
+
+
+def _has_several_labels() -> Column:
+    return (F.min("label") != F.max("label")).alias("is_mixed")
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -121,6 +167,15 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.coalesce("component", "node")).drop("component")
 
 
+def _tiles_within_blocks(members: DataFrame) -> DataFrame:
+    """Deal each cell into blocks that meet only themselves. The pivot is in all of them."""
+    is_pivot, n_blocks = F.col("node") == F.col("cell"), F.col("n_blocks")
+    loads = members.groupBy("cell").agg(F.ceil(_weight_of(~is_pivot) / _SMALL_BLOCK).alias("n_blocks"))
+    blocks = F.when(is_pivot, _numbers(n_blocks)).otherwise(F.array(_own_block(n_blocks)))
+    counted = stage(lookup(members, loads, ["cell"]), "cells")
+    return counted.withColumn("tiles", F.transform(blocks, lambda block: _tile(block, block)))
+
+
 def _tiles_across_blocks(members: DataFrame) -> DataFrame:
     """Deal each cell into blocks of outsiders and blocks of its largest component; the latter skip each other."""
     weights = members.groupBy("cell", "label").agg(F.sum("weight").alias("weight"))
@@ -133,8 +188,8 @@ def _tiles_across_blocks(members: DataFrame) -> DataFrame:
     n_outer, n_core = F.col("n_outer"), F.col("n_core")
     own = F.when(outside, _own_block(n_outer)).otherwise(n_outer + _own_block(n_core))
     partners = _numbers(F.when(outside, n_outer + n_core).otherwise(n_outer))
-    unsettled = lookup(members, stage(counts.where(n_outer > 0), "unsettled-cells"), ["cell"])
-    return unsettled.withColumn("tiles", F.transform(partners, lambda partner: _tile(own, partner)))
+    counted = lookup(members, stage(counts, "block-counts"), ["cell"])
+    return counted.withColumn("tiles", F.transform(partners, lambda partner: _tile(own, partner)))
 
 
 def _links(texts: DataFrame, members: DataFrame, sketcher: Sketcher) -> DataFrame:
@@ -155,7 +210,7 @@ def _links(texts: DataFrame, members: DataFrame, sketcher: Sketcher) -> DataFram
         links = list(sketcher.spanning_links(sets, sketches, tile["label"].to_numpy(), n_left))
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
 
-    # A node has at most one cell per band.
+    # A node has at most one cell per band or per rare shingle.
     wanted = members.groupBy("node", "label").agg(F.collect_list(F.struct("cell", "tiles")).alias("cells"))
     record = text_record(texts.sparkSession, "text", "shingles binary, sketch binary", lambda: describe)
     described = with_fields(texts.join(wanted, "node"), record)

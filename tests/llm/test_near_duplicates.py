@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from clickledger.llm import queries
+from clickledger.llm import near_duplicates, queries
 from clickledger.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from clickledger.llm.sketches import Sketcher
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes, words_of
@@ -46,6 +47,12 @@ def numbered_words(start: int, stop: int) -> str:
     return " ".join(f"w{number}" for number in range(start, stop))
 
 
+@pytest.fixture
+def last_step():
+    with patch.object(near_duplicates, "_tiles_across_blocks", wraps=near_duplicates._tiles_across_blocks) as spy:
+        yield spy
+
+
 @pytest.mark.parametrize(("shift", "deviation"), [(2, 0.015), (16, 0.035)])
 def test_sketches_estimate_without_bias_and_let_every_link_through(shift, deviation):
     counts = []
@@ -60,7 +67,7 @@ def test_sketches_estimate_without_bias_and_let_every_link_through(shift, deviat
 
 
 @pytest.mark.parametrize("shingles_per_block", [10**6, 15_000])
-def test_groups_equal_those_of_all_pairs_however_buckets_are_split(spark, as_if_large, shingles_per_block):
+def test_groups_equal_those_of_all_pairs_however_buckets_are_split(spark, as_if_large, last_step, shingles_per_block):
     texts = [edited(prose(0, 120), seed, 1 + seed % 3) for seed in range(150)]
     texts += [edited(prose(1, 100), seed // 2, 3) + " end" * (seed % 2) for seed in range(120)]
     texts += [numbered_words(start, start + 102) for start in range(0, 400, 8)]
@@ -70,6 +77,17 @@ def test_groups_equal_those_of_all_pairs_however_buckets_are_split(spark, as_if_
     random.Random(0).shuffle(texts)
     groups = group_near_duplicates(documents(spark, enumerate(texts)), SKETCHER, shingles_per_block)
     assert rows_of(groups, *COLUMNS) == brute_force(dict(enumerate(texts)))
+    assert last_step.called == (shingles_per_block < 10**6)
+
+
+def test_texts_that_share_a_template_are_never_compared_block_against_block(spark, last_step):
+    apart = [f"{numbered_words(0, 100)} {prose(seed, 12 + seed % 5)}" for seed in range(1500)]
+    twins = [f"{text} too" for text in apart[:500]]
+    centre = numbered_words(500, 600)
+    around = [f"{centre} {prose(seed, 14)}" for seed in range(1000)]
+    groups = group_near_duplicates(documents(spark, enumerate([*apart, *twins, *around, centre])), SKETCHER)
+    components = [component for _, component in rows_of(groups, "doc_id", "component_id")]
+    assert components == [*range(1500), *range(500), *[2000] * 1001] and not last_step.called
 
 
 def test_of_odd_rows_exactly_one_per_group_stays_with_all_its_columns(spark):

@@ -53,10 +53,9 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place among 24 shards of consecutive ids and nearly equal bytes."""
-    sizes = read_documents(spark, data_dir).select(
-        "doc_id", document_size().alias("size"), F.crc32("text").alias("text_crc32")
-    )
+    """Each document's place among 24 shards of consecutive ids and nearly equal bytes. A null text has no bytes."""
+    docs = read_documents(spark, data_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    sizes = docs.select("doc_id", document_size().alias("size"), F.crc32("text").alias("text_crc32"))
     return assign_shards(sizes, SHARDS, F.col("size"), ["doc_id", "text_crc32"]).select(
         "doc_id",
         "size",

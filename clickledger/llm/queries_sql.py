@@ -6,7 +6,7 @@ _CRC32_POLYNOMIAL = 0xEDB88320
 
 _CRC32 = f"""
 xor(list_reduce(
-    [('0x' || pair)::BIGINT FOR pair IN regexp_extract_all(hex(encode(text)), '..')],
+    [('0x' || pair)::BIGINT FOR pair IN regexp_extract_all(hex(encode(coalesce(text, ''))), '..')],
     lambda crc, byte: xor(crc >> 8, remainders[(xor(crc, byte) & 255) + 1]),
     4294967295::BIGINT
 ), 4294967295)"""

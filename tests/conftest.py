@@ -23,6 +23,9 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
             "spark.sql.maxMetadataStringLength": "1000",
+            # Hundreds of tiny local folders are listed faster without a job, and written faster without checksum files.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with a half-hour offset and daylight saving shows up any reliance on the session's zone.

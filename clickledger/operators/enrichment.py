@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.functions.columns import as_column, at_least
+from clickledger.functions.columns import as_column
 from clickledger.functions.draws import DEFAULT_SEED, choice, uniform
 from clickledger.schemas import RATE
 
@@ -60,11 +60,11 @@ def estimate_impressions(
 ) -> DataFrame:
     """Set ``impressions`` to clicks over a click-through rate, truncated and at least clicks.
 
-    ``ctr`` is a column, or a range to draw one rate per ``keys`` from. A rate that is null or 0 gives null.
+    ``ctr`` is a column, or a range to draw one rate per ``keys`` from. A null rate gives null.
     """
     rate = ctr[0] + (ctr[1] - ctr[0]) * uniform("ctr", keys, seed) if isinstance(ctr, tuple) else as_column(ctr)
     shown = F.floor(F.try_divide(F.col("clicks"), rate)).cast("long")
-    return traffic.withColumn("impressions", at_least(shown, "clicks"))
+    return traffic.withColumn("impressions", F.when(rate.isNotNull(), F.greatest("clicks", shown)))
 
 
 def price_rule(price: Column | str = "product_price") -> Column:

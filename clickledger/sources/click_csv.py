@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import count, islice
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -212,14 +212,17 @@ def _records(spark: SparkSession, paths: str | list[str], dialect: Dialect) -> D
     else:
         text, line = reader.text(paths, lineSep="\n"), F.col("value")
     unbroken = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return text.select(F.col("_metadata.file_path").alias("path"), unbroken.alias("line"))
+    in_first_block = (F.col("_metadata.file_block_start") == 0).alias("in_first_block")
+    return text.select(F.col("_metadata.file_path").alias("path"), in_first_block, unbroken.alias("line"))
 
 
 def _first_records(spark: SparkSession, paths: str | list[str], dialect: Dialect) -> DataFrame:
-    """A task opens each file and stops after one record, which no DataFrame operation can express."""
-    per_file = _records(with_settings(spark, _ONE_TASK_PER_FILE), paths, dialect)
-    firsts = per_file.select("*", F.input_file_block_start()).rdd.mapPartitions(lambda rows: islice(rows, 1))
-    return spark.createDataFrame(firsts, "path string, header string, start long").where("start = 0")
+    """A task opens each file and stops after one record."""
+    records = _records(with_settings(spark, _ONE_TASK_PER_FILE), paths, dialect).where("in_first_block")
+    # A limit is one per task under one on the total. The DataFrame API has no way to ask for only the former.
+    per_task = records.limit(1)._jdf.logicalPlan().child()
+    firsts = DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, per_task), spark)
+    return firsts.select("path", F.col("line").alias("header"))
 
 
 def _describe_headers(headers: DataFrame) -> DataFrame:

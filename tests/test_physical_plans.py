@@ -38,14 +38,15 @@ def scans(df, table: str) -> list[str]:
 
 
 def steps_of(build) -> list:
-    """The DataFrame that ``build`` returns, and all that it checkpoints or writes on the way."""
+    """The DataFrame that ``build`` returns, and all that it checkpoints, looks at or writes on the way."""
     with (
         patch.object(DataFrame, "checkpoint", autospec=True, side_effect=DataFrame.checkpoint) as checkpoint,
+        patch.object(DataFrame, "first", autospec=True, side_effect=DataFrame.first) as first,
         patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write,
     ):
         result = build()
-    checkpointed = [call.args[0] for call in checkpoint.call_args_list]
-    return [result, *checkpointed, *(call.args[0]._df for call in write.call_args_list)]
+    computed = [call.args[0] for call in checkpoint.call_args_list + first.call_args_list]
+    return [result, *computed, *(call.args[0]._df for call in write.call_args_list)]
 
 
 @pytest.mark.parametrize("name", TEMPTING)

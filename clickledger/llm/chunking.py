@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from clickledger.llm.documents import KEY, attach, document_key
-from clickledger.llm.tasks import each_text, unused_name
-from clickledger.workspace import ship_library, stage
+from clickledger.llm.tasks import each_text, prepare_for_texts, unused_name
+from clickledger.workspace import stage
 
 # Each byte shifts the 16-bit hash left by one, so the hash forgets a byte after 16 more.
 GEAR_WINDOW = 16
@@ -65,7 +65,7 @@ def repeated_spans(docs: DataFrame, max_chunk_bytes: int, min_span_bytes: int) -
     """
     if not GEAR_WINDOW <= max_chunk_bytes <= _BYTES_PER_STEP:
         raise ValueError(f"The largest chunk must have between {GEAR_WINDOW} and {_BYTES_PER_STEP} bytes.")
-    ship_library(docs.sparkSession)
+    prepare_for_texts(docs.sparkSession)
     texts = docs.where(F.col("text") != "").select(*document_key(), F.col("text").cast("binary").alias("text"))
     chunks = texts.mapInArrow(partial(_chunk_batches, max_chunk_bytes=max_chunk_bytes), _CHUNKS)
     occurrence = F.rank().over(Window.partitionBy("digest").orderBy(*map(F.asc_nulls_last, KEY), "start"))

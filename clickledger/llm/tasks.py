@@ -21,6 +21,19 @@ TextFunction = Callable[[bytes | None], tuple]
 # Texts become Python objects about this many bytes at a time, whatever the size of Spark's batches.
 SLICE_BYTES = 1 << 20
 
+BATCH_BYTES = 7 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Ship the library and, unless the session has its own limit, bound the bytes of a batch that goes to Python.
+
+    Spark's default suits short rows. A batch of whole texts is copied several times, all outside the executor's heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
 
 def unused_name() -> str:
     """A name for a working column that no input has."""
@@ -37,7 +50,7 @@ def with_fields(df: DataFrame, record: Column) -> DataFrame:
 
 def text_record(spark: SparkSession, text: Column | str, schema: str, prepare: Callable[[], TextFunction]) -> Column:
     """A struct computed from each whole text's bytes by the function that ``prepare`` returns, once per task."""
-    ship_library(spark)
+    prepare_for_texts(spark)
     record_type = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(record_type)
 

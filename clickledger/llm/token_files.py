@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 
 from clickledger.llm.documents import KEY, document_key
 from clickledger.llm.sharding import prefix_sums
-from clickledger.llm.tasks import each_text
+from clickledger.llm.tasks import each_text, prepare_for_texts
 from clickledger.llm.tokens import ID_TYPE, library_encoder, pack_ids, per_worker, unpack_ids
 from clickledger.workspace import ship_library
 
@@ -126,7 +126,7 @@ def write_token_files(
     if min(sequence_length, sequences_per_batch) < 1:
         raise ValueError("Sequences and batches must not be empty.")
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_for_texts(spark)
     load = per_worker(spark, tokenizer_path, library_encoder)
     largest_id = max(end_id, *Tokenizer.from_file(tokenizer_path).get_vocab().values())
     layout = Layout(sequence_length, sequences_per_batch, pa.uint16() if largest_id < 1 << 16 else pa.uint32())

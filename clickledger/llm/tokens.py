@@ -5,13 +5,14 @@ Ids travel as bytes, little-endian unsigned 32-bit integers, which are cheap to
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 import re
 import string
 import struct
 from collections.abc import Callable, Hashable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 from typing import TypeVar
 
@@ -29,9 +30,9 @@ ID_TYPE = np.dtype("<u4")
 _UNPRINTABLE = [*range(0x00, 0x21), *range(0x7F, 0xA1), 0xAD]
 BYTE_SYMBOLS = "".join(chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
-# A worker remembers this many words, and this many spellings of them with capitals or punctuation: about 200 MB.
-CACHED_WORDS = 1_000_000
-CACHED_SPELLINGS = 340_000
+# A worker remembers this many words, and this many spellings of them with capitals or punctuation: about 110 MB.
+CACHED_WORDS = 640_000
+CACHED_SPELLINGS = 170_000
 LONGEST_CACHED_WORD = 48
 
 # The preparation of a tokenizer that drops white space and case, and parts letters from the punctuation after them.
@@ -53,11 +54,9 @@ _WORDWISE_PRE_TOKENIZERS = [
 _LATIN_LETTERS = re.compile(rb"(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++").fullmatch
 _PUNCTUATION = string.punctuation.encode()
 
-_loaded: dict[tuple[Callable, str], object] = {}
-
 
 class Memo(dict):
-    """The results of ``compute`` by argument. It starts afresh when full, which costs time and changes no result."""
+    """The results of ``compute`` by argument. When full it forgets its newer half, as common keys turn up early."""
 
     def __init__(self, compute: Callable, capacity: int) -> None:
         super().__init__()
@@ -67,24 +66,35 @@ class Memo(dict):
         value = self.compute(key)
         if len(key) <= LONGEST_CACHED_WORD:
             if len(self) >= self.capacity:
-                self.clear()
+                while len(self) > self.capacity // 2:
+                    self.popitem()
             self[key] = value
         return value
 
 
+@dataclass
+class _Deferred:
+    build: Callable[[str], object]
+    content: str
+
+    @cached_property
+    def built(self) -> object:
+        return self.build(self.content)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def per_worker(spark: SparkSession, tokenizer_path: str, build: Callable[[str], T]) -> Callable[[], T]:
-    """A function for tasks that gives ``build(content of the file)``, keeping the latest for a worker's next task.
+    """A function for tasks that gives ``build(content of the file)``.
 
-    The file is read here and broadcast, so executors need no copy. Its size is fixed by the vocabulary.
+    The file is read here and broadcast, so executors need no copy; its size is fixed by the vocabulary. A worker keeps
+    what it built for as long as it keeps the broadcast, which is until it gets a task that doesn't use it.
     """
-    content = Path(tokenizer_path).read_text(encoding="utf-8")
-    shared, digest = spark.sparkContext.broadcast(content), hashlib.sha256(content.encode()).hexdigest()
-    return lambda: _load(build, digest, shared.value)
+    shared = spark.sparkContext.broadcast(_Deferred(build, Path(tokenizer_path).read_text(encoding="utf-8")))
+    return lambda: shared.value.built
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
@@ -137,10 +147,3 @@ def is_wordwise(settings: dict) -> bool:
         and not settings["model"].get("dropout")
         and all(re.fullmatch(r"<\|\w+\|>", added["content"]) for added in settings["added_tokens"])
     )
-
-
-def _load(build: Callable[[str], T], digest: str, content: str) -> T:
-    if (build, digest) not in _loaded:
-        _loaded.clear()
-        _loaded[build, digest] = build(content)
-    return _loaded[build, digest]

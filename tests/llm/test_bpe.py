@@ -80,8 +80,8 @@ def test_the_work_on_one_long_word_grows_linearly(monkeypatch):
 
 def test_a_full_cache_changes_no_result():
     memo = Memo(bytes.upper, capacity=2)
-    assert [memo[word] for word in (b"a", b"b", b"c", b"a", b"x" * 99)] == [b"A", b"B", b"C", b"A", b"X" * 99]
-    assert set(memo) == {b"c", b"a"}
+    assert [memo[word] for word in (b"a", b"b", b"c", b"b", b"x" * 99)] == [b"A", b"B", b"C", b"B", b"X" * 99]
+    assert set(memo) == {b"a", b"b"}
 
 
 def test_settings_that_would_give_other_ids_are_refused():

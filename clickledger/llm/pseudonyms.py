@@ -14,7 +14,7 @@ import math
 import re
 import string
 import warnings
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +29,15 @@ TRIAL_KEY = b"a public key for trial runs only"
 FEISTEL_ROUNDS = 10
 FIRST_DATE, LAST_DATE = dt.date(1900, 1, 1), dt.date(2099, 12, 31)
 
+# The blocks of Latin, Greek and Cyrillic letters. Prose in scripts without spaces may touch a mailbox, and is no part.
+_LETTER_BLOCKS = [(0x41, 0x7A), (0xC0, 0xFF), (0x100, 0x24F), (0x386, 0x3CE), (0x400, 0x4FF), (0x1E00, 0x1EFF)]
+_BLOCKS = ["".join(filter(str.isalpha, map(chr, range(first, last + 1)))) for first, last in _LETTER_BLOCKS]
+_LETTERS = "".join(_BLOCKS)
+_IN_NAME = rf"{_LETTERS}0-9\u0300-\u036f-"
+
 # Where two shapes match at one place, the first wins.
 SHAPES = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
+    "email": rf"[{_LETTERS}0-9][._%+{_IN_NAME}]{{0,63}}+@(?:[{_IN_NAME}]{{1,63}}\.){{1,8}}[{_LETTERS}]{{2,24}}",
     "iban": r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d[A-Z0-9]{0,2})?)(?![A-Za-z0-9])",
     "card": r"(?:\d{13,19}|\d{4}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5}))(?![A-Za-z]{0,16}\d)",
     "ip": r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
@@ -41,12 +47,18 @@ SHAPES = {
     r"|\+[2-9](?:[ -]?\(?\d\)?){6,13}\d)(?!\d)",
 }
 _CANDIDATE = re.compile(
-    ("(?<![A-Za-z0-9])(?:" + "|".join(f"(?P<{kind}>{shape})" for kind, shape in SHAPES.items()) + ")").encode()
+    "(?<![A-Za-z0-9])(?:" + "|".join(f"(?P<{kind}>{shape})" for kind, shape in SHAPES.items()) + ")", re.ASCII
 )
 # Every shape holds one of these and stays within a line, so other lines need no closer look.
 _CLUE = "[0-9@]"
 _HAS_CLUE = re.compile(_CLUE.encode()).search
-_ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+# Both cases of an alphabet are in the same order, so a mailbox stays linked however it is capitalised.
+_SMALL_ALPHABETS = [
+    "".join(char for char in block if char.upper() in set(block) - {char} and char.upper().lower() == char)
+    for block in _BLOCKS
+]
+_ALPHABETS = [string.digits, *_SMALL_ALPHABETS, *map(str.upper, _SMALL_ALPHABETS)]
+_ALPHABET_OF = {char: alphabet for alphabet in _ALPHABETS for char in alphabet}
 # Country calling codes have one digit in zones 1 and 7, two digits if listed here, and otherwise three.
 _COUNTRY_CODE = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})")
 
@@ -102,8 +114,8 @@ class Cipher:
         return fields[::-1]
 
     def permute_characters(self, text: str, tweak: str) -> str:
-        """Digits stay digits, letters stay letters of the same case, and everything else stays as it is."""
-        choices = [next((alphabet for alphabet in _ALPHABETS if char in alphabet), char) for char in text]
+        """Digits stay digits, and letters with two cases keep their case and block. Everything else stays as it is."""
+        choices = [_ALPHABET_OF.get(char, char) for char in text]
         return "".join(self.permute_fields(text, choices, tweak))
 
 
@@ -147,17 +159,14 @@ def pseudonymize_text(text: bytes, cipher: Cipher) -> tuple[bytes, list[tuple[st
     """The text with pseudonyms, and the kind and byte range of each."""
     written, spans = bytearray(), []
     for line in text.splitlines(keepends=True):
-        copied = 0
-        match = _HAS_CLUE(line) and _CANDIDATE.search(line)
-        while match:
-            pseudonym = _PSEUDONYMS[match.lastgroup](match[0].decode(), cipher)
-            if pseudonym:
-                written += line[copied : match.start()] + pseudonym.encode()
-                spans.append((match.lastgroup, len(written) - len(pseudonym), len(written)))
-                copied = match.end()
-            # A valid value may begin inside a rejected one, as a card number does after a year.
-            match = _CANDIDATE.search(line, match.end() if pseudonym else match.start() + 1)
-        written += line[copied:]
+        if not _HAS_CLUE(line):
+            written += line
+            continue
+        for kind, stretch in _rewritten(line.decode(errors="surrogateescape"), cipher):
+            start = len(written)
+            written += stretch.encode(errors="surrogateescape")
+            if kind:
+                spans.append((kind, start, len(written)))
     return bytes(written), spans
 
 
@@ -173,6 +182,20 @@ def iban_digits(country: str, account: str) -> str:
     return f"{98 - int(number) % 97:02d}"
 
 
+def _rewritten(line: str, cipher: Cipher) -> Iterator[tuple[str | None, str]]:
+    """The new line in stretches: each pseudonym with its kind, and the text between them with none."""
+    copied, match = 0, _CANDIDATE.search(line)
+    while match:
+        pseudonym = _PSEUDONYMS[match.lastgroup](match[0], cipher)
+        if pseudonym:
+            yield None, line[copied : match.start()]
+            yield match.lastgroup, pseudonym
+            copied = match.end()
+        # A valid value may begin inside a rejected one, as a card number does after a year.
+        match = _CANDIDATE.search(line, match.end() if pseudonym else match.start() + 1)
+    yield None, line[copied:]
+
+
 def _email(value: str, cipher: Cipher) -> str:
     """The mailbox changes and the domain stays."""
     mailbox, _, domain = value.partition("@")

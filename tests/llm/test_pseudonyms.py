@@ -87,6 +87,24 @@ def test_one_value_in_several_layouts_stays_linked():
     assert dt.date.fromisoformat(replaced("1976-07-04")).strftime("%d.%m.%Y") == replaced("4.7.1976")
 
 
+@pytest.mark.parametrize("mailbox", ["andré", "josé.garcía", "łukasz", "иван.петров", "νίκη", "nguyễn", "zoe\u0308"])
+@pytest.mark.parametrize("domain", ["example.com", "müller.example", "пример.испытание"])
+def test_a_mailbox_beyond_ascii_is_replaced_whole(mailbox, domain):
+    address = f"{mailbox}@{domain}"
+    new_text, spans = pseudonymize_text(address.encode(), Cipher(KEY))
+    new_mailbox, _, new_domain = new_text.decode().partition("@")
+    assert spans == [("email", 0, len(address.encode()))] and new_domain == domain
+    assert not any(name[:3] in new_mailbox for name in mailbox.split("."))
+    assert replaced(address.upper()) == new_text.decode().upper()
+    assert replaced(new_text.decode(), reverse=True) == address
+
+
+def test_text_that_touches_a_value_stays_byte_for_byte():
+    assert replaced("連絡先はjo@example.comです") == f"連絡先は{replaced('jo@example.com')}です"
+    new_text, spans = pseudonymize_text(b"\xff\xc3 192.0.2.17\x80", Cipher(KEY))
+    assert new_text == b"\xff\xc3 %s\x80" % replaced("192.0.2.17").encode() and spans == [("ip", 3, 13)]
+
+
 def test_invalid_values_stay_and_do_not_hide_their_neighbours():
     assert replaced(NOT_PERSONAL) == NOT_PERSONAL
     assert replaced("2024 4111 1111 1111 1111") == f"2024 {replaced('4111 1111 1111 1111')}"

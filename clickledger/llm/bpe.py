@@ -10,15 +10,16 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 
 import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from clickledger.llm.tasks import TextFunction, text_record, with_fields
-from clickledger.llm.tokens import BYTE_SYMBOLS, Memo, per_worker, text_encoder, unpack_ids
+from clickledger.llm.tasks import SliceFunction, TextFunction, slice_records, text_record, with_fields
+from clickledger.llm.tokens import BYTE_SYMBOLS, per_worker, text_encoder, unpack_ids
+from clickledger.llm.word_cache import LONGEST_CACHED_WORD
 
 # A worker remembers this many verdicts on token pairs, and the ids of this many pieces from the word splitter.
 CACHED_PAIRS = 170_000
@@ -39,18 +40,18 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False)
     """
     load = per_worker(docs.sparkSession, tokenizer_path, Codec)
 
-    def prepare() -> TextFunction:
+    def prepare() -> SliceFunction:
         codec = load()
 
-        def encode(text: bytes | None) -> tuple:
-            packed = codec.encode(text or b"")
-            ids = unpack_ids(packed)
-            return (packed, len(ids), codec.decode(ids)) if decode else (packed, len(ids))
+        def encode(texts: list[bytes | None]) -> Iterator[tuple]:
+            for packed in codec.encode(texts):
+                ids = unpack_ids(packed)
+                yield (packed, len(ids), codec.decode(ids)) if decode else (packed, len(ids))
 
         return encode
 
     schema = "token_ids binary, n_tokens long" + (", decoded string" if decode else "")
-    return with_fields(docs, text_record(docs.sparkSession, "text", schema, prepare))
+    return with_fields(docs, slice_records(docs.sparkSession, "text", schema, prepare))
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -67,6 +68,23 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return with_fields(encoded, text_record(encoded.sparkSession, "token_ids", "decoded string", prepare))
 
 
+class Memo(dict):
+    """The results of ``compute`` by argument. When full it forgets its newer half, as common keys turn up early."""
+
+    def __init__(self, compute: Callable, capacity: int) -> None:
+        super().__init__()
+        self.compute, self.capacity = compute, capacity
+
+    def __missing__(self, key: Sequence[Hashable]) -> object:
+        value = self.compute(key)
+        if len(key) <= LONGEST_CACHED_WORD:
+            if len(self) >= self.capacity:
+                while len(self) > self.capacity // 2:
+                    self.popitem()
+            self[key] = value
+        return value
+
+
 class Backtracker:
     """Encodes single words. Inside, tokens are numbered by rank: single symbols first, then in merge order."""
 

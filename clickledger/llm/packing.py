@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickledger.llm.packing_plan import Pattern, plan_sequences
 from clickledger.llm.sharding import prefix_sums
-from clickledger.llm.tasks import TextFunction, text_record, unused_name, with_fields
+from clickledger.llm.tasks import SliceFunction, slice_records, unused_name, with_fields
 from clickledger.llm.tokens import library_encoder, pack_ids, per_worker, unpack_ids
 from clickledger.workspace import stage
 
@@ -56,20 +56,20 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 def _cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, keep_ids: bool) -> DataFrame:
     load = per_worker(docs.sparkSession, tokenizer_path, library_encoder)
 
-    def prepare() -> TextFunction:
+    def prepare() -> SliceFunction:
         encode, end = load(), pack_ids([end_id])
 
-        def cut(text: bytes | None) -> tuple:
-            ids, pieces = unpack_ids(encode(text or b"") + end), []
+        def cut(packed: bytes) -> tuple:
+            ids, pieces = unpack_ids(packed + end), []
             for number, start in enumerate(range(0, len(ids), capacity)):
                 piece = ids[start : start + capacity]
                 pieces.append((number, start, len(piece), zlib.crc32(piece), piece.tobytes() if keep_ids else None))
             return (pieces,)
 
-        return cut
+        return lambda texts: map(cut, encode(texts))
 
     schema = "pieces array<struct<piece int, start long, length long, ids_crc32 long, token_ids binary>>"
-    encoded = docs.select("doc_id", text_record(docs.sparkSession, "text", schema, prepare).alias("cut"))
+    encoded = docs.select("doc_id", slice_records(docs.sparkSession, "text", schema, prepare).alias("cut"))
     pieces = encoded.select("doc_id", F.inline("cut.pieces"))
     return pieces if keep_ids else pieces.drop("token_ids")
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from clickledger.functions.columns import as_column
 from clickledger.workspace import ship_library
 
 TextFunction = Callable[[bytes | None], tuple]
+SliceFunction = Callable[[list[bytes | None]], Iterable[tuple]]
 
 # Texts become Python objects about this many bytes at a time, whatever the size of Spark's batches.
 SLICE_BYTES = 1 << 20
@@ -50,6 +52,11 @@ def with_fields(df: DataFrame, record: Column) -> DataFrame:
 
 def text_record(spark: SparkSession, text: Column | str, schema: str, prepare: Callable[[], TextFunction]) -> Column:
     """A struct computed from each whole text's bytes by the function that ``prepare`` returns, once per task."""
+    return slice_records(spark, text, schema, lambda: partial(map, prepare()))
+
+
+def slice_records(spark: SparkSession, text: Column | str, schema: str, prepare: Callable[[], SliceFunction]) -> Column:
+    """Like :func:`text_record`, for a function that takes one of the :func:`slices` and gives a tuple per text."""
     prepare_for_texts(spark)
     record_type = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(record_type)
@@ -59,7 +66,7 @@ def text_record(spark: SparkSession, text: Column | str, schema: str, prepare: C
         function = prepare()
         for batch in batches:
             for texts in slices(batch):
-                yield pa.array([function(content) for content in texts], arrow_type)
+                yield pa.array(list(function(texts)), arrow_type)
 
     # Otherwise a filter on the result is pushed below the projection, and every text is processed twice.
     return describe.asNondeterministic()(as_column(text).cast("binary"))

@@ -30,8 +30,8 @@ from tokenizers import Tokenizer
 
 from clickledger.llm.documents import KEY, document_key
 from clickledger.llm.sharding import prefix_sums
-from clickledger.llm.tasks import each_text, prepare_for_texts
-from clickledger.llm.tokens import ID_TYPE, library_encoder, pack_ids, per_worker, unpack_ids
+from clickledger.llm.tasks import prepare_for_texts, slices
+from clickledger.llm.tokens import ID_TYPE, Encoder, library_encoder, pack_ids, per_worker, unpack_ids
 from clickledger.workspace import ship_library
 
 _STARTS = pa.list_(pa.struct([("doc_id", pa.int64()), ("offset", pa.int32()), ("n_tokens", pa.int64())]))
@@ -137,9 +137,9 @@ def write_token_files(
             return
         encode, end, part = load(), pack_ids([end_id]), first["part"][0].as_py()
         documents = (
-            (doc_id, encode(text) + end)
+            (doc_id, packed + end)
             for batch in chain([first], batches)
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), each_text(batch["text"]))
+            for doc_id, packed in zip(batch["doc_id"].to_pylist(), _each_encoded(batch["text"], encode))
         )
         name = f"data/{part:06d}-{uuid.uuid4().hex}.arrow"
         counts = _write_file(f"{folder}/{name}", layout.schema, layout.batches(documents))
@@ -170,6 +170,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return one_per_task.mapInArrow(read_files, "doc_id long, start long, n_tokens long, token_ids binary")
 
 
+def _each_encoded(texts: pa.Array, encode: Encoder) -> Iterator[bytes]:
+    return chain.from_iterable(map(encode, slices(texts)))
+
+
 def _write_file(uri: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> dict[str, int]:
     system, path = _locate(uri)
     system.create_dir(path.rpartition("/")[0])

@@ -10,18 +10,22 @@ import os
 import re
 import string
 import struct
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
 from typing import TypeVar
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from clickledger.llm.word_cache import WordCache, in_places
+
 T = TypeVar("T")
-Encoder = Callable[[bytes], bytes]
+Encoder = Callable[[Sequence[bytes | None]], list[bytes]]
 IdFunction = Callable[[str], Sequence[int]]
 
 ID_TYPE = np.dtype("<u4")
@@ -30,11 +34,6 @@ ID_TYPE = np.dtype("<u4")
 _UNPRINTABLE = [*range(0x00, 0x21), *range(0x7F, 0xA1), 0xAD]
 BYTE_SYMBOLS = "".join(chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
-# A worker remembers this many words, and this many spellings of them with capitals or punctuation: about 110 MB.
-CACHED_WORDS = 640_000
-CACHED_SPELLINGS = 170_000
-LONGEST_CACHED_WORD = 48
-
 # The preparation of a tokenizer that drops white space and case, and parts letters from the punctuation after them.
 _WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
@@ -51,25 +50,8 @@ _WORDWISE_PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 # A plain word is Latin-1 letters and then ASCII punctuation, which all versions of Unicode prepare alike.
-_LATIN_LETTERS = re.compile(rb"(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++").fullmatch
-_PUNCTUATION = string.punctuation.encode()
-
-
-class Memo(dict):
-    """The results of ``compute`` by argument. When full it forgets its newer half, as common keys turn up early."""
-
-    def __init__(self, compute: Callable, capacity: int) -> None:
-        super().__init__()
-        self.compute, self.capacity = compute, capacity
-
-    def __missing__(self, key: Sequence[Hashable]) -> object:
-        value = self.compute(key)
-        if len(key) <= LONGEST_CACHED_WORD:
-            if len(self) >= self.capacity:
-                while len(self) > self.capacity // 2:
-                    self.popitem()
-            self[key] = value
-        return value
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = r"^(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+[[:punct:]]*$"
 
 
 @dataclass
@@ -119,24 +101,37 @@ def library_encoder(content: str) -> Encoder:
 
 
 def text_encoder(settings: dict, text_ids: IdFunction, word_ids: IdFunction) -> Encoder:
-    """``text_ids`` for UTF-8 texts. Where a word's ids cannot depend on its neighbours, each word is encoded once.
+    """``text_ids`` for a list of UTF-8 texts, of which a null one is empty.
 
+    Where a word's ids cannot depend on its neighbours, Arrow splits the texts and each distinct word is encoded once.
     ``word_ids`` takes one prepared word, in byte symbols. Plain words go straight to it.
     """
+
+    def encode_text(text: bytes | None) -> bytes:
+        return pack_ids(text_ids((text or b"").decode(errors="replace")))
+
+    def encode_word(word: bytes) -> bytes:
+        return pack_ids(word_ids(word.decode("latin-1").translate(BYTE_SYMBOLS)))
+
     if not is_wordwise(settings):
-        return lambda text: pack_ids(text_ids(text.decode(errors="replace")))
-    words = Memo(lambda word: pack_ids(word_ids(word.decode("latin-1").translate(BYTE_SYMBOLS))), CACHED_WORDS)
-
-    def encode_spelling(spelling: bytes) -> bytes:
-        letters = spelling.rstrip(_PUNCTUATION)
-        if letters.isalpha():
-            return words[letters.lower()] + words[spelling[len(letters) :]]
-        if _LATIN_LETTERS(letters):
-            return words[letters.decode().lower().encode()] + words[spelling[len(letters) :]]
-        return pack_ids(text_ids(spelling.decode(errors="replace")))
-
-    ids_of = Memo(encode_spelling, CACHED_SPELLINGS).__getitem__
-    return lambda text: b"".join(map(ids_of, text.split()))
+        return lambda texts: list(map(encode_text, texts))
+    stems, marks, others = WordCache(encode_word), WordCache(encode_word), WordCache(encode_text)
+
+    def encode_spellings(spellings: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(spellings.view(pa.binary()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = spellings.filter(is_plain)
+        stem_ids = stems.ids_of(pc.utf8_lower(pc.ascii_rtrim(plain, string.punctuation)))
+        plain_ids = pc.binary_join_element_wise(stem_ids, marks.ids_of(pc.utf8_ltrim(plain, _LATIN_LETTERS)), b"")
+        ids = pa.concat_arrays([others.ids_of(spellings.filter(~is_plain)), plain_ids])
+        return in_places(ids, np.argsort(is_plain, kind="stable"))
+
+    def encode_texts(texts: Sequence[bytes | None]) -> list[bytes]:
+        words = pc.ascii_split_whitespace(pa.array([text or b"" for text in texts], pa.binary()).view(pa.string()))
+        spellings = words.flatten().dictionary_encode()
+        ids = encode_spellings(spellings.dictionary).take(spellings.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+
+    return encode_texts
 
 
 def is_wordwise(settings: dict) -> bool:

@@ -13,8 +13,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickledger.llm import queries
-from clickledger.llm.bpe import Backtracker, Codec, decode_documents, encode_documents
-from clickledger.llm.tokens import Memo, library_encoder, tokenizer_file, unpack_ids
+from clickledger.llm.bpe import Backtracker, Codec, Memo, decode_documents, encode_documents
+from clickledger.llm.tokens import library_encoder, tokenizer_file, unpack_ids
 from tests.llm.corpus import ODD_TEXTS, documents, library_ids, library_tokenizer, odd_rows, packed, with_clashes
 from tests.support import physical_plan, rows_of
 
@@ -36,7 +36,7 @@ def merge_plainly(symbols: list[str], merges: list[tuple[str, str]]) -> list[str
 
 def assert_agrees_with_library(text: str, name: str) -> None:
     ids, codec = library_ids(text, name), built(Codec, name)
-    assert codec.encode(text.encode()) == built(library_encoder, name)(text.encode()) == packed(ids)
+    assert codec.encode([text.encode()]) == built(library_encoder, name)([text.encode()]) == [packed(ids)]
     assert codec.decode(unpack_ids(packed(ids))) == library_tokenizer(name).decode(ids, skip_special_tokens=False)
 
 
@@ -70,6 +70,17 @@ def test_any_text_agrees_with_the_library(name, parts):
     assert_agrees_with_library("".join(parts), name)
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_texts_encoded_together_get_their_own_ids(name):
+    every_latin_ending = " ".join(f"a{chr(code)} {chr(code)}. É{chr(code)}!" for code in range(256))
+    texts = [None if text is None else text.encode() for text in [*ODD_TEXTS, every_latin_ending, *ODD_TEXTS]]
+    # Bytes that are not UTF-8, made up for the test.
+    texts.append(b"caf\xc3 \xff\xfe. fine\x80")
+    expected = [packed(library_ids((text or b"").decode(errors="replace"), name)) for text in texts]
+    for encode in (built(Codec, name).encode, built(library_encoder, name)):
+        assert encode(texts) == expected and encode([]) == []
+
+
 def test_the_work_on_one_long_word_grows_linearly(monkeypatch):
     encoder, checks = built(Codec, TOKENIZERS[0]).backtracker, []
     is_compatible = encoder.compatible.compute

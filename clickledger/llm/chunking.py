@@ -27,27 +27,30 @@ from clickledger.workspace import stage
 GEAR_WINDOW = 16
 GEAR = np.array([xxh3_64_intdigest(bytes([byte])) & 0xFFFF for byte in range(256)], np.uint16)
 
+_IS_WORD_BYTE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 # A cut inside a word ranks after every cut between words, and one inside a character after those.
-_INSIDE_WORD = np.array([0 if bytes([byte]).isspace() else 1 << 16 for byte in range(256)], np.int64)
+_INSIDE_WORD = _IS_WORD_BYTE.astype(np.int64) << 16
 _INSIDE_CHARACTER = np.array([1 << 17 if byte & 0xC0 == 0x80 else 0 for byte in range(256)], np.int64)
 _BYTES_PER_STEP = 1 << 18
 _ROWS_PER_BATCH = 1 << 16
-_CHUNKS = "doc_id long, text_hash long, digest long, repeats_nearby boolean, start int, end int"
+_CHUNKS = "doc_id long, text_hash long, digest long, repeats_nearby boolean, start int, end int, n_words int"
 
 
-def deduplicate_passages(docs: DataFrame, max_chunk_bytes: int = 64, min_span_bytes: int = 128) -> DataFrame:
+def deduplicate_passages(
+    docs: DataFrame, max_chunk_bytes: int = 64, min_span_bytes: int = 128, min_span_words: int = 24
+) -> DataFrame:
     """Cut repeated passages out of each ``text``, and add ``removed_bytes`` and the byte ranges ``removed_spans``.
 
     A chunk's first occurrence, by ``doc_id`` and then position, stays. Later ones go where they add up to an unbroken
-    span of ``min_span_bytes``, so common phrases and single lines are left alone. With the defaults, every repeat of
-    272 bytes or more is caught.
+    span of ``min_span_bytes`` or, where words are short, of ``min_span_words``. So common phrases and single lines are
+    left alone. With the defaults, every repeat of 272 bytes or more is caught.
 
     A null text stays null and an empty one empty. Null ids rank last, and equal ids by a hash of their texts. Rows
     with the same id and text are one document and all get its result. Other columns pass through, unless they have
     the result's names. An empty table gives no rows.
     """
-    found = unused_name()
-    marked = attach(docs, stage(repeated_spans(docs, max_chunk_bytes, min_span_bytes), "repeated-spans"), found)
+    found, repeats = unused_name(), repeated_spans(docs, max_chunk_bytes, min_span_bytes, min_span_words)
+    marked = attach(docs, stage(repeats, "repeated-spans"), found)
     spans = F.coalesce(F.col(found)["spans"], F.array())
     results = {
         "text": F.when(F.isnull(found), F.col("text")).otherwise(_without(F.col("text"), spans)),
@@ -57,7 +60,7 @@ def deduplicate_passages(docs: DataFrame, max_chunk_bytes: int = 64, min_span_by
     return marked.withColumns(results).drop(found)
 
 
-def repeated_spans(docs: DataFrame, max_chunk_bytes: int, min_span_bytes: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, max_chunk_bytes: int, min_span_bytes: int, min_span_words: int) -> DataFrame:
     """The key and the ``spans`` of each document that has long enough runs of chunks that occurred before.
 
     Each batch of texts first settles the repeats within itself, and enters only its earliest occurrence of a digest
@@ -78,8 +81,8 @@ def repeated_spans(docs: DataFrame, max_chunk_bytes: int, min_span_bytes: int) -
         repeats.withColumn("opens", opens_span)
         .withColumn("span", F.sum("opens").over(in_order))
         .groupBy(*KEY, "span")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .where(F.col("end") - F.col("start") >= min_span_bytes)
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words"))
+        .where((F.col("end") - F.col("start") >= min_span_bytes) | (F.col("n_words") >= min_span_words))
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
@@ -115,6 +118,13 @@ def chunk_digests(text: bytes, ends: np.ndarray) -> np.ndarray:
     return np.array(digests, np.uint64).view(np.int64)
 
 
+def chunk_word_counts(text: bytes, ends: np.ndarray) -> np.ndarray:
+    """How many words begin in each chunk. Words are parted by ASCII white space."""
+    in_word = _IS_WORD_BYTE[np.frombuffer(b" " + text, np.uint8)]
+    word_starts = np.flatnonzero(in_word[1:] > in_word[:-1])
+    return np.diff(word_starts.searchsorted(ends), prepend=0).astype(np.int32)
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     reach = 1
     while reach < width:
@@ -136,7 +146,7 @@ def _chunk_batches(batches: Iterator[pa.RecordBatch], max_chunk_bytes: int) -> I
         chunked = []
         for text in each_text(batch["text"]):
             ends = chunk_ends(text, max_chunk_bytes)
-            chunked.append((ends, chunk_digests(text, ends)))
+            chunked.append((ends, chunk_digests(text, ends), chunk_word_counts(text, ends)))
         in_order = [chunked[row] for row in keys["row_min"].to_pylist()]
         owners, chunks = _settle_nearby_repeats(*zip(*in_order), keys)
         for first in range(0, len(owners), _ROWS_PER_BATCH):
@@ -145,7 +155,9 @@ def _chunk_batches(batches: Iterator[pa.RecordBatch], max_chunk_bytes: int) -> I
             yield pa.record_batch(columns | {name: values[rows] for name, values in chunks.items()})
 
 
-def _settle_nearby_repeats(ends: tuple, digests: tuple, keys: pa.Table) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+def _settle_nearby_repeats(
+    ends: tuple, digests: tuple, word_counts: tuple, keys: pa.Table
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """Mark the chunks that occurred earlier in the batch, and join each run of them into one row."""
     counts = np.array([len(part) for part in ends])
     owners = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
@@ -163,7 +175,9 @@ def _settle_nearby_repeats(ends: tuple, digests: tuple, keys: pa.Table) -> tuple
     # Settled rows compete with nothing, so they travel under a number of their own document and crowd no task.
     own_numbers = keys["text_hash"].to_numpy() ^ keys["doc_id"].fill_null(0).to_numpy()
     digests[repeats] = own_numbers[owners[repeats]]
-    return owners, {"digest": digests, "repeats_nearby": repeats, "start": starts[opens], "end": ends[closes]}
+    n_words = np.add.reduceat(np.concatenate(word_counts), np.flatnonzero(opens), dtype=np.int32)
+    extents = {"start": starts[opens], "end": ends[closes], "n_words": n_words}
+    return owners, {"digest": digests, "repeats_nearby": repeats} | extents
 
 
 def _without(text: Column, spans: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -21,13 +22,15 @@ def chunks_of(text: bytes) -> list[bytes]:
 def remove_plainly(texts: list[str]) -> list[str]:
     seen, results = set(), []
     for text in texts:
-        kept, run = b"", b""
+        kept, run, before = b"", b"", b""
         for chunk in [*chunks_of(text.encode()), None]:
             if chunk in seen:
                 run += chunk
             else:
-                kept, run = kept + (run if len(run) < 128 else b"") + (chunk or b""), b""
+                n_words = len((before + run).split()) - len(before.split())
+                kept, run = kept + (run if len(run) < 128 and n_words < 24 else b"") + (chunk or b""), b""
                 seen |= {chunk} - {None}
+                before = chunk
         results.append(kept.decode())
     return results
 
@@ -65,6 +68,15 @@ def test_a_shared_passage_stays_only_where_it_first_occurs(spark, as_if_large):
         assert removed >= len(passage) - 144 if doc_id and passage in original else removed == 0
 
 
+def test_a_passage_of_short_words_goes_although_it_has_few_bytes(spark):
+    words = random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=60)
+    passage, phrase = " ".join(words), " ".join(words[:20])
+    texts = [f"{prose(n, 30)} {passage if n % 3 else phrase} {prose(-n, 30)}" for n in range(10, 40)]
+    result = rows_of(deduplicate_passages(documents(spark, enumerate(texts)), max_chunk_bytes=24), "doc_id", "text")
+    assert len(passage) < 128 and [doc_id for doc_id, text in result if passage in text] == [0]
+    assert all(text == texts[doc_id] for doc_id, text in result if passage not in texts[doc_id])
+
+
 def test_odd_rows_all_come_back_and_repeated_rows_do_not_erase_each_other(spark):
     copies = [(None, prose(6, 100)), (5, prose(6, 100)), (6, prose(6, 100))]
     docs = with_clashes(documents(spark, odd_rows() + copies, 2), "removed_bytes spans text_hash digest start")

@@ -110,6 +110,10 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group, where linked texts share 85% of their three-word shingles, and which one stays."""
+    """Each document's group, where linked texts share 85% of their three-word shingles, and which id stays.
+
+    ``kept`` marks the id that names the group, so rows that repeat this id are all marked.
+    """
     groups = group_near_duplicates(read_documents(spark, data_dir), Sketcher(shingle_words=3, min_percent=85))
-    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return groups.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))

@@ -107,3 +107,12 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_query_equals_comparing_all_pairs(spark, sample_dir, sample_texts):
     assert rows_of(queries.near_duplicate_groups(spark, sample_dir)) == brute_force(sample_texts)
+
+
+def test_the_query_marks_every_row_whose_id_names_its_group(spark, tmp_path):
+    text = prose(0, 60)
+    rows = [(1, text), (1, text), (2, text), (None, text), (3, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.near_duplicate_groups(spark, str(tmp_path))
+    expected = [(1, 1, True), (1, 1, True), (2, 1, False), (None, 1, False), (3, 3, True)]
+    assert Counter(rows_of(result, "doc_id", "component_id", "kept")) == Counter(expected)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -134,19 +135,9 @@ def _by_rare_shingles(texts: DataFrame, members: DataFrame, sketcher: Sketcher)
     Two sets meet in the bucket of the rarest shingle that they share. They can overlap only in shingles at least as
     common, whose number is that shingle's ``reach`` in a set. A set stays out of buckets where this is too short.
     """
-
-    def list_shingles(text: bytes) -> tuple:
-        return (sketcher.shingles(text).view(np.int64),)
-
-    record = text_record(texts.sparkSession, "text", "shingles array<long>", lambda: list_shingles)
-    sets = stage(with_fields(texts.join(members.drop("cell").distinct(), "node"), record).drop("text"), "shingle-sets")
-    entries = sets.withColumn("size", F.size("shingles").cast("long"))
-    entries = entries.select("node", "label", "size", F.explode("shingles").alias("shingle"))
-    shared = lookup(entries, entries.groupBy("shingle").count().where(F.col("count") > 1), ["shingle"])
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     reach, size, percent = F.col("reach"), F.col("size"), sketcher.min_percent
-    ranked = shared.withColumn("reach", F.row_number().over(commonest_first).cast("long"))
-    prefixes = stage(ranked.where(100 * reach >= percent * size), "rare-shingles")
+    sets = stage(_sets_in_blocks(texts, members, sketcher), "shingle-sets")
+    prefixes = stage(_prefixes(sets, percent), "rare-shingles")
 
     sized = lookup(prefixes, prefixes.groupBy("shingle").agg(F.min(size).alias("smallest")), ["shingle"])
     viable = sized.where((100 + percent) * reach >= percent * (size + F.col("smallest")))
@@ -154,7 +145,56 @@ def _by_rare_shingles(texts: DataFrame, members: DataFrame, sketcher: Sketcher)
     pivot = F.min_by("node", F.struct(size - reach, size, "node")).alias("cell")
     buckets = viable.groupBy("shingle").agg(pivot, _has_several_labels()).where("is_mixed")
     cells = lookup(viable, buckets, ["shingle"]).select("cell", "node").distinct()
-    return stage(cells.join(sets.drop("shingles"), "node"), "candidates")
+    return stage(cells.join(sets.select("node", "weight", "label"), "node"), "candidates")
+
+
+def _sets_in_blocks(texts: DataFrame, members: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """Each node once with its ``shingles``, in a bounded ``block`` of its first cell, where the sets are much alike."""
+
+    def list_shingles(text: bytes) -> tuple:
+        return (sketcher.shingles(text).view(np.int64),)
+
+    nodes = members.groupBy("node", "weight", "label").agg(F.min("cell").alias("cell"))
+    loads = nodes.groupBy("cell").agg(F.ceil(F.sum("weight") / _SMALL_BLOCK).alias("n_blocks"))
+    dealt = lookup(nodes, loads, ["cell"]).withColumn("block", F.xxhash64("cell", _own_block(F.col("n_blocks"))))
+    record = text_record(texts.sparkSession, "text", "shingles array<long>", lambda: list_shingles)
+    return with_fields(texts.join(dealt, "node"), record).select("block", "node", "weight", "label", "shingles")
+
+
+def _shared_shingles(sets: DataFrame) -> DataFrame:
+    """``(block, shingle, count)`` for each block's shingles that several sets have, counted over all blocks.
+
+    Each block is tallied first, so what its sets have in common takes one row, however many they are.
+    """
+
+    def tally(block: pa.Table) -> pa.Table:
+        shingles, counts = np.unique(pc.list_flatten(block["shingles"]).to_numpy(), return_counts=True)
+        return pa.table({"block": pa.repeat(block["block"][0], len(shingles)), "shingle": shingles, "count": counts})
+
+    blocks = sets.select("block", "shingles").groupBy("block")
+    tallies = blocks.applyInArrow(tally, "block long, shingle long, count long")
+    return tallies.withColumn("count", F.sum("count").over(Window.partitionBy("shingle"))).where(F.col("count") > 1)
+
+
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """A row for each shared shingle of a set whose ``reach`` is at least ``percent`` of the set's ``size``."""
+
+    def rank(block: pa.Table, shared: pa.Table) -> pa.Table:
+        commonest_first = shared.sort_by([("count", "descending"), ("shingle", "ascending")])["shingle"]
+        shingles = block["shingles"].combine_chunks()
+        places = pc.index_in(shingles.flatten(), commonest_first.combine_chunks())
+        entries = pa.table({"owner": shingles.value_parent_indices(), "place": places}).drop_null()
+        entries = entries.sort_by([("owner", "ascending"), ("place", "ascending")])
+        owners, sizes = entries["owner"].to_numpy(), block["size"].to_numpy()
+        reach = np.arange(1, len(owners) + 1) - np.searchsorted(owners, owners)
+        is_rare = 100 * reach >= percent * sizes[owners]
+        prefixes = block.select(["node", "label", "size"]).take(owners[is_rare])
+        prefixes = prefixes.append_column("shingle", commonest_first.take(entries["place"].filter(is_rare)))
+        return prefixes.append_column("reach", pa.array(reach[is_rare]))
+
+    sized = sets.select("block", "node", "label", F.size("shingles").cast("long").alias("size"), "shingles")
+    blocks = sized.groupBy("block").cogroup(_shared_shingles(sets).groupBy("block"))
+    return blocks.applyInArrow(rank, "node long, label long, size long, shingle long, reach long")
 
 
 def _has_several_labels() -> Column:

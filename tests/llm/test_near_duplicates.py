@@ -14,7 +14,7 @@ from clickledger.llm import near_duplicates, queries
 from clickledger.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from clickledger.llm.sketches import Sketcher
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes, words_of
-from tests.support import rows_of
+from tests.support import most_rows_of_a_step, rows_of
 
 SKETCHER = Sketcher(shingle_words=3, min_percent=85)
 COLUMNS = ("doc_id", "n_shingles", "component_id", "kept")
@@ -90,6 +90,29 @@ def test_texts_that_share_a_template_are_never_compared_block_against_block(spar
     assert components == [*range(1500), *range(500), *[2000] * 1001] and not last_step.called
 
 
+def test_what_near_copies_have_in_common_is_not_listed_once_per_copy(spark):
+    texts = dict(enumerate(edited(prose(0, 200), seed, 1 + seed % 6) for seed in range(600)))
+    with patch.object(near_duplicates, "stage", wraps=near_duplicates.stage) as spy:
+        groups = group_near_duplicates(documents(spark, texts.items()), SKETCHER, shingles_per_block=200_000)
+    assert rows_of(groups, *COLUMNS) == brute_force(texts)
+    staged = {purpose: df for (df, purpose), _ in spy.call_args_list}
+    assert most_rows_of_a_step(staged["rare-shingles"]) < sum(len(shingles_of(text)) for text in texts.values()) / 5
+
+
+@pytest.mark.parametrize("n_blocks", [1, 7, 60])
+def test_shingles_are_ranked_by_their_count_over_all_blocks(spark, n_blocks):
+    sets = [random.Random(node).sample(range(-20, 20 + 4 * node), 10 + node % 20) for node in range(60)]
+    rows = [(node % n_blocks, node, node // 2, shingles) for node, shingles in enumerate(sets)]
+    rows += [(-1, 60, 60, [1000, 1001]), (-2, 61, 61, [0, 1002, 1003])]
+    counts, expected = Counter(shingle for *_, shingles in rows for shingle in shingles), []
+    for _, node, label, shingles in rows:
+        shared = sorted((-counts[shingle], shingle) for shingle in shingles if counts[shingle] > 1)
+        ranked = [(node, label, len(shingles), shingle, reach) for reach, (_, shingle) in enumerate(shared, 1)]
+        expected += [row for row in ranked if 100 * row[-1] >= 80 * len(shingles)]
+    blocks = spark.createDataFrame(rows, "block long, node long, label long, shingles array<long>")
+    assert rows_of(near_duplicates._prefixes(blocks, 80)) == sorted(expected)
+
+
 def test_of_odd_rows_exactly_one_per_group_stays_with_all_its_columns(spark):
     losers = [(None, prose(3, 100)), (8, edited(prose(3, 100), 1, 1)), (None, prose(-5, 90) + " more")]
     rows = [*odd_rows(), (7, prose(3, 100)), (None, None), *losers]

@@ -129,6 +129,21 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def most_rows_of_a_step(df: DataFrame) -> int:
+    """Run the DataFrame's plan, and give the largest number of rows that any of its steps made."""
+    with spark_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rerun = df.select("*")
+        rerun.collect()
+    steps, counts = [rerun._jdf.queryExecution().executedPlan()], []
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(place) for place in range(step.children().size())]
+        for metric in ("numOutputRows", "pythonNumRowsReceived"):
+            if step.metrics().contains(metric):
+                counts.append(step.metrics().apply(metric).value())
+    return max(counts)
+
+
 def _sort_key(row: tuple) -> tuple:
     return tuple((value is not None, float(f"{value:.9g}") if isinstance(value, float) else value) for value in row)
 

Stop rereading each batch in stream_fact_join

Symptom: Keeping the fact current read 25.7 million rows from files for 2.0 million rows of traffic and conversions.
Evidence: Filters do not reach a micro-batch's files, so both streams were scanned 6 times in the first batch and 11 times in each later one. Stored rows were scanned twice, against a broadcast of all the batch's campaign-days.
Fix: Checkpoint each side of a batch, and the stored rows it meets, once. One pass finds the campaign-days to look up, and leaves out periods with nothing stored, where no earlier row can match.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1000 -> 915 s, shuffle 3.19 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 1.45 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 4237 -> 3270 s, shuffle 25.26 -> 24.53 GB, spill 0.00 -> 0.00 GB, read 18.97 -> 8.46 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 995 -> 1026 s, shuffle 3.24 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 1.45 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -15,7 +15,7 @@ from clickledger.operators.lookups import lookup
 from clickledger.operators.quality import has_clicks_over_impressions, has_negative_amounts
 from clickledger.operators.rollups import per_campaign
 from clickledger.schemas import OPTIONAL_COLUMNS, SCHEMAS, Warehouse
-from clickledger.sources.layouts import BY_DAY, Buckets, Periods
+from clickledger.sources.layouts import BY_DAY, UNDATED, Buckets, Periods
 from clickledger.sources.store import Append, Replace, TableStore, Write
 from clickledger.streaming.sinks import merge_by_part, to_files, to_store
 from clickledger.workspace import broadcast_if_small, materialize
@@ -96,20 +96,25 @@ def maintain_fact(
     def fact(traffic: DataFrame, conversions: DataFrame) -> DataFrame:
         return performance_fact(streams._replace(traffic=traffic, conversions=conversions), with_ids=True)
 
+    def on_days(stored: DataFrame, days: DataFrame) -> DataFrame:
+        # Only the stored rows of the batch's own campaign-days take part in the joins, which go over each side twice.
+        return materialize(lookup(stored, days, CAMPAIGN_DAY, "left_semi"))
+
     def writes(store: TableStore, batch: DataFrame) -> list[Write]:
-        traffic = batch.where(present("traffic_id")).select(*SCHEMAS["traffic"].names)
-        sales = batch.where(present("conversion_id")).select(*SCHEMAS["conversions"].names)
+        # No filter or choice of columns reaches a batch's files: each use of it reads all of both streams again.
+        traffic = materialize(batch.where(present("traffic_id")).select(*SCHEMAS["traffic"].names))
+        sales = materialize(batch.where(present("conversion_id")).select(*SCHEMAS["conversions"].names))
         is_matched, periods = present("conversion_id"), None
         if "unmatched_fact" in store:
-            periods = store.parts_touched("unmatched_fact", batch)
-            # Only the stored rows of the batch's own campaign-days take part in the joins.
-            busy_days = broadcast_if_small(traffic.select(*CAMPAIGN_DAY).distinct())
-            sold_days = broadcast_if_small(sales.select(*CAMPAIGN_DAY).distinct())
-            earlier_sales = lookup(store.read("conversions", periods), busy_days, CAMPAIGN_DAY, "left_semi")
-            earlier_traffic = lookup(store.read("traffic", periods), sold_days, CAMPAIGN_DAY, "left_semi")
+            has_history = _in_stored_period(store)
+            days = broadcast_if_small(_campaign_days(traffic.where(has_history), sales.where(has_history)))
+            periods = store.parts_touched("unmatched_fact", days)
+            busy_days, sold_days = days.where("busy"), days.where("sold")
+            earlier_sales = on_days(store.read("conversions", periods), busy_days)
+            earlier_traffic = on_days(store.read("traffic", periods), sold_days)
             rows = (
                 fact(traffic, earlier_sales.unionByName(sales))
-                .unionByName(fact(earlier_traffic, sales).where(is_matched))
+                .unionByName(fact(earlier_traffic, sales.where(has_history)).where(is_matched))
                 .unionByName(lookup(store.read("unmatched_fact", periods), sold_days, CAMPAIGN_DAY, "left_anti"))
             )
         else:
@@ -167,3 +172,16 @@ def budget_alerts(conversions: DataFrame, budgets: DataFrame, percents: Sequence
         .groupBy("campaign_id", "percent")
         .agg(F.min("date").alias("date"), F.min_by("spent", "date").alias("spent"), F.max("budget").alias("budget"))
     )
+
+
+def _in_stored_period(store: TableStore) -> Column:
+    """Whether anything is stored for a row's period. If not, the row cannot match one of an earlier batch."""
+    tables = ("traffic", "conversions", "unmatched_fact")
+    stored = {part for table in tables for part in store.parts_between(table, None, None)}
+    return F.coalesce(store.layout("unmatched_fact").part().cast("string"), F.lit(UNDATED)).isin(sorted(stored))
+
+
+def _campaign_days(traffic: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each campaign-day in either table: ``busy`` if it has traffic, and ``sold`` if it has sales."""
+    sides = F.bool_or(present("traffic_id")).alias("busy"), F.bool_or(present("conversion_id")).alias("sold")
+    return traffic.unionByName(sales, allowMissingColumns=True).groupBy(*CAMPAIGN_DAY).agg(*sides)

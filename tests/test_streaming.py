@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from itertools import chain
 from pathlib import Path
 from unittest.mock import patch
 
@@ -13,15 +14,17 @@ from pyspark.errors import StreamingQueryException
 
 from clickledger.functions.columns import decimals_as_doubles
 from clickledger.jobs.merging import upsert_conversions
+from clickledger.operators.fact import performance_fact
 from clickledger.plans import streams_sql
 from clickledger.plans.inputs import scratch_copy
+from clickledger.sources.layouts import BY_DAY, BY_MONTH
 from clickledger.sources.store import TableStore
 from clickledger.sources.warehouse import write_warehouse
 from clickledger.streaming import clicks
 from clickledger.streaming import warehouse as warehouse_streams
 from clickledger.streaming.feeds import await_all, watch_click_files, watch_table
 from clickledger.streaming.sinks import COMPACTION_FAN_IN
-from clickledger.workspace import shared_folder
+from clickledger.workspace import broadcast_if_small, shared_folder
 from tests.awkward_data import awkward_tables
 from tests.support import arrow_table, assert_same_rows, make_unreadable, rows_of, run_sql, table, warehouse
 
@@ -210,6 +213,48 @@ def test_the_fact_and_the_alerts_are_current_after_each_batch(spark, tmp_path, r
     assert pairs_and_alerts() == ([(1, 10), (1, 11), (2, 20)], 5)
 
 
+def test_the_fact_reads_a_batch_only_once_for_each_side(spark, tmp_path, root):
+    traffic, sales = Landing(spark, tmp_path, "traffic"), Landing(spark, tmp_path, "conversions")
+    fixed = warehouse(spark, partners=[(1, "alpha")], campaigns=[(1, 1)])
+    streams = fixed._replace(traffic=traffic.stream, conversions=sales.stream)
+    for first in (1, 3):
+        traffic.add((first, 1, "2025-01-01"), (first + 1, 1, "2025-01-02"))
+        sales.add((first, 1, "2025-01-01"))
+        (query,) = warehouse_streams.maintain_fact(streams, root)
+        await_all([query])
+        # Spark counts a batch's three rows anew each time that they are read.
+        assert sum(progress.numInputRows for progress in query.recentProgress) == 2 * 3
+
+
+def test_the_fact_looks_for_earlier_matches_only_on_days_that_have_stored_rows(spark, tmp_path, root):
+    traffic, sales = Landing(spark, tmp_path, "traffic"), Landing(spark, tmp_path, "conversions")
+    streams = warehouse(spark)._replace(traffic=traffic.stream, conversions=sales.stream)
+    sales.add((1, 1, "2025-01-01"))
+    await_all(warehouse_streams.maintain_fact(streams, root))
+    traffic.add((1, 1, "2025-01-01"), (2, 1, "2025-01-02"))
+    with patch.object(warehouse_streams, "broadcast_if_small", side_effect=broadcast_if_small) as broadcast:
+        await_all(warehouse_streams.maintain_fact(streams, root))
+    assert [rows_of(call.args[0], "date") for call in broadcast.call_args_list] == [[(dt.date(2025, 1, 1),)]]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("layout", [BY_DAY, BY_MONTH])
+def test_the_streamed_fact_is_whole_with_null_keys_repeated_ids_and_empty_batches(spark, tmp_path, root, layout):
+    traffic, sales = Landing(spark, tmp_path, "traffic"), Landing(spark, tmp_path, "conversions")
+    dimensions = {"partners": [(1, "alpha"), (2, None)], "campaigns": [(1, 1), (2, 2), (3, None)]}
+    streams = warehouse(spark, **dimensions)._replace(traffic=traffic.stream, conversions=sales.stream)
+    odd = [(1, 1, "2025-01-01"), (1, 1, "2025-01-01"), (2, 1, None), (3, None, "2025-01-01"), (4, 3, "2025-01-01")]
+    february, march, april = (5, 2, "2025-02-02"), (6, 2, "2025-03-03"), (7, 1, "2025-04-04")
+    traffic_batches = [[], [*odd, february, (8, 1, "2025-02-02")], [april], [*odd, march]]
+    sales_batches = [[], [*odd, march], [], [*odd, february]]
+    for new_traffic, new_sales in zip(traffic_batches, sales_batches):
+        traffic.add(*new_traffic)
+        sales.add(*new_sales)
+        await_all(warehouse_streams.maintain_fact(streams, root, layout=layout))
+    whole = warehouse(spark, **dimensions, traffic=chain(*traffic_batches), conversions=chain(*sales_batches))
+    assert_same_rows(warehouse_streams.read_fact(TableStore(spark, root)), performance_fact(whole, with_ids=True))
+
+
 def test_only_a_refund_dated_before_an_alert_withdraws_it(spark, tmp_path, root):
     sales = Landing(spark, tmp_path, "conversions")
     plans = table(spark, "campaign_plans", [{"campaign_id": number, "budget": 100} for number in (1, 2, 3)])

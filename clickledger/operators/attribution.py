Shuffle only what can earn credit in multi_touch_attribution

Symptom: Attribution over a 0.07 GB click log wrote 420 MB of shuffle and read 688 MB.
Evidence: Picking each click's latest delivery shuffled 233 MB, including URLs and other columns that only break ties, and the range sort read that twice. Every click then went through the second sort, also those that touch no sale.
Fix: Shuffle only the wanted columns, and fetch the tie-breaking ones for just the clicks whose latest deliveries disagree; their ids are broadcast only up to 4 MB. Count touches while numbering the clicks, and drop untouched ones there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 539 -> 500 s, shuffle 4.36 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.38 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 537 -> 268 MB; at 6 GB of input CPU 2403 -> 1935 s, shuffle 26.41 -> 15.90 GB, spill 0.62 -> 0.02 GB, read 3.97 -> 6.26 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 780 -> 570 MB; with hot keys, at 1 GB of input CPU 559 -> 513 s, shuffle 4.32 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.04 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -9,10 +9,12 @@ from clickledger.functions.columns import present, totals_of
 from clickledger.functions.wallclock import HOUR, micros
 from clickledger.operators.clicks import current_clicks
 from clickledger.operators.ordering import running_totals
+from clickledger.workspace import materialize
 
 LOOKBACK = 168 * HOUR
 
-_CREDITS = ("touches", "first_revenue", "linear_revenue")
+_CLICK_COLUMNS = ("user_id", "timestamp", "utm_source", "product_price", "is_converted")
+_CREDITS = ("first_revenue", "linear_revenue")
 
 
 def multi_touch_attribution(log: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
@@ -21,34 +23,41 @@ def multi_touch_attribution(log: DataFrame, lookback: int = LOOKBACK) -> DataFra
     A sale's touches are its own click and its visitor's clicks in the ``lookback`` microseconds before. Pairing sales
     with touches would be quadratic for a busy visitor. But with all clicks numbered in visitor and time order, a
     sale's touches are one range of numbers. Its credit is switched on where the range starts and off where it ends,
-    and a running total then gives every click its credit from all sales at once.
+    and a running total then gives every click its credit from all sales at once. Clicks that are in no sale's range
+    are dropped as soon as they are numbered.
     """
-    clicks = current_clicks(log, "user_id", "timestamp", "utm_source", "product_price", "is_converted")
+    clicks = current_clicks(log, *_CLICK_COLUMNS, reread_conflicts=True)
     timeline = _timeline(clicks.where(present("user_id", "timestamp", "utm_source")), lookback)
-    touched = timeline.where("is_click = 1").select(
-        "number", "is_click", "click_id", "utm_source", F.col("value").alias("last_revenue")
-    )
-    events = touched.unionByName(_credit_switches(timeline), allowMissingColumns=True)
+    in_range = materialize(timeline.where(F.col("touches") > 0))
+    touched = in_range.where("is_click = 1").withColumnRenamed("value", "last_revenue")
+    events = touched.unionByName(_credit_switches(in_range), allowMissingColumns=True)
     credited = running_totals(events, ["number", "is_click", "click_id"], **{name: name for name in _CREDITS})
     return (
-        credited.where((F.col("is_click") == 1) & (F.col("touches") > 0))
+        credited.where("is_click = 1")
         .groupBy("utm_source")
         .agg(*totals_of("touches", "first_revenue", "last_revenue", "linear_revenue"))
     )
 
 
 def _timeline(clicks: DataFrame, lookback: int) -> DataFrame:
-    """The clicks and, for each sale, a marker where its lookback begins. ``number`` counts the clicks so far."""
-    is_sale = F.col("is_converted")
+    """The clicks and, for each sale, a marker where its lookback begins.
+
+    ``number`` counts the clicks so far, and ``touches`` the sales in whose lookback a row lies.
+    """
+    is_sale, is_marker = F.col("is_converted"), F.col("is_click") == 0
     events = clicks.withColumn("is_click", F.explode(F.when(is_sale, F.lit([0, 1])).otherwise(F.lit([1])))).select(
         "user_id",
-        (micros("timestamp") - F.when(F.col("is_click") == 0, lookback).otherwise(0)).alias("time"),
+        (micros("timestamp") - F.when(is_marker, lookback).otherwise(0)).alias("time"),
         "is_click",
         "click_id",
         "utm_source",
         F.when(is_sale, F.coalesce("product_price", F.lit(0))).alias("value"),
+        F.when(is_marker, 1).when(is_sale, -1).otherwise(0).alias("opens"),
     )
-    return running_totals(events, ["user_id", "time", "is_click", "click_id"], number="is_click")
+    counted = running_totals(events, ["user_id", "time", "is_click", "click_id"], number="is_click", open="opens")
+    # A sale's own click closes its lookback, but is still one of its touches.
+    touches = F.col("open") + F.when(F.col("opens") < 0, 1).otherwise(0)
+    return counted.select("number", "is_click", "click_id", "utm_source", "value", touches.alias("touches"))
 
 
 def _credit_switches(timeline: DataFrame) -> DataFrame:
@@ -66,8 +75,8 @@ def _credit_switches(timeline: DataFrame) -> DataFrame:
         return F.struct(number.alias("number"), *[change.alias(name) for name, change in zip(_CREDITS, changes)])
 
     switches = F.array(
-        switch(first, F.lit(1), value, share),
-        switch(first + 1, nothing, -value, nothing),
-        switch(last + 1, F.lit(-1), nothing, -share),
+        switch(first, value, share),
+        switch(first + 1, -value, nothing),
+        switch(last + 1, nothing, -share),
     )
     return sales.select(F.lit(0).alias("is_click"), "click_id", F.inline(switches))

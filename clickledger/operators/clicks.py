@@ -11,6 +11,10 @@ from clickledger.functions.columns import present
 from clickledger.functions.wallclock import micros
 from clickledger.operators.lookups import lookup
 from clickledger.operators.ordering import first_per_group
+from clickledger.workspace import broadcast_if_small, materialize
+
+# Clicks with conflicting deliveries are looked up by a shuffle once their ids take more than this.
+MAX_BROADCAST_CONFLICTS_BYTES = 4 * 1024 * 1024
 
 
 def with_click_date(clicks: DataFrame) -> DataFrame:
@@ -28,16 +32,28 @@ def with_referrer_host(clicks: DataFrame) -> DataFrame:
     return clicks.withColumn("host", F.nullif(host, F.lit(""))).drop("referrer_url")
 
 
-def current_clicks(log: DataFrame, *columns: str) -> DataFrame:
+def current_clicks(log: DataFrame, *columns: str, reread_conflicts: bool = False) -> DataFrame:
     """``click_id`` and the given columns of each click's latest delivery.
 
     Ties go to the delivery that sorts first by the log's columns from left to right. Columns to the right of the
     last wanted one cannot change the result, so they are neither read nor shuffled.
+
+    Unwanted columns to its left matter only where tied deliveries differ in a wanted one. ``reread_conflicts`` keeps
+    them out of the shuffle for all other clicks, at the price of a checkpoint and, if any differ, a second scan.
     """
     payload = _payload(log)
     last_wanted = max(payload.index(name) for name in columns)
-    latest = first_per_group(log, ["click_id"], [F.desc("received_at"), *payload[: last_wanted + 1]])
-    return latest.select("click_id", *columns)
+    order = [F.desc("received_at"), *payload[: last_wanted + 1]]
+
+    def latest(deliveries: DataFrame) -> DataFrame:
+        return first_per_group(deliveries, ["click_id"], order).select("click_id", *columns)
+
+    if not reread_conflicts:
+        return latest(log)
+    clicks = materialize(_agreed_values(log, columns))
+    conflicts = broadcast_if_small(clicks.where(F.isnull("agreed")).select("click_id"), MAX_BROADCAST_CONFLICTS_BYTES)
+    resolved = latest(lookup(log, conflicts, ["click_id"], "left_semi", match_nulls=True))
+    return clicks.where(present("agreed")).select("click_id", "agreed.*").union(resolved)
 
 
 def first_deliveries(log: DataFrame) -> DataFrame:
@@ -80,5 +96,13 @@ def source_spelling_variants(clicks: DataFrame) -> DataFrame:
     )
 
 
+def _agreed_values(log: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each click with the ``columns`` of its latest deliveries in ``agreed``, which is null if they differ."""
+    values = F.struct(*columns).alias("values")
+    smallest = F.min(F.struct(F.isnull("received_at"), -micros("received_at"), values))["values"]
+    largest = F.max(F.struct("received_at", values))["values"]
+    return log.groupBy("click_id").agg(F.when(smallest == largest, largest).alias("agreed"))
+
+
 def _payload(log: DataFrame) -> Sequence[str]:
     return [name for name in log.columns if name not in ("click_id", "received_at")]

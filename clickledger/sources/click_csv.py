@@ -176,8 +176,9 @@ def status_counts(lines: DataFrame) -> DataFrame:
 def below_headers(lines: DataFrame) -> DataFrame:
     """The verdicts on all lines but each file's header. A header that comes again further down is a line."""
     verdicts = lines.select("file_name", *_CHECK_COLUMNS)
-    like_header = verdicts.where("equals_header")
-    return verdicts.where(~F.col("equals_header")).union(like_header.exceptAll(like_header.distinct()))
+    headers = verdicts.where("equals_header").groupBy(verdicts.columns).count()
+    repeats = headers.withColumn("repeat", F.explode(F.array_repeat(F.lit(True), (F.col("count") - 1).cast("int"))))
+    return verdicts.where(~F.col("equals_header")).union(repeats.select(verdicts.columns))
 
 
 def spread_other_columns(clicks: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -57,6 +57,8 @@ def ingest_click_files(files: DataFrame, root: str, interval: str | None = None)
         return click_csv.ClickFiles(files.sparkSession, paths).lines(with_others=True)
 
     def writes(_: TableStore, lines: DataFrame) -> list[Write]:
+        # The writes run side by side. Unless the cache is filled first, each of their scans parses the files itself.
+        lines.count()
         return [
             Append("clicks", click_csv.accepted_clicks(lines), BY_DAY),
             Append("rejected_lines", click_csv.rejected_lines(lines)),

@@ -14,6 +14,7 @@ from clickledger.operators import fact, kpis
 from clickledger.operators.clicks import current_clicks
 from clickledger.operators.ingest import build_warehouse
 from clickledger.plans.catalog import QUERIES
+from clickledger.sources.click_csv import ClickFiles, rejected_lines
 from clickledger.sources.warehouse import read_table, read_warehouse
 from tests.support import physical_plan
 
@@ -96,3 +97,8 @@ def test_filter_options_read_traffic_once(spark, awkward_dir):
 def test_deduplication_skips_columns_that_cannot_matter(spark, awkward_dir):
     (scan,) = scans(current_clicks(read_table(spark, awkward_dir, "click_log"), "user_id", "utm_source"), "click_log")
     assert "referrer_url" not in scan
+
+
+def test_the_quarantine_takes_one_scan_for_damaged_lines_and_one_for_repeated_headers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("timestamp\n")
+    assert physical_plan(rejected_lines(ClickFiles(spark, str(tmp_path)).lines())).count("FileScan text") == 2

@@ -105,6 +105,40 @@ def test_each_click_file_is_loaded_once(spark, tmp_path, root):
     assert rows_of(store.read("rejected_lines")) == [("a.csv", "broken", "bad_shape")]
 
 
+def test_click_files_are_parsed_before_the_writes_begin_and_not_opened_again(spark, tmp_path, root):
+    landing, commit = tmp_path / "landing", TableStore.commit
+    landing.mkdir()
+    # The file is made up for the test: its last line is damaged on purpose, and so is all of it once the writes begin.
+    (landing / "a.csv").write_text(HEADER + "2025-08-04 10:00:00,1,Mobile,alpha,Email,c\nbroken\n")
+
+    def spoil_and_commit(store, *writes, progress):
+        (landing / "a.csv").write_text("spoilt\n")
+        commit(store, *writes, progress=progress)
+
+    with patch.object(TableStore, "commit", spoil_and_commit):
+        await_all(clicks.ingest_click_files(watch_click_files(spark, str(landing)), root))
+    store = TableStore(spark, root)
+    assert rows_of(store.read("clicks"), "file_name", "utm_source") == [("a.csv", "alpha")]
+    assert rows_of(store.read("rejected_lines")) == [("a.csv", "broken", "bad_shape")]
+
+
+def test_streamed_files_keep_repeats_and_nulls_and_lose_only_their_first_header(spark, tmp_path, root):
+    landing, blank = tmp_path / "landing", ",,,,,\n"
+    (landing / "more").mkdir(parents=True)
+    # These files are made up for the test, and damaged on purpose.
+    (landing / "a.csv").write_text(HEADER + (HEADER + blank + "\nbroken\n") * 2)
+    (landing / "more" / "a.csv").write_text(HEADER)
+    (landing / "b.csv").write_text("wrong\nwrong\n")
+    (landing / "c.csv").write_text("\n" + blank)
+    (landing / "empty.csv").touch()
+    await_all(clicks.ingest_click_files(watch_click_files(spark, str(landing)), root))
+    store = TableStore(spark, root)
+    assert rows_of(store.read("clicks"), "file_name", "date", "utm_source") == [("a.csv", None, None)] * 2
+    twice = [("a.csv", "broken", "bad_shape"), ("a.csv", HEADER.strip(), "bad_timestamp")] * 2
+    once = [("b.csv", "wrong", "bad_header"), ("c.csv", blank.strip(), "bad_header")]
+    assert rows_of(store.read("rejected_lines")) == sorted(twice + once)
+
+
 def test_a_redelivery_is_dropped_however_late_it_comes(spark, log, root):
     log.add(delivery(1, 0, is_converted=None), delivery(1, 0, is_converted=False))
     await_all(clicks.keep_first_deliveries(log.stream, root))
